@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelytics.functions.categories import is_kind
-from zonelytics.functions.geometry import distance_to_edge, polygon_edges
+from zonelytics.functions.geometry import distance_to_segment, edges_by_polygon
 from zonelytics.ingest.venues import CITY
 from zonelytics.models.staging import stage_venues, stage_zones
 from zonelytics.models.venue_marts import index_zones
@@ -34,27 +34,28 @@ def nearest_zones(venues: DataFrame, zones: DataFrame, reach_m: float = ZONE_REA
     """
     grid = Grid(CITY, columns=100, rows=100)
 
-    def in_cells(rows: DataFrame, west: Column, east: Column, south: Column, north: Column) -> DataFrame:
-        columns = F.sequence(grid.column_of(west), grid.column_of(east))
-        spread = rows.withColumn("column", F.explode(columns))
-        spread = spread.withColumn("row", F.explode(F.sequence(grid.row_of(south), grid.row_of(north))))
-        return spread.select(*rows.columns, grid.cell(F.col("column"), F.col("row")).alias("cell"))
-
-    x1, y1, x2, y2, lon, lat = map(F.col, ("x1", "y1", "x2", "y2", "longitude", "latitude"))
-    edges = zones.select("zone_id", F.inline(F.flatten(F.transform("zone_geom", polygon_edges))))
-    filed = in_cells(edges, F.least(x1, x2), F.greatest(x1, x2), y1, y2)
-    reach_lon, reach_lat = (reach_m + 1) / METRES_PER_LON, (reach_m + 1) / METRES_PER_LAT
-    looking = in_cells(venues, lon - reach_lon, lon + reach_lon, lat - reach_lat, lat + reach_lat)
-
-    # The edge in metres as seen from the venue.
-    edge = F.struct(
-        *(((F.col(name) - lon) * METRES_PER_LON).alias(name) for name in ("x1", "x2")),
-        *(((F.col(name) - lat) * METRES_PER_LAT).alias(name) for name in ("y1", "y2")),
-    )
+    def in_cells(rows: DataFrame, west: str, east: str, south: str, north: str) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"{grid.each_column(west, east)} AS grid_column")
+            .selectExpr("*", f"{grid.each_row(south, north)} AS grid_row")
+            .selectExpr(*rows.columns, f"{grid.cell('grid_column', 'grid_row')} AS cell")
+        )
+
+    edges = zones.selectExpr("zone_id", f"inline(flatten({edges_by_polygon('zone_geom')}))")
+    filed = in_cells(edges, "least(x1, x2)", "greatest(x1, x2)", "y1", "y2")
+    wide, high = (reach_m + 1) / METRES_PER_LON, (reach_m + 1) / METRES_PER_LAT
+    looking = in_cells(venues, f"longitude - {wide}", f"longitude + {wide}", f"latitude - {high}", f"latitude + {high}")
     nearest = (
         join_lookup(looking, filed, ["cell"], "left")
+        .selectExpr(
+            "*",
+            f"(longitude - x1) * {METRES_PER_LON} AS east",
+            f"(latitude - y1) * {METRES_PER_LAT} AS north",
+            f"(x2 - x1) * {METRES_PER_LON} AS run",
+            f"(y2 - y1) * {METRES_PER_LAT} AS rise",
+        )
         .groupBy("venue_id", "zone_id")
-        .agg(F.round(F.min(distance_to_edge(F.lit(0.0), F.lit(0.0), edge)), 2).alias("distance_m"))
+        .agg(F.expr(f"round(min({distance_to_segment('east', 'north', 'run', 'rise')}), 2) AS distance_m"))
         .groupBy("venue_id")
         .agg(F.min(F.when(F.col("distance_m") <= reach_m, F.struct("distance_m", "zone_id"))).alias("nearest"))
     )

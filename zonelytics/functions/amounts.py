@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def hundredths(column: str) -> Column:
     """A two-decimal column as a whole number of hundredths (cents, for money)."""
-    return F.rint(F.col(column) * 100).cast("long")
+    return F.expr(f"bigint(rint({column} * 100))")
 
 
 def from_hundredths(value: Column) -> Column:

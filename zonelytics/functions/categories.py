@@ -22,10 +22,9 @@ HIGH_NIGHTLIFE_BARS = 150
 MEDIUM_NIGHTLIFE_BARS = 50
 
 
-def is_kind(kind: str, labels: Column | str = "category_labels") -> Column:
+def is_kind(kind: str, labels: str = "category_labels") -> Column:
     """Whether any label starts with the prefix of `kind`; never null."""
-    matched = F.exists(labels, lambda label: label.startswith(KIND_PREFIXES[kind]))
-    return F.coalesce(matched, F.lit(False))
+    return F.expr(f"exists({labels}, label -> startswith(label, '{KIND_PREFIXES[kind]}')) IS TRUE")
 
 
 def primary_category(labels: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Planar geometry in longitude and latitude, as Spark expressions.
+"""Geometry in longitude and latitude, as Spark SQL text: nested lambdas read, and build, faster that way.
 
 A *shape* is an array of polygons, a polygon an array of closed rings (the outline, then its holes) and
 a ring an array of `struct<lon, lat>`. An *edge* is a `struct<x1, y1, x2, y2>` that starts at its
@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -35,85 +34,57 @@ class Box:
         return lat.between(self.south, self.north) & lon.between(self.west, self.east)
 
 
-def shape_from_wkt(wkt: Column | str) -> Column:
-    """Read a WKT POLYGON or MULTIPOLYGON; null for any other text, or if a ring isn't closed."""
+def shape_from_wkt(wkt: str) -> str:
+    """SQL that reads a WKT POLYGON or MULTIPOLYGON; null for any other text, or if a ring isn't closed."""
+    compact = rf"trim(regexp_replace(regexp_replace({wkt}, r'\s+', ' '), ' ?([(),]) ?', '$1'))"
+    shape = rf"""
+        transform(split({compact}, r'\)\),'), polygon ->
+            transform(regexp_extract_all(polygon, r'\(([^()]+)'), ring ->
+                transform(split(ring, ','), pair -> named_struct(
+                    'lon', double(substring_index(pair, ' ', 1)),
+                    'lat', double(substring_index(pair, ' ', -1))))))"""
+    return f"""
+        get(filter(
+            array(if({compact} RLIKE r'{_WKT}', {shape}, NULL)),
+            shape -> forall(flatten(shape), ring -> ring[0] = element_at(ring, -1))), 0)"""
 
-    def point(text: Column) -> Column:
-        return F.struct(
-            F.substring_index(text, " ", 1).cast("double").alias("lon"),
-            F.substring_index(text, " ", -1).cast("double").alias("lat"),
-        )
 
-    def polygon(text: Column) -> Column:
-        rings = F.regexp_extract_all(text, F.lit(r"\(([^()]+)"), 1)
-        return F.transform(rings, lambda ring: F.transform(F.split(ring, ","), point))
+def edges_by_polygon(shape: str) -> str:
+    """SQL for one array per polygon of a shape, holding the edges of all its rings."""
+    return f"""
+        transform({shape}, polygon -> flatten(transform(polygon, ring ->
+            zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> if(
+                a.lat <= b.lat,
+                named_struct('x1', a.lon, 'y1', a.lat, 'x2', b.lon, 'y2', b.lat),
+                named_struct('x1', b.lon, 'y1', b.lat, 'x2', a.lon, 'y2', a.lat))))))"""
 
-    def is_closed(shape: Column) -> Column:
-        return F.forall(F.flatten(shape), lambda ring: ring[0] == F.element_at(ring, -1))
 
-    compact = F.trim(F.regexp_replace(F.regexp_replace(wkt, r"\s+", " "), r" ?([(),]) ?", "$1"))
-    shape = F.when(compact.rlike(_WKT), F.transform(F.split(compact, r"\)\),"), polygon))
-    return F.get(F.filter(F.array(shape), is_closed), 0)
-
-
-def polygon_edges(polygon: Column) -> Column:
-    """The edges of all rings of one polygon."""
-
-    def between(start: Column, end: Column) -> Column:
-        return F.struct(
-            start["lon"].alias("x1"), start["lat"].alias("y1"), end["lon"].alias("x2"), end["lat"].alias("y2")
-        )
-
-    def northwards(a: Column, b: Column) -> Column:
-        return F.when(a["lat"] <= b["lat"], between(a, b)).otherwise(between(b, a))
-
-    def ring_edges(ring: Column) -> Column:
-        count = F.size(ring) - 1
-        return F.zip_with(F.slice(ring, 1, count), F.slice(ring, 2, count), northwards)
-
-    return F.flatten(F.transform(polygon, ring_edges))
-
-
-def strictly_inside(lon: Column, lat: Column, edges_by_polygon: Column) -> Column:
-    """Whether a point lies in one of the polygons and on none of their rings; never null.
+def strictly_inside(lon: str, lat: str, polygons: str) -> str:
+    """SQL that is true if a point lies in one of the polygons, given by their edges, and on none of their rings.
 
     A ray going east from an interior point crosses an odd number of a polygon's edges, so only the
     edges that the ray can reach need to be given. Touching an edge turns the answer into null, which
     no later edge or polygon can undo.
     """
-
-    def cast_ray(inside: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
-        side = (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)
-        return (
-            F.when((lat < y1) | (lat > y2), inside)
-            .when((side > 0) & (lat < y2), ~inside)
-            .when((side == 0) & lon.between(F.least(x1, x2), F.greatest(x1, x2)), F.lit(None))
-            .otherwise(inside)
-        )
-
-    def count_polygon(count: Column, edges: Column) -> Column:
-        return count + F.aggregate(edges, F.lit(False), cast_ray).cast("int")
-
-    return F.coalesce(F.aggregate(edges_by_polygon, F.lit(0), count_polygon) > 0, F.lit(False))
-
-
-def distance_to_edge(x: Column, y: Column, edge: Column) -> Column:
-    """The distance on a plane from a point to the nearest point of an edge."""
-    run, rise = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
-    east, north = x - edge["x1"], y - edge["y1"]
-    length_squared = run * run + rise * rise
-    projected = F.when(length_squared > 0, (east * run + north * rise) / length_squared)
-    along = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    gap_x, gap_y = east - along * run, north - along * rise
-    return F.sqrt(gap_x * gap_x + gap_y * gap_y)
-
-
-def haversine_m(lon_gap: Column, lat_gap: Column, lat_a: Column, lat_b: Column) -> Column:
-    """Metres along a great circle between two latitudes that are the given degrees apart."""
-
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
-
-    chord = haversine(lat_gap) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lon_gap)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
+    side = f"(e.x2 - e.x1) * ({lat} - e.y1) - (e.y2 - e.y1) * ({lon} - e.x1)"
+    return f"""
+        aggregate({polygons}, 0, (containing, polygon) -> containing + aggregate(polygon, 0, (inside, e) -> CASE
+            WHEN {lat} < e.y1 OR {lat} > e.y2 THEN inside
+            WHEN {side} > 0 THEN if({lat} < e.y2, 1 - inside, inside)
+            WHEN {lon} <= greatest(e.x1, e.x2) AND {lon} >= least(e.x1, e.x2) AND {side} = 0 THEN NULL
+            ELSE inside END)) > 0"""
+
+
+def distance_to_segment(east: str, north: str, run: str, rise: str) -> str:
+    """SQL for the distance from the point (east, north) to the segment from (0, 0) to (run, rise)."""
+    projected = f"try_divide({east} * {run} + {north} * {rise}, {run} * {run} + {rise} * {rise})"
+    along = f"least(greatest({projected}, 0), 1)"
+    return f"sqrt(pow({east} - {along} * {run}, 2) + pow({north} - {along} * {rise}, 2))"
+
+
+def haversine_m(lon_gap: str, lat_gap: str, lat_a: str, lat_b: str) -> str:
+    """SQL for the metres along a great circle between two latitudes that are the given degrees apart."""
+    return f"""
+        2 * {EARTH_RADIUS_M} * asin(sqrt(
+            pow(sin(radians({lat_gap}) / 2), 2)
+            + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_gap}) / 2), 2)))"""

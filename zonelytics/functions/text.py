@@ -14,6 +14,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def wording(text: Column | str) -> Column:
+    """A text's words with one space between and around them, so that `contains` finds whole words."""
+    return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
+
+
 def has_ascii_word(text: Column | str) -> Column:
     """Whether the text holds an ASCII letter or digit."""
     return F.regexp_like(text, F.lit("[A-Za-z0-9]"))
@@ -24,10 +29,10 @@ def strip_blanks(text: Column | str) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
-def name_list(text: Column | str) -> Column:
+def name_list(column: str) -> Column:
     """Comma-separated names as an array, stripped of spaces, without empty names or later repeats."""
-    names = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda name: F.trim(name))
-    return F.array_distinct(F.array_remove(names, ""))
+    names = f"transform(split(coalesce({column}, ''), ','), name -> trim(name))"
+    return F.expr(f"array_distinct(array_remove({names}, ''))")
 
 
 def fill(template: str, values: Mapping[str, Column]) -> Column:

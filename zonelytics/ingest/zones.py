@@ -8,14 +8,22 @@ from pyspark.sql.types import StringType
 
 from zonelytics.functions.geometry import shape_from_wkt
 from zonelytics.sources.datasets import read_dataset
+from zonelytics.sources.schemas import DATASETS, conform
 from zonelytics.sources.tables import Table, scratch_table
 
 
+def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read zones with WKT shapes from Parquet or, if the path ends in `.csv`, from CSV with a header."""
+    if path.endswith(".csv"):
+        return conform(spark.read.csv(path, header=True, escape='"', multiLine=True), DATASETS["taxi_zones"])
+    return conform(spark.read.parquet(path), DATASETS["taxi_zones"])
+
+
 def parse_zones(zones: DataFrame) -> DataFrame:
     """Turn `zone_geom` from WKT into a shape, unless it is one already. Unreadable text becomes null."""
     is_text = isinstance(zones.schema["zone_geom"].dataType, StringType)
-    shape = shape_from_wkt("zone_geom") if is_text else F.col("zone_geom")
-    return zones.select("zone_id", "zone_name", "borough", shape.alias("zone_geom"))
+    shape = shape_from_wkt("zone_geom") if is_text else "zone_geom"
+    return zones.selectExpr("zone_id", "zone_name", "borough", f"{shape} AS zone_geom")
 
 
 def load_zones(zones: DataFrame, table: Table) -> DataFrame:

@@ -79,7 +79,8 @@ def fit_fare_quote(trips: DataFrame) -> Column:
 def _medians(trips: DataFrame, values: dict[str, Column]) -> dict[str, float]:
     """The exact median, to two decimals, of each value that isn't always null."""
     wide = trips.select(*(F.rint(value * 100).alias(name) for name, value in values.items()))
-    medians = exact_quantiles(wide.unpivot([], list(values), "name", "value"), ["name"], "value", {"median": MEDIAN}, "n")
+    stacked = wide.unpivot([], list(values), "name", "value")
+    medians = exact_quantiles(stacked, ["name"], "value", {"median": MEDIAN}, count="trips")
     return {row["name"]: row["median"] / 100 for row in medians.collect()}
 
 
@@ -100,8 +101,12 @@ def fit_tip_model(trips: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: rows.withColumn("tip_probability", F.lit(tipped / total if total else 0.5))
 
     waves = _time_of_day(F.col("hour"))
-    hasher = FeatureHasher(inputCols=["zone", "distance_band", *waves], outputCol="features", numFeatures=TIP_FEATURE_SLOTS)
-    regression = LogisticRegression(weightCol="count", regParam=TIP_PRIOR_WEIGHT / total, standardization=False, maxIter=30)
+    hasher = FeatureHasher(
+        inputCols=["zone", "distance_band", *waves], outputCol="features", numFeatures=TIP_FEATURE_SLOTS
+    )
+    regression = LogisticRegression(
+        weightCol="count", regParam=TIP_PRIOR_WEIGHT / total, standardization=False, maxIter=30
+    )
     model = regression.fit(hasher.transform(cells.withColumns(waves)))
 
     def score(rows: DataFrame) -> DataFrame:
@@ -123,4 +128,5 @@ def predict_tipping(spark: SparkSession, data_dir: str, run_date: date = REPORT_
     """The chance of a tip on each card trip of the last two months. Cash tips aren't recorded."""
     trips = stage_trips(spark, data_dir, run_date).withColumn("tipped", F.col("tip_amount") > 0)
     earlier, scored = _split(trips.where((F.col("payment_type") == CARD_PAYMENT) & F.isnotnull("tip_amount")), run_date)
-    return fit_tip_model(earlier)(scored).select("pickup_at", "pickup_zone_id", "fare_amount", "tipped", "tip_probability")
+    score = fit_tip_model(earlier)
+    return score(scored).select("pickup_at", "pickup_zone_id", "fare_amount", "tipped", "tip_probability")

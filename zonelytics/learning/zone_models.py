@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +39,12 @@ def cluster_zones(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
         return zones.frame.withColumn("segment", F.lit(0))
 
     points = zones.frame.withColumn("features", array_to_vector(F.array(*shares)))
-    starts = [KMeans(k=SEGMENTS, seed=seed + start, predictionCol="segment") for start in range(KMEANS_STARTS)]
-    models = run_concurrently(spark, lambda kmeans: kmeans.fit(points), starts)
+
+    def fit(start: int) -> KMeansModel:
+        # The default block solver fails if there are fewer distinct points than segments.
+        return KMeans(k=SEGMENTS, seed=seed + start, solver="row", predictionCol="segment").fit(points)
+
+    models = run_concurrently(spark, fit, range(KMEANS_STARTS))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -1,19 +1,25 @@
-"""Answering a whole table of metric requests from one scan of the trips."""
+"""Answering a whole table of metric requests from one scan of the trips.
+
+A request's *grain* is the set of dimensions that it groups or filters by. Trips are totalled once, at
+the finest grain needed; those totals are rolled up to each distinct grain and joined to the requests.
+"""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.metrics.definitions import DIMENSIONS, METRICS, metric_columns, rolled_up_measures
+from zonelytics.metrics.definitions import DIMENSIONS, MEASURES, METRICS, metric_columns, rolled_up_measures
 from zonelytics.metrics.layer import MetricLayer, sort_key
 from zonelytics.metrics.requests import check_requests
 from zonelytics.operators.joins import join_lookup, measure
 from zonelytics.periods import REPORT_DATE
 from zonelytics.sources.datasets import read_dataset
+from zonelytics.sources.scratch import materialize
 
 # A set of dimensions is a bit mask, with this bit for each.
 _BITS = {name: 1 << position for position, name in enumerate(DIMENSIONS)}
@@ -34,81 +40,84 @@ def answer_requests(layer: MetricLayer, requests: DataFrame) -> BatchAnswers:
     Every result row has a column for each dimension and metric, null where it wasn't asked for, and
     its `row_no` within the request.
     """
-    if "filters" not in requests.columns:
-        requests = requests.withColumn("filters", F.lit(None).cast("map<string,string>"))
-    checked = check_requests(requests)
-    is_accepted = F.col("status") == "ok"
+    checked = materialize(check_requests(requests))
     return BatchAnswers(
-        results=_results(layer, checked.where(is_accepted)),
-        rejected=checked.where(~is_accepted).select("request_id", "status", "error"),
+        results=_results(layer, checked.where("status = 'ok'")),
+        rejected=checked.where("status != 'ok'").select("request_id", "status", "error"),
     )
 
 
-def _mask(has_dimension) -> Column:
-    return sum(F.when(has_dimension(name), bit).otherwise(0) for name, bit in _BITS.items())
+def _mask_of(names: str) -> str:
+    """SQL for the bit mask of an array of dimension names."""
+    return " + ".join(f"if(array_contains({names}, '{name}'), {bit}, 0)" for name, bit in _BITS.items())
 
 
-def _results(layer: MetricLayer, accepted: DataFrame) -> DataFrame:
-    def is_filtered(name: str) -> Column:
-        return F.col("filters")[name].isNotNull()
+def _if_in(mask: str, dimension: str) -> str:
+    """SQL for a dimension's value if it is in the mask, else null."""
+    return f"if({mask} & {_BITS[dimension]} > 0, {dimension}, NULL)"
+
 
-    wanted = measure(
-        accepted.select(
+def _results(layer: MetricLayer, accepted: DataFrame) -> DataFrame:
+    wanted_values = ", ".join(f"filters['{name}']" for name in DIMENSIONS)
+    requests = measure(
+        accepted.selectExpr(
             *("request_id", "metric_names", "dimension_names", "order_name", "descending", "row_limit"),
-            _mask(lambda name: F.array_contains("dimension_names", name) | is_filtered(name)).alias("grain"),
-            _mask(is_filtered).alias("filtered"),
-            F.array(*(F.col("filters")[name] for name in DIMENSIONS)).alias("filter_values"),
+            f"{_mask_of('dimension_names || filter_names')} AS grain",
+            f"{_mask_of('filter_names')} AS filtered",
+            f"array({wanted_values}) AS filter_values",
         )
     )
     # However many requests there are, they come in at most 3 ** len(DIMENSIONS) forms.
-    forms = dict(wanted.frame.groupBy("grain").agg(F.collect_set("filtered")).collect()) or {0: [0]}
-    filters_by_grain = F.create_map(*(F.lit(part) for form in forms.items() for part in form))
-    filter_values = (
-        F.when(F.col("filtered").bitwiseAND(bit) > 0, F.col(name).cast("string")) for name, bit in _BITS.items()
-    )
+    forms = dict(requests.frame.groupBy("grain").agg(F.collect_set("filtered")).collect()) or {0: [0]}
+    filters_by_grain = f"from_json('{json.dumps(forms)}', 'map<string,array<int>>')"
+    group_values = ", ".join(f"string({_if_in('filtered', name)})" for name in DIMENSIONS)
     groups = (
         _totals_by_grain(layer, sorted(forms))
         .select("grain", *DIMENSIONS, *metric_columns())
-        .withColumn("filtered", F.explode(filters_by_grain[F.col("grain")]))
-        .withColumn("filter_values", F.array(*filter_values))
+        .selectExpr("*", f"explode({filters_by_grain}[string(grain)]) AS filtered")
+        .selectExpr("*", f"array({group_values}) AS filter_values")
     )
-    row_no = F.row_number().over(Window.partitionBy("request_id").orderBy(*_requested_order(), *DIMENSIONS))
     return (
-        join_lookup(groups, wanted, ["grain", "filtered", "filter_values"])
-        .withColumn("row_no", row_no.cast("long"))
-        .where((F.zeroifnull("row_limit") == 0) | (F.col("row_no") <= F.col("row_limit")))
-        .select(
+        join_lookup(groups, requests, ["grain", "filtered", "filter_values"])
+        .selectExpr("*", f"bigint(row_number() OVER (PARTITION BY request_id ORDER BY {_row_order()})) AS row_no")
+        .where("coalesce(row_limit, 0) = 0 OR row_no <= row_limit")
+        .selectExpr(
             "request_id",
             "row_no",
-            *(F.when(F.array_contains("dimension_names", name), F.col(name)).alias(name) for name in DIMENSIONS),
-            *(F.when(F.array_contains("metric_names", name), F.col(name)).alias(name) for name in METRICS),
+            *(f"if(array_contains(dimension_names, '{name}'), {name}, NULL) AS {name}" for name in DIMENSIONS),
+            *(f"if(array_contains(metric_names, '{name}'), {name}, NULL) AS {name}" for name in METRICS),
         )
     )
 
 
 def _totals_by_grain(layer: MetricLayer, grains: list[int]) -> DataFrame:
-    """Measures at each grain, rolled up from totals at the finest one rather than from the trips."""
-    sets = [[name for name, bit in _BITS.items() if grain & bit] for grain in grains if grain]
-    used = [name for name in DIMENSIONS if any(name in names for names in sets)]
-    unused = {name: F.lit(None).cast(d.data_type) for name, d in DIMENSIONS.items() if name not in used}
-    finest = layer.totals(used)
-    # Grouping sets give no grand total over no trips, but a plain aggregate does.
-    totals = finest.agg(F.lit(0).alias("grain"), *rolled_up_measures())
-    if sets:
-        grain = _mask(lambda name: F.grouping(name) == 0 if name in used else F.lit(False))
-        grouped = finest.groupingSets(sets, *used).agg(grain.alias("grain"), *rolled_up_measures())
-        totals = grouped.unionByName(totals, allowMissingColumns=True)
-    return totals.withColumns(unused)
-
-
-def _requested_order() -> list[Column]:
-    """Sort keys for every possible `order_by`. All but the requested one are null throughout a request."""
-    name, descending = F.col("order_name"), F.col("descending")
-    metric = F.coalesce(*(F.when(name == metric, sort_key(metric)) for metric in METRICS))
-    order = []
-    for key in (metric, *(F.when(name == dimension, F.col(dimension)) for dimension in DIMENSIONS)):
-        order += [F.when(~descending, key).asc(), F.when(descending, key).desc()]
-    return order
+    """Measures at each grain, with nulls for the dimensions outside it.
+
+    This is GROUPING SETS written with `explode`. With dozens of sets, the code that Spark generates for
+    the real thing grows too large for the JVM to compile, and runs several times slower.
+    """
+    used = [name for name, bit in _BITS.items() if any(grain & bit for grain in grains)]
+    values = (
+        f"{_if_in('grain', name)} AS {name}" if name in used else f"CAST(NULL AS {dimension.data_type}) AS {name}"
+        for name, dimension in DIMENSIONS.items()
+    )
+    # It adds nothing, but gives the grand total its row even if there are no trips.
+    nothing = layer.trips.sparkSession.sql("SELECT 0 AS grain")
+    return (
+        layer.totals(used)
+        .withColumn("grain", F.explode(F.lit(grains)))
+        .selectExpr("grain", *values, *MEASURES)
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy("grain", *DIMENSIONS)
+        .agg(*rolled_up_measures())
+    )
+
+
+def _row_order() -> str:
+    """Sort keys for every possible `order_by`, then the tie-breakers. Keys not asked for are null throughout."""
+    metric = " ".join(f"WHEN '{name}' THEN {sort_key(name)}" for name in METRICS)
+    keys = [f"CASE order_name {metric} END", *(f"if(order_name = '{name}', {name}, NULL)" for name in DIMENSIONS)]
+    return ", ".join([*(f"if(descending, NULL, {key}), if(descending, {key}, NULL) DESC" for key in keys), *DIMENSIONS])
 
 
 def answer_metric_requests(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:

@@ -17,8 +17,8 @@ from zonelytics.sources.scratch import materialize, new_workspace
 PREVIEW_CHARS = 6000
 
 
-def write_csv(result: DataFrame, ordering: Sequence[Column], path: str) -> DataFrame:
-    """Replace `path` with the result as UTF-8 CSV; its part files, in name order, form one document.
+def write_csv(result: DataFrame, ordering: Sequence[Column], output_dir: str) -> DataFrame:
+    """Write the result as UTF-8 CSV to `output_dir/metric_result`, whose part files in name order are one text.
 
     Returns one row: `result_rows`, `total_chars`, and the first `PREVIEW_CHARS` characters as `csv_text`.
     """
@@ -29,7 +29,7 @@ def write_csv(result: DataFrame, ordering: Sequence[Column], path: str) -> DataF
     in_order = lines.orderBy("_part", *ordering)
 
     unterminated = F.left("_line", F.length("_line") - 1)
-    in_order.select(unterminated).write.mode("overwrite").text(path, lineSep="\n")
+    _replace_result(in_order.select(unterminated), output_dir)
 
     # Every line has at least one character, so this many lines are enough for the preview.
     first_lines = in_order.limit(PREVIEW_CHARS).select(F.substring("_line", 1, PREVIEW_CHARS)).collect()
@@ -40,17 +40,21 @@ def write_csv(result: DataFrame, ordering: Sequence[Column], path: str) -> DataF
     )
 
 
+def _replace_result(lines: DataFrame, output_dir: str) -> None:
+    lines.write.mode("overwrite").text(f"{output_dir}/metric_result", lineSep="\n")
+
+
 def export_request(
-    layer: MetricLayer, path: str, metrics: str, group_by: str = "", order_by: str = "", limit: int = 0
+    layer: MetricLayer, output_dir: str, metrics: str, group_by: str = "", order_by: str = "", limit: int = 0
 ) -> DataFrame:
-    """Answer a typed request as CSV at `path`, and return the summary of `write_csv`.
+    """Answer a typed request as CSV, and return the summary of `write_csv`.
 
     The earlier result is replaced by an empty one first, so a failed request can't leave stale rows.
     """
     spark = layer.trips.sparkSession
-    literal_rows(spark, [], "line string").write.mode("overwrite").text(path)
+    _replace_result(literal_rows(spark, [], "line string"), output_dir)
     request = Request.parse(spark, metrics, group_by, order_by, limit)
-    return write_csv(layer.answer(request), request.ordering(), path)
+    return write_csv(layer.answer(request), request.ordering(), output_dir)
 
 
 def export_metric_csv(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:

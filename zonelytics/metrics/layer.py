@@ -55,13 +55,13 @@ class Request:
         tie_breakers = [F.col(name) for name in DIMENSIONS if name in self.dimensions]
         if self.order_name is None:
             return tie_breakers
-        key = sort_key(self.order_name)
+        key = F.expr(sort_key(self.order_name))
         return [key.desc() if self.descending else key.asc(), *tie_breakers]
 
 
-def sort_key(name: str) -> Column:
-    """What ordering by a result column compares: metrics count as tied if they agree to six decimals."""
-    return F.col(name) if name in DIMENSIONS else F.round(name, 6)
+def sort_key(name: str) -> str:
+    """SQL for what ordering by a result column compares. Metrics that agree to six decimals are tied."""
+    return name if name in DIMENSIONS else f"round({name}, 6)"
 
 
 @dataclass

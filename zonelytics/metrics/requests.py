@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.functions.text import fill, name_list
@@ -22,36 +22,42 @@ ERROR_MESSAGES = {
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Add the parsed form of `metrics`, `group_by` and `order_by`, a `status`, and an `error` unless it is ok."""
+    """Add each request's parsed form, its `status` and, unless that is `ok`, an `error` message."""
 
-    def first_unknown(names: str, known: Iterable[str]) -> Column:
-        return F.get(F.filter(names, lambda name: ~name.isin(*known)), 0)
+    def first_unknown(names: str, known: Iterable[str]) -> str:
+        return f"get(array_except({names}, split('{','.join(known)}', ',')), 0)"
 
-    order_by = F.nullif(F.trim("order_by"), F.lit(""))
-    parsed = requests.withColumns(
-        {
-            "metric_names": name_list("metrics"),
-            "dimension_names": name_list("group_by"),
-            "order_name": F.regexp_replace(order_by, "^-", ""),
-            "descending": F.coalesce(order_by.startswith("-"), F.lit(False)),
-        }
-    )
-    unknown_metric = first_unknown("metric_names", METRICS)
-    unknown_dimension = first_unknown("dimension_names", DIMENSIONS)
-    status = (
-        F.when(F.size("metric_names") == 0, "no_metric")
-        .when(unknown_metric.isNotNull(), "unknown_metric")
-        .when(unknown_dimension.isNotNull(), "unknown_dimension")
-        .when(~F.array_contains(F.concat("metric_names", "dimension_names"), F.col("order_name")), "bad_order")
-        .when(F.col("row_limit") < 0, "bad_limit")
-        .otherwise("ok")
-    )
-    checked = parsed.withColumns(
-        {"status": status, "unknown_name": F.when(F.size("metric_names") > 0, F.coalesce(unknown_metric, unknown_dimension))}
-    )
+    if "filters" not in requests.columns:
+        requests = requests.selectExpr("*", "CAST(NULL AS map<string,string>) AS filters")
+    status = """
+        CASE WHEN size(metric_names) = 0 THEN 'no_metric'
+             WHEN unknown_metric IS NOT NULL THEN 'unknown_metric'
+             WHEN unknown_dimension IS NOT NULL THEN 'unknown_dimension'
+             WHEN NOT array_contains(metric_names || dimension_names, order_name) THEN 'bad_order'
+             WHEN row_limit < 0 THEN 'bad_limit'
+             ELSE 'ok' END"""
     culprits = {name: F.col(name) for name in ("unknown_name", "order_name")}
     messages = (F.when(F.col("status") == name, fill(text, culprits)) for name, text in ERROR_MESSAGES.items())
-    return checked.withColumn("error", F.coalesce(*messages))
+    return (
+        requests.withColumns({"metric_names": name_list("metrics"), "dimension_names": name_list("group_by")})
+        .selectExpr(
+            "*",
+            "coalesce(map_keys(filters), array()) AS filter_names",
+            "regexp_replace(nullif(trim(order_by), ''), '^-', '') AS order_name",
+            "startswith(trim(order_by), '-') IS TRUE AS descending",
+        )
+        .selectExpr(
+            "*",
+            f"{first_unknown('metric_names', METRICS)} AS unknown_metric",
+            f"{first_unknown('dimension_names || filter_names', DIMENSIONS)} AS unknown_dimension",
+        )
+        .selectExpr(
+            "* EXCEPT (unknown_metric, unknown_dimension)",
+            f"{status} AS status",
+            "if(size(metric_names) > 0, coalesce(unknown_metric, unknown_dimension), NULL) AS unknown_name",
+        )
+        .withColumn("error", F.coalesce(*messages))
+    )
 
 
 def validate_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:

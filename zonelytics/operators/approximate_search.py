@@ -77,7 +77,8 @@ def _train_centroids(vectors: np.ndarray, lists: int) -> tuple[np.ndarray, np.nd
     """k-means centroids and the share of the vectors nearest to each. No centroid is left without any."""
     centroids = vectors[:lists]
     for _ in range(LLOYD_ITERATIONS):
-        _, members, sizes = np.unique(nearest_rows(vectors, centroids, 1).ravel(), return_inverse=True, return_counts=True)
+        nearest = nearest_rows(vectors, centroids, 1).ravel()
+        _, members, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
         centroids = np.column_stack([np.bincount(members, axis) for axis in vectors.T]) / sizes[:, None]
     used, sizes = np.unique(nearest_rows(vectors, centroids, 1), return_counts=True)
     return centroids[used], sizes / len(vectors)

@@ -1,6 +1,6 @@
 """Grouping the nodes of an undirected graph, given as edges `src`, `dst` and `weight`.
 
-Both operators contract the graph with joins for as long as it has more than `small_edges` edges, and
+Both operators shrink the graph with joins for as long as it has more than `small_edges` edges, and
 finish on what is left as arrays. A group is named by its smallest node.
 """
 
@@ -55,8 +55,8 @@ def _group_nodes(
 
 def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
     """Replace the values of a column that occur in the first column of `labels` by the second."""
-    lookup = labels.renamed(column, "_label")
-    return join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = join_lookup(rows, labels.renamed(column, "_label"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _finish_as_arrays(links: DataFrame, finish: Callable[[EdgeArrays], np.ndarray]) -> DataFrame:

@@ -9,34 +9,41 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.functions.geometry import Box, polygon_edges, strictly_inside
+from zonelytics.functions.geometry import Box, edges_by_polygon, strictly_inside
 from zonelytics.operators.joins import Measured, join_lookup, measure
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Cells over a box. The outermost cells extend without end, so the box only affects speed."""
+    """Cells over a box, as SQL. The outermost cells extend without end, so the box only affects speed."""
 
     box: Box
     columns: int = 32
-    rows: int = 256
+    rows: int = 192
 
-    def column_of(self, lon: Column) -> Column:
+    def column_of(self, lon: str) -> str:
         return _slot(lon, self.box.west, self.box.east, self.columns)
 
-    def row_of(self, lat: Column) -> Column:
+    def row_of(self, lat: str) -> str:
         return _slot(lat, self.box.south, self.box.north, self.rows)
 
-    def cell(self, column: Column, row: Column) -> Column:
-        return row * self.columns + column
+    def each_column(self, west: str, east: str) -> str:
+        """A generator of the columns between two longitudes."""
+        return f"explode(sequence({self.column_of(west)}, {self.column_of(east)}))"
 
+    def each_row(self, south: str, north: str) -> str:
+        """A generator of the rows between two latitudes."""
+        return f"explode(sequence({self.row_of(south)}, {self.row_of(north)}))"
 
-def _slot(value: Column, low: float, high: float, slots: int) -> Column:
-    position = (value - low) * (slots / (high - low))
-    return F.least(F.greatest(position, F.lit(0.0)), F.lit(slots - 1.0)).cast("int")
+    def cell(self, column: str, row: str) -> str:
+        return f"{row} * {self.columns} + {column}"
+
+
+def _slot(value: str, low: float, high: float, slots: int) -> str:
+    return f"int(least(greatest(({value} - ({low}D)) * {slots / (high - low)}D, 0), {slots - 1}))"
 
 
 @dataclass(frozen=True)
@@ -48,43 +55,37 @@ class ShapeIndex:
 
     def locate(self, points: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
         """Add `matches`: the attributes of every shape that strictly contains the point, possibly none."""
-        x, y = F.col(lon), F.col(lat)
-        placed = points.withColumn("_cell", self.grid.cell(self.grid.column_of(x), self.grid.row_of(y)))
-        containing = F.filter("_candidates", lambda shape: strictly_inside(x, y, shape["edges"]))
-        matches = F.coalesce(containing["attributes"], F.array()).alias("matches")
-        return join_lookup(placed, self.cells, ["_cell"], "left").select(*points.columns, matches)
+        cell = self.grid.cell(self.grid.column_of(lon), self.grid.row_of(lat))
+        containing = f"filter(_candidates, shape -> {strictly_inside(lon, lat, 'shape.edges')})"
+        in_cell = join_lookup(points.selectExpr("*", f"{cell} AS _cell"), self.cells, ["_cell"], "left")
+        matches = f"coalesce({containing}.attributes, array()) AS matches"
+        return in_cell.selectExpr("* EXCEPT (_cell, _candidates)", matches)
 
     def join(self, points: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
         """One row per point and shape that strictly contains it, with the columns of both."""
         # With a plain explode, Catalyst infers a filter that would run the containment test twice.
-        pairs = self.locate(points, lon, lat).withColumn("_match", F.explode_outer("matches"))
-        return pairs.where(F.col("_match").isNotNull()).select(*points.columns, "_match.*")
+        pairs = self.locate(points, lon, lat).selectExpr("* EXCEPT (matches)", "explode_outer(matches) AS _match")
+        return pairs.where("_match IS NOT NULL").selectExpr("* EXCEPT (_match)", "_match.*")
 
 
 def index_shapes(shapes: DataFrame, shape: str, grid: Grid) -> ShapeIndex:
     """Index the shapes in column `shape`. The other columns are the attributes that matches carry."""
 
-    def edges_where(keep) -> Column:
-        return F.transform("edges", lambda polygon: F.filter(polygon, keep)).alias("edges")
-
-    def slots_spanned(slot_of, first: str, second: str) -> Column:
-        ends = F.concat(F.flatten("edges")[first], F.flatten("edges")[second])
-        span = F.sequence(slot_of(F.array_min(ends)), slot_of(F.array_max(ends)))
-        return F.explode(F.when(F.size(ends) > 0, span))
-
-    def crosses_row(edge: Column) -> Column:
-        return F.col("row").between(grid.row_of(edge["y1"]), grid.row_of(edge["y2"]))
-
-    def reaches_column(edge: Column) -> Column:
-        return grid.column_of(F.greatest(edge["x1"], edge["x2"])) >= F.col("column")
+    def edges_where(condition: str) -> str:
+        return f"transform(edges, polygon -> filter(polygon, e -> {condition})) AS edges"
 
-    attributes = F.struct(*(name for name in shapes.columns if name != shape)).alias("attributes")
+    attributes = ", ".join(name for name in shapes.columns if name != shape)
+    lons = "concat(flatten(edges).x1, flatten(edges).x2)"
+    rows = grid.each_row("array_min(flatten(edges).y1)", "array_max(flatten(edges).y2)")
+    columns = grid.each_column(f"array_min({lons})", f"array_max({lons})")
+    crossing_row = edges_where(f"{grid.row_of('e.y1')} <= grid_row AND {grid.row_of('e.y2')} >= grid_row")
+    reaching_column = edges_where(f"{grid.column_of('greatest(e.x1, e.x2)')} >= grid_column")
     cells = (
-        shapes.select(attributes, F.transform(shape, polygon_edges).alias("edges"))
-        .withColumn("row", slots_spanned(grid.row_of, "y1", "y2"))
-        .select("attributes", "row", edges_where(crosses_row))
-        .withColumn("column", slots_spanned(grid.column_of, "x1", "x2"))
-        .groupBy(grid.cell(F.col("column"), F.col("row")).alias("_cell"))
-        .agg(F.collect_list(F.struct("attributes", edges_where(reaches_column))).alias("_candidates"))
+        shapes.selectExpr(f"struct({attributes}) AS attributes", f"{edges_by_polygon(shape)} AS edges")
+        .selectExpr("*", f"{rows} AS grid_row")
+        .selectExpr("attributes", "grid_row", crossing_row)
+        .selectExpr("*", f"{columns} AS grid_column")
+        .groupBy(F.expr(grid.cell("grid_column", "grid_row")).alias("_cell"))
+        .agg(F.expr(f"collect_list(struct(attributes, {reaching_column})) AS _candidates"))
     )
     return ShapeIndex(grid, measure(cells))

@@ -20,6 +20,7 @@ from zonelytics.operators.kernels import cheapest_costs
 from zonelytics.sources.scratch import materialize
 
 SMALL_EDGES = 300_000
+EDGE_VISITS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ def shortest_paths(edges: DataFrame, small_edges: int = SMALL_EDGES) -> DataFram
                 columns = [np.full(len(reached), ids[source]), ids[reached], weight, legs.astype(np.int32)]
                 yield pa.record_batch(columns, ["src", "dst", "weight", "legs"])
 
-    return edges.sparkSession.range(size).mapInArrow(paths_from, "src bigint, dst bigint, weight bigint, legs int")
+    sources = edges.sparkSession.range(size, numPartitions=1 + size * graph.rows // EDGE_VISITS_PER_TASK)
+    return sources.mapInArrow(paths_from, "src bigint, dst bigint, weight bigint, legs int")
 
 
 def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:

@@ -91,9 +91,9 @@ def project_terms(terms: pa.ListArray, weights: np.ndarray | None, dimensions: i
     step = _CELLS_PER_STEP // dimensions
     for start in range(0, len(flat), step):
         some = flat[start : start + step]
-        signs = _sign_patterns(some, dimensions)
+        directions = _sign_patterns(some, dimensions) * (1 if weights is None else weights[some, None])
         texts, firsts = np.unique(owners[start : start + step], return_index=True)
-        sums[texts] += np.add.reduceat(signs if weights is None else signs * weights[some, None], firsts, dtype=np.int64)
+        sums[texts] += np.add.reduceat(directions, firsts, dtype=np.int64)
     lengths = np.linalg.norm(sums, axis=1, keepdims=True)
     return as_lists(np.divide(sums, lengths, out=sums, where=lengths > 0).astype(np.float32))
 

@@ -53,8 +53,7 @@ def nearest_site(
         frontier = _descend(frontier, sites, level, radius_m)
 
     filed = sites.select(*_cell_at(depth), "id", "lon", "lat").toDF(*_CELL, "site_id", "site_lon", "site_lat")
-    lat, site_lat = F.col("lat"), F.col("site_lat")
-    distance = F.round(haversine_m(F.col("site_lon") - F.col("lon"), site_lat - lat, lat, site_lat), 2)
+    distance = F.round(F.expr(haversine_m("site_lon - lon", "site_lat - lat", "lat", "site_lat")), 2)
     nearest = (
         join_lookup(frontier, filed, _CELL)
         .where("site_id != id")
@@ -82,25 +81,23 @@ def _descend(frontier: DataFrame, sites: DataFrame, level: int, radius_m: float)
     cells = (cell.alias(name) for cell, name in zip(_cell_at(level - 1) + _cell_at(level), names))
     children = sites.groupBy(*cells).agg(
         F.count("*").alias("sites"),
-        *(bound(axis).alias(f"{bound.__name__}_{axis}") for axis in ("lon", "lat") for bound in (F.min, F.max)),
+        F.min("lon").alias("west"),
+        F.max("lon").alias("east"),
+        F.min("lat").alias("south"),
+        F.max("lat").alias("north"),
     )
-
-    def offsets(axis: str) -> list[Column]:
-        return [F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")]
-
-    near_gaps = [F.greatest(*offsets(axis), F.lit(0.0)) for axis in ("lon", "lat")]
-    far_gaps = [-F.least(*offsets(axis)) for axis in ("lon", "lat")]
-    poleward = F.greatest(F.abs("min_lat"), F.abs("max_lat"))
-    equatorward = F.greatest("min_lat", -F.col("max_lat"), F.lit(0.0))
-    at_least = haversine_m(*near_gaps, F.col("lat"), poleward)
-    # A lone site on the origin's own point may be the origin, so it promises nothing.
-    holds_another = (F.col("sites") > 1) | (F.col("at_least") > 0)
-    at_most = F.when(holds_another, haversine_m(*far_gaps, F.col("lat"), equatorward)).otherwise(radius_m)
+    least_gaps = "greatest(west - lon, lon - east, 0)", "greatest(south - lat, lat - north, 0)"
+    widest_gaps = "greatest(lon - west, east - lon)", "greatest(lat - south, north - lat)"
+    # A degree of longitude is shortest on the cell's poleward side and longest on the other.
+    at_least = haversine_m(*least_gaps, "lat", "greatest(north, -south)")
+    at_most = haversine_m(*widest_gaps, "lat", "greatest(south, -north, 0)")
+    # A lone site on the origin's own point may be the origin, so it assures nothing.
+    assured = f"min(if(sites > 1 OR at_least > 0, {at_most}, {radius_m})) OVER (PARTITION BY id)"
     return (
         join_lookup(frontier, children, _CELL)
-        .withColumn("at_least", at_least)
-        .where(F.col("at_least") <= radius_m + _TIE_MARGIN_M)
-        .withColumn("assured", F.min(at_most).over(Window.partitionBy("id")))
-        .where(F.col("at_least") <= F.col("assured") + _TIE_MARGIN_M)
+        .selectExpr("*", f"{at_least} AS at_least")
+        .where(f"at_least <= {radius_m} + {_TIE_MARGIN_M}")
+        .selectExpr("*", f"{assured} AS assured")
+        .where(f"at_least <= assured + {_TIE_MARGIN_M}")
         .selectExpr("id", "lon", "lat", "child_x AS cell_x", "child_y AS cell_y")
     )

@@ -15,7 +15,11 @@ COPIES_PER_TASK = 1_000_000
 
 
 def stratified_sample(
-    rows: DataFrame, stratum: str, size_of: Callable[[Column], Column], seed: int, copies_per_task: int = COPIES_PER_TASK
+    rows: DataFrame,
+    stratum: str,
+    size_of: Callable[[Column], Column],
+    seed: int,
+    copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
     """From each stratum of n rows, `size_of(n)` drawn uniformly without replacement, with their `weight`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonelytics.learning.text_models import fit_router
 from zonelytics.metrics.layer import MetricLayer
 from zonelytics.periods import REPORT_DATE, Period, reporting_window
-from zonelytics.retrieval.grounding import ModelFactory, answer_from_hits, real_questions, retrieve
+from zonelytics.retrieval.grounding import ModelFactory, grounded_answers, real_questions
 from zonelytics.retrieval.metric_calls import answer_with_metrics
 from zonelytics.retrieval.search import DEFAULT_RESULTS
 from zonelytics.sources.datasets import read_dataset
@@ -38,7 +38,7 @@ def answer_questions(
     numeric = answer_with_metrics(routed.where("tool = 'metrics'"), layer, zones, window)
 
     searching = routed.where("tool = 'search'")
-    described = answer_from_hits(retrieve(searching, documents, DEFAULT_RESULTS), model).drop("question")
+    described = grounded_answers(searching, documents, DEFAULT_RESULTS, model).drop("question")
     unsearchable = searching.where("embedding IS NULL").select("question_id", F.lit(NO_EMBEDDING).alias("error"))
     descriptive = described.unionByName(unsearchable, allowMissingColumns=True).withColumn(
         "tool_calls", F.lit([json.dumps({"n_results": DEFAULT_RESULTS})])

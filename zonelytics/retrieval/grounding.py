@@ -6,10 +6,10 @@ import time
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.functions.text import fill, strip_blanks, words
+from zonelytics.functions.text import fill, strip_blanks, wording, words
 from zonelytics.operators.joins import join_lookup
 from zonelytics.operators.vector_search import ExactIndex
 from zonelytics.sources.datasets import read_dataset
@@ -36,7 +36,7 @@ QUOTED_DOCUMENTS = 3
 FILLER_WORDS = (
     "a about am an and are at be by do for from good has have here how i in is it its like me near of on or "
     "some tell the to what where which who with would"
-).split()
+)
 
 
 def real_questions(questions: DataFrame) -> DataFrame:
@@ -45,25 +45,33 @@ def real_questions(questions: DataFrame) -> DataFrame:
     return stripped.where((F.col("question") != "") & ~F.lower("question").isin(*CLOSING_WORDS))
 
 
-def retrieve(questions: DataFrame, documents: DataFrame, k: int = CONTEXT_DOCUMENTS) -> DataFrame:
-    """`question_id`, `question` and the nearest documents in `hits`, for the questions with an embedding."""
-    index = ExactIndex(documents.select("zone_id", "zone_name", "document", "embedding"), "zone_id")
-    return index.search(questions.select("question_id", "question", "embedding"), "question_id", k)
+def _retrieve(questions: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    asking = questions.select("question_id", "question", "embedding")
+    return ExactIndex(corpus, "zone_id").search(asking, "question_id", k)
 
 
-def with_prompts(retrieved: DataFrame) -> DataFrame:
-    """Add the `context`, which is the retrieved texts nearest first, and the `prompt` built around it."""
-    with_context = retrieved.withColumn("context", F.array_join("hits.document", "\n\n"))
-    return with_context.withColumn("prompt", fill(PROMPT, {name: F.col(name) for name in ("context", "question")}))
+def grounded_prompts(questions: DataFrame, documents: DataFrame, k: int = CONTEXT_DOCUMENTS) -> DataFrame:
+    """Per question with an embedding: its nearest documents as `context`, their `zone_ids`, and the `prompt`."""
+    return (
+        _retrieve(questions, documents.select("zone_id", "document", "embedding"), k)
+        .withColumn("context", F.array_join("hits.document", "\n\n"))
+        .withColumn("prompt", fill(PROMPT, {name: F.col(name) for name in ("context", "question")}))
+        .selectExpr("* EXCEPT (hits)", "hits.zone_id AS zone_ids")
+    )
 
 
-def answer_from_hits(retrieved: DataFrame, model: ModelFactory | None = None) -> DataFrame:
-    """Per question: its `answer`, the `zone_ids` that it rests on, and an `error` if the model failed.
+def grounded_answers(
+    questions: DataFrame, documents: DataFrame, k: int = CONTEXT_DOCUMENTS, model: ModelFactory | None = None
+) -> DataFrame:
+    """Per question with an embedding: its `answer`, the `zone_ids` behind it, and an `error` if the model failed.
 
     Without a language model the answer is quoted from the documents, word for word.
     """
-    answered = _quote_evidence(retrieved) if model is None else ask_model(with_prompts(retrieved), model)
-    return answered.select("question_id", "question", "answer", F.col("hits.zone_id").alias("zone_ids"), "error")
+    if model is None:
+        answered = _quote_evidence(_retrieve(questions, _quotable(documents), k))
+    else:
+        answered = ask_model(grounded_prompts(questions, documents, k), model)
+    return answered.select("question_id", "question", "answer", "zone_ids", "error")
 
 
 def ask_model(prompts: DataFrame, model: ModelFactory, attempts: int = 3, pause_seconds: float = 1.0) -> DataFrame:
@@ -96,49 +104,50 @@ def ask_model(prompts: DataFrame, model: ModelFactory, attempts: int = 3, pause_
     return join_lookup(keyed, replies, ["digest"]).drop("digest")
 
 
+def _quotable(documents: DataFrame) -> DataFrame:
+    """The documents taken apart into words and sentences, once rather than for every question."""
+    sentences = F.array_distinct(F.split("document", r"(?<=[.!?])\s+"))
+    parts = F.transform(sentences, lambda text: F.struct(text.alias("text"), wording(text).alias("wording")))
+    topics = F.array_except(words("document"), words(F.concat_ws(" ", "zone_name", "borough")))
+    return documents.select(
+        *("zone_id", "zone_name", "embedding"),
+        *(F.nullif(wording(name), F.lit("  ")).alias(f"{name}_wording") for name in ("zone_name", "borough")),
+        F.concat_ws(" ", F.lit(""), topics, F.lit("")).alias("topics"),
+        parts.alias("parts"),
+    )
+
+
 def _quote_evidence(retrieved: DataFrame) -> DataFrame:
-    """Quote all about a zone that the question names, or else the sentences that share most of its words."""
-    asked = F.col("asked")
-
-    def weigh(hit: Column, position: Column) -> Column:
-        name = words(hit["zone_name"])
-        is_named = F.coalesce((F.size(name) > 0) & (F.size(F.array_except(name, asked)) == 0), F.lit(False))
-        wanted = F.array_except(F.col("keywords"), F.coalesce(name, F.array()))
-        sentences = F.array_distinct(F.split(hit["document"], r"(?<=[.!?])\s+"))
-        quoted = F.filter(sentences, lambda sentence: is_named | F.arrays_overlap(words(sentence), wanted))
-        return F.struct(
-            is_named.alias("is_named"),
-            F.size(F.array_intersect(wanted, words(hit["document"]))).alias("shared_words"),
-            (-position).alias("nearness"),
-            hit["zone_id"].alias("zone_id"),
-            F.concat_ws(": ", hit["zone_name"], F.array_join(quoted, " ")).alias("quote"),
-        )
-
-    def is_best(hit: Column) -> Column:
-        best = F.get("weighed", 0)
-        ties_best = (hit["is_named"] == best["is_named"]) & (hit["shared_words"] == best["shared_words"])
-        return ties_best & (hit["is_named"] | (hit["shared_words"] > 0))
+    """Quote all about a zone that the question names, or else the sentences that share most of its words.
 
+    A named borough decides which documents come first, but lying in it is no answer in itself.
+    """
+    keywords = F.array_except(F.split(F.trim("wording"), " "), F.split(F.lit(FILLER_WORDS), " "))
+    support = """named_struct(
+        'is_named', contains(wording, hit.zone_name_wording) IS TRUE,
+        'in_borough', contains(wording, hit.borough_wording) IS TRUE,
+        'shared_words', size(filter(keywords, word -> contains(hit.topics, word))))"""
+    best_hits = "filter(hits, (hit, at) -> supports[at].is_named OR (supports[at] = best AND best.shared_words > 0))"
+    quoted = "filter(hit.parts, part -> best.is_named OR exists(keywords, word -> contains(part.wording, word)))"
+    quotes = f"transform(cited, hit -> concat_ws(' ', {quoted}.text, '[' || hit.zone_name || ']'))"
     return (
-        retrieved.withColumn("asked", words("question"))
-        .withColumn("keywords", F.array_except(asked, F.lit(FILLER_WORDS)))
-        .withColumn("weighed", F.sort_array(F.transform("hits", weigh), asc=False))
-        .withColumn("hits", F.slice(F.filter("weighed", is_best), 1, QUOTED_DOCUMENTS))
-        .withColumn("answer", F.when(F.size("hits") > 0, F.array_join("hits.quote", "\n")).otherwise(NO_EVIDENCE))
-        .withColumn("error", F.lit(None).cast("string"))
+        retrieved.withColumn("wording", wording("question"))
+        .withColumn("keywords", F.transform(keywords, lambda word: F.concat(F.lit(" "), word, F.lit(" "))))
+        .selectExpr("*", f"transform(hits, hit -> {support}) AS supports")
+        .selectExpr("*", "array_max(supports) AS best")
+        .selectExpr("*", f"slice({best_hits}, 1, {QUOTED_DOCUMENTS}) AS cited")
+        .withColumn("answer", F.when(F.size("cited") > 0, F.array_join(F.expr(quotes), "\n")).otherwise(NO_EVIDENCE))
+        .selectExpr("*", "cited.zone_id AS zone_ids", "string(NULL) AS error")
     )
 
 
-def _retrieve_for_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    questions = real_questions(read_dataset(spark, data_dir, "zone_questions"))
-    return retrieve(questions, read_dataset(spark, data_dir, "zone_documents"))
-
-
 def build_chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grounded prompt for every question, with its six nearest zone documents as the context."""
-    return with_prompts(_retrieve_for_folder(spark, data_dir)).drop("hits")
+    questions = real_questions(read_dataset(spark, data_dir, "zone_questions"))
+    return grounded_prompts(questions, read_dataset(spark, data_dir, "zone_documents")).drop("zone_ids")
 
 
 def generate_grounded_answers(spark: SparkSession, data_dir: str, model: ModelFactory | None = None) -> DataFrame:
     """Answer every question from its retrieved documents: by `model` if given, else by quoting them."""
-    return answer_from_hits(_retrieve_for_folder(spark, data_dir), model)
+    questions = real_questions(read_dataset(spark, data_dir, "zone_questions"))
+    return grounded_answers(questions, read_dataset(spark, data_dir, "zone_documents"), model=model)

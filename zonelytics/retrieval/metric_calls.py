@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.functions.text import words
+from zonelytics.functions.text import wording, words
 from zonelytics.metrics.batch import answer_requests
 from zonelytics.metrics.definitions import DIMENSIONS, METRICS
 from zonelytics.metrics.layer import MetricLayer
@@ -49,16 +49,10 @@ CAVEAT = "The governed metrics cannot be narrowed down by '%s', so that part of
 _CALL = ("metrics", "group_by", "order_by", "row_limit", "filters")
 
 
-def _says(cue: str) -> Column:
-    return F.col("wording").rlike(f" ({cue}) ")
-
-
 def _first_said(cues: Mapping[str, str]) -> Column:
-    return F.coalesce(*(F.when(_says(cue), name) for name, cue in cues.items()))
-
-
-def _spaced(word_list: Column) -> Column:
-    return F.concat(F.lit(" "), F.array_join(word_list, " "), F.lit(" "))
+    """The first name whose cue occurs in the `wording`."""
+    branches = " ".join(f"WHEN wording RLIKE ' ({cue}) ' THEN '{name}'" for name, cue in cues.items())
+    return F.expr(f"CASE {branches} END")
 
 
 def _places_named(wordings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -66,7 +60,7 @@ def _places_named(wordings: DataFrame, zones: DataFrame) -> DataFrame:
     names = (
         zones.selectExpr(f"stack(2, '{ZONE}', zone_name, '{BOROUGH}', borough) AS (dimension, name)")
         .distinct()
-        .withColumns({"word": F.get(words("name"), 0), "phrase": _spaced(words("name"))})
+        .withColumns({"word": F.get(words("name"), 0), "phrase": wording("name")})
     )
     each_word = wordings.withColumn("word", F.explode(F.array_distinct(F.split(F.trim("wording"), " "))))
 
@@ -123,7 +117,8 @@ def _figures(results: DataFrame) -> DataFrame:
 
 def _sentence() -> Column:
     def label_of(column: str, definitions: Mapping) -> Column:
-        return F.coalesce(*(F.when(F.col(column) == name, item.label) for name, item in definitions.items()))
+        branches = " ".join(f"WHEN '{name}' THEN '{item.label}'" for name, item in definitions.items())
+        return F.expr(f"CASE {column} {branches} END")
 
     def part(words_before: str, value: Column) -> Column:
         return F.concat(F.lit(words_before), value)
@@ -147,7 +142,7 @@ def answer_with_metrics(questions: DataFrame, layer: MetricLayer, zones: DataFra
 
     Equal wordings are planned once and equal calls are run once, all from a single scan of the trips.
     """
-    worded = questions.select("question_id", _spaced(words("question")).alias("wording"))
+    worded = questions.select("question_id", wording("question").alias("wording"))
     calls = materialize(plan_calls(worded.select("wording").distinct(), zones, window))
     answers = answer_requests(layer, calls.drop("wording").dropDuplicates(["request_id"]))
 

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.functions.text import has_ascii_word
+from zonelytics.models.profiles import zone_profile_text
 from zonelytics.operators.approximate_search import approximate_nearest
+from zonelytics.operators.joins import join_lookup, measure
 from zonelytics.operators.vector_search import ExactIndex, ranked_hits
+from zonelytics.periods import REPORT_DATE
 from zonelytics.retrieval.encoder import TextEncoder
+from zonelytics.retrieval.stores import one_profile_per_zone
 from zonelytics.sources.datasets import literal_rows, read_dataset
 from zonelytics.sources.tables import Table, scratch_table
 
@@ -60,7 +65,8 @@ class TextIndex:
 
 def search_zone_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest zone documents of every question, by their stored embeddings."""
-    return search_zones(read_dataset(spark, data_dir, "zone_questions"), read_dataset(spark, data_dir, "zone_documents"))
+    questions = read_dataset(spark, data_dir, "zone_questions")
+    return search_zones(questions, read_dataset(spark, data_dir, "zone_documents"))
 
 
 def embed_and_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +76,15 @@ def embed_and_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(read_dataset(spark, data_dir, "zone_questions"))
 
 
+def search_zone_profiles(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """From marts to hits: write fresh zone profiles, index them, and return each question's eight nearest."""
+    profiles = measure(one_profile_per_zone(zone_profile_text(spark, data_dir, run_date)))
+    index = TextIndex(scratch_table(spark, "zone_text_index"), "zone_id")
+    index.build(profiles.frame)
+    hits = join_lookup(index.search(read_dataset(spark, data_dir, "zone_questions")), profiles, ["zone_id"])
+    return hits.select("question_id", "hit_rank", "zone_id", "zone_name", "borough", "distance")
+
+
 def approx_venue_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten nearest venue documents of every question, without comparing all with all."""
     questions = read_dataset(spark, data_dir, "zone_questions")

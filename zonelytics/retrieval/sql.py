@@ -1,5 +1,6 @@
 """What the exact search queries return, stated by brute force in DuckDB SQL. The tests compare the two."""
 
+from zonelytics.models.sql import STAGE_VENUES_SQL, ZONE_PROFILE_TEXT_SQL
 from zonelytics.retrieval.grounding import PROMPT
 
 _INSTRUCTION = PROMPT.partition("\n\n")[0]
@@ -27,3 +28,24 @@ FROM (
 )
 WHERE lower(question) NOT IN ('', 'quit', 'exit')
 """
+
+FIRST_ZONE_PROFILES_SQL = f"""
+FROM ({ZONE_PROFILE_TEXT_SQL}) QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY document) = 1
+"""
+
+# The two refreshed stores, without the embeddings, which SQL can't state.
+REFRESHED_ZONE_TEXTS_SQL = f"""
+WITH profiles AS ({FIRST_ZONE_PROFILES_SQL})
+SELECT zone_id::VARCHAR AS id, document, zone_name, borough,
+       if(zone_id IN (SELECT zone_id FROM zone_documents), 'updated', 'inserted') AS outcome
+FROM profiles
+UNION ALL
+SELECT zone_id::VARCHAR, document, zone_name, borough, 'kept' FROM zone_documents ANTI JOIN profiles USING (zone_id)
+"""
+
+REFRESHED_VENUE_TEXTS_SQL = f"""
+SELECT coalesce(venue_id, stored.fsq_place_id) AS fsq_place_id,
+       if(venue_id IS NULL, 'deleted', if(stored.fsq_place_id IS NULL, 'inserted', 'updated')) AS outcome,
+       if(venue_id IS NULL, NULL, concat_ws(', ', venue_name, category_labels[1], locality)) AS document
+FROM ({STAGE_VENUES_SQL}) FULL JOIN venue_documents AS stored ON venue_id = stored.fsq_place_id
+"""

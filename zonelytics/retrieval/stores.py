@@ -56,10 +56,10 @@ class DocumentStore:
         return outcomes.join(after, self.key, "left")
 
 
-def refresh_profiles(store: DocumentStore, profiles: DataFrame, prune: bool = False) -> DataFrame:
-    """Upsert one profile per zone: of a zone that comes under several names, the one that sorts first."""
+def one_profile_per_zone(profiles: DataFrame) -> DataFrame:
+    """Of a zone that comes under several names, the profile that sorts first."""
     first = F.min(F.struct("document", "zone_name", "borough")).alias("first")
-    return store.refresh(profiles.groupBy("zone_id").agg(first).select("zone_id", "first.*"), prune)
+    return profiles.groupBy("zone_id").agg(first).select("zone_id", "first.*")
 
 
 def describe_venues(venues: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def _store_from(spark: SparkSession, data_dir: str, dataset: str, key: str) -> D
 def refresh_zone_profiles(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Upsert fresh profiles into the zone store, and return the store. Zones without a profile stay."""
     store = _store_from(spark, data_dir, "zone_documents", "zone_id")
-    return refresh_profiles(store, zone_profile_text(spark, data_dir, run_date)).select(
+    return store.refresh(one_profile_per_zone(zone_profile_text(spark, data_dir, run_date))).select(
         F.col("zone_id").cast("string").alias("id"), "document", "zone_name", "borough", "embedding", "outcome"
     )
 

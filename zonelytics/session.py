@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 # No result depends on these settings; they only make the jobs faster or tidier.
 SESSION_DEFAULTS = {

@@ -13,6 +13,10 @@ from zonelytics.sources.scratch import new_workspace
 
 _MARKER = "_VERSION_"
 
+# Parquet ends a page after 20,000 rows, which for numbers is 160 kB. Its default of 1 MB buffers for
+# every open file is wasted on a write that opens a file per day.
+PARTITIONED_WRITE_OPTIONS = {"parquet.page.size": str(160 * 1024)}
+
 
 class MissingTableError(FileNotFoundError):
     """No write to the table has been completed yet."""
@@ -102,6 +106,7 @@ class PartitionedTable:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .options(**PARTITIONED_WRITE_OPTIONS)
             .partitionBy(*subpartitions)
             .parquet(f"{self.path}/{folder}")
         )

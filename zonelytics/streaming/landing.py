@@ -15,7 +15,7 @@ from zonelytics.periods import REPORT_DATE, reporting_window, retention_cutoff
 from zonelytics.sources.datasets import stream_dataset
 from zonelytics.sources.schemas import FILED_TRIP_COLUMNS, TRIP_COLUMNS, ddl
 from zonelytics.sources.scratch import new_workspace
-from zonelytics.sources.tables import PartitionedTable
+from zonelytics.sources.tables import PARTITIONED_WRITE_OPTIONS, PartitionedTable
 from zonelytics.streaming.sinks import StreamJob, start
 
 
@@ -31,7 +31,7 @@ def start_trip_ingest(raw: DataFrame, output_dir: str, run_date: date, interval:
         .hint("rebalance", "pickup_day")
         .writeStream.format("parquet")
         .partitionBy("pickup_day")
-        .option("path", path)
+        .options(path=path, **PARTITIONED_WRITE_OPTIONS)
     )
     reader = raw.sparkSession.read.schema(ddl(RAW_COLUMNS))
     return StreamJob(start(writer, output_dir, interval), lambda: reader.parquet(path))

@@ -23,7 +23,7 @@ from zonelytics.streaming.sinks import StreamJob, keep_folded
 
 MAX_GAP_MINUTES = 30
 
-_SPELL_SCHEMA = "zone_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint, total_fares double"
+_SCHEMA = "zone_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint, total_fares double"
 
 
 def extend_spells(spells: DataFrame, trips: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def extend_spells(spells: DataFrame, trips: DataFrame) -> DataFrame:
 def start_activity_spells(raw: DataFrame, output_dir: str, run_date: date, interval: str | None = None) -> StreamJob:
     """Keep each zone's spells current as trips arrive in any order."""
     trips = clean_trips(raw, reporting_window(run_date)).select("pickup_zone_id", "pickup_at", "fare_amount")
-    no_spells = literal_rows(raw.sparkSession, [], _SPELL_SCHEMA)
+    no_spells = literal_rows(raw.sparkSession, [], _SCHEMA)
     return keep_folded(trips, no_spells, lambda spells, batch, _: extend_spells(spells, batch), output_dir, interval)
 
 
