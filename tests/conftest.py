@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.odd_city import write_odd_city
 from tests.support import setting
 from zonelytics.operators.joins import BROADCAST_SETTING
 from zonelytics.session import open_session
@@ -41,3 +42,8 @@ def either_join(request):
     """Run a test once with lookups broadcast and once with them shuffled."""
     if request.param == "shuffled":
         request.getfixturevalue("no_broadcast")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_city(tmp_path_factory.mktemp("odd_city"))
