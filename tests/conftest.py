@@ -3,9 +3,8 @@ import os
 import pytest
 
 from tests.odd_city import write_odd_city
-from tests.support import setting
 from zonelytics.operators.joins import BROADCAST_SETTING
-from zonelytics.session import open_session
+from zonelytics.session import open_session, setting
 
 
 @pytest.fixture(scope="session")

@@ -93,10 +93,22 @@ def write_odd_city(folder):
     rng = random.Random(7)
     vectors = [[rng.choice([0.0, 0.25, -0.5]) for _ in range(32)] for _ in range(6)]
     updates = [
-        update(n, f"2026-08-{rng.randint(5, 7):02} 10:00", f"p{rng.randint(270, 320)}", n % 5 == 0, **_place_columns(rng))
+        update(
+            n, f"2026-08-{rng.randint(5, 7):02} 10:00", f"p{rng.randint(270, 320)}", n % 5 == 0, **_place_columns(rng)
+        )
         for n in range(90)
     ]
-    questions = ["Tell me about Birch Annex", " \tquit\n", "EXIT", "", None, "quit now", " bars ", "¿?", "top 2 zones by tips"]
+    questions = [
+        "Tell me about Birch Annex",
+        " \tquit\n",
+        "EXIT",
+        "",
+        None,
+        "quit now",
+        " bars ",
+        "¿?",
+        "top 2 zones by tips",
+    ]
     trips = _trips(rng, 500, ["2025-08", "2025-11", "2026-03", "2026-04"])
     data_dir = write_datasets(
         folder,
@@ -105,10 +117,16 @@ def write_odd_city(folder):
         place_updates=updates + updates[::4],
         taxi_zones=ZONES,
         zone_documents=[
-            {**zone(n, rng.choice(["Birch Annex", "", None])), "document": "Bars.\n🙂 " * 9 * (n % 4), "embedding": vectors[n % 4]}
+            {
+                **zone(n, rng.choice(["Birch Annex", "", None])),
+                "document": "Bars.\n🙂 " * 9 * (n % 4),
+                "embedding": vectors[n % 4],
+            }
             for n in range(9)
         ],
-        venue_documents=[{"fsq_place_id": f"p{n * 11}", "document": "Old", "embedding": vectors[n % 2]} for n in range(30)],
+        venue_documents=[
+            {"fsq_place_id": f"p{n * 11}", "document": "Old", "embedding": vectors[n % 2]} for n in range(30)
+        ],
         zone_questions=[
             {
                 "question_id": n,

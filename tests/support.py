@@ -1,7 +1,6 @@
 """Comparing results, and building the small made-up inputs that the tests use."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,19 +16,6 @@ BAR = "Dining and Drinking > Bar"
 LODGING = "Travel and Transportation > Lodging"
 
 
-@contextmanager
-def setting(spark, key, value):
-    former = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if former is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, former)
-
-
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the datasets of a folder, and return an Arrow table."""
     with duckdb.connect() as connection:

@@ -23,7 +23,11 @@ CONVERSATION = [
     ("What is the average fare from ALDER?", "metrics", "Average fare from Alder: $15.00."),
     ("Top two zones by fares", "metrics", "Total fares by zone (highest 2): Alder Quay = $1,000.00; Alder = $30.00."),
     ("Which hour has the lowest tip share?", "metrics", "Avg tip % by hour (lowest 1): 12 = 0.6%."),
-    ("Total tips for North by month", "metrics", "Total tips from North by month: 2026-03-01 = $2.00; 2026-04-01 = $2.00."),
+    (
+        "Total tips for North by month",
+        "metrics",
+        "Total tips from North by month: 2026-03-01 = $2.00; 2026-04-01 = $2.00.",
+    ),
     (
         "Compare revenue in Alder and South on weekends",
         "metrics",
@@ -38,7 +42,13 @@ CONVERSATION = [
 
 
 def question(number, text, label=None, embedding=(1.0, 0.0)):
-    return {"question_id": number, "asked_at": at("2026-08-01"), "question": text, "tool_label": label, "embedding": embedding}
+    return {
+        "question_id": number,
+        "asked_at": at("2026-08-01"),
+        "question": text,
+        "tool_label": label,
+        "embedding": embedding,
+    }
 
 
 def test_assistant_takes_numbers_from_metrics_and_descriptions_from_documents(spark, tmp_path):
@@ -50,11 +60,19 @@ def test_assistant_takes_numbers_from_metrics_and_descriptions_from_documents(sp
         zone_documents=DOCUMENTS,
         taxi_zones=[zone(1, "Alder", "North"), zone(2, "Alder Quay", "South")],
         places=[place("a")],
-        yellow_trips=[trip(), trip("2026-04-01 09:00", fare_amount=20.0), trip(pulocationid=2, fare_amount=1000.0), trip(pulocationid=9)],
+        yellow_trips=[
+            trip(),
+            trip("2026-04-01 09:00", fare_amount=20.0),
+            trip(pulocationid=2, fare_amount=1000.0),
+            trip(pulocationid=9),
+        ],
     )
     *answered, vague, unembedded = records(answer_questions_with_tools(spark, folder).orderBy("question_id"))
     assert [(row["question"], row["tool"], row["answer"]) for row in answered] == CONVERSATION
-    assert json.loads(answered[2]["tool_calls"][0]) == {"metrics": "avg_fare", "filters": {"pickup_zone__zone_name": "Alder"}}
+    assert json.loads(answered[2]["tool_calls"][0]) == {
+        "metrics": "avg_fare",
+        "filters": {"pickup_zone__zone_name": "Alder"},
+    }
     assert (vague["answer"], "at least one metric" in vague["error"]) == (None, True)
     assert (unembedded["answer"], unembedded["error"]) == (None, NO_EMBEDDING)
 

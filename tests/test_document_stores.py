@@ -99,7 +99,9 @@ def test_stored_index_encodes_later_questions_alike(spark, tmp_path, either_join
     ids=["stored documents", "fresh profiles"],
 )
 def test_questions_that_name_a_zone_find_it(spark, data_dir, search, corpus):
-    names = {row["zone_id"]: row["zone_name"].lower() for row in run_sql(data_dir, corpus).to_pylist() if row["zone_name"]}
+    names = {
+        row["zone_id"]: row["zone_name"].lower() for row in run_sql(data_dir, corpus).to_pylist() if row["zone_name"]
+    }
     asked = run_sql(data_dir, "FROM zone_questions WHERE regexp_matches(question, '[A-Za-z0-9]')").to_pylist()
     hits = defaultdict(list)
     for row in records(search(spark, data_dir).orderBy("hit_rank")):

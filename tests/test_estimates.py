@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, run_sql, tuples
+from tests.support import at, run_sql, trip, tuples, write_datasets
 from zonelytics.analytics.estimates import approx_distinct_routes, approx_fare_quantiles, sample_trips_by_zone
 from zonelytics.models.sql import STAGE_TRIPS_SQL
 
@@ -39,7 +39,8 @@ def test_distinct_routes_are_within_five_percent(spark, folder, trips):
             for period in (("day", day), ("month", day.replace(day=1)), ("window", date(2025, 9, 1))):
                 periods.setdefault(period, []).append(route)
     assert tuples(approx_distinct_routes(spark, folder)) == [
-        (*period, len(routes), pytest.approx(len(set(routes)), rel=0.05, abs=3)) for period, routes in sorted(periods.items())
+        (*period, len(routes), pytest.approx(len(set(routes)), rel=0.05, abs=3))
+        for period, routes in sorted(periods.items())
     ]
 
 
@@ -58,3 +59,10 @@ def test_weighted_sample_estimates_shares(spark, data_dir):
     for applies in (lambda pickup: pickup < at("2026-03-01"), lambda pickup: pickup.hour < 12):
         estimate = sum(row[4] for row in sample if applies(row[1]))
         assert estimate / len(pickups) == pytest.approx(sum(map(applies, pickups)) / len(pickups), abs=0.07)
+
+
+def test_copies_of_a_trip_are_drawn_independently(spark, tmp_path):
+    trips = [trip(fare_amount=1.0), trip(fare_amount=2.0), trip(fare_amount=2.0)] * 30_000
+    fares = Counter(row[2] for row in tuples(sample_trips_by_zone(spark, write_datasets(tmp_path, yellow_trips=trips))))
+    assert fares.total() == 900
+    assert fares[1.0] == pytest.approx(300, abs=55)

@@ -55,10 +55,13 @@ def test_holes_islands_and_overlapping_parts(spark):
     parts = [f"({ring(0, 0, 8, 8)}, {ring(2, 2, 6, 6)})", f"({ring(3, 3, 5, 5)})", f"({ring(7, 7, 11, 11)})"]
     inside = [(1, 1), (1, 2), (4, 4), (7.5, 7.5), (10, 10)]
     outside = [(2.5, 4), (0, 4), (8, 4), (4, 0), (4, 8), (0, 0), (2, 4), (4, 6), (3, 3), (9, 1), (None, 1), (1, None)]
-    assert contained(spark, [f"MULTIPOLYGON({', '.join(parts)})"], inside + outside) == [(*point, 0) for point in inside]
+    shape = f"MULTIPOLYGON({', '.join(parts)})"
+    assert contained(spark, [shape], inside + outside) == [(*point, 0) for point in inside]
 
 
-@pytest.mark.parametrize("grid", [Grid(Box(0, 12, 0, 12), 12, 12), Grid(Box(4, 7, 5, 6), 3, 9)], ids=["aligned", "small"])
+@pytest.mark.parametrize(
+    "grid", [Grid(Box(0, 12, 0, 12), 12, 12), Grid(Box(4, 7, 5, 6), 3, 9)], ids=["aligned", "small"]
+)
 def test_containment_equals_exact_arithmetic_on_random_rings(spark, either_join, grid):
     rng = random.Random(3)
     rings = [[(rng.randint(0, 12), rng.randint(0, 12)) for _ in range(rng.randint(3, 9))] for _ in range(12)]
@@ -86,7 +89,9 @@ def test_nearest_site_equals_brute_force(spark, sites_per_cell):
 
     def scatter(prefix, count):
         spreads = [rng.choice([0, 1e-7, 1e-4, 0.03]) for _ in range(count)]
-        return [(f"{prefix}{n}", rng.gauss(-73.95, spread), rng.gauss(40.7, spread)) for n, spread in enumerate(spreads)]
+        return [
+            (f"{prefix}{n}", rng.gauss(-73.95, spread), rng.gauss(40.7, spread)) for n, spread in enumerate(spreads)
+        ]
 
     def metres(a, b):
         lon_a, lat_a, lon_b, lat_b = map(math.radians, (*a[1:], *b[1:]))

@@ -86,6 +86,18 @@ def test_forecast_beats_repeating_last_week(spark, data_dir, trips):
     assert np.linalg.norm(forecast - actual) < np.linalg.norm(naive - actual)
 
 
+def test_forecast_follows_a_trend_and_shrugs_off_a_spike(spark, tmp_path):
+    days = [date(2026, 5, 12) + timedelta(offset) for offset in range(112)]
+    growing = [trip(f"{day} 10:00") for offset, day in enumerate(days) for _ in range(20 + offset // 7)]
+    spike = [trip("2026-05-20 10:00")] * 2000
+    rows = records(forecast_zone_demand(spark, write_datasets(tmp_path, yellow_trips=growing + spike)))
+    assert [row["forecast_trips"] for row in rows] == pytest.approx([row["actual_trips"] for row in rows], rel=0.15)
+    forecast_error, naive_error = (
+        sum((row[column] - row["actual_trips"]) ** 2 for row in rows) for column in ("forecast_trips", "naive_trips")
+    )
+    assert forecast_error < naive_error
+
+
 def test_forecast_never_sees_the_days_that_it_predicts(spark, tmp_path):
     earlier = [trip(f"2026-07-{day:02} 10:00") for day in range(1, 31)]
     later = [trip("2026-08-04 00:00"), trip("2026-08-20 10:00", pulocationid=9)] * 50
@@ -145,7 +157,8 @@ def test_router_ignores_case_and_padding_and_skips_wordless_questions(spark, tmp
         ("2026-09-01", "¿?", None),
     ]
     rows = [
-        {"question_id": n, "asked_at": at(day), "question": text, "tool_label": label} for n, (day, text, label) in enumerate(asked)
+        {"question_id": n, "asked_at": at(day), "question": text, "tool_label": label}
+        for n, (day, text, label) in enumerate(asked)
     ]
     routed = tuples(route_questions(spark, write_datasets(tmp_path, zone_questions=rows)))
     assert routed == [(2, "Metrics", "metrics"), (3, "search", "metrics"), (4, None, "search")]

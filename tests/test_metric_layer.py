@@ -60,7 +60,9 @@ def test_a_repeated_zone_fails_instead_of_doubling_trips(spark):
 def test_no_trips_still_give_one_overall_row(spark):
     layer = layer_of(spark, trips=[])
     assert tuples(layer.query("total_trips,total_fares,avg_fare")) == [(0, None, None)]
-    [row] = records(answer_requests(layer, literal_rows(spark, [(1, "total_trips", "", "", 0)], REQUEST_SCHEMA)).results)
+    [row] = records(
+        answer_requests(layer, literal_rows(spark, [(1, "total_trips", "", "", 0)], REQUEST_SCHEMA)).results
+    )
     assert (row["row_no"], row["total_trips"]) == (1, 0)
 
 
@@ -91,15 +93,24 @@ def test_a_batch_answers_like_single_requests_and_reports_rejections(spark, eith
     rows = records(answers.results.orderBy("row_no"))
     for number, request in enumerate(accepted):
         single = layer.query(*request)
-        assert [{name: row[name] for name in single.columns} for row in rows if row["request_id"] == number] == records(single)
+        assert [
+            {name: row[name] for name in single.columns} for row in rows if row["request_id"] == number
+        ] == records(single)
     [(request_id, status, error)] = tuples(answers.rejected)
     assert (request_id, status, "'nope'" in error) == (4, "unknown_metric", True)
 
 
 def test_filters_narrow_a_request_down(spark):
-    filters = [{"pickup_zone__borough": "North", "metric_time__month": "2026-03-01"}, {}, {"trip__pickup_hour": "3"}, {"weather": "rain"}]
+    filters = [
+        {"pickup_zone__borough": "North", "metric_time__month": "2026-03-01"},
+        {},
+        {"trip__pickup_hour": "3"},
+        {"weather": "rain"},
+    ]
     requests = [(n, "total_fares", "pickup_zone__zone_name", "-total_fares", 1, only) for n, only in enumerate(filters)]
-    answers = answer_requests(layer_of(spark), literal_rows(spark, requests, f"{REQUEST_SCHEMA}, filters map<string,string>"))
+    answers = answer_requests(
+        layer_of(spark), literal_rows(spark, requests, f"{REQUEST_SCHEMA}, filters map<string,string>")
+    )
     found = answers.results.select("request_id", "pickup_zone__zone_name", "pickup_zone__borough", "total_fares")
     assert tuples(found) == [(0, "Alder", None, 10.0), (1, "Alder", None, 40.0)]
     assert tuples(answers.rejected.drop("error")) == [(3, "unknown_dimension")]
@@ -109,9 +120,13 @@ def test_export_writes_everything_and_previews_the_beginning(spark, tmp_path):
     names = ['Say "when"', "A, B", " padded ", "Two\nlines", *(f"🙂 Zone {n:03} " * 9 for n in range(90))]
     zones = [(n, name, None, "low") for n, name in enumerate(names)]
     layer = layer_of(spark, [trip(pulocationid=n) for n in range(len(names))], zones)
-    [(rows, characters, preview)] = tuples(export_request(layer, str(tmp_path), "total_trips", "pickup_zone__zone_name"))
+    [(rows, characters, preview)] = tuples(
+        export_request(layer, str(tmp_path), "total_trips", "pickup_zone__zone_name")
+    )
     text = exported_text(tmp_path)
-    assert list(csv.reader(io.StringIO(text))) == [["pickup_zone__zone_name", "total_trips"], *([name, "1"] for name in sorted(names))]
+    assert list(csv.reader(io.StringIO(text))) == [
+        ["pickup_zone__zone_name", "total_trips"], *([name, "1"] for name in sorted(names))
+    ]
     assert (rows, characters, preview) == (len(names), len(text), text[:PREVIEW_CHARS])
     assert characters > PREVIEW_CHARS
 

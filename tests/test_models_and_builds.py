@@ -34,7 +34,9 @@ def staged(spark, trips):
 
 
 def venue_mart(spark, *rows):
-    schema = ", ".join(["zone_id bigint, zone_name string, borough string", *(f"{name} bigint" for name in VENUE_COUNTS)])
+    schema = ", ".join(
+        ["zone_id bigint, zone_name string, borough string", *(f"{name} bigint" for name in VENUE_COUNTS)]
+    )
     return literal_rows(spark, rows, schema)
 
 
@@ -44,7 +46,10 @@ def models_with(build, status):
 
 def test_zone_stats_use_ratios_of_sums_and_the_late_night_hours(spark):
     trips = [trip(f"2026-03-10 {hour:02}:30", fare_amount=0.0) for hour in (21, 22, 23, 0, 4, 5)]
-    trips += [trip(pulocationid=2, fare_amount=1.0, tip_amount=-0.49), trip(pulocationid=2, fare_amount=3.0, tip_amount=None)]
+    trips += [
+        trip(pulocationid=2, fare_amount=1.0, tip_amount=-0.49),
+        trip(pulocationid=2, fare_amount=3.0, tip_amount=None),
+    ]
     trips += [trip(pulocationid=None, tip_amount=None)]
     assert tuples(summarize_pickup_zones(staged(spark, trips))) == [
         (None, 1, 10.0, None, 2.0, 0),
@@ -70,8 +75,12 @@ def test_tags_start_at_their_thresholds(spark):
 
 
 def test_profile_spells_out_nulls_and_formats_numbers(spark):
-    stats = summarize_pickup_zones(staged(spark, [trip("2026-03-10 23:00", tip_amount=None, trip_distance=2.25)] * 1200))
-    [(_, _, _, document)] = tuples(compose_profiles(venue_mart(spark, (1, "Alder", None, 1500, 60, 50, 3, 4, 5, 6)), stats))
+    stats = summarize_pickup_zones(
+        staged(spark, [trip("2026-03-10 23:00", tip_amount=None, trip_distance=2.25)] * 1200)
+    )
+    [(_, _, _, document)] = tuples(
+        compose_profiles(venue_mart(spark, (1, "Alder", None, 1500, 60, 50, 3, 4, 5, 6)), stats)
+    )
     assert document == (
         "Alder is a taxi zone in unknown. It has 1500 venues: 50 bars, 60 dining spots, 3 offices, 4 retail stores, "
         "5 hotels or lodging, and 6 arts and entertainment venues. It is known as an active nightlife scene. "
@@ -95,8 +104,8 @@ def test_revised_mart_equals_a_rebuild_however_often_it_is_applied(spark, tmp_pa
 
 def test_built_models_can_be_queried_by_name(spark, tmp_path, sources):
     build_all(sources, str(tmp_path), REPORT_DATE).raise_on_error()
-    joined = "SELECT zone_name, bar_venues, count(*) FROM stage_trips JOIN zone_venue_counts ON pickup_zone_id = zone_id"
-    assert tuples(spark.sql(f"{joined} GROUP BY 1, 2")) == [("Alder", 1, 2)]
+    joined = "stage_trips JOIN zone_venue_counts ON pickup_zone_id = zone_id"
+    assert tuples(spark.sql(f"SELECT zone_name, bar_venues, count(*) FROM {joined} GROUP BY 1, 2")) == [("Alder", 1, 2)]
     spine = spark.sql("SELECT min(date_day), max(date_day), count(*) FROM date_spine")
     assert tuples(spine) == [(date(2024, 1, 1), date(2027, 12, 31), 1461)]
 
@@ -128,7 +137,9 @@ def test_refresh_records_how_each_run_ended(spark, tmp_path, sources):
     inbox, models, raw = tmp_path / "inbox", tmp_path / "models", RawTripTable(spark, str(tmp_path / "raw"))
 
     def run():
-        return tuples(refresh(str(inbox), raw, sources.raw_venues, sources.raw_zones, str(models), REPORT_DATE).summary())
+        return tuples(
+            refresh(str(inbox), raw, sources.raw_venues, sources.raw_zones, str(models), REPORT_DATE).summary()
+        )
 
     with pytest.raises(FileNotFoundError):
         run()
@@ -139,5 +150,9 @@ def test_refresh_records_how_each_run_ended(spark, tmp_path, sources):
     assert run() == [(date(2026, 3, 10), 2, 2.0, 10.0, 26.0, 3, 2)]
 
     runs = spark.read.parquet(str(models / "runs")).orderBy("ended_at").collect()
-    assert [(run.outcome, run.last_stage) for run in runs] == [("failed", "load"), ("succeeded", "test"), ("failed", "test")]
+    assert [(run.outcome, run.last_stage) for run in runs] == [
+        ("failed", "load"),
+        ("succeeded", "test"),
+        ("failed", "test"),
+    ]
     assert runs[-1].problems == ["raw.pickup_not_null", "raw.dropoff_not_null"]

@@ -52,7 +52,13 @@ def test_dividing_by_zero_gives_null(spark):
 
 
 def test_tier_thresholds(spark):
-    assert applied(spark, "bigint", [49, 50, 149, 150, None], nightlife_tier) == ["low", "medium", "medium", "high", "low"]
+    assert applied(spark, "bigint", [49, 50, 149, 150, None], nightlife_tier) == [
+        "low",
+        "medium",
+        "medium",
+        "high",
+        "low",
+    ]
 
 
 def test_durations_are_wall_clock_seconds_rounded_down(spark):

@@ -80,7 +80,9 @@ def test_trips_are_scanned_once(spark, odd_dir, query):
     ids=lambda query: query.__name__,
 )
 def test_nothing_is_paired_with_everything_even_without_broadcasts(spark, odd_dir, no_broadcast, query):
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange"} & set(operators(query(spark, odd_dir)))
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange"} & set(
+        operators(query(spark, odd_dir))
+    )
 
 
 def test_costly_expressions_are_evaluated_once(spark, odd_dir):

@@ -7,13 +7,14 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, setting, tuples
+from tests.support import plan_of, tuples
 from zonelytics.operators.intervals import daily_peaks
 from zonelytics.operators.joins import BROADCAST_SETTING, join_lookup, measure
 from zonelytics.operators.merge import DuplicateKeyError, latest_per_key, require_unique, upsert
 from zonelytics.operators.quantiles import exact_quantiles
 from zonelytics.operators.sampling import stratified_sample
 from zonelytics.periods import Period
+from zonelytics.session import setting
 from zonelytics.sources.datasets import literal_rows
 
 
@@ -42,7 +43,9 @@ def test_upsert_replaces_null_keys_too(spark):
 
 
 def test_latest_row_wins_with_its_nulls(spark):
-    rows = literal_rows(spark, [("a", 2, 1, "x"), ("a", 2, 2, None), ("a", 1, 9, "y")], "k string, t int, n int, v string")
+    rows = literal_rows(
+        spark, [("a", 2, 1, "x"), ("a", 2, 2, None), ("a", 1, 9, "y")], "k string, t int, n int, v string"
+    )
     assert tuples(latest_per_key(rows, "k", ["t", "n"])) == [("a", 2, 2, None)]
     assert require_unique(rows, "n") == 3
     with pytest.raises(DuplicateKeyError, match="such as 2"):
@@ -51,7 +54,9 @@ def test_latest_row_wins_with_its_nulls(spark):
 
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
     rng = random.Random(1)
-    groups = {key: [rng.randint(-3, 9) for _ in range(size)] for key, size in ((None, 7), (1, 1), (2, 2), (3, 4), (4, 300))}
+    groups = {
+        key: [rng.randint(-3, 9) for _ in range(size)] for key, size in ((None, 7), (1, 1), (2, 2), (3, 4), (4, 300))
+    }
     rows = literal_rows(spark, [(k, v) for k, values in groups.items() for v in [*values, None]], "k int, v int")
     fractions = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "top": Fraction(1)}
     assert tuples(exact_quantiles(rows, ["k"], "v", fractions, count="n")) == [
@@ -77,20 +82,25 @@ def test_daily_peaks_equal_counting_at_every_instant(spark):
     assert tuples(daily_peaks(intervals, "opens", "closes", period)) == expected
 
 
-def test_sample_depends_on_the_seed_but_not_on_the_layout(spark):
-    rows = spark.range(600).selectExpr("nullif(least(id div 5, 2), 0) AS stratum", "id % 97 AS value")
+def test_sample_depends_on_the_seed_but_not_on_the_layout(spark, either_join):
+    rows = spark.range(600).selectExpr("nullif(least(id div 5, 2), 0) AS stratum", "id")
 
-    def draw(frame, seed, **options):
-        return tuples(stratified_sample(frame, "stratum", lambda _: F.lit(20), seed, **options))
+    def draw(frame, seed):
+        return tuples(stratified_sample(frame, "stratum", "id", lambda _: F.lit(20), seed))
 
     sample = draw(rows, 1)
     assert Counter((stratum, weight) for stratum, _, weight in sample) == {(None, 1.0): 5, (1, 1.0): 5, (2, 29.5): 20}
-    assert sample == draw(rows.repartition(5), 1, copies_per_task=4)
+    assert sample == draw(rows.repartition(5), 1)
     assert sample != draw(rows, 2)
 
 
-def test_copies_of_a_row_are_drawn_independently(spark):
-    rows = spark.range(30_000).selectExpr("1 AS stratum", "if(id % 3 = 0, -1, id) AS value")
-    sample = tuples(stratified_sample(rows, "stratum", lambda size: size / 10, seed=0, copies_per_task=999))
-    assert len(sample) == 3000
-    assert sum(value == -1 for _, value, _ in sample) == pytest.approx(1000, abs=100)
+def test_sample_equals_sorting_all_tickets(spark):
+    rows = spark.range(30_000).selectExpr("1 AS stratum", "id")
+    sample = stratified_sample(rows, "stratum", "id", lambda size: size / 10, seed=0)
+    assert tuples(sample.drop("weight")) == tuples(rows.orderBy(F.xxhash64(F.lit(0), "id")).limit(3000))
+
+
+def test_sample_fails_rather_than_miss_its_size(spark):
+    rows = spark.range(30_000).selectExpr("1 AS stratum", "7 AS id")
+    with pytest.raises(Exception, match="really unique"):
+        stratified_sample(rows, "stratum", "id", lambda size: size / 10, seed=0).collect()

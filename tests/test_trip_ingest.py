@@ -46,7 +46,12 @@ def test_load_takes_candidate_months_and_applies_retention(inbox, table):
     deliver(inbox, "2026-09", [trip("2041-03-08 10:00", fare_amount=-1.0)] * 2)
     deliver(inbox, "2026-10", [trip("2026-10-01 10:00")])
     report = load_trips(str(inbox), table, REPORT_DATE)
-    assert (report.loaded, report.skipped, len(report.unpublished), report.table_rows) == (["2025-09", "2026-09"], [], 11, 4)
+    assert (report.loaded, report.skipped, len(report.unpublished), report.table_rows) == (
+        ["2025-09", "2026-09"],
+        [],
+        11,
+        4,
+    )
     expected = [("2025-09", None), ("2025-09", at("2025-09-01")), *[("2026-09", at("2041-03-08 10:00"))] * 2]
     assert pickups(table) == expected
 
@@ -97,12 +102,18 @@ def test_bad_deliveries_are_errors_rather_than_unpublished_months(spark, tmp_pat
 
 
 def test_catch_up_judges_months_by_their_pickups(spark, inbox, table):
-    table.store(frames(spark, {"2026-01": [trip("2026-01-05 10:00")] * 999, "2026-02": [trip("2026-02-05 10:00")] * 1000}))
+    table.store(
+        frames(spark, {"2026-01": [trip("2026-01-05 10:00")] * 999, "2026-02": [trip("2026-02-05 10:00")] * 1000})
+    )
     deliver(inbox, "2026-01", [trip("2026-01-06 10:00")] * 5 + [trip("2026-02-01 10:00")])
     # Corrupted on purpose: a month that counts as loaded must not be opened.
     (inbox / "trips_2026-02.parquet").write_text("not a Parquet file at all")
     report = tuples(catch_up(str(inbox), table, REPORT_DATE))
-    assert report[4:7] == [("2026-01", 999, "loaded", 5), ("2026-02", 1000, "skipped", 1001), ("2026-03", 0, "unpublished", 0)]
+    assert report[4:7] == [
+        ("2026-01", 999, "loaded", 5),
+        ("2026-02", 1000, "skipped", 1001),
+        ("2026-03", 0, "unpublished", 0),
+    ]
     before = pickups(table)
     catch_up(str(inbox), table, REPORT_DATE)
     assert pickups(table) == before

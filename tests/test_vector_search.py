@@ -35,7 +35,9 @@ def test_exact_search_equals_brute_force_with_many_ties(spark, either_join):
     corpus = dict(zip(rng.permutation(60).tolist(), rng.integers(0, 3, (60, 3)).astype(float).tolist()))
     queries = [(n, [1, 5, 400, 0, None][n % 5], rng.integers(0, 3, 3).astype(float).tolist()) for n in range(30)]
     documents = [(key, f"text {key}" if key % 2 else None, vector) for key, vector in corpus.items()]
-    index = ExactIndex(literal_rows(spark, documents, "id int, text string, embedding array<float>"), "id", block_bytes=900)
+    index = ExactIndex(
+        literal_rows(spark, documents, "id int, text string, embedding array<float>"), "id", block_bytes=900
+    )
     asked = literal_rows(spark, [*queries, (99, 3, None)], "query int, wanted int, embedding array<float>")
     assert tuples(ranked_hits(index.search(asked, "query", F.col("wanted")))) == [
         (query, wanted, rank, key, f"text {key}" if key % 2 else None, distance)
@@ -70,7 +72,13 @@ def test_approximate_search_keeps_its_recall_on_any_data(spark, spread):
 def test_venue_search_finds_most_true_neighbours(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     queries, corpus = (
-        dict(zip(*run_sql(data_dir, f"SELECT {key}, embedding FROM {table} WHERE embedding IS NOT NULL").to_pydict().values()))
+        dict(
+            zip(
+                *run_sql(
+                    data_dir, f"SELECT {key}, embedding FROM {table} WHERE embedding IS NOT NULL"
+                ).to_pydict().values(),
+            ),
+        )
         for key, table in (("question_id", "zone_questions"), ("fsq_place_id", "venue_documents"))
     )
     assert recall_of(tuples(approx_venue_search(spark, data_dir)), queries, corpus, 10) >= 0.85

@@ -11,14 +11,22 @@ def ids(venues):
 
 
 def test_extract_keeps_open_places_in_the_box_with_their_lists(spark, tmp_path):
-    kept = [place("a", -74.27, 40.49, None), place("b", -73.68, 40.92, []), place("c", labels=["x", None, "x"], name=None)]
+    kept = [
+        place("a", -74.27, 40.49, None),
+        place("b", -73.68, 40.92, []),
+        place("c", labels=["x", None, "x"], name=None),
+    ]
     dropped = [place("d", lat=40.9200001), place("e", lon=None), place("f", date_closed=""), place("g", 40.75, -73.95)]
     release = tmp_path / "the release"
     write_file(release / "part one.parquet", "places", kept[:2] + dropped[:1])
     write_file(release / "two" / "nested.parquet", "places", kept[2:])
     write_file(release / "three.parquet", "places", dropped[1:])
     extract = extract_venues(spark, f"{release}/", str(tmp_path / "out"))
-    assert tuples(extract.select("fsq_place_id", "fsq_category_labels")) == [("a", None), ("b", []), ("c", ["x", None, "x"])]
+    assert tuples(extract.select("fsq_place_id", "fsq_category_labels")) == [
+        ("a", None),
+        ("b", []),
+        ("c", ["x", None, "x"]),
+    ]
     assert len(list((tmp_path / "out" / "slices").glob("slice=*"))) == 2
 
 

@@ -18,6 +18,8 @@ from zonelytics.sources.tables import PartitionedTable, partition_values
 
 RAW_COLUMNS: Layout = {**FILED_TRIP_COLUMNS, "pickup_day": "date"}
 
+_PICKUP_PARTITIONS = ("pickup_month", "pickup_day")
+
 
 def is_retained(cutoff: date) -> Column:
     """Whether retention keeps a row. A row without a pickup has no age, and stays."""
@@ -25,6 +27,13 @@ def is_retained(cutoff: date) -> Column:
     return pickup.isNull() | (pickup >= midnight(cutoff))
 
 
+def _by_day(trips: DataFrame, *outer_partitions: str) -> DataFrame:
+    """Ready trips for writing. Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
+    pickup = "tpep_pickup_datetime"
+    dated = trips.withColumns({"pickup_month": month_start(pickup), "pickup_day": F.to_date(pickup)})
+    return dated.hint("rebalance", *outer_partitions, "pickup_day")
+
+
 @dataclass(frozen=True)
 class Expired:
     """What one application of retention took out of the table."""
@@ -64,15 +73,15 @@ class RawTripTable:
         rows = self._files.read_folders(months)
         return rows.where(period.holds_day(F.col("pickup_day"))).select(*RAW_COLUMNS)
 
+    def create(self, history: DataFrame) -> None:
+        """Start the table from the rows of many files, which are told apart by `source_month`."""
+        self._files.create(_by_day(conform(history, FILED_TRIP_COLUMNS), "source_month"), _PICKUP_PARTITIONS)
+
     def store(self, deliveries: Mapping[str, DataFrame]) -> None:
         """Store the file of each month, in place of whatever that same file stored before."""
-        pickup = "tpep_pickup_datetime"
-        partitions = {"pickup_month": month_start(pickup), "pickup_day": F.to_date(pickup)}
 
         def store_file(month: str) -> None:
-            rows = conform(deliveries[month], TRIP_COLUMNS).withColumns(partitions)
-            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            self._files.replace(month, rows.hint("rebalance", "pickup_day"), list(partitions))
+            self._files.replace(month, _by_day(conform(deliveries[month], TRIP_COLUMNS)), _PICKUP_PARTITIONS)
 
         run_concurrently(self.spark, store_file, deliveries)
 

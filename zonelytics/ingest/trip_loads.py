@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zonelytics.functions.clock import month_label
 from zonelytics.ingest.raw_trips import RawTripTable, is_retained
-from zonelytics.ingest.trip_files import published_files, read_trip_file, split_by_file
+from zonelytics.ingest.trip_files import published_files, read_trip_file
 from zonelytics.periods import REPORT_DATE, Period, candidate_months, retention_cutoff, shift_month
 from zonelytics.sources.datasets import literal_rows, read_dataset
 from zonelytics.sources.scratch import new_workspace
@@ -122,7 +122,7 @@ def retain(table: RawTripTable, run_dates: Sequence[date]) -> DataFrame:
 def store_history(spark: SparkSession, data_dir: str) -> RawTripTable:
     """A new raw table that holds every trip of a data folder."""
     table = RawTripTable(spark, new_workspace(spark, "raw_trips"))
-    table.store(split_by_file(read_dataset(spark, data_dir, "yellow_trips")))
+    table.create(read_dataset(spark, data_dir, "yellow_trips"))
     return table
 
 

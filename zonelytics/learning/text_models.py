@@ -20,6 +20,8 @@ from zonelytics.sources.scratch import materialize
 # The model has one number per class and word, so these two bound its size.
 MAX_CLASSES = 64
 MAX_WORDS = 1 << 17
+# Added to every word count, so that a word seen once or twice says little.
+WORD_SMOOTHING = 3.0
 
 TOOLS = ("metrics", "search")
 ROUTER_TRAINED_BEFORE = date(2026, 9, 1)
@@ -33,7 +35,10 @@ def _tokens(text: str) -> Column:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes over the words of column `text`. Training only counts, so it needs no iterations."""
+    """Complement naive Bayes (Rennie et al., 2003) over the words of column `text`.
+
+    Training only counts, so it needs no iterations, and unlike plain naive Bayes it doesn't favour large classes.
+    """
 
     text: str
     classes: list[str | None]
@@ -50,7 +55,13 @@ class TextClassifier:
         numbered = labelled.withColumn("_class", F.array_position(F.lit(classes), F.col(label)) - 1.0)
         stages = [
             CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=MAX_WORDS),
-            NaiveBayes(featuresCol="_counts", labelCol="_class", predictionCol="_predicted"),
+            NaiveBayes(
+                modelType="complement",
+                smoothing=WORD_SMOOTHING,
+                featuresCol="_counts",
+                labelCol="_class",
+                predictionCol="_predicted",
+            ),
         ]
         return cls(text, classes, Pipeline(stages=stages).fit(numbered.where("_class >= 0")))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelytics.analytics.demand import daily_pickups
@@ -22,11 +24,15 @@ SEGMENTS = 6
 KMEANS_STARTS = 4
 
 FORECAST_DAYS = 28
-# The city's level is that of its latest days; a zone's share of it is remembered for longer.
-LEVEL_DAYS = 28
+# The city's level and trend come from its latest weeks, and the trend fades by this factor per week ahead.
+TREND_WEEKS = 6
+TREND_DAMPING = 0.9
+# A zone's share of the city is remembered for longer.
 SHARE_HALF_LIFE_DAYS = 120
 # A zone's own weekly rhythm outweighs the city's once it rests on more trips than this.
 RHYTHM_PRIOR_TRIPS = 100.0
+# Up to this many of a zone's days may be one-off spikes, which say nothing about the days to come.
+SPIKE_DAYS = 3
 
 
 def cluster_zones(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -51,27 +57,29 @@ def cluster_zones(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 def forecast_pickups(pickups: DataFrame, horizon: Period) -> DataFrame:
     """`forecast_trips` per `zone_id` and `trip_date` of the horizon, from the daily pickups before it.
 
-    Most zones have too few trips for a model of their own. So the forecast is the city's recent weekly
-    level, times the zone's share of the city, times a weekday share that leans on the city's rhythm
-    until the zone has enough trips to show its own.
+    Most zones have too few trips for a model of their own. So the forecast is the city's weekly total,
+    times the zone's share of the city, times a weekday share that leans on the city's rhythm until the
+    zone has enough trips to show its own.
     """
     age = F.datediff(F.lit(horizon.start), "trip_date")
+    history = _without_spikes(pickups.where(age > 0))
     remembered = F.col("trips") * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS)
-    by_weekday = (F.sum(F.when(F.weekday("trip_date") == day, remembered).otherwise(0)) for day in range(7))
-    history = pickups.where(age > 0)
-    rhythm = F.array(*by_weekday).alias("rhythm")
 
-    city_rhythm, recent_trips, days_seen = history.agg(
-        rhythm, F.sum(F.when(age <= LEVEL_DAYS, F.col("trips")).otherwise(0)), F.max(age)
-    ).first()
+    def totals(value: Column, slot: Column, slots: int) -> Column:
+        return F.array(*(F.sum(F.when(slot == number, value).otherwise(0)) for number in range(slots)))
+
+    weekday = F.weekday("trip_date")
+    rhythm = totals(remembered, weekday, 7).alias("rhythm")
+    weeks_back = totals(F.col("trips"), F.floor((age - 1) / 7), TREND_WEEKS)
+    city_rhythm, latest_weeks, days_seen = history.agg(rhythm, weeks_back, F.max(age)).first()
     if days_seen is None:
         return history.select("zone_id", "trip_date", F.lit(0.0).alias("forecast_trips"))
-    weekly_level = 7 * recent_trips / min(days_seen, LEVEL_DAYS)
+    coming_weeks = _extend_trend(latest_weeks[: max(1, days_seen // 7)], math.ceil(horizon.days / 7))
 
-    weekday, zone_trips = F.weekday("trip_date"), F.col("zone_trips")
+    zone_trips = F.col("zone_trips")
     prior = RHYTHM_PRIOR_TRIPS * F.lit(city_rhythm)[weekday] / sum(city_rhythm)
     weekday_share = (F.col("rhythm")[weekday] + prior) / (zone_trips + RHYTHM_PRIOR_TRIPS)
-    forecast = weekly_level * zone_trips / sum(city_rhythm) * weekday_share
+    forecast = F.lit(coming_weeks)[F.floor(-age / 7)] * zone_trips / sum(city_rhythm) * weekday_share
     return (
         history.groupBy("zone_id")
         .agg(rhythm, F.sum(remembered).alias("zone_trips"))
@@ -80,6 +88,21 @@ def forecast_pickups(pickups: DataFrame, horizon: Period) -> DataFrame:
     )
 
 
+def _without_spikes(pickups: DataFrame) -> DataFrame:
+    """Winsorise: no day of a zone counts for much more than twice its busiest ordinary day."""
+    busiest_first = Window.partitionBy("zone_id").orderBy(F.desc("trips"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = F.coalesce(F.nth_value("trips", SPIKE_DAYS + 1).over(all_days), F.lit(0))
+    return pickups.withColumn("trips", F.least("trips", 2 * ordinary + 2))
+
+
+def _extend_trend(latest_first: list[int], weeks: int) -> list[float]:
+    """The next weekly totals along the damped least-squares line through the latest ones."""
+    known = len(latest_first)
+    slope, level = np.polyfit(-np.arange(known), latest_first, 1) if known > 2 else (0, np.mean(latest_first))
+    return np.maximum(level + slope * np.cumsum(TREND_DAMPING ** np.arange(1, weeks + 1)), 0).tolist()
+
+
 def forecast_zone_demand(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Forecast the window's last four weeks from the rest, beside what happened and last week's repeat."""
     end = reporting_window(run_date).end

@@ -41,7 +41,7 @@ def is_clean_trip(window: Period) -> Column:
 
 
 def clean_trips(raw: DataFrame, window: Period, *extra: str) -> DataFrame:
-    """The clean trips picked up in `window`, under their staged names, plus any `extra` raw columns."""
+    """The clean trips picked up in `window`, under their staged names, plus `extra` raw columns or SQL."""
     if "pickup_day" in raw.columns:
         # Catalyst can't tell that the partition column follows from the pickup, so say it for pruning.
         raw = raw.where(window.holds_day(F.col("pickup_day")))

@@ -12,7 +12,9 @@ from pyspark import cloudpickle
 # The module travels with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How many numbers a step may hold in memory, and how many fit in a processor's cache.
 _CELLS_PER_STEP = 1 << 21
+_CACHED_CELLS = 1 << 15
 _QUERIES_PER_BATCH = 1024
 
 
@@ -53,9 +55,10 @@ def _nearest_step(queries: np.ndarray, corpus: np.ndarray, norms: np.ndarray, k:
     kth = np.partition(scores, np.unique(k) - 1, axis=1)[np.arange(len(k)), k - 1]
     slack = 1e-12 * (norms.max() + np.einsum("ij,ij->i", queries, queries))
     rows, columns = np.nonzero(scores <= (kth + slack)[:, None])
-    distances = np.zeros(len(rows))
-    for query_axis, corpus_axis in zip(queries.T, corpus.T):
-        distances += np.square(query_axis[rows] - corpus_axis[columns])
+    # Adding the squares in the order of the dimensions gives equal vectors exactly equal distances.
+    chunks = np.array_split(np.arange(len(rows)), 1 + len(rows) * corpus.shape[1] // _CACHED_CELLS)
+    gaps = (queries[rows[chunk]] - corpus[columns[chunk]] for chunk in chunks)
+    distances = np.concatenate([np.square(gap).cumsum(axis=1)[:, -1].copy() for gap in gaps])
     order = np.lexsort((distances, rows))
     kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k[rows]]
     return rows[kept], columns[kept], distances[kept]

@@ -1,4 +1,4 @@
-"""Stratified sampling with exact sample sizes."""
+"""Stratified sampling with exact sample sizes, by the ScaSRS method (Meng, 2013)."""
 
 from __future__ import annotations
 
@@ -7,58 +7,47 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelytics.operators.joins import join_lookup
+from zonelytics.operators.joins import join_lookup, measure
 from zonelytics.sources.scratch import materialize
 
-BUCKET_BITS = 14
-COPIES_PER_TASK = 1_000_000
+# The waiting list reaches this many standard deviations to either side of the expected last winner.
+WAITING_LIST_SIGMAS = 10
 
 
 def stratified_sample(
-    rows: DataFrame,
-    stratum: str,
-    size_of: Callable[[Column], Column],
-    seed: int,
-    copies_per_task: int = COPIES_PER_TASK,
+    rows: DataFrame, stratum: str, row_id: str, size_of: Callable[[Column], Column], seed: int
 ) -> DataFrame:
     """From each stratum of n rows, `size_of(n)` drawn uniformly without replacement, with their `weight`.
 
-    Every row gets a ticket, a hash of its values, its copy number and the seed, and the lowest tickets
-    win. The sample therefore doesn't depend on row order, partitioning or retried tasks. No stratum is
-    sorted: a histogram of tickets shows in which bucket the draw ends, and only buckets are ranked.
+    Every row gets a ticket, a hash of the seed and its `row_id`, and the lowest tickets win. The sample
+    therefore doesn't depend on partitioning or on retried tasks. No stratum is sorted or even shuffled:
+    a ticket shows roughly which place it will take, so nearly all rows win or lose on sight, and only a
+    waiting list that grows with the square root of the sample size is ranked.
     """
-    tickets = materialize(
-        _number_copies(rows, copies_per_task).select(
-            *rows.columns, F.xxhash64(F.lit(seed), *rows.columns, "_copy").alias("_ticket")
-        )
-    ).withColumns({"_stratum": F.struct(stratum), "_bucket": F.shiftright("_ticket", 64 - BUCKET_BITS)})
-
-    whole = Window.partitionBy("_stratum")
-    population = F.sum("count").over(whole)
-    size = F.least(size_of(population), population)
-    before = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")
-    ends = (
-        tickets.groupBy("_stratum", "_bucket")
-        .count()
-        .withColumns({"_places_left": size - before, "weight": F.try_divide(population, size)})
-        .where(F.col("_places_left").between(1, F.col("count")))
-        .selectExpr("_stratum", "_bucket AS _last_bucket", "_places_left", "weight")
-    )
-    place = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_ticket", *rows.columns))
-    return (
-        join_lookup(tickets, ends, ["_stratum"])
-        .where("_bucket <= _last_bucket")
-        .withColumn("_place", place)
-        .where("_bucket < _last_bucket OR _place <= _places_left")
-        .select(*rows.columns, "weight")
+    # A struct is never null, so the stratum of nulls joins like any other.
+    keyed = rows.withColumn("_stratum", F.struct(stratum))
+    population, size = F.col("_population"), F.col("_size")
+    counted = keyed.groupBy("_stratum").agg(F.count("*").alias("_population"))
+    sizes = measure(counted.withColumn("_size", F.least(size_of(population), population)))
+
+    expected_place = (F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5) * population
+    margin = WAITING_LIST_SIGMAS * (F.sqrt(size) + WAITING_LIST_SIGMAS)
+    contenders = materialize(
+        join_lookup(keyed, sizes, ["_stratum"])
+        .withColumn("_ticket", expected_place)
+        .where(F.col("_ticket") <= size + margin)
+        .withColumn("_is_sure", F.col("_ticket") < size - margin)
     )
 
-
-def _number_copies(rows: DataFrame, per_task: int) -> DataFrame:
-    """The same rows, with equal ones told apart by `_copy`. A huge pile of copies is spread over tasks."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(F.col("_copies") <= per_task).withColumn("_first", F.lit(1))
-    chunks = F.explode(F.sequence(F.lit(1), "_copies", F.lit(per_task)))
-    many = counted.where(F.col("_copies") > per_task).withColumn("_first", chunks).repartition(*rows.columns, "_first")
-    copies = F.sequence("_first", F.least(F.col("_first") + per_task - 1, "_copies"))
-    return few.unionByName(many).select(*rows.columns, F.explode(copies).alias("_copy"))
+    sure, wanted = F.count_if("_is_sure"), F.max(size)
+    missed = F.raise_error(F.lit(f"the waiting list missed the cut; is {row_id} really unique?"))
+    places_left = F.when(wanted.between(sure, F.count("_is_sure")), wanted - sure).otherwise(missed)
+    tallied = contenders.unionByName(sizes.frame, allowMissingColumns=True)
+    vacancies = tallied.groupBy("_stratum").agg(places_left.alias("_places_left"))
+    admitted = (
+        join_lookup(contenders.where("NOT _is_sure"), vacancies, ["_stratum"])
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_stratum").orderBy("_ticket", row_id)))
+        .where("_place <= _places_left")
+    )
+    drawn = contenders.where("_is_sure").unionByName(admitted.select(*contenders.columns))
+    return drawn.select(*rows.columns, (population / size).alias("weight"))

@@ -42,7 +42,8 @@ FILLER_WORDS = (
 def real_questions(questions: DataFrame) -> DataFrame:
     """The questions with their text stripped, less blank ones and those that only close a chat."""
     stripped = questions.withColumn("question", strip_blanks("question"))
-    return stripped.where((F.col("question") != "") & ~F.lower("question").isin(*CLOSING_WORDS))
+    is_closing = F.col("question").rlike(rf"(?i)\A({'|'.join(CLOSING_WORDS)})\z")
+    return stripped.where((F.col("question") != "") & ~is_closing)
 
 
 def _retrieve(questions: DataFrame, corpus: DataFrame, k: int) -> DataFrame:

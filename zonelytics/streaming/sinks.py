@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonelytics.operators.merge import upsert
+from zonelytics.session import setting
 from zonelytics.sources.datasets import literal_rows
 from zonelytics.sources.tables import Table
 
+# Each state partition writes files in every batch. A cluster's thousands would be wasted on a few days' keys.
+MAX_STATE_PARTITIONS = 32
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -60,7 +64,11 @@ def keep_upserted(aggregate: DataFrame, keys: Sequence[str], output_dir: str, in
     def read() -> DataFrame:
         return table.read() if table.exists() else literal_rows(spark, [], aggregate.schema.toDDL())
 
-    return StreamJob(start(aggregate.writeStream.outputMode("update").foreachBatch(write), output_dir, interval), read)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
+    partitions = "spark.sql.shuffle.partitions"
+    # A query copies the session's settings as it starts.
+    with setting(spark, partitions, min(int(spark.conf.get(partitions)), MAX_STATE_PARTITIONS)):
+        return StreamJob(start(writer, output_dir, interval), read)
 
 
 def keep_folded(
