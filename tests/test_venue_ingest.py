@@ -46,6 +46,15 @@ def test_extract_resumes_without_rereading_or_doubling(spark, tmp_path):
         assert ids(extract_venues(spark, str(release), str(output), files_per_job=2)) == ["a", "b", "c"]
 
 
+def test_release_without_city_places_gives_an_empty_extract_but_one_without_files_is_an_error(spark, tmp_path):
+    release = tmp_path / "release"
+    release.mkdir()
+    with pytest.raises(FileNotFoundError):
+        extract_venues(spark, str(release), str(tmp_path / "out"))
+    write_file(release / "0.parquet", "places", [place("far", 0.0, 0.0)])
+    assert ids(extract_venues(spark, str(release), str(tmp_path / "out"))) == []
+
+
 def test_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     table = Table(spark, str(tmp_path / "venues"))
     table.replace(as_frame(spark, "places", [place("outdated")]))

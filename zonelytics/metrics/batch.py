@@ -93,8 +93,8 @@ def _results(layer: MetricLayer, accepted: DataFrame) -> DataFrame:
 def _totals_by_grain(layer: MetricLayer, grains: list[int]) -> DataFrame:
     """Measures at each grain, with nulls for the dimensions outside it.
 
-    This is GROUPING SETS written with `explode`. With dozens of sets, the code that Spark generates for
-    the real thing grows too large for the JVM to compile, and runs several times slower.
+    This is GROUPING SETS written with `explode`. The real thing generates code for every set, which with
+    dozens of them runs slower.
     """
     used = [name for name, bit in _BITS.items() if any(grain & bit for grain in grains)]
     values = (
@@ -104,7 +104,7 @@ def _totals_by_grain(layer: MetricLayer, grains: list[int]) -> DataFrame:
     # It adds nothing, but gives the grand total its row even if there are no trips.
     nothing = layer.trips.sparkSession.sql("SELECT 0 AS grain")
     return (
-        layer.totals(used)
+        layer.subtotals(used)
         .withColumn("grain", F.explode(F.lit(grains)))
         .selectExpr("grain", *values, *MEASURES)
         .unionByName(nothing, allowMissingColumns=True)

@@ -95,10 +95,17 @@ class MetricLayer:
         return result.limit(request.limit) if request.limit else result
 
     def totals(self, dimension_names: Sequence[str]) -> DataFrame:
-        """All measures by the named dimensions; Catalyst drops the ones that go unused.
+        """All measures by the named dimensions; Catalyst drops the ones that go unused."""
+        subtotals = self.subtotals(dimension_names)
+        if ZONE_KEY not in subtotals.columns:
+            return subtotals
+        return subtotals.groupBy(*dimension_names).agg(*rolled_up_measures())
 
-        Trips are totalled per zone id before they meet the zone dimension, so the join sees a few rows
-        per zone, not every trip of the busiest one. Trips of unknown zones keep null attributes.
+    def subtotals(self, dimension_names: Sequence[str]) -> DataFrame:
+        """Like `totals`, but still split by zone id if any dimension is a zone's.
+
+        Trips are totalled before they meet the zone dimension, so the join sees a few rows per zone, not
+        every trip of the busiest one. Trips of unknown zones keep null attributes.
         """
         dimensions = [DIMENSIONS[name] for name in dimension_names]
         of_trip = [dimension.value() for dimension in dimensions if not dimension.of_zone]
@@ -106,13 +113,8 @@ class MetricLayer:
         measures = [measure.total() for measure in MEASURES.values()]
         if not of_zone:
             return self.trips.groupBy(*of_trip).agg(*measures)
-        return (
-            self.trips.groupBy(F.col(TRIP_ZONE_KEY).alias(ZONE_KEY), *of_trip)
-            .agg(*measures)
-            .join(self._zones.select(ZONE_KEY, *of_zone), ZONE_KEY, "left")
-            .groupBy(*dimension_names)
-            .agg(*rolled_up_measures())
-        )
+        per_zone = self.trips.groupBy(F.col(TRIP_ZONE_KEY).alias(ZONE_KEY), *of_trip).agg(*measures)
+        return per_zone.join(self._zones.select(ZONE_KEY, *of_zone), ZONE_KEY, "left")
 
     @cached_property
     def _zones(self) -> DataFrame:

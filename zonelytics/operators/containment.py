@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from zonelytics.functions.geometry import Box, edges_by_polygon, strictly_inside
 from zonelytics.operators.joins import Measured, join_lookup, measure
 
+# Shapes usually come in one small file, but cutting them up is enough work to share.
+INDEXING_TASKS = 8
+
 
 @dataclass(frozen=True)
 class Grid:
     """Cells over a box, as SQL. The outermost cells extend without end, so the box only affects speed."""
 
     box: Box
-    columns: int = 32
-    rows: int = 192
+    columns: int = 64
+    rows: int = 256
 
     def column_of(self, lon: str) -> str:
         return _slot(lon, self.box.west, self.box.east, self.columns)
@@ -81,7 +84,8 @@ def index_shapes(shapes: DataFrame, shape: str, grid: Grid) -> ShapeIndex:
     crossing_row = edges_where(f"{grid.row_of('e.y1')} <= grid_row AND {grid.row_of('e.y2')} >= grid_row")
     reaching_column = edges_where(f"{grid.column_of('greatest(e.x1, e.x2)')} >= grid_column")
     cells = (
-        shapes.selectExpr(f"struct({attributes}) AS attributes", f"{edges_by_polygon(shape)} AS edges")
+        shapes.repartition(INDEXING_TASKS)
+        .selectExpr(f"struct({attributes}) AS attributes", f"{edges_by_polygon(shape)} AS edges")
         .selectExpr("*", f"{rows} AS grid_row")
         .selectExpr("attributes", "grid_row", crossing_row)
         .selectExpr("*", f"{columns} AS grid_column")

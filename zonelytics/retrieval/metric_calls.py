@@ -144,16 +144,21 @@ def answer_with_metrics(questions: DataFrame, layer: MetricLayer, zones: DataFra
     """
     worded = questions.select("question_id", wording("question").alias("wording"))
     calls = materialize(plan_calls(worded.select("wording").distinct(), zones, window))
-    answers = answer_requests(layer, calls.drop("wording").dropDuplicates(["request_id"]))
+    distinct_calls = calls.drop("wording").dropDuplicates(["request_id"])
+    answers = answer_requests(layer, distinct_calls)
+    outcomes = (
+        distinct_calls.join(_figures(answers.results), "request_id", "left")
+        .join(answers.rejected, "request_id", "left")
+        .select("request_id", _sentence().alias("sentence"), "error")
+    )
 
     unsupported = F.regexp_extract("wording", f" ({UNSUPPORTED_CUE}) ", 1)
     caveat = F.when(unsupported != "", F.format_string(CAVEAT, unsupported))
     replies = (
-        calls.join(_figures(answers.results), "request_id", "left")
-        .join(answers.rejected, "request_id", "left")
+        join_lookup(calls, outcomes, ["request_id"])
         .groupBy("wording")
         .agg(
-            F.sort_array(F.collect_list(F.struct("request_id", _sentence().alias("sentence")))).alias("calls"),
+            F.sort_array(F.collect_list(F.struct("request_id", "sentence"))).alias("calls"),
             F.min("error").alias("error"),
         )
         .select(
