@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its independent statement in DuckDB SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -89,8 +91,21 @@ STATED_QUERIES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, data_dir, odd_dir):
+    """Start the selected comparisons a few at a time, since a single small query leaves most cores idle."""
+    folders = {"generated": data_dir, "odd": odd_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def compare(query, folder):
+        assert_matches_sql(query(spark, folders[folder]), folders[folder], STATED_QUERIES[query])
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["query"], case["folder"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["generated", "odd"])
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_QUERIES[query])
+def test_query_agrees_with_its_sql(comparisons, query, folder):
+    comparisons[query, folder].result()

@@ -18,7 +18,7 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_from_delivered_files_to_answers(run, tmp_path):
+def test_from_delivered_files_to_answers(spark, run, tmp_path):
     write_file(tmp_path / "inbox" / "trips_2026-03.parquet", "yellow_trips", [trip(), trip(pulocationid=2), trip()])
     write_file(tmp_path / "release" / "0.parquet", "places", [place("a", labels=[BAR]), place("far", 0.0, 0.0)])
     write_file(tmp_path / "updates.parquet", "place_updates", [update(1, "2026-08-09", "b", lon=-73.85)])
@@ -36,6 +36,11 @@ def test_from_delivered_files_to_answers(run, tmp_path):
     assert "pickup_zone__zone_name,total_trips\nAlder,2\nBirch,1\n" in printed
     assert "no metric 'nope'" in run(f"metrics nope {metrics}", status=1)
 
+    for view in ("stage_trips", "zone_venue_counts"):
+        spark.catalog.dropTempView(view)
+    query = "SELECT sum(tip_amount * bar_venues) FROM stage_trips JOIN zone_venue_counts ON pickup_zone_id = zone_id"
+    assert "|4.0" in run(f"sql '{query}' --venues @venues --zones @zones {common}")
+
     assert "inserted" in run("profiles --models @models --store @store")
     assert "Birch is a taxi zone" in run("search 'what is birch like?' --store @store --results 1")
 

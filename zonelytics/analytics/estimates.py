@@ -70,7 +70,7 @@ def sample_trips_by_zone(spark: SparkSession, data_dir: str, run_date: date = RE
         return F.greatest(F.lit(SAMPLE_AT_LEAST), F.ceil(trips / SAMPLE_ONE_IN))
 
     # A trip has no id, but its place in its file tells it apart even from its copies.
-    position = "xxhash64(_metadata.file_name, _metadata.row_index) AS position"
+    position = "xxhash64(source_month, _metadata.file_name, _metadata.row_index) AS position"
     trips = clean_trips(read_dataset(spark, data_dir, "yellow_trips"), reporting_window(run_date), position)
     columns = trips.select("pickup_zone_id", "pickup_at", "fare_amount", "tip_amount", "position")
     return stratified_sample(columns, "pickup_zone_id", "position", sample_size, seed).drop("position")

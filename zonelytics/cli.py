@@ -21,7 +21,7 @@ from zonelytics.models.profiles import compose_profiles
 from zonelytics.models.staging import clean_trips
 from zonelytics.models.venue_marts import describe_zones
 from zonelytics.periods import reporting_window
-from zonelytics.plans.build import BuildError, RawSources, build_all, build_gated
+from zonelytics.plans.build import BuildError, RawSources, attach_models, build_all, build_gated
 from zonelytics.plans.refresh import refresh
 from zonelytics.quality.checks import RESULT_SCHEMA, DataTestError, raise_on_failure
 from zonelytics.quality.suites import run_suites
@@ -71,6 +71,7 @@ ARGUMENTS = {
     "job": {"choices": list(TRIP_STREAMS)},
     "--interval": {"help": "keep running, with a batch this often (such as '5 minutes')"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
+    "statement": {"help": "a query that names models, such as stage_trips or zone_venue_counts"},
     "query": {"help": "a ready-made query, such as analytics.flows.zone_flow_matrix"},
     "--save-to": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -93,6 +94,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _save_or_show(rows: DataFrame, args: Namespace) -> None:
+    if args.save_to:
+        rows.write.parquet(args.save_to)
+    else:
+        _show(rows)
+
+
 def _conclude_tests(spark: SparkSession, results: list[Row]) -> None:
     _show(literal_rows(spark, results, RESULT_SCHEMA))
     raise_on_failure(results)
@@ -103,6 +111,11 @@ def _read_trips(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.stored_months() else read_location(spark, path)
 
 
+def _read_sources(spark: SparkSession, args: Namespace) -> RawSources:
+    raw_trips = _read_trips(spark, args.trips)
+    return RawSources(raw_trips, read_location(spark, args.venues), read_location(spark, args.zones))
+
+
 def _read_model(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return Table(spark, f"{args.models}/{name}").read()
 
@@ -165,9 +178,7 @@ def _load_zones(spark: SparkSession, args: Namespace) -> None:
 @command("build", "--trips", "--venues", "--zones", "--models", "--run-date", "--gated")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the staging views, the marts and the date spine."""
-    raw_venues, raw_zones = read_location(spark, args.venues), read_location(spark, args.zones)
-    raw = RawSources(_read_trips(spark, args.trips), raw_venues, raw_zones)
-    build = (build_gated if args.gated else build_all)(raw, args.models, args.run_date)
+    build = (build_gated if args.gated else build_all)(_read_sources(spark, args), args.models, args.run_date)
     _show(build.report())
     if args.gated:
         _conclude_tests(spark, build.test_results)
@@ -194,6 +205,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _conclude_tests(spark, run.test_results)
 
 
+@command("sql", "statement", "--trips", "--venues", "--zones", "--models", "--run-date", "--save-to")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the staging views and the built tables."""
+    attach_models(_read_sources(spark, args), args.models, args.run_date)
+    _save_or_show(spark.sql(args.statement), args)
+
+
 @command("metrics", *_REQUEST, "--trips", "--zones", "--models", "--output", "--run-date")
 def _metrics(spark: SparkSession, args: Namespace) -> None:
     """Answer a metric request: write it as CSV, and print its beginning."""
@@ -264,11 +282,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     module, _, name = args.query.rpartition(".")
     query = getattr(importlib.import_module(f"zonelytics.{module}"), name)
     dated = {"run_date": args.run_date} if "run_date" in inspect.signature(query).parameters else {}
-    result = query(spark, args.data, **dated)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        _show(result)
+    _save_or_show(query(spark, args.data, **dated), args)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -98,23 +98,22 @@ def summarize_postcodes(venues: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(venues: DataFrame, updates: DataFrame) -> DataFrame:
-    """Raw venues after the latest update of each place, with the `origin` of each row.
-
-    `updates` is the log since the release, in any order and with any repeats. A place whose latest
-    update deletes it, closes it or moves it out of the city is removed.
-    """
-    if "origin" not in venues.columns:
-        venues = venues.withColumn("origin", F.lit("release"))
-    untouched = venues.join(updates.select("fsq_place_id").distinct(), "fsq_place_id", "left_anti")
+def updated_venues(updates: DataFrame) -> DataFrame:
+    """The latest state of each updated place, unless that deletes it, closes it or moves it out of the city."""
     latest = latest_per_key(updates, "fsq_place_id", UPDATE_ORDER)
-    current = latest.where(~F.col("is_deleted") & is_open_in_city()).withColumn("origin", F.lit("update"))
-    return untouched.select(*VENUE_COLUMNS, "origin").unionByName(current.select(*VENUE_COLUMNS, "origin"))
+    return latest.where(~F.col("is_deleted") & is_open_in_city()).select(*VENUE_COLUMNS)
 
 
 def merge_updates(table: Table, updates: DataFrame) -> DataFrame:
-    """Merge the update log into the stored venue table, and return the table."""
-    return table.replace(apply_updates(table.read(), updates))
+    """Merge updates into the stored venue table, and return it with the `origin` of each row.
+
+    `updates` is the whole log since the release, in any order and with any repeats.
+    """
+    stored = table.read()
+    origin = F.col("origin") if "origin" in stored.columns else F.lit("release").alias("origin")
+    untouched = stored.join(updates.select("fsq_place_id").distinct(), "fsq_place_id", "left_anti")
+    updated = updated_venues(updates).withColumn("origin", F.lit("update"))
+    return table.replace(untouched.select(*VENUE_COLUMNS, origin).unionByName(updated))
 
 
 def release_venues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.functions.categories import nightlife_tier
+from zonelytics.functions.categories import is_kind, nightlife_tier
 from zonelytics.ingest.reissues import read_late_files
 from zonelytics.ingest.trip_files import source_months
-from zonelytics.ingest.venues import apply_updates, release_venues
+from zonelytics.ingest.venues import release_venues, updated_venues
 from zonelytics.models.staging import clean_trips, clean_venues, stage_trips, stage_zones
 from zonelytics.models.trip_marts import summarize_days
-from zonelytics.models.venue_marts import count_zone_venues, counts_by_zone_id, index_zones
+from zonelytics.models.venue_marts import index_zones
 from zonelytics.periods import REPORT_DATE, Period, reporting_window
 from zonelytics.sources.datasets import read_dataset
 from zonelytics.sources.schemas import FILED_TRIP_COLUMNS
@@ -78,26 +78,32 @@ def merge_daily_metrics(
 
 
 def zone_tier_changes(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
-    """Each zone's venues, bars and tier before and after the place updates, and the trips that change tier."""
-    zone_index = index_zones(stage_zones(spark, data_dir))
-
-    def side(raw_venues: DataFrame, suffix: str) -> DataFrame:
-        return counts_by_zone_id(count_zone_venues(clean_venues(raw_venues), zone_index)).select(
-            "zone_id",
-            F.col("total_venues").alias(f"venues_{suffix}"),
-            F.col("bar_venues").alias(f"bars_{suffix}"),
-            nightlife_tier(F.col("bar_venues")).alias(f"tier_{suffix}"),
-        )
+    """Each zone's venues, bars and tier before and after the place updates, and the trips that change tier.
 
-    released = release_venues(spark, data_dir)
-    updated = apply_updates(released, read_dataset(spark, data_dir, "place_updates"))
+    A venue that no update touches counts on both sides, so it is read and matched to zones only once.
+    """
+    updates = read_dataset(spark, data_dir, "place_updates")
+    touched = updates.selectExpr("fsq_place_id", "true AS touched").distinct()
+    released = release_venues(spark, data_dir).join(touched, "fsq_place_id", "left")
+    states = released.selectExpr("* EXCEPT (touched)", "true AS before", "touched IS NULL AS after").unionByName(
+        updated_venues(updates).selectExpr("*", "false AS before", "true AS after")
+    )
+    sides = ("before", "after")
+    points = clean_venues(states, *sides).select("longitude", "latitude", is_kind("bar").alias("is_bar"), *sides)
+    venues = {side: F.count_if(side) for side in sides}
+    bars = {side: F.count_if(F.col(side) & F.col("is_bar")) for side in sides}
     pickups = stage_trips(spark, data_dir, run_date).groupBy(F.col("pickup_zone_id").alias("zone_id")).count()
-    moved = F.when(~F.col("tier_before").eqNullSafe(F.col("tier_after")), F.col("count")).alias("trips_moved")
-    compared = (f"{name}_{suffix}" for name in ("venues", "bars", "tier") for suffix in ("before", "after"))
+    keeps_tier = F.col("tier_before").eqNullSafe(F.col("tier_after"))
     return (
-        side(released, "before")
-        .join(side(updated, "after"), "zone_id", "full")
+        index_zones(stage_zones(spark, data_dir))
+        .join(points)
+        .groupBy("zone_id")
+        .agg(
+            *(venues[side].alias(f"venues_{side}") for side in sides),
+            *(bars[side].alias(f"bars_{side}") for side in sides),
+            *(F.when(venues[side] > 0, nightlife_tier(bars[side])).alias(f"tier_{side}") for side in sides),
+        )
         .join(pickups, "zone_id", "left")
-        .select("zone_id", *compared, moved)
-        .fillna(0)
+        .withColumn("trips_moved", F.when(keeps_tier, 0).otherwise(F.zeroifnull("count")))
+        .drop("count")
     )

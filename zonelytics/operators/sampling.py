@@ -42,6 +42,7 @@ def stratified_sample(
     sure, wanted = F.count_if("_is_sure"), F.max(size)
     missed = F.raise_error(F.lit(f"the waiting list missed the cut; is {row_id} really unique?"))
     places_left = F.when(wanted.between(sure, F.count("_is_sure")), wanted - sure).otherwise(missed)
+    # The sizes are added so that a stratum without any contender is noticed too.
     tallied = contenders.unionByName(sizes.frame, allowMissingColumns=True)
     vacancies = tallied.groupBy("_stratum").agg(places_left.alias("_places_left"))
     admitted = (

@@ -168,6 +168,16 @@ def build_gated(sources: RawSources, output_dir: str, run_date: date) -> Build:
     return build
 
 
+def attach_models(sources: RawSources, output_dir: str, run_date: date) -> None:
+    """Make the staging views, and the tables that an earlier build wrote, queryable by name in this session."""
+    spark = sources.raw_trips.sparkSession
+    for model in staging_layer(run_date):
+        model.define(*(getattr(sources, name) for name in model.reads)).createOrReplaceTempView(model.name)
+    for model in [*mart_layer(spark), *PROFILE_LAYER]:
+        if (table := Table(spark, f"{output_dir}/{model.name}")).exists():
+            table.read().createOrReplaceTempView(model.name)
+
+
 def build_models(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Build the seven models from a data folder, and report the kind and row count of each."""
     build = build_all(RawSources.in_folder(spark, data_dir), new_workspace(spark, "models"), run_date)

@@ -78,7 +78,7 @@ def grounded_answers(
 def ask_model(prompts: DataFrame, model: ModelFactory, attempts: int = 3, pause_seconds: float = 1.0) -> DataFrame:
     """Add the model's `answer` to each `prompt`, or the `error` that remained after the last attempt.
 
-    Equal prompts are sent once, and the replies are checkpointed so that they are never paid for again.
+    Equal prompts are sent once, and the replies are checkpointed so that later actions don't call the model again.
     """
 
     def call(batches):

@@ -102,7 +102,7 @@ def plan_calls(wordings: DataFrame, zones: DataFrame, window: Period) -> DataFra
 
 
 def _figures(results: DataFrame) -> DataFrame:
-    """Each call's rows as one text. A call has one dimension at most, so a few hundred rows at most."""
+    """Each call's rows as one array. A call has one dimension at most, so a few hundred rows at most."""
     dollars = F.coalesce("total_revenue", "total_fares", "total_tip_amount", "avg_fare")
     amount = F.coalesce(
         F.format_number("total_trips", 0),
@@ -116,6 +116,8 @@ def _figures(results: DataFrame) -> DataFrame:
 
 
 def _sentence() -> Column:
+    """A call and its `figures` in words, such as `Total trips from Alder by hour: 8 = 12; 9 = 30.`"""
+
     def label_of(column: str, definitions: Mapping) -> Column:
         branches = " ".join(f"WHEN '{name}' THEN '{item.label}'" for name, item in definitions.items())
         return F.expr(f"CASE {column} {branches} END")

@@ -45,15 +45,20 @@ class DocumentStore:
         after = self.table.replace(embedded if prune else upsert(before, embedded, [self.key]))
         log.info("wrote %d documents to %s", written, self.table.path)
 
-        was_stored = before.select(self.key, F.lit(True).alias("was_stored"))
-        is_written = documents.select(self.key, F.lit(True).alias("is_written"))
+        def marked(rows: DataFrame, flag: str) -> DataFrame:
+            return rows.select(self.key, F.lit(True).alias(flag))
+
+        if prune:
+            report = after.withColumn("is_written", F.lit(True))
+        else:
+            report = after.join(marked(documents, "is_written"), self.key, "left")
         outcome = (
             F.when(F.isnull("was_stored"), "inserted")
             .when(F.col("is_written"), "updated")
             .otherwise("deleted" if prune else "kept")
         )
-        outcomes = was_stored.join(is_written, self.key, "full").select(self.key, outcome.alias("outcome"))
-        return outcomes.join(after, self.key, "left")
+        report = report.join(marked(before, "was_stored"), self.key, "full")
+        return report.select(self.key, outcome.alias("outcome"), *after.drop(self.key).columns)
 
 
 def one_profile_per_zone(profiles: DataFrame) -> DataFrame:
