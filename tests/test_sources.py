@@ -59,6 +59,20 @@ def test_uncommitted_partitions_are_invisible(spark, tmp_path):
     assert tuples(table.read(["a", "c", "d"])) == [(0, "a")]
 
 
+def test_many_partitions_are_written_in_one_pass(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), "part", "id bigint, part string")
+    table.create(spark.sql("VALUES (1L, 'a'), (2L, 'b'), (3L, 'c') AS t(id, part)"))
+    with pytest.raises(Exception, match="already exists"):
+        table.create(table.read())
+    with pytest.raises(Exception, match="broken on purpose"):
+        table.replace_many(["a"], failing_rows(spark).withColumn("part", F.lit("a")))
+    assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+
+    table.replace_many(["a", "b", "d", "e"], spark.sql("VALUES (4L, 'a'), (5L, 'c'), (6L, 'd') AS t(id, part)"))
+    assert tuples(table.read()) == [(3, "c"), (4, "a"), (6, "d")]
+    assert table.values() == ["a", "b", "c", "d", "e"]
+
+
 def test_conform_matches_by_name_and_rejects_missing_columns(spark):
     drifted = spark.sql("SELECT 'x' AS extra, 2.0D AS passengers, 1 AS VendorID")
     conformed = conform(drifted, {"vendorid": "bigint", "passengers": "bigint"})

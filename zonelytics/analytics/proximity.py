@@ -105,7 +105,9 @@ def nightlife_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     district = Window.partitionBy("group")
     return dense.join(districts, "node").select(
-        *("cell_x", "cell_y", "bars"),
+        "cell_x",
+        "cell_y",
+        "bars",
         F.min_by("cell_x", "node").over(district).alias("district_x"),
         F.min_by("cell_y", "node").over(district).alias("district_y"),
         F.count("*").over(district).alias("district_cells"),

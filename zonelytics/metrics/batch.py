@@ -61,7 +61,12 @@ def _results(layer: MetricLayer, accepted: DataFrame) -> DataFrame:
     wanted_values = ", ".join(f"filters['{name}']" for name in DIMENSIONS)
     requests = measure(
         accepted.selectExpr(
-            *("request_id", "metric_names", "dimension_names", "order_name", "descending", "row_limit"),
+            "request_id",
+            "metric_names",
+            "dimension_names",
+            "order_name",
+            "descending",
+            "row_limit",
             f"{_mask_of('dimension_names || filter_names')} AS grain",
             f"{_mask_of('filter_names')} AS filtered",
             f"array({wanted_values}) AS filter_values",

@@ -66,11 +66,7 @@ def publish_files(raw: DataFrame, window: Period, path: str) -> DataFrame:
     accepted = [row.source_month for row in verdicts.where(F.col("status") != "held").collect()]
     trips = clean_trips(raw, window, "source_month")
     published = PartitionedTable(spark, path, "source_month", trips.schema.toDDL())
-
-    def publish(month: str) -> None:
-        published.replace(month, trips.where(F.col("source_month") == month))
-
-    run_concurrently(spark, publish, accepted)
+    published.replace_many(accepted, trips)
     counts = published.read().groupBy("source_month").agg(F.count("*").alias("published_rows"))
     return verdicts.join(counts, "source_month", "left").fillna({"published_rows": 0})
 

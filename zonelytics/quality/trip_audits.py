@@ -51,7 +51,10 @@ def stray_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     month_rows = F.sum("raw_rows").over(Window.partitionBy("pickup_month"))
     months_late = F.months_between(F.col("source_month").cast("date"), month_start("day"))
     return groups.join(delivered, "pickup_month", "left").select(
-        *("source_month", "pickup_month", "raw_rows", "pickup_days"),
+        "source_month",
+        "pickup_month",
+        "raw_rows",
+        "pickup_days",
         months_late.cast("int").alias("months_late"),
         F.when(has_pickup, month_rows >= LOADED_MONTH_ROWS).alias("month_looks_loaded"),
         F.when(has_pickup, F.col("filed").isNotNull()).alias("month_has_file"),
@@ -141,7 +144,11 @@ def fare_outliers(spark: SparkSession, data_dir: str, run_date: date = REPORT_DA
         join_lookup(trips, fences, ["mile_band"])
         .where("fare > fence")
         .select(
-            *("pickup_at", "pickup_zone_id", "trip_distance", "fare_amount", "mile_band"),
+            "pickup_at",
+            "pickup_zone_id",
+            "trip_distance",
+            "fare_amount",
+            "mile_band",
             *(from_hundredths(F.col(name)).alias(name) for name in ("q1", "q3", "fence")),
         )
     )

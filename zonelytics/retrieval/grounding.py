@@ -111,7 +111,9 @@ def _quotable(documents: DataFrame) -> DataFrame:
     parts = F.transform(sentences, lambda text: F.struct(text.alias("text"), wording(text).alias("wording")))
     topics = F.array_except(words("document"), words(F.concat_ws(" ", "zone_name", "borough")))
     return documents.select(
-        *("zone_id", "zone_name", "embedding"),
+        "zone_id",
+        "zone_name",
+        "embedding",
         *(F.nullif(wording(name), F.lit("  ")).alias(f"{name}_wording") for name in ("zone_name", "borough")),
         F.concat_ws(" ", F.lit(""), topics, F.lit("")).alias("topics"),
         parts.alias("parts"),

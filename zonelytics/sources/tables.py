@@ -105,6 +105,18 @@ class PartitionedTable:
         """Make `rows` the content of the partition for `value`."""
         self.replace_folder(f"{self.key}={value}", rows, subpartitions)
 
+    def replace_many(self, values: Sequence[str], rows: DataFrame) -> None:
+        """Replace the partitions for several values in a single pass over `rows`, which has the key column."""
+        chosen = rows.where(rows[self.key].isin(list(values)))
+        chosen.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.key)
+        # Spark swaps in new, unmarked folders. One that is still marked got no rows and holds its former ones.
+        still_marked = set(self.values())
+        for value in values:
+            if value in still_marked:
+                self.replace(value, rows.limit(0))
+            else:
+                files.touch(self.spark, f"{self.path}/{self.key}={value}/_SUCCESS")
+
     def replace_folder(self, folder: str, rows: DataFrame, subpartitions: Sequence[str] = ()) -> None:
         """`INSERT OVERWRITE` for one partition folder, at any depth."""
         (
