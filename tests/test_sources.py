@@ -1,11 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from zonelytics.sources.files import ForeignFolderError
 from zonelytics.sources.schemas import MissingColumnsError, conform
-from zonelytics.sources.scratch import CHECKPOINT_SETTING, new_workspace, shared_folder
+from zonelytics.sources.scratch import CHECKPOINT_SETTING, materialize, new_workspace, shared_folder
 from zonelytics.sources.tables import MissingTableError, PartitionedTable, Table
 
 
@@ -19,7 +21,7 @@ def test_table_can_be_rebuilt_from_itself_without_growing(spark, tmp_path):
     for _ in range(3):
         table.replace(table.read().selectExpr("id + 10 AS id"))
     assert tuples(table.read()) == [(30,), (31,)]
-    assert sorted(side.name for side in (tmp_path / "with space").iterdir()) == ["blue", "green"]
+    assert sorted(side.name for side in (tmp_path / "with space").iterdir() if side.is_dir()) == ["blue", "green"]
 
 
 def test_failed_replacement_leaves_the_former_content(spark, tmp_path):
@@ -73,6 +75,25 @@ def test_many_partitions_are_written_in_one_pass(spark, tmp_path):
     assert table.values() == ["a", "b", "c", "d", "e"]
 
 
+def test_files_of_others_are_never_overwritten(spark, tmp_path):
+    theirs = [tmp_path / folder / "keep.txt" for folder in ("blue", "part=a")]
+    for path in theirs:
+        path.parent.mkdir()
+        path.touch()
+    rows = spark.sql("SELECT 1L AS id, 'a' AS part")
+    partitioned = PartitionedTable(spark, str(tmp_path), "part", "id bigint, part string")
+    writes = [
+        lambda: Table(spark, str(tmp_path)).replace(rows),
+        lambda: partitioned.create(rows),
+        lambda: partitioned.replace("a", rows),
+        lambda: partitioned.replace_many(["a"], rows),
+    ]
+    for write in writes:
+        with pytest.raises(ForeignFolderError):
+            write()
+    assert all(path.exists() for path in theirs)
+
+
 def test_conform_matches_by_name_and_rejects_missing_columns(spark):
     drifted = spark.sql("SELECT 'x' AS extra, 2.0D AS passengers, 1 AS VendorID")
     conformed = conform(drifted, {"vendorid": "bigint", "passengers": "bigint"})
@@ -87,6 +108,15 @@ def test_workspaces_lie_in_the_configured_folder(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_materialized_rows_live_in_the_shared_folder_and_not_on_executors(spark):
+    folder = Path(spark.conf.get(CHECKPOINT_SETTING))
+    files_before, blocks_before = set(folder.glob("*/rdd-*/part-*")), len(spark._jsc.getPersistentRDDs())
+    rows = materialize(spark.range(10, numPartitions=3).selectExpr("reflect('java.util.UUID', 'randomUUID')"))
+    assert len(set(folder.glob("*/rdd-*/part-*")) - files_before) == 3
+    assert len(spark._jsc.getPersistentRDDs()) <= blocks_before
+    assert tuples(rows) == tuples(rows.select("*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

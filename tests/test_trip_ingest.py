@@ -119,6 +119,13 @@ def test_catch_up_judges_months_by_their_pickups(spark, inbox, table):
     assert pickups(table) == before
 
 
+def test_catch_up_warns_when_strays_hide_a_missing_file(spark, inbox, table, caplog):
+    table.store(frames(spark, {"2026-04": [trip("2026-03-31 10:00")] * 1000}))
+    deliver(inbox, "2026-03", [trip()])
+    assert ("2026-03", 1000, "skipped", 1000) in tuples(catch_up(str(inbox), table, REPORT_DATE))
+    assert "only strays make 2026-03 look loaded" in caplog.text
+
+
 def test_retention_frees_storage_without_rewriting_retained_rows(spark, tmp_path, table):
     march = [trip("2026-02-27 10:00"), trip("2026-02-28 23:59:59"), trip("2026-03-01 00:00"), trip(None)]
     table.store(frames(spark, {"2026-02": [trip("2026-02-27 10:00"), trip("0999-01-01 10:00")], "2026-03": march}))

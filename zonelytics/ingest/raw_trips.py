@@ -83,6 +83,8 @@ class RawTripTable:
         def store_file(month: str) -> None:
             self._files.replace(month, _by_day(conform(deliveries[month], TRIP_COLUMNS)), _PICKUP_PARTITIONS)
 
+        # Claimed here once, or the concurrent writes would race to do it.
+        files.claim(self.spark, self.path)
         run_concurrently(self.spark, store_file, deliveries)
 
     def expire(self, cutoff: date) -> Expired:

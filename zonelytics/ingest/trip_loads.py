@@ -74,6 +74,8 @@ def catch_up(
     actions = {month: action_for(month) for month in before}
     paths = {month: published[month] for month, action in actions.items() if action == "loaded"}
     _store_and_expire(paths, table, run_date)
+    if overlooked := sorted((actions.keys() & published.keys()) - set(table.stored_months())):
+        log.warning("only strays make %s look loaded; their own files are still not stored", ", ".join(overlooked))
 
     counts = _count_by_month(table.read())
     log.info("%s: %s; %d rows", table.path, actions, sum(counts.values()))

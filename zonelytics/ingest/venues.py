@@ -25,6 +25,7 @@ UPDATE_ORDER = ("changed_at", "update_id")
 
 
 def is_in_city() -> Column:
+    """Whether a place lies in the city's box; null without coordinates."""
     return CITY.holds(F.col("longitude"), F.col("latitude"))
 
 
@@ -46,6 +47,7 @@ def extract_venues(
     release = files.entries(spark, release_dir)
     if not release:
         raise FileNotFoundError(f"{release_dir} holds no release files")
+    files.claim(spark, slices)
     pending = sorted(set(release) - _finished_files(spark, ledger))
     for start in range(0, len(pending), files_per_job):
         batch = pending[start : start + files_per_job]

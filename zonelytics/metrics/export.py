@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from zonelytics.functions.text import csv_field
 from zonelytics.metrics.layer import MetricLayer, Request
 from zonelytics.periods import REPORT_DATE
+from zonelytics.sources import files
 from zonelytics.sources.datasets import literal_rows
 from zonelytics.sources.scratch import materialize, new_workspace
 
@@ -41,6 +42,7 @@ def write_csv(result: DataFrame, ordering: Sequence[Column], output_dir: str) ->
 
 
 def _replace_result(lines: DataFrame, output_dir: str) -> None:
+    files.claim(lines.sparkSession, output_dir)
     lines.write.mode("overwrite").text(f"{output_dir}/metric_result", lineSep="\n")
 
 

@@ -59,6 +59,7 @@ class Model:
 
 
 def staging_layer(run_date: date) -> list[Model]:
+    """The views over the raw tables."""
     return [
         Model("stage_trips", "view", ["raw_trips"], lambda raw: clean_trips(raw, reporting_window(run_date))),
         Model("stage_venues", "view", ["raw_venues"], clean_venues),
@@ -67,6 +68,8 @@ def staging_layer(run_date: date) -> list[Model]:
 
 
 def mart_layer(spark: SparkSession) -> list[Model]:
+    """The tables over the staging views."""
+
     def count_venues(venues: DataFrame, zones: DataFrame) -> DataFrame:
         return count_zone_venues(venues, index_zones(zones))
 

@@ -9,6 +9,12 @@ import re
 
 from pyspark.sql import SparkSession
 
+_CLAIM = "_ZONELYTICS"
+
+
+class ForeignFolderError(FileExistsError):
+    """An output location holds files that this library didn't write."""
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -43,3 +49,15 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Make sure that a folder is this library's to overwrite in: new, empty, or claimed before.
+
+    It keeps a mistyped location, such as the folder of the delivered files, from being written over.
+    """
+    if find(spark, folder, _CLAIM):
+        return
+    if find(spark, folder, "*"):
+        raise ForeignFolderError(f"{folder} holds files that zonelytics didn't write; choose a new or empty folder")
+    touch(spark, f"{folder}/{_CLAIM}")

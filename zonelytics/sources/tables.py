@@ -59,6 +59,7 @@ class Table:
         if version <= served_version:
             raise ValueError(f"{self.path} is already at version {served_version}")
         target = f"{self.path}/{'green' if served_side == 'blue' else 'blue'}"
+        files.claim(self.spark, self.path)
         rows.write.mode("overwrite").parquet(target)
         files.touch(self.spark, f"{target}/{_MARKER}{version}")
         return self.spark.read.schema(rows.schema).parquet(target)
@@ -96,8 +97,12 @@ class PartitionedTable:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def create(self, rows: DataFrame, subpartitions: Sequence[str] = ()) -> None:
-        """Fill a table that doesn't exist yet with many partitions in a single pass over `rows`."""
-        rows.write.options(**PARTITIONED_WRITE_OPTIONS).partitionBy(self.key, *subpartitions).parquet(self.path)
+        """Fill a table that has no partitions yet with many of them, in a single pass over `rows`."""
+        files.claim(self.spark, self.path)
+        if files.entries(self.spark, self.path):
+            raise FileExistsError(f"the table {self.path} already exists")
+        writer = rows.write.mode("append").options(**PARTITIONED_WRITE_OPTIONS)
+        writer.partitionBy(self.key, *subpartitions).parquet(self.path)
         for folder in files.entries(self.spark, self.path):
             files.touch(self.spark, f"{self.path}/{folder}/_SUCCESS")
 
@@ -107,8 +112,9 @@ class PartitionedTable:
 
     def replace_many(self, values: Sequence[str], rows: DataFrame) -> None:
         """Replace the partitions for several values in a single pass over `rows`, which has the key column."""
-        chosen = rows.where(rows[self.key].isin(list(values)))
-        chosen.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.key)
+        files.claim(self.spark, self.path)
+        writer = rows.where(rows[self.key].isin(list(values))).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.key).parquet(self.path)
         # Spark swaps in new, unmarked folders. One that is still marked got no rows and holds its former ones.
         still_marked = set(self.values())
         for value in values:
@@ -119,6 +125,7 @@ class PartitionedTable:
 
     def replace_folder(self, folder: str, rows: DataFrame, subpartitions: Sequence[str] = ()) -> None:
         """`INSERT OVERWRITE` for one partition folder, at any depth."""
+        files.claim(self.spark, self.path)
         (
             rows.drop(*partition_values(folder))
             .write.mode("overwrite")

@@ -38,6 +38,7 @@ class StreamJob:
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
+    """Start a query that records its progress under the output folder."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
 
