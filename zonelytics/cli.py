@@ -58,7 +58,10 @@ TRIP_STREAMS = {
 }
 
 ARGUMENTS = {
-    **{flag: {"required": True, "help": text} for flag, text in LOCATIONS.items()},
+    **{
+        flag: {"required": True, "type": lambda path: path.rstrip("/"), "help": text}
+        for flag, text in LOCATIONS.items()
+    },
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd; today if left out"},
     "--gated": {"action": "store_true", "help": "test each layer first, and build the zone profiles too"},
     "--prune": {"action": "store_true", "help": "delete stored zones that have no profile any more"},

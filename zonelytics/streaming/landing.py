@@ -11,6 +11,7 @@ from zonelytics.functions.amounts import exact_sum
 from zonelytics.functions.clock import month_start
 from zonelytics.ingest.raw_trips import RAW_COLUMNS, is_retained
 from zonelytics.models.staging import is_clean_trip
+from zonelytics.operators.joins import join_lookup, measure
 from zonelytics.periods import REPORT_DATE, reporting_window, retention_cutoff
 from zonelytics.sources.datasets import stream_dataset
 from zonelytics.sources.schemas import FILED_TRIP_COLUMNS, TRIP_COLUMNS, ddl
@@ -41,18 +42,17 @@ def start_trip_dedup(raw: DataFrame, output_dir: str, run_date: date, interval:
     """Append each clean trip the first time that it arrives, however much later its copies follow.
 
     The output table is the memory of what was seen, where `dropDuplicates` would keep a second copy of
-    every trip in the state store. A batch is checked only against the pickup months that it touches.
+    every trip in the state store.
     """
     schema = ddl({**TRIP_COLUMNS, "batch_id": "bigint", "pickup_month": "date"})
     table = PartitionedTable(raw.sparkSession, f"{output_dir}/table", "batch_id", schema)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
-        if batch_id > 0:
-            months = [month for (month,) in batch.select("pickup_month").distinct().collect()]
-            seen = table.read(range(batch_id)).where(F.col("pickup_month").isin(months))
-            unseen = unseen.subtract(seen.select(*batch.columns))
-        table.replace(batch_id, unseen, ["pickup_month"])
+        seen = _possible_copies(table.read(range(batch_id)), batch) if batch_id else batch.limit(0)
+        both = batch.withColumn("is_seen", F.lit(False)).unionByName(seen.withColumn("is_seen", F.lit(True)))
+        # One aggregation drops copies within the batch and across batches, and shrinks piles of them map-side.
+        distinct = both.groupBy(*batch.columns).agg(F.bool_or("is_seen").alias("is_seen"))
+        table.replace(batch_id, distinct.where("NOT is_seen").drop("is_seen"), ["pickup_month"])
 
     trips = raw.where(is_clean_trip(reporting_window(run_date))).select(
         *TRIP_COLUMNS, month_start("tpep_pickup_datetime").alias("pickup_month")
@@ -61,6 +61,17 @@ def start_trip_dedup(raw: DataFrame, output_dir: str, run_date: date, interval:
     return StreamJob(query, lambda: table.read().select(*TRIP_COLUMNS))
 
 
+def _possible_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored trips that a batch may repeat: those of its pickup months and, if it is small, with its hashes."""
+    digest = F.xxhash64(*TRIP_COLUMNS).alias("digest")
+    digests = measure(batch.select("pickup_month", digest))
+    months = [month for (month,) in digests.frame.select("pickup_month").distinct().collect()]
+    candidates = stored.where(F.col("pickup_month").isin(months))
+    if digests.fits_broadcast:
+        candidates = join_lookup(candidates.select("*", digest), digests, ["pickup_month", "digest"], "left_semi")
+    return candidates.select(*batch.columns)
+
+
 def stream_trip_ingest(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Stream the trips into a raw table, and report its rows and revenue per file and pickup day."""
     raw = stream_dataset(spark, data_dir, "yellow_trips")

@@ -24,6 +24,9 @@ _VERSION = "struct<changed_at:timestamp_ntz,update_id:bigint>"
 _VENUE = "struct<longitude:double,latitude:double,is_bar:boolean>"
 _CHANGE_SCHEMA = f"fsq_place_id string, version {_VERSION}, venue {_VENUE}, former_venue {_VENUE}, batch_id bigint"
 
+# The release is logged as a batch before the first, so it is read only once, however often the job restarts.
+_RELEASE_BATCH = -1
+
 
 def start_zone_venue_counts(
     updates: DataFrame, places: DataFrame, zones: DataFrame, output_dir: str, interval: str | None = None
@@ -34,9 +37,10 @@ def start_zone_venue_counts(
 
     is_venue = is_open_in_city() & F.col("name").isNotNull()
     venue = F.struct("longitude", "latitude", is_kind("bar", "fsq_category_labels").alias("is_bar"))
-    # Null fields sort first, so the release is older than any update.
-    oldest = F.struct(F.lit(None), F.lit(None)).cast(_VERSION)
-    released = places.where(is_venue).select("fsq_place_id", oldest.alias("version"), venue.alias("venue"))
+    if str(_RELEASE_BATCH) not in changes.values():
+        # Null fields sort first, so the release is older than any update.
+        oldest = F.struct(F.lit(None), F.lit(None)).cast(_VERSION).alias("version")
+        changes.replace(_RELEASE_BATCH, places.where(is_venue).select("fsq_place_id", oldest, venue.alias("venue")))
     states = updates.select(
         "fsq_place_id",
         F.struct(*UPDATE_ORDER).alias("version"),
@@ -44,12 +48,11 @@ def start_zone_venue_counts(
     )
 
     def fold(counts: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        history = released.unionByName(changes.read(range(batch_id)).select(*released.columns))
+        history = changes.read(range(_RELEASE_BATCH, batch_id)).select(*batch.columns)
         changes.replace(batch_id, _newer_states(batch, history))
-        moves = changes.read([batch_id]).selectExpr("stack(2, venue, 1, former_venue, -1) AS (venue, sign)")
-        return _totals(counts.drop("nightlife_tier").unionByName(_contributions(moves, zone_index)))
+        return _totals(counts.drop("nightlife_tier").unionByName(_moves(changes.read([batch_id]), zone_index)))
 
-    initial = _totals(_contributions(released.withColumn("sign", F.lit(1)), zone_index))
+    initial = _totals(_moves(changes.read([_RELEASE_BATCH]), zone_index))
     return keep_folded(states, initial, fold, output_dir, interval)
 
 
@@ -65,14 +68,16 @@ def _newer_states(batch: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _contributions(moves: DataFrame, zone_index: ShapeIndex) -> DataFrame:
-    matches = zone_index.join(moves.where("venue IS NOT NULL").select("venue.*", "sign"))
+def _moves(changes: DataFrame, zone_index: ShapeIndex) -> DataFrame:
+    """What changes do to the counts: +1 in the zones of each new state and -1 in those of the former."""
+    signed = changes.selectExpr("stack(2, venue, 1, former_venue, -1) AS (venue, sign)")
+    matches = zone_index.join(signed.where("venue IS NOT NULL").select("venue.*", "sign"))
     return matches.selectExpr("zone_id", "sign AS total_venues", "if(is_bar, sign, 0) AS bar_venues")
 
 
-def _totals(contributions: DataFrame) -> DataFrame:
+def _totals(moves: DataFrame) -> DataFrame:
     return (
-        contributions.groupBy("zone_id")
+        moves.groupBy("zone_id")
         .agg(F.sum("total_venues").alias("total_venues"), F.sum("bar_venues").alias("bar_venues"))
         .where("total_venues > 0")
         .withColumn("nightlife_tier", nightlife_tier(F.col("bar_venues")))
