@@ -4,6 +4,8 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import at, place, records, run_sql, trip, tuples, write_datasets
 from zonelytics.learning.text_models import classify_venue_category, route_questions
@@ -56,6 +58,8 @@ def test_tip_probabilities_rank_and_are_calibrated(spark, data_dir, trips):
 
 
 def test_models_score_odd_rows(spark, odd_dir):
+    # Once a session has made an observation, MLlib models that hold on to it can't be sent to executors.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     assert all(0 <= row["predicted_fare"] < math.inf for row in records(predict_fare(spark, odd_dir)))
     assert all(0 <= row["tip_probability"] <= 1 for row in records(predict_tipping(spark, odd_dir)))
     assert all(0 <= row["forecast_trips"] < math.inf for row in records(forecast_zone_demand(spark, odd_dir)))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from datetime import date
 
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,9 @@ MAX_PLAUSIBLE_MILES = 200
 FARE_TRIM_FACTOR = 3
 
 CARD_PAYMENT = 1
-TIP_FEATURE_SLOTS = 1 << 13
+# Zone ids are folded into this many features, which bounds the model whatever ids turn up.
+ZONE_SLOTS = 1021
+BAND_MILES, LAST_BAND = 3, 10
 # The ridge penalty, in trips: it pulls the effect of a rarely seen zone towards none.
 TIP_PRIOR_WEIGHT = 5.0
 
@@ -84,36 +86,39 @@ def _medians(trips: DataFrame, values: dict[str, Column]) -> dict[str, float]:
     return {row["name"]: row["median"] / 100 for row in medians.collect()}
 
 
-def fit_tip_model(trips: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn `tipped` from pickup zone, hour and distance, and return a function that adds `tip_probability`.
+def fit_tip_probability(trips: DataFrame) -> Column:
+    """Learn `tipped` from pickup zone, distance and hour, and return the expression for its probability.
 
     Trips with equal features are counted first, so the logistic regression iterates over a table that is
-    bounded by zones, hours and distance bands rather than over the trips.
+    bounded by zones, distance bands and hours rather than over the trips.
     """
-    cell = {
-        "zone": F.col("pickup_zone_id").cast("string"),
-        "hour": F.hour("pickup_at"),
-        "distance_band": F.least(F.floor(F.col("trip_distance") / 3), F.lit(10)),
+    categories = {
+        "zone": F.zeroifnull(F.pmod("pickup_zone_id", F.lit(ZONE_SLOTS)) + 1),
+        "band": F.least(F.floor(F.col("trip_distance") / BAND_MILES), F.lit(LAST_BAND)),
     }
-    cells = materialize(trips.withColumns(cell).groupBy(*cell, F.col("tipped").cast("double").alias("label")).count())
+    hour = F.hour("pickup_at")
+    labelled = trips.withColumns({**categories, "hour": hour, "label": F.col("tipped").cast("double")})
+    cells = materialize(labelled.groupBy(*categories, "hour", "label").count())
     total, tipped = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     if not total or tipped in (0, total):
-        return lambda rows: rows.withColumn("tip_probability", F.lit(tipped / total if total else 0.5))
-
-    waves = _time_of_day(F.col("hour"))
-    hasher = FeatureHasher(
-        inputCols=["zone", "distance_band", *waves], outputCol="features", numFeatures=TIP_FEATURE_SLOTS
-    )
-    regression = LogisticRegression(
-        weightCol="count", regParam=TIP_PRIOR_WEIGHT / total, standardization=False, maxIter=30
-    )
-    model = regression.fit(hasher.transform(cells.withColumns(waves)))
-
-    def score(rows: DataFrame) -> DataFrame:
-        scored = model.transform(hasher.transform(rows.withColumns(cell).withColumns(waves)))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("tip_probability"))
-
-    return score
+        return F.lit(tipped / total if total else 0.5)
+
+    waves, indicators = _time_of_day(F.col("hour")), [f"is_{name}" for name in categories]
+    stages = [
+        OneHotEncoder(inputCols=list(categories), outputCols=indicators, dropLast=False),
+        VectorAssembler(inputCols=[*indicators, *waves], outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=TIP_PRIOR_WEIGHT / total, standardization=False, maxIter=30),
+    ]
+    encoder, _, model = Pipeline(stages=stages).fit(cells.withColumns(waves)).stages
+
+    # As a plain expression, scoring stays in generated code and no model object is sent to the executors.
+    *effects, slopes = np.split(model.coefficients.toArray(), np.cumsum(encoder.categorySizes))
+    log_odds = F.lit(model.intercept)
+    for effect, category in zip(effects, categories.values()):
+        log_odds += F.zeroifnull(F.get(F.lit(effect), category.cast("int")))
+    for slope, wave in zip(slopes.tolist(), _time_of_day(hour).values()):
+        log_odds += slope * wave
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def predict_fare(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
@@ -128,5 +133,5 @@ def predict_tipping(spark: SparkSession, data_dir: str, run_date: date = REPORT_
     """The chance of a tip on each card trip of the last two months. Cash tips aren't recorded."""
     trips = stage_trips(spark, data_dir, run_date).withColumn("tipped", F.col("tip_amount") > 0)
     earlier, scored = _split(trips.where((F.col("payment_type") == CARD_PAYMENT) & F.isnotnull("tip_amount")), run_date)
-    score = fit_tip_model(earlier)
-    return score(scored).select("pickup_at", "pickup_zone_id", "fare_amount", "tipped", "tip_probability")
+    probability = fit_tip_probability(earlier).alias("tip_probability")
+    return scored.select("pickup_at", "pickup_zone_id", "fare_amount", "tipped", probability)
