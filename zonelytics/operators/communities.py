@@ -18,6 +18,8 @@ from zonelytics.operators.graphs import SMALL_EDGES, EdgeArrays, nodes_of
 from zonelytics.operators.joins import Measured, join_lookup, measure
 from zonelytics.sources.scratch import materialize
 
+LOUVAIN_RUNS = 6
+
 
 def connected_components(edges: DataFrame, small_edges: int = SMALL_EDGES) -> DataFrame:
     """The `group` of each `node`: all that can be reached from it. A loop makes a lone node part of the graph."""
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame, small_edges: int = SMALL_EDGES) -> Da
 
 def modularity_communities(edges: DataFrame, small_edges: int = SMALL_EDGES) -> DataFrame:
     """The `group` of each `node` in a grouping of high weighted modularity; the same for the same edges."""
-    return _group_nodes(edges, _merge_best_partners, _louvain, small_edges)
+    return _group_nodes(edges, _merge_best_partners, _best_louvain, small_edges)
 
 
 def _group_nodes(
@@ -102,9 +104,21 @@ def _merge_best_partners(links: DataFrame, _step: int) -> DataFrame:
     )
 
 
-def _louvain(graph: EdgeArrays) -> np.ndarray:
+def _best_louvain(graph: EdgeArrays) -> np.ndarray:
+    """The best of a few runs, since the outcome depends on the order in which the nodes are visited."""
+    shares = graph.weights / graph.weights.sum()
+
+    def modularity(labels: np.ndarray) -> float:
+        inside = shares[labels[graph.tails] == labels[graph.heads]].sum()
+        return inside - np.square(np.bincount(labels[graph.tails], shares)).sum()
+
+    orders = (np.random.default_rng(run).permutation(len(graph.ids)) for run in range(LOUVAIN_RUNS))
+    return max((_louvain(graph, order) for order in orders), key=modularity)
+
+
+def _louvain(graph: EdgeArrays, order: np.ndarray) -> np.ndarray:
     """The Louvain method (Blondel et al., 2008): move nodes between groups, merge each group, repeat."""
-    labels = np.arange(len(graph.ids))
+    labels = order
     while len(labels):
         moved = _move_nodes(labels.max() + 1, labels[graph.tails], labels[graph.heads], graph.weights)
         groups, renumbered = np.unique(moved, return_inverse=True)

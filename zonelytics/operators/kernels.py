@@ -13,8 +13,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How many numbers a step may hold in memory, and how many fit in a processor's cache.
-_CELLS_PER_STEP = 1 << 21
+_CELLS_PER_STEP = 1 << 19
 _CACHED_CELLS = 1 << 15
+
+_MIN_QUERIES_PER_STEP = 16
 _QUERIES_PER_BATCH = 1024
 
 
@@ -39,7 +41,7 @@ def nearest_pairs(queries: np.ndarray, corpus: np.ndarray, k: np.ndarray | int)
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     k = np.broadcast_to(np.minimum(k, len(corpus)), len(queries))
     norms = np.einsum("ij,ij->i", corpus, corpus)
-    step = max(1, _CELLS_PER_STEP // len(corpus))
+    step = max(_MIN_QUERIES_PER_STEP, _CELLS_PER_STEP // len(corpus))
     found = []
     for start in range(0, len(queries), step):
         rows, columns, distances = _nearest_step(queries[start : start + step], corpus, norms, k[start : start + step])
