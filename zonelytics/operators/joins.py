@@ -59,16 +59,25 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
     """Join many, possibly skewed, facts with a lookup: an inner, left, left semi or left anti join.
 
     A lookup that is measured to be small is broadcast and the facts stay where they are. A larger one
-    is shuffled, with each key salted so that a hot key doesn't land in one task.
+    is shuffled, with each key salted so that a hot key doesn't land in one task. Facts that are joined
+    by their own id need a single salt, which spares the copies of the lookup.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), list(keys), how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if salts == 1:
+        return facts.join(lookup.frame.hint("merge"), list(keys), how)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
+    """Replace the values of a column that occur in the first column of `labels` by the second."""
+    labelled = join_lookup(rows, labels.renamed(column, "_label"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

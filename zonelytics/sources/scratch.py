@@ -34,3 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, then have Spark free the shuffle files behind them without waiting for a garbage collection.
+
+    A job of several large shuffles then needs disk for one of them at a time.
+    """
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
