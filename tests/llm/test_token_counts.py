@@ -1,4 +1,4 @@
-from pathlib import Path
+import struct
 
 import pytest
 import sentencepiece
@@ -11,8 +11,18 @@ from zonelytics.llm.queries import SCORED_PIECES
 from zonelytics.llm.token_counts import PreTokenTrie, count_tokens
 from zonelytics.llm.vocabularies import read_piece_scores, tokenizer_file
 
-# Appended to a SentencePiece model, these protobuf bytes set its type to unigram.
-AS_UNIGRAM = b"\x12\x02\x18\x01"
+
+def unigram_model(scores):
+    """A SentencePiece model file, as protobuf fields, for these scores with byte fallback and no normalisation."""
+
+    def piece(text, score, kind):
+        name = text.replace(" ", "▁").encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(name), name, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    pieces += [piece(text, score, 1) for text, score in scores.items()]
+    return b"".join(pieces) + b"\x12\x05\x18\x01\x98\x02\x01" + b"\x1a\x02\x20\x00"
 
 
 def segmentations(text, pieces):
@@ -43,9 +53,12 @@ def test_a_shared_prefix_is_scored_once():
 
 
 @pytest.mark.parametrize("trie_nodes", [800_000, 200])
-def test_counts_match_the_unigram_encoder_of_sentencepiece(spark, trie_nodes):
-    path = tokenizer_file(SCORED_PIECES)
-    unigram = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes() + AS_UNIGRAM)
+def test_counts_match_the_unigram_encoder_of_sentencepiece(spark, tmp_path, trie_nodes):
+    # SentencePiece adds in single precision, in which sixteenths are exact.
+    scores = {piece: round(16 * score) / 16 for piece, score in read_piece_scores(tokenizer_file(SCORED_PIECES)).items()}
+    (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
+    path = str(tmp_path / "unigram.model")
+    unigram = sentencepiece.SentencePieceProcessor(model_file=path)
     rows = [*ODD_TEXTS, *(prose(1, 100, lang) for lang in SYLLABLES), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, rows))
     counted = count_tokens(docs, read_piece_scores(path), trie_nodes=trie_nodes)
@@ -55,6 +68,11 @@ def test_counts_match_the_unigram_encoder_of_sentencepiece(spark, trie_nodes):
     assert_keeps_other_columns(counted, "n_tokens")
 
 
+def test_merge_ranks_become_scores_that_keep_common_words_whole():
+    trie = PreTokenTrie(read_piece_scores(tokenizer_file(SCORED_PIECES)))
+    assert trie.measure(b"the middle of the world is interesting") == (7, 7)
+
+
 def test_very_long_text_and_empty_table(spark):
     pieces = {" ": -1, "a": -1, "aa": -1}
     assert tuples(count_tokens(documents(spark, ["a" * 200_000 + " é"]), pieces).drop("text")) == [(0, 2, 100_004)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 from pathlib import Path
 
@@ -35,11 +36,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def read_piece_scores(path: str) -> dict[str, float]:
-    """The ordinary pieces of a SentencePiece model with their scores, with its mark for a space turned into one."""
+    """The ordinary pieces of a SentencePiece model with their log-probabilities. Its mark for a space becomes one.
+
+    A BPE model stores merge ranks where a unigram model has log-probabilities. Ranks follow frequency, so they
+    are turned into probabilities by Zipf's law.
+    """
     model = sentencepiece.SentencePieceProcessor(model_proto=_read(path))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-    return {
+    scores = {
         model.id_to_piece(piece).replace("\N{LOWER ONE EIGHTH BLOCK}", " "): model.get_score(piece)
         for piece in range(model.get_piece_size())
         if not any(is_special(piece) for is_special in special)
     }
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    total = sum(1 / rank for rank in range(1, len(scores) + 1))
+    return {piece: -math.log(rank * total) for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 1)}
