@@ -43,7 +43,7 @@ def test_filter_drops_letterless_and_unrecognised_texts(spark, model):
 
 def test_the_l1_penalty_makes_the_weights_sparse(model):
     texts = [(lang, prose(seed, 30, lang).encode()) for seed in range(30) for lang in ("de", "en")]
-    examples = [Example(lang, *model.tfidf.vector(text)) for lang, text in texts]
+    examples = [Example(lang, *model.tfidf.vectors([text])[0]) for lang, text in texts]
     dense, sparse = (len(Ftrl(l1=l1).fit(examples, ["de", "en"])[0]) for l1 in (0, 0.1))
     assert 0 < sparse < dense / 2
 

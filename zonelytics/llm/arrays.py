@@ -5,18 +5,51 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import xxhash
 import zstandard
 
-# 2^64 over the golden ratio: an odd multiplier that spreads any difference into the high bits.
+# About 2^64 and 2^32 over the golden ratio: odd multipliers that spread any difference into the high bits.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+SPREAD_32 = np.uint32(0x9E3779B1)
 
+# A table for `bytes.translate` that turns ASCII white space into spaces and lowers A-Z.
+LOWER_WORDS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ").lower()
+
+_WORD_BYTES = 8
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(_WORD_BYTES + 1)], np.uint64)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def hash_words(words: Sequence[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def find_words(texts: Sequence[bytes], fold: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Translate texts by `fold` and join them. Also return where each word starts and ends, and the words per text.
+
+    Words are what lies between the bytes that `fold` turns into spaces.
+    """
+    joined = b" ".join([b"", *texts, b" " * _WORD_BYTES]).translate(fold)
+    edges = np.flatnonzero(run_starts(np.frombuffer(joined, np.uint8) == ord(" ")))[1:]
+    starts, ends = edges[::2].copy(), edges[1::2]
+    return joined, starts, ends, np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
+
+
+def hash_words(texts: Sequence[bytes], fold: bytes = LOWER_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of some texts, and the number of words in each text.
+
+    A word is read eight bytes at a time. Each part is scrambled with its distance from the word's end, and summed.
+    """
+    joined, starts, ends, counts = find_words(texts, fold)
+    parts = (ends - starts + _WORD_BYTES - 1) >> 3
+    firsts = np.cumsum(parts) - parts
+    word_of = np.repeat(np.arange(len(parts)), parts)
+    places = (starts - _WORD_BYTES * firsts)[word_of] + _WORD_BYTES * np.arange(len(word_of))
+    left = ends[word_of] - places
+    values = np.ndarray(len(joined) - _WORD_BYTES + 1, "<u8", joined, strides=(1,))[places]
+    values &= _BYTE_MASKS[np.minimum(left, _WORD_BYTES)]
+    sums = np.cumsum(_scrambled(_scrambled(values) + left.view(np.uint64) * SPREAD))[firsts + parts - 1]
+    return np.diff(sums, prepend=np.uint64(0)), counts
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * SPREAD
+    return values ^ (values >> np.uint64(29))
 
 
 def hash_grams(words: np.ndarray, n: int) -> np.ndarray:
@@ -24,7 +57,7 @@ def hash_grams(words: np.ndarray, n: int) -> np.ndarray:
     size = max(len(words) - n + 1, 0)
     grams = words[:size]
     for offset in range(1, n):
-        grams = (grams ^ (grams >> np.uint64(29))) * SPREAD + words[offset : offset + size]
+        grams = _scrambled(grams) + words[offset : offset + size]
     return grams
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.llm.arrays import hash_grams, hash_words, pack, ranges, runs, unpack
-from zonelytics.llm.texts import chunked, column, rows_of, utf8
+from zonelytics.llm.texts import CHUNK_BYTES, chunked, column, rows_of, utf8
 from zonelytics.sources.scratch import materialize, materialize_and_release
 
 ORDER = 3
@@ -87,8 +87,13 @@ def _corpus_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
 
 
 def _gather_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    documents = ((doc, hash_words(text.lower().split())) for doc, text in rows_of(batches))
-    for block in chunked(documents, lambda document: len(document[1]) + 16, block_words):
+    def documents() -> Iterator[tuple[int | None, np.ndarray]]:
+        for chunk in chunked(rows_of(batches), lambda row: len(row[1]) + 1, CHUNK_BYTES):
+            ids, texts = zip(*chunk)
+            words, lengths = hash_words(texts)
+            yield from zip(ids, np.split(words, np.cumsum(lengths)))
+
+    for block in chunked(documents(), lambda document: len(document[1]) + 16, block_words):
         ids, words = zip(*block)
         yield pa.record_batch(
             {

@@ -28,40 +28,57 @@ from zonelytics.llm.vocabularies import read_ranks
 # How the GPT-2 family of vocabularies splits text before merging: contractions, words, numbers, symbols, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 400_000
 
 _LONGEST_MEMOISED = 64
 _ROWS_PER_STEP = 512
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN, round_trip: bool = False
+) -> DataFrame:
     """Add `token_ids`: the text encoded by the ranks in a `.tiktoken` file, each match of `pattern` on its own.
 
-    The strings of special tokens are ordinary text. Null and empty texts give no tokens. Rows don't affect
-    each other, so repeated rows get equal results.
+    With `round_trip`, the same task decodes the ids again into `decoded`. The strings of special tokens are
+    ordinary text. Null and empty texts give no tokens. Repeated rows get equal results.
     """
-    encoder = Encoder(read_ranks(ranks_path), pattern)
-    return annotate(docs, text_col, lambda texts: [encoder.encode(texts)], "token_ids array<int>")
+    ranks = read_ranks(ranks_path)
+    encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+
+    def describe(texts: list[bytes]) -> list[pa.Array]:
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)] if round_trip else [ids]
+
+    return annotate(docs, text_col, describe, "token_ids array<int>" + (", decoded binary" if round_trip else ""))
 
 
 def decode_tokens(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
     """Add `decoded`: the bytes of a list of token ids. It is null if the list is null or has a null or unknown id."""
-    ranks = read_ranks(ranks_path)
-    vocabulary = rows.sparkSession.sparkContext.broadcast((pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys())))
+    decoder = Decoder(read_ranks(ranks_path))
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_ids, tokens = vocabulary.value
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_STEP):
-                lists = batch.slice(start, _ROWS_PER_STEP)
-                offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0))).astype(np.int32)
-                parts = tokens.take(pc.index_in(lists.flatten(), known_ids))
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+                yield decoder.decode(batch.slice(start, _ROWS_PER_STEP))
 
     return rows.withColumn("decoded", decoded(column(ids_col).try_cast("array<int>")))
 
 
+class Decoder:
+    """Turns lists of token ids back into bytes."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        token_of = {rank: token for token, rank in ranks.items()}
+        # Ids that the vocabulary lacks are null, and so is the extra last entry, which stands for all beyond it.
+        self._tokens = pa.array(map(token_of.get, range(max(token_of) + 2)), pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(self._tokens) - 1)
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0))).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids), mask=lists.is_null()), b"")
+
+
 class _Memo(dict):
     """Remembers the results of a function for short arguments, and starts afresh when it is full."""
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.llm.arrays import hash_grams, hash_words, ranges, run_starts, window_minima
+from zonelytics.llm.arrays import find_words, hash_grams, hash_words, ranges, run_starts, window_minima
 from zonelytics.llm.texts import (
     annotate,
     chunked,
@@ -60,7 +60,7 @@ def find_contamination(
     isn't listed, and a repeated item is listed once.
     """
     findings = _per_document(_occurring_windows(docs, benchmark, id_col, text_col, window, gram))
-    counted = annotate(docs, text_col, lambda chunk: [[len(_words(text)) for text in chunk]], "n_words bigint")
+    counted = annotate(docs, text_col, lambda chunk: find_words(chunk, _FOLD)[-1:], "n_words bigint")
     marked, found = with_findings(counted, row_key(id_col, text_col), findings)
     clean = F.struct(*map(Column.alias, [F.array(), F.lit(0), F.array(), F.lit(False)], _FIELDS))
     return with_fields(marked, F.coalesce(found, clean), _FIELDS).drop(found)
@@ -114,8 +114,7 @@ def _fingerprints(texts: DataFrame, lengths: Sequence[int], gram: int) -> DataFr
 
 def _winnow(lengths: Sequence[int], gram: int, texts: list[bytes]) -> list[pa.Array]:
     """For each text, the least k-gram of every run of as many words as a benchmark window has."""
-    hashed = [hash_words(_words(text)) for text in texts]
-    words, sizes = np.concatenate(hashed), np.array([len(some) for some in hashed])
+    words, sizes = hash_words(texts, _FOLD)
     firsts = np.cumsum(sizes) - sizes
     picks, fingerprints = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     # Windows shorter than `gram` need shorter k-grams. For each k, what serves the shortest window serves all.

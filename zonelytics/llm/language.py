@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelytics.llm.arrays import SPREAD_32
 from zonelytics.llm.texts import annotate, column, unused_name
 from zonelytics.llm.tfidf import Example, Sparse, Tfidf
 from zonelytics.operators.joins import join_lookup, measure
@@ -25,7 +27,6 @@ MIN_CONFIDENCE = 0.5
 _LONGEST_GRAM = 3
 _TERM_BITS = 18
 _CALIBRATION_EVERY = 8
-_SPREAD = np.uint32(0x9E3779B1)
 _IS_LETTER = np.strings.isalpha(np.arange(0x110000, dtype="<u4").view("<U1"))
 
 
@@ -78,7 +79,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter gets `und` and 0, as do all if there was nothing to learn from.
         """
-        return annotate(docs, text_col, lambda texts: zip(*map(self.identify, texts)), "lang_pred string, score double")
+        return annotate(docs, text_col, lambda texts: zip(*self.identify(texts)), "lang_pred string, score double")
 
     def keep_identified(
         self, docs: DataFrame, text_col: str = "text", min_confidence: float = MIN_CONFIDENCE
@@ -88,19 +89,19 @@ class LanguageIdentifier:
         A model that knows no language rejects only the texts without letters.
         """
 
-        def is_accepted(text: bytes) -> bool:
+        def verdicts(texts: list[bytes]) -> list[list[bool]]:
             if not self.languages:
-                return len(character_grams(text)[0]) > 0
-            language, confidence = self.identify(text)
-            return language != UNDETERMINED and confidence >= min_confidence
+                return [[len(terms) > 0 for terms, _ in map(character_grams, texts)]]
+            return [[name != UNDETERMINED and chance >= min_confidence for name, chance in self.identify(texts)]]
 
         accepted = unused_name(docs)
-        judged = annotate(docs, text_col, lambda texts: [list(map(is_accepted, texts))], f"{accepted} boolean")
-        return judged.where(F.col(accepted)).drop(accepted)
+        return annotate(docs, text_col, verdicts, f"{accepted} boolean").where(F.col(accepted)).drop(accepted)
 
-    def identify(self, text: bytes) -> tuple[str, float]:
-        """The likeliest language of one UTF-8 text, and its probability."""
-        terms, values = self.tfidf.vector(text)
+    def identify(self, texts: list[bytes]) -> list[tuple[str, float]]:
+        """The likeliest language of each UTF-8 text, and its probability."""
+        return [self._likeliest(*vector) for vector in self.tfidf.vectors(texts)]
+
+    def _likeliest(self, terms: np.ndarray, values: np.ndarray) -> tuple[str, float]:
         if not len(terms) or not self.languages:
             return UNDETERMINED, 0.0
         margins = values @ self.weights.take(self.row_of[terms], axis=0)
@@ -122,7 +123,7 @@ def fit_identifier(
     """
     labelled = docs.select(column(text_col).alias("text"), column(lang_col).cast("string").alias("label"))
     labelled = labelled.where("label IS NOT NULL")
-    tfidf = Tfidf.fit(labelled, "text", character_grams, 1 << _TERM_BITS)
+    tfidf = Tfidf.fit(labelled, "text", partial(map, character_grams), 1 << _TERM_BITS)
     sizes = measure(labelled.groupBy("label").count())
     chance = training_rows / max(sizes.rows, 1) / F.col("count")
     examples = tfidf.sample(join_lookup(labelled, sizes, ["label"]), chance, training_rows)
@@ -152,9 +153,9 @@ def character_grams(text: bytes) -> Sparse:
     if not is_letter.any():
         return np.empty(0, np.int32), np.empty(0)
     codes = (codes * is_letter)[is_letter | np.append(True, is_letter[:-1])] + np.uint32(1)
-    grams = [codes * _SPREAD]
+    grams = [codes * SPREAD_32]
     for offset in range(1, _LONGEST_GRAM):
-        grams.append((grams[-1][:-1] ^ codes[offset:]) * _SPREAD)
+        grams.append((grams[-1][:-1] ^ codes[offset:]) * SPREAD_32)
     terms, counts = np.unique((np.concatenate(grams) >> np.uint32(32 - _TERM_BITS)).view(np.int32), return_counts=True)
     return terms, 1 + np.log(counts, dtype=np.float32)
 

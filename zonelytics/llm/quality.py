@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.llm.arrays import hash_words, run_starts
+from zonelytics.llm.arrays import SPREAD, SPREAD_32, hash_words, run_starts
 from zonelytics.llm.texts import annotate, column
 from zonelytics.llm.tfidf import Example, Sparse, Tfidf
 
@@ -26,7 +26,6 @@ NEIGHBOURS = 9
 
 _WORD_TERMS, _SHAPE_BITS, _RECURRENCE_TERMS = 2048, 10, 33
 _DIMENSIONS = _WORD_TERMS + (1 << _SHAPE_BITS) + _RECURRENCE_TERMS
-_SPREAD = np.uint32(0x9E3779B1)
 _PRODUCTS_PER_BLOCK = 1 << 19
 
 # Small letters and bytes beyond ASCII become `a`, capitals `A`, digits `0`. All else stands for itself.
@@ -59,7 +58,7 @@ class QualityClassifier:
             raise ValueError("a vote needs at least one neighbour")
 
         def scores(texts: list[bytes]) -> list[np.ndarray]:
-            sparse = [self.tfidf.vector(text) for text in texts]
+            sparse = self.tfidf.vectors(texts)
             return [self.vote(_project(sparse, self.projection), neighbours) * [len(terms) > 0 for terms, _ in sparse]]
 
         return annotate(docs, text_col, scores, "score double")
@@ -100,28 +99,47 @@ def fit_classifier(
     return QualityClassifier(tfidf, projection, vectors, np.array([example.label for example in examples]))
 
 
-def style_terms(text: bytes) -> Sparse:
-    """The hashed words, shape trigrams and recurrence gaps of a text; none if it has no words.
+def style_terms(texts: list[bytes]) -> list[Sparse]:
+    """The hashed words, shape trigrams and recurrence gaps of each text; none if it has no words.
 
     A term's value is the root of its share among its kind, so the three kinds weigh the same at any length.
     """
-    words = hash_words(text.lower().split())
-    if not len(words):
-        return np.empty(0, np.int32), np.empty(0)
-    shapes = np.frombuffer(b"\n%b\n" % text.translate(_SHAPES), np.uint8)
-    shapes = shapes[run_starts(shapes)].astype(np.uint32)
-    trigrams = (shapes[:-2] << 16 | shapes[1:-1] << 8 | shapes[2:]) * _SPREAD >> np.uint32(32 - _SHAPE_BITS)
-    # With the position in their low half, sorted words lie next to their previous occurrence.
-    placed = np.sort((words >> np.uint64(33)).view(np.int64) << 32 | np.arange(len(words)))
-    gaps = np.where(run_starts(placed >> 32), 0, placed - np.append(0, placed[:-1]))
-    kinds = (
-        (words.view(np.int64) % _WORD_TERMS, _WORD_TERMS),
-        (trigrams, 1 << _SHAPE_BITS),
-        (np.frexp(gaps)[1], _RECURRENCE_TERMS),
-    )
-    shares = np.concatenate([np.bincount(found, minlength=size) / len(found) for found, size in kinds])
-    terms = np.flatnonzero(shares > 0)
-    return terms.astype(np.int32), np.sqrt(shares[terms])
+
+    def shares(owners: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+        counts = np.bincount(owners * size + terms, minlength=len(texts) * size).astype(np.float32).reshape(-1, size)
+        return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+    words, lengths = hash_words(texts)
+    owners = np.repeat(np.arange(len(texts)), lengths)
+    kinds = [
+        shares(owners, words.view(np.int64) % _WORD_TERMS, _WORD_TERMS),
+        shares(*_shape_trigrams(texts), 1 << _SHAPE_BITS) * (lengths > 0)[:, None],
+        shares(owners, np.frexp(_recurrence_gaps(words, owners))[1], _RECURRENCE_TERMS),
+    ]
+    return [(terms := np.flatnonzero(row > 0).astype(np.int32), row[terms]) for row in np.sqrt(np.hstack(kinds))]
+
+
+def _shape_trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the hash of each three consecutive runs of like characters."""
+    shapes = np.frombuffer(b"".join(b"\n%b\n" % text for text in texts).translate(_SHAPES), np.uint8)
+    firsts = np.cumsum([0, *(len(text) + 2 for text in texts)])
+    is_new = run_starts(shapes)
+    is_new[firsts[:-1]] = True
+    places = np.flatnonzero(is_new)
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, firsts)))
+    shapes, is_whole = shapes[places].astype(np.uint32), owners[2:] == owners[:-2]
+    trigrams = (shapes[:-2] << 16 | shapes[1:-1] << 8 | shapes[2:]) * SPREAD_32 >> np.uint32(32 - _SHAPE_BITS)
+    return owners[2:][is_whole], trigrams[is_whole]
+
+
+def _recurrence_gaps(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How many words back each word last occurred in its own text; 0 if it didn't."""
+    bits = len(words).bit_length()
+    # With its position in the low bits, a sorted word lies next to its previous occurrence.
+    placed = np.sort((words + owners.view(np.uint64) * SPREAD).view(np.int64) << bits | np.arange(len(words)))
+    gaps = np.empty(len(words), np.int64)
+    gaps[placed & (1 << bits) - 1] = np.diff(placed, prepend=0) * ~run_starts(placed >> bits)
+    return gaps
 
 
 def _latent_axes(examples: Sequence[Example], dimensions: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.llm.backoff import backoff_scores
-from zonelytics.llm.bpe import decode_tokens, encode_texts
+from zonelytics.llm.bpe import encode_texts
 from zonelytics.llm.decontamination import find_contamination
 from zonelytics.llm.exact_dedup import duplicate_groups
 from zonelytics.llm.html.extraction import extract_main_text, fit_extractor
@@ -85,8 +85,7 @@ def document_perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each document's `token_ids`, their number, and digests of them and of what they decode to."""
-    ranks = tokenizer_file(BPE_RANKS)
-    return decode_tokens(encode_texts(docs, ranks).select("doc_id", "token_ids"), ranks).select(
+    return encode_texts(docs, tokenizer_file(BPE_RANKS), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

@@ -17,7 +17,7 @@ from zonelytics.operators.joins import join_lookup
 Item = TypeVar("Item")
 
 CHUNK_BYTES = 1 << 20
-_BYTES_PER_ROW = 64
+_BYTES_PER_ROW = 1024
 
 
 def column(name: str) -> Column:
@@ -54,9 +54,16 @@ def chunked(items: Iterable[Item], size_of: Callable[[Item], int], limit: int) -
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples."""
+    """The rows of Arrow batches as tuples, converted about a chunk at a time."""
     for batch in batches:
-        yield from zip(*(values.to_pylist() for values in batch.columns))
+        step = 1 + batch.num_rows * CHUNK_BYTES // max(batch.nbytes, 1)
+        for start in range(0, batch.num_rows, step):
+            yield from zip(*(values.to_pylist() for values in batch.slice(start, step).columns))
+
+
+def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Whole texts in lists of about `CHUNK_BYTES`."""
+    return chunked((text.as_py() for text in texts), lambda text: len(text) + _BYTES_PER_ROW, CHUNK_BYTES)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
@@ -75,21 +82,31 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
     return join_lookup(docs.withColumn(on, key), findings.toDF(on, value), [on], "left", salts=1).drop(on), value
 
 
+class _ByValue:
+    """Lets a broadcast carry code: what is unpickled is the wrapped value, with its classes and functions."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def annotate(docs: DataFrame, text_col: str, describe: Callable[[list[bytes]], Iterable], schema: str) -> DataFrame:
     """Append the columns of `schema`, which `describe` computes, one sequence each, from a list of UTF-8 texts.
 
-    `describe` is broadcast with the model that it holds, which must be of bounded size. Each task gets its own copy.
+    `describe` is broadcast with the model that it holds, which must be of bounded size. Each Python worker
+    unpacks it once, so what it memoises serves that worker's later tasks too.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
-    shipped = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(describe))
+    shipped = docs.sparkSession.sparkContext.broadcast(_ByValue(describe))
 
     @F.arrow_udf(struct)
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        run = cloudpickle.loads(shipped.value)
+        run = shipped.value
         for batch in batches:
-            texts = (text.as_py() for text in batch)
-            for chunk in chunked(texts, lambda text: len(text) + _BYTES_PER_ROW, CHUNK_BYTES):
+            for chunk in text_chunks(batch):
                 values = [pa.array(found, field.type) for found, field in zip(run(chunk), fields, strict=True)]
                 yield pa.StructArray.from_arrays(values, fields=fields)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,11 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.llm.texts import annotate, rows_of, utf8
+from zonelytics.llm.texts import annotate, text_chunks, utf8
 
 # Distinct term numbers, and a value for each.
 Sparse = tuple[np.ndarray, np.ndarray]
 
+# The term frequencies of each of some UTF-8 texts.
+Frequencies = Callable[[list[bytes]], Iterable[Sparse]]
+
 _TICKETS = 1 << 52
 
 
@@ -27,21 +30,21 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class Tfidf:
-    """Turns a UTF-8 text into a unit vector, given a function for its term frequencies."""
+    """Turns UTF-8 texts into unit vectors, given a function for their term frequencies."""
 
-    frequencies: Callable[[bytes], Sparse]
+    frequencies: Frequencies
     idf: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, text_col: str, frequencies: Callable[[bytes], Sparse], dimensions: int) -> Tfidf:
+    def fit(cls, docs: DataFrame, text_col: str, frequencies: Frequencies, dimensions: int) -> Tfidf:
         """Count in how many of all the documents each term occurs. At most `dimensions` sums are collected."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The extra last term occurs in every document, and so counts them.
             found = np.zeros(dimensions + 1, np.int64)
-            for (text,) in rows_of(batches):
-                found[frequencies(text)[0]] += 1
-                found[-1] += 1
+            for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
+                np.add.at(found, np.concatenate([terms for terms, _ in frequencies(chunk)]), 1)
+                found[-1] += len(chunk)
             yield pa.record_batch({"term": np.flatnonzero(found), "documents": found[found > 0]})
 
         partial_counts = docs.select(utf8(text_col).alias("text")).mapInArrow(count, "term bigint, documents bigint")
@@ -50,10 +53,9 @@ class Tfidf:
         documents[terms.to_numpy()] = sums.to_numpy()
         return cls(frequencies, (1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))).astype(np.float32))
 
-    def vector(self, text: bytes) -> Sparse:
-        terms, frequencies = self.frequencies(text)
-        values = frequencies.astype(np.float32) * self.idf[terms]
-        return terms, values / (np.linalg.norm(values) or 1)
+    def vectors(self, texts: list[bytes]) -> list[Sparse]:
+        weighted = ((terms, found.astype(np.float32) * self.idf[terms]) for terms, found in self.frequencies(texts))
+        return [(terms, values / (np.sqrt(values @ values) or 1)) for terms, values in weighted]
 
     def sample(self, labelled: DataFrame, chance: Column, max_rows: int) -> list[Example]:
         """The vectors of at most `max_rows` rows of `text` and `label`, each drawn with its `chance`, in mixed order.
@@ -63,7 +65,7 @@ class Tfidf:
         ticket = F.pmod(F.xxhash64(utf8("text")), F.lit(_TICKETS)) / _TICKETS / F.least(chance, F.lit(1.0))
         drawn = labelled.select("text", "label", ticket.alias("ticket")).where("ticket < 1").distinct()
         vectors = annotate(
-            drawn, "text", lambda texts: zip(*map(self.vector, texts)), "terms array<int>, values array<float>"
+            drawn, "text", lambda texts: zip(*self.vectors(texts)), "terms array<int>, values array<float>"
         )
         table = vectors.drop("text").where("size(terms) > 0").orderBy("ticket", "label").limit(max_rows).toArrow()
         return [

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from zonelytics.llm.texts import annotate
 
-TRIE_NODES = 800_000
+TRIE_NODES = 400_000
 
 # A word with the spaces before it, a line break, or spaces that precede no word.
 _PRE_TOKEN = re.compile(r" *[^ \n]+|\n| +")
