@@ -10,7 +10,8 @@ from zonelytics.llm.backoff import backoff_scores
 
 def brute_force(texts, order):
     corpus = [tuple((text or "").encode().lower().split()) for text in texts]
-    own = [Counter(words[at : at + n] for n in range(1, order + 1) for at in range(len(words) - n + 1)) for words in corpus]
+    sizes = range(1, order + 1)
+    own = [Counter(words[at : at + n] for n in sizes for at in range(len(words) - n + 1)) for words in corpus]
     everywhere, total = sum(own, Counter()), sum(map(len, corpus))
 
     def score(doc, gram):

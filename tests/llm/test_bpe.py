@@ -40,7 +40,8 @@ def test_any_text_is_encoded_as_tiktoken_does(encoder, expected_ids, text):
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.text("abc", max_size=60))
 def test_any_order_of_merges_is_reproduced(tokens, text):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)])}
+    single_bytes = [bytes([byte]) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate([*single_bytes, *map(str.encode, tokens)])}
     assert Encoder(ranks).encode([text.encode()]).to_pylist() == [tiktoken_encoder(ranks)(text)]
 
 

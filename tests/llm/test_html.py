@@ -84,7 +84,8 @@ def test_trees_learn_an_interaction():
 
 def test_handwritten_pages_give_exactly_their_article(spark, model):
     found = by_id(extract_main_text(pages_of(spark, PAGES.values()), model), "text")
-    assert {name: found[number].split("\n") for number, name in enumerate(PAGES)} == dict.fromkeys(PAGES, [TITLE, *LINES])
+    for number, name in enumerate(PAGES):
+        assert found[number].split("\n") == [TITLE, *LINES], name
 
 
 def test_accuracy_on_unseen_layouts(spark, model):

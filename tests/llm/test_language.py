@@ -1,7 +1,15 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, SYLLABLES, assert_keeps_other_columns, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    SYLLABLES,
+    assert_keeps_other_columns,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import tuples
 from zonelytics.llm.language import Ftrl, fit_identifier, fit_temperature
 from zonelytics.llm.tfidf import Example

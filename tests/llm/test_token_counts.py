@@ -55,7 +55,8 @@ def test_a_shared_prefix_is_scored_once():
 @pytest.mark.parametrize("trie_nodes", [800_000, 200])
 def test_counts_match_the_unigram_encoder_of_sentencepiece(spark, tmp_path, trie_nodes):
     # SentencePiece adds in single precision, in which sixteenths are exact.
-    scores = {piece: round(16 * score) / 16 for piece, score in read_piece_scores(tokenizer_file(SCORED_PIECES)).items()}
+    exact = read_piece_scores(tokenizer_file(SCORED_PIECES))
+    scores = {piece: round(16 * score) / 16 for piece, score in exact.items()}
     (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
     path = str(tmp_path / "unigram.model")
     unigram = sentencepiece.SentencePieceProcessor(model_file=path)

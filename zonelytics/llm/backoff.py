@@ -131,7 +131,8 @@ def _join_count_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     table = np.zeros(len(distinct), np.int64)
     np.add.at(table, row_of, np.concatenate(counts))
     totals = np.split(table[row_of], np.cumsum([len(part) for part in counts[:-1]], dtype=np.int64))
-    yield pa.record_batch({"block": blocks, "partition": pa.array(homes, pa.int32()), "counts": list(map(pack, totals))})
+    columns = [pa.array(blocks), pa.array(homes, pa.int32()), pa.array(map(pack, totals))]
+    yield pa.record_batch(columns, ["block", "partition", "counts"])
 
 
 def _score_block(order: int, backoff: float, block: pa.Table, totals: pa.Table) -> pa.Table:

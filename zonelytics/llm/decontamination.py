@@ -19,17 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.llm.arrays import find_words, hash_grams, hash_words, ranges, run_starts, window_minima
-from zonelytics.llm.texts import (
-    annotate,
-    chunked,
-    column,
-    row_key,
-    rows_of,
-    unused_name,
-    utf8,
-    with_fields,
-    with_findings,
-)
+from zonelytics.llm.texts import annotate, chunked, row_key, rows_of, unused_name, utf8, with_fields, with_findings
 from zonelytics.operators.joins import join_lookup, measure
 
 WINDOW_WORDS = 10

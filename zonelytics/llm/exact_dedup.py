@@ -89,7 +89,9 @@ def _with_bucket(rows: DataFrame, splitters: list[str]) -> DataFrame:
     bounds = F.split(F.lit(",".join(splitters) or None).cast("string"), ",")
     steps = F.lit([1 << bit for bit in range(len(splitters).bit_length(), -1, -1)])
     bucket = F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(bounds, low + step - 1) <= F.col("key"), low + step).otherwise(low)
+        steps,
+        F.lit(0),
+        lambda low, step: F.when(F.get(bounds, low + step - 1) <= F.col("key"), low + step).otherwise(low),
     )
     content_key = F.substring("key", 1, _CONTENT_DIGITS)
     below, above = (F.get(bounds, F.col("bucket") + side).startswith(content_key) for side in (-1, 0))

@@ -17,7 +17,7 @@ _L2 = 5.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees in heap order: node i sends a row to 2i + 1 if its feature is above the threshold, else 2i."""
+    """Complete binary trees in heap order: node i sends a row above its threshold to 2i + 1, any other to 2i."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -46,7 +46,8 @@ class BoostedTrees:
                 model.features[tree, level : 2 * level] = offered[chosen]
                 model.thresholds[tree, level : 2 * level] = cuts[offered[chosen], cut]
                 nodes = 2 * nodes + (seen[np.arange(len(drawn)), chosen[nodes]] > cut[nodes])
-            model.leaves[tree] = -rate * np.bincount(nodes, slopes, width) / (np.bincount(nodes, curvatures, width) + _L2)
+            slope, curvature = np.bincount(nodes, slopes, width), np.bincount(nodes, curvatures, width)
+            model.leaves[tree] = -rate * slope / (curvature + _L2)
             margins += model._output(tree, rows)
         return model
 
@@ -68,7 +69,7 @@ def _best_splits(
     features = bins.shape[1]
     cells = ((nodes[:, None] * features + np.arange(features)) * _BINS + bins).ravel()
     slope, curvature = (
-        np.bincount(cells, np.repeat(values, features), level * features * _BINS).reshape(level, features, _BINS).cumsum(2)
+        np.bincount(cells, np.repeat(values, features), level * features * _BINS).reshape(level, -1, _BINS).cumsum(2)
         for values in (slopes, curvatures)
     )
     right = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _L2)

@@ -203,5 +203,6 @@ class _PageReader:
         if not self.pieces or self.open[-1][2]:
             return
         if text := " ".join("".join(self.pieces).split()):
-            self.forest.add(self.open[-1][1], KIND_NUMBERS["text"], text=text, link_chars=min(self.link_chars, len(text)))
+            linked = min(self.link_chars, len(text))
+            self.forest.add(self.open[-1][1], KIND_NUMBERS["text"], text=text, link_chars=linked)
         self.pieces, self.link_chars = [], 0

@@ -68,7 +68,8 @@ def node_features(forest: Forest) -> np.ndarray:
 
     # The text that a node holds itself or in paragraphs of its own marks the body of an article.
     own_text = nodes.of_children(free)
-    prose = own_text * ~nodes.of_kind("paragraph") + nodes.of_children(own_text * (blocks == nodes.of_children(is_text)))
+    holds_only_text = blocks == nodes.of_children(is_text)
+    prose = own_text * ~nodes.of_kind("paragraph") + nodes.of_children(own_text * holds_only_text)
     is_body = (prose > 0) & (prose == nodes.page_maximum(prose))
     styles: dict[tuple[int, str], int] = {}
     alike = np.array([styles.setdefault(key, len(styles)) for key in zip(forest.parents, forest.styles)])

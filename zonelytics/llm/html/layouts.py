@@ -103,7 +103,11 @@ class Layout:
         def teaser() -> str:
             return f"<{tag} class='card'><h4>{self._link(7)}</h4><p>{self._sentences(18)}</p></{tag}>"
 
-        fillings = [lambda: self._links(8), lambda: self._several(1, 4, teaser), lambda: f"<p>{self._sentences(35)}</p>"]
+        fillings = [
+            lambda: self._links(8),
+            lambda: self._several(1, 4, teaser),
+            lambda: f"<p>{self._sentences(35)}</p>",
+        ]
         return self._part("sidebar", self._maybe(0.7, self._heading) + self.random.choice(fillings)())
 
     def _comments(self) -> str:
@@ -160,12 +164,14 @@ class Layout:
 
     def _page(self) -> str:
         headline = self._words(2, 11) + self.random.choice(["", "", "."])
-        top = self._maybe(0.3, self._notice) + self._maybe(0.7, self._header, self._menu) + self._maybe(0.3, self._advert)
-        middle = self._maybe(0.2, self._menu) + self._article(headline) + self._maybe(0.35, self._sidebar, self._comments)
+        top = self._maybe(0.3, self._notice) + self._maybe(0.7, self._header, self._menu)
+        top += self._maybe(0.3, self._advert)
+        middle = self._maybe(0.2, self._menu) + self._article(headline)
+        middle += self._maybe(0.35, self._sidebar, self._comments)
         if self._chance(0.5):
             middle = f"<main>{middle}</main>" if self._chance(self.semantic) else self._part("content", middle)
         columns = [self._maybe(0.2, self._sidebar), middle, self._maybe(0.4, self._sidebar, self._advert)]
-        frame = self.random.choice(["{}{}{}"] * 4 + ["<div>{}{}{}</div>"] * 3 + ["<table><tr><td>{}<td>{}<td>{}</table>"])
+        [frame] = self.random.choices(["{}{}{}", "<div>{}{}{}</div>", "<table><td>{}<td>{}<td>{}</table>"], [4, 3, 1])
         bottom = self._maybe(0.2, self._form) + self._maybe(0.9, self._footer) + self._maybe(0.15, self._notice)
         wrapper = self.random.choice(["{}"] * 9 + ["<div>{}</div>"] * 4 + ["<div class='has-sidebar'>{}</div>"])
         title = self.random.choice([headline, f"{headline} | {self._words(1, 2)}", self._words(1, 6)])

@@ -40,7 +40,8 @@ def count_tokens(
     A task starts a new trie once it has `trie_nodes` nodes, which bounds memory and doesn't affect the result.
     """
     trie = PreTokenTrie(piece_scores, trie_nodes)
-    return annotate(docs, text_col, lambda texts: zip(*map(trie.measure, texts)), "n_pre_tokens bigint, n_tokens bigint")
+    schema = "n_pre_tokens bigint, n_tokens bigint"
+    return annotate(docs, text_col, lambda texts: zip(*map(trie.measure, texts)), schema)
 
 
 class PreTokenTrie(dict):

@@ -51,4 +51,5 @@ def read_piece_scores(path: str) -> dict[str, float]:
     if not all(score.is_integer() for score in scores.values()):
         return scores
     total = sum(1 / rank for rank in range(1, len(scores) + 1))
-    return {piece: -math.log(rank * total) for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 1)}
+    ranked = sorted(scores, key=scores.get, reverse=True)
+    return {piece: -math.log(rank * total) for rank, piece in enumerate(ranked, 1)}
