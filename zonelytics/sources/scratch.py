@@ -31,9 +31,19 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once and cut their lineage with a reliable checkpoint.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop the number of its digits
+    then grows exponentially, until planning takes longer than the job. So an impossible estimate is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if int(str(execution.analyzed().stats().sizeInBytes())) < 2**63:
+        return stored
+    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unestimated, spark)
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
