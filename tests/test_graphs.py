@@ -7,16 +7,14 @@ import pytest
 from tests.support import records, run_sql, tuples
 from zonelytics.analytics.flows import fastest_zone_paths, zone_flow_communities, zone_flow_rank
 from zonelytics.analytics.sql import ROUTED_TRIPS_SQL
-from zonelytics.operators.communities import connected_components, modularity_communities
-from zonelytics.operators.graphs import SMALL_EDGES, pagerank, shortest_paths
+from zonelytics.operators.communities import modularity_communities
+from zonelytics.operators.components import connected_components
+from zonelytics.operators.graphs import pagerank, shortest_paths
 from zonelytics.sources.datasets import literal_rows
 
 # A loop, a node with no way out, a node with no way in, and two equally fast ways from 1 to 4.
 EDGES = [(1, 2, 5), (2, 3, 5), (3, 4, 5), (1, 3, 10), (1, 4, 99), (3, 1, 1), (2, 2, 7), (-7, 1, 2)]
 
-both_strategies = pytest.mark.parametrize("small_edges", [SMALL_EDGES, 0], ids=["arrays", "joins"])
-all_strategies = pytest.mark.parametrize("small_edges", [SMALL_EDGES, 30, 0], ids=["arrays", "mixed", "joins"])
-
 
 def graph(spark, edges):
     return literal_rows(spark, edges, "src bigint, dst bigint, weight bigint")
@@ -59,34 +57,35 @@ def modularity(edges, group_of):
     return inside / total - sum((degree / (2 * total)) ** 2 for degree in ends.values())
 
 
-@both_strategies
-def test_pagerank_solves_the_linear_system(spark, small_edges):
-    scores = pagerank(graph(spark, EDGES), damping=0.5, tolerance=1e-7, small_edges=small_edges)
+def test_pagerank_solves_the_linear_system(spark):
+    scores = pagerank(graph(spark, EDGES), damping=0.5, tolerance=1e-7)
     assert dict(tuples(scores)) == pytest.approx(solved_pagerank(EDGES, 0.5), abs=1e-7)
 
 
-@both_strategies
-def test_shortest_paths_prefer_fewer_legs(spark, small_edges):
-    paths = tuples(shortest_paths(graph(spark, EDGES), small_edges))
+def test_shortest_paths_prefer_fewer_legs(spark, either_join):
+    paths = tuples(shortest_paths(graph(spark, EDGES)))
     assert paths == floyd_warshall(EDGES)
     assert (1, 4, 15, 2) in paths
 
 
-@all_strategies
-def test_components_follow_long_chains(spark, small_edges):
+def test_components_follow_long_chains(spark, either_join):
     chain = random.Random(5).sample(range(100, 140), 40)
     edges = [(a, b, 1) for a, b in zip(chain, chain[1:])] + [(7, 7, 1), (3, -2, 1)]
     expected = {7: 7, 3: -2, -2: -2, **dict.fromkeys(chain, 100)}
-    assert dict(tuples(connected_components(graph(spark, edges), small_edges))) == expected
+    assert dict(tuples(connected_components(graph(spark, edges)))) == expected
 
 
-@all_strategies
-def test_communities_are_the_planted_cliques(spark, small_edges):
+def test_communities_are_the_planted_cliques(spark):
     cliques = [(a, b, 10) for a in range(12) for b in range(a) if a // 4 == b // 4]
-    found = modularity_communities(graph(spark, cliques + [(0, 5, 1), (6, 9, 1), (11, 1, 1)]), small_edges)
+    found = modularity_communities(graph(spark, cliques + [(0, 5, 1), (6, 9, 1), (11, 1, 1)]))
     assert tuples(found) == [(node, node // 4 * 4) for node in range(12)]
 
 
+@pytest.mark.parametrize("algorithm", [pagerank, shortest_paths, connected_components, modularity_communities])
+def test_a_graph_without_edges_has_no_results(spark, algorithm):
+    assert tuples(algorithm(graph(spark, []))) == []
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_zone_ranks_equal_the_solved_system(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

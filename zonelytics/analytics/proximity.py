@@ -10,7 +10,7 @@ from zonelytics.functions.geometry import distance_to_segment, edges_by_polygon
 from zonelytics.ingest.venues import CITY
 from zonelytics.models.staging import stage_venues, stage_zones
 from zonelytics.models.venue_marts import index_zones
-from zonelytics.operators.communities import connected_components
+from zonelytics.operators.components import connected_components
 from zonelytics.operators.containment import Grid
 from zonelytics.operators.joins import join_lookup
 from zonelytics.operators.nearest_point import nearest_site
@@ -100,7 +100,7 @@ def nightlife_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     dense = cells.where(F.col("bars") >= dense_from).withColumn("node", F.col("cell_x") * stride + F.col("cell_y"))
 
     onward = F.array(*(F.col("node") + step for step in (0, 1, stride - 1, stride, stride + 1)))
-    touching = dense.select(F.col("node").alias("src"), F.explode(onward).alias("dst"), F.lit(1).alias("weight"))
+    touching = dense.select(F.col("node").alias("src"), F.explode(onward).alias("dst"))
     districts = connected_components(touching.join(dense.selectExpr("node AS dst"), "dst", "left_semi"))
 
     district = Window.partitionBy("group")

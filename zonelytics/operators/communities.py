@@ -1,148 +1,84 @@
-"""Grouping the nodes of an undirected graph, given as edges `src`, `dst` and `weight`.
+"""Communities of high modularity, by the Louvain method (Blondel et al., 2008) with parallel moves.
 
-Both operators shrink the graph with joins for as long as it has more than `small_edges` edges, and
-finish on what is left as arrays. A group is named by its smallest node.
+In each sweep every node works out, with joins, which neighbouring group would gain most from it. Only some
+of the nodes, chosen by a hash, then move, since neighbours that move together can undo each other's gain.
+Once little is left to gain, each group is merged into one node and the same is done with those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.operators.graphs import SMALL_EDGES, EdgeArrays, nodes_of
-from zonelytics.operators.joins import Measured, join_lookup, measure
+from zonelytics.operators.graphs import nodes_of
+from zonelytics.operators.joins import Measured, join_lookup, measure, relabel
 from zonelytics.sources.scratch import materialize
 
-LOUVAIN_RUNS = 6
+MOVING_SHARE = 0.7
 
+# A level ends when all wanted moves together promise less modularity than this, or after this many sweeps.
+LEAST_GAIN = 0.01
+SWEEPS_PER_LEVEL = 8
 
-def connected_components(edges: DataFrame, small_edges: int = SMALL_EDGES) -> DataFrame:
-    """The `group` of each `node`: all that can be reached from it. A loop makes a lone node part of the graph."""
-    return _group_nodes(edges, _hook_onto_neighbours, _label_components, small_edges)
 
+def modularity_communities(edges: DataFrame) -> DataFrame:
+    """The `group` of each `node` of the undirected edges `src`, `dst`, `weight`, named by its smallest node.
 
-def modularity_communities(edges: DataFrame, small_edges: int = SMALL_EDGES) -> DataFrame:
-    """The `group` of each `node` in a grouping of high weighted modularity; the same for the same edges."""
-    return _group_nodes(edges, _merge_best_partners, _best_louvain, small_edges)
-
-
-def _group_nodes(
-    edges: DataFrame,
-    merges_of: Callable[[DataFrame, int], DataFrame],
-    finish: Callable[[EdgeArrays], np.ndarray],
-    small_edges: int,
-) -> DataFrame:
-    def summed(links: DataFrame) -> Measured:
-        return measure(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-
-    graph = summed(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
-    if graph.rows <= small_edges:
-        return _finish_as_arrays(graph.frame, finish)
-
-    members = nodes_of(graph.frame).selectExpr("node", "node AS group")
-    for step in count():
-        is_small = graph.rows <= small_edges
-        merges = measure(_finish_as_arrays(graph.frame, finish) if is_small else merges_of(graph.frame, step))
-        members = materialize(_relabel(members, "group", merges))
-        if is_small or merges.rows == 0:
-            break
-        graph = summed(_relabel(_relabel(graph.frame, "src", merges), "dst", merges))
-    return _relabel(members, "group", measure(members.groupBy("group").agg(F.min("node").alias("smallest"))))
-
-
-def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
-    """Replace the values of a column that occur in the first column of `labels` by the second."""
-    labelled = join_lookup(rows, labels.renamed(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _finish_as_arrays(links: DataFrame, finish: Callable[[EdgeArrays], np.ndarray]) -> DataFrame:
-    graph = EdgeArrays.collect(links)
-    _, smallest, labels = np.unique(finish(graph), return_index=True, return_inverse=True)
-    return links.sparkSession.createDataFrame(pa.table({"node": graph.ids, "group": graph.ids[smallest[labels]]}))
-
-
-def _hook_onto_neighbours(links: DataFrame, step: int) -> DataFrame:
-    """Rename each node to the first of itself and its neighbours in an order that is shuffled every step.
-
-    Shuffling shrinks even a long chain by a constant factor per step (Bogeholz et al., 2020).
+    Weights are positive whole numbers. The same edges always give the same groups.
     """
-    choices = links.where("src != dst").select("src", F.explode(F.array("src", "dst")).alias("choice"))
-    return choices.groupBy("src").agg(F.min_by("choice", F.xxhash64("choice", F.lit(step))).alias("group"))
-
-
-def _label_components(graph: EdgeArrays) -> np.ndarray:
-    labels = np.arange(len(graph.ids))
-    while not np.array_equal(labels[graph.tails], labels[graph.heads]):
-        np.minimum.at(labels, labels[graph.tails], labels[graph.heads])
-        while not np.array_equal(labels, labels[labels]):
-            labels = labels[labels]
-    return labels
-
-
-def _merge_best_partners(links: DataFrame, _step: int) -> DataFrame:
-    """Merge the pairs of nodes that gain more modularity from each other than from anyone else."""
-    degrees = measure(links.groupBy("src").agg(F.sum("weight").cast("double").alias("src_degree")))
-    (total,) = degrees.frame.agg(F.sum("src_degree")).first()
-    of_dst = degrees.renamed("dst", "dst_degree")
-    gain = F.col("weight") - F.col("src_degree") * F.col("dst_degree") / total
-    high, low = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("group")
+    links = _summed(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
+    (total,) = links.agg(F.sum("weight")).first()
+    members = nodes_of(links).selectExpr("node", "node AS group")
+    for level in count() if total else ():
+        if (groups := _move_nodes(links, total, level)) is None:
+            break
+        members = relabel(members, "group", groups)
+        links = _summed(relabel(relabel(links, "src", groups), "dst", groups))
+    return relabel(members, "group", measure(members.groupBy("group").agg(F.min("node").alias("smallest"))))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+
+
+def _move_nodes(links: DataFrame, total: int, level: int) -> Measured | None:
+    """Each node's group after the sweeps of one level; None if no node gains from joining another."""
+    nodes = measure(links.groupBy("src").agg(F.sum("weight").alias("degree")).selectExpr("*", "src AS group"))
+    for sweep in count():
+        wishes = materialize(_best_moves(links, nodes, total))
+        ticket = F.pmod(F.xxhash64("src", F.lit(level), F.lit(sweep)), F.lit(100))
+        moves = (F.col("gain") > 0) & (ticket < 100 * MOVING_SHARE)
+        promised, grouped = wishes.selectExpr("sum(greatest(gain, 0))", "bool_or(group_degree > degree)").first()
+        if promised == 0 and not grouped:
+            return None
+        if grouped and (promised < LEAST_GAIN or sweep >= SWEEPS_PER_LEVEL):
+            return Measured(wishes.select("src", "group"), nodes.rows, nodes.size_bytes)
+        group = F.when(moves, F.col("wanted")).otherwise(F.col("group")).alias("group")
+        nodes = Measured(wishes.select("src", "degree", group), nodes.rows, nodes.size_bytes)
+
+
+def _best_moves(links: DataFrame, nodes: Measured, total: int) -> DataFrame:
+    """Each node with its `group`, the other group that is most `wanted`, and the modularity to `gain` there."""
+    degrees = nodes.frame.groupBy(F.col("group").alias("option")).agg(F.sum("degree").alias("option_degree"))
+    # A weightless loop makes a node's own group one of its options even if it has no neighbour there.
+    ties = links.where("src != dst").unionByName(nodes.frame.selectExpr("src", "src AS dst", "0L AS weight"))
+    options = (
+        join_lookup(ties, nodes.renamed("dst", "dst_degree", "option"), ["dst"])
+        .groupBy("src", "option")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    options = join_lookup(options, Measured(degrees, nodes.rows, nodes.size_bytes), ["option"])
+    pull = f"2 * (weight - degree / {total} * (option_degree - if(option = group, degree, 0))) / {total}"
     return (
-        join_lookup(join_lookup(links.where("src != dst"), degrees, ["src"]), of_dst, ["dst"])
-        .where(gain > 0)
-        .groupBy("src")
-        .agg(F.max(F.struct(gain, F.xxhash64(high, low), high, low)).alias("best"))
-        .groupBy("best.node", "best.group")
-        .count()
-        .where("count = 2")
-        .drop("count")
+        join_lookup(options, nodes, ["src"])
+        .selectExpr("*", f"{pull} AS pull")
+        .groupBy("src", "degree", "group")
+        .agg(
+            F.expr("max(struct(pull, option)) FILTER (WHERE option != group) AS best"),
+            F.expr("max(struct(pull, option_degree)) FILTER (WHERE option = group) AS own"),
+        )
+        .selectExpr("*", "own.option_degree AS group_degree", "best.option AS wanted", "best.pull - own.pull AS gain")
+        .drop("best", "own")
     )
-
-
-def _best_louvain(graph: EdgeArrays) -> np.ndarray:
-    """The best of a few runs, since the outcome depends on the order in which the nodes are visited."""
-    shares = graph.weights / graph.weights.sum()
-
-    def modularity(labels: np.ndarray) -> float:
-        inside = shares[labels[graph.tails] == labels[graph.heads]].sum()
-        return inside - np.square(np.bincount(labels[graph.tails], shares)).sum()
-
-    orders = (np.random.default_rng(run).permutation(len(graph.ids)) for run in range(LOUVAIN_RUNS))
-    return max((_louvain(graph, order) for order in orders), key=modularity)
-
-
-def _louvain(graph: EdgeArrays, order: np.ndarray) -> np.ndarray:
-    """The Louvain method (Blondel et al., 2008): move nodes between groups, merge each group, repeat."""
-    labels = order
-    while len(labels):
-        moved = _move_nodes(labels.max() + 1, labels[graph.tails], labels[graph.heads], graph.weights)
-        groups, renumbered = np.unique(moved, return_inverse=True)
-        if len(groups) == len(moved):
-            break
-        labels = renumbered[labels]
-    return labels
-
-
-def _move_nodes(size: int, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    shares = weights / weights.sum()
-    degrees = np.bincount(tails, shares, size)
-    links = np.flatnonzero(tails != heads)
-    links = links[np.argsort(tails[links], kind="stable")]
-    links_of = np.split(links, np.searchsorted(tails[links], np.arange(1, size)))
-    groups, group_degrees = np.arange(size), degrees.copy()
-    settled = False
-    while not settled:
-        settled = True
-        for node, own in enumerate(links_of):
-            group_degrees[groups[node]] -= degrees[node]
-            options, option_of = np.unique(np.append(groups[heads[own]], groups[node]), return_inverse=True)
-            gains = np.bincount(option_of, np.append(shares[own], 0)) - degrees[node] * group_degrees[options]
-            if gains.max() > gains[option_of[-1]] + 1e-15:
-                groups[node], settled = options[gains.argmax()], False
-            group_degrees[groups[node]] += degrees[node]
-    return groups

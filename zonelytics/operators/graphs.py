@@ -1,43 +1,19 @@
-"""Ranks and paths over weighted, directed edges given as `src`, `dst` and `weight`.
-
-The callers reduce their rows to edges with Spark, and what remains is usually tiny: a city has a few
-hundred zones whatever the number of trips. A graph that is counted to be within `small_edges` is
-iterated on as arrays, which saves dozens of shuffles. A larger one is iterated on with joins.
-"""
+"""Ranks and paths over weighted, directed edges given as `src`, `dst` and `weight`, computed with joins."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.operators.joins import join_lookup, measure
-from zonelytics.operators.kernels import cheapest_costs
 from zonelytics.sources.scratch import materialize
 
-SMALL_EDGES = 300_000
-EDGE_VISITS_PER_TASK = 5_000_000
-
-
-@dataclass(frozen=True)
-class EdgeArrays:
-    """A small graph whose nodes are numbered by their position in the sorted `ids`."""
+# How many steps of a random walk go into one job, between two checkpoints.
+STEPS_PER_JOB = 6
 
-    ids: np.ndarray
-    tails: np.ndarray
-    heads: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def collect(cls, edges: DataFrame) -> EdgeArrays:
-        table = edges.toArrow().sort_by([("src", "ascending"), ("dst", "ascending")])
-        src, dst, weights = (table[name].to_numpy() for name in ("src", "dst", "weight"))
-        ids = np.union1d(src, dst)
-        return cls(ids, np.searchsorted(ids, src), np.searchsorted(ids, dst), weights)
+PATHS_PER_TASK = 200_000_000
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -45,83 +21,66 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_edges: int = SMALL_EDGES
-) -> DataFrame:
-    """The weighted PageRank `score` of each `node`. A node without outgoing edges always jumps."""
-    graph = measure(edges)
-    iterations = math.ceil(math.log(tolerance / 2, damping))
-    if graph.rows > small_edges:
-        return _pagerank_by_joins(graph.frame, damping, tolerance, iterations)
-
-    small = EdgeArrays.collect(graph.frame)
-    size = len(small.ids)
-    chances = damping * small.weights / np.bincount(small.tails, small.weights, size)[small.tails]
-    scores = np.zeros(size)
-    for _ in range(iterations + 1 if size else 0):
-        followed = np.bincount(small.heads, scores[small.tails] * chances, size)
-        scores = followed + (1 - followed.sum()) / size
-    return edges.sparkSession.createDataFrame(pa.table({"node": small.ids, "score": scores}))
-
-
-def _pagerank_by_joins(edges: DataFrame, damping: float, tolerance: float, iterations: int) -> DataFrame:
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    steps = materialize(join_lookup(edges, outflow, ["src"]).select(F.col("src").alias("node"), "dst", chance))
-    nodes = measure(nodes_of(edges))
-    scores = nodes.frame.withColumn("score", F.lit(1 / nodes.rows))
-    for _ in range(iterations):
-        arriving = steps.join(scores, "node").selectExpr("dst AS node", "score * chance AS followed", "0D AS former")
-        totals = materialize(
-            arriving.unionByName(scores.selectExpr("node", "0D AS followed", "score AS former"))
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The weighted PageRank `score` of each `node`. A node without outgoing edges always jumps.
+
+    Jumps go through one extra node, so a step is a single join and sum, with no total to be fetched in between.
+    The walk ends when a job's steps change the scores by at most `tolerance` in all.
+    """
+    ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (src, weight)")
+    nodes = measure(ends.groupBy("src").agg(F.sum("weight").alias("outflow")))
+    evenly = 1 / max(nodes.rows, 1)
+
+    def moves(rows: DataFrame, source: str, target: str, chance: str) -> DataFrame:
+        ends = f"struct({source} AS id) AS node", f"struct({target} AS id) AS next"
+        return rows.selectExpr(*ends, f"{chance} AS chance")
+
+    steps = measure(
+        moves(join_lookup(edges, nodes, ["src"]), "src", "dst", f"{damping}D * weight / outflow")
+        .union(moves(nodes.frame, "src", "NULL", f"if(outflow > 0, 1 - {damping}D, 1)"))
+        .union(moves(nodes.frame, "NULL", "src", f"{evenly}D"))
+    )
+    scores = nodes.frame.selectExpr("struct(src AS id) AS node", f"{evenly}D AS score")
+    # Half of the weight waits in the last step of each job, which keeps the walk from swinging back and forth.
+    for _ in range(math.ceil(math.log(tolerance, damping))):
+        walked = scores
+        for _ in range(STEPS_PER_JOB - 1):
+            walked = _arrivals(join_lookup(walked, steps, ["node"])).groupBy("node").agg(F.sum("score").alias("score"))
+        halves = join_lookup(walked, steps, ["node"]).selectExpr(
+            "explode(array(node, next)) AS next", "score / 2 AS score", "chance"
+        )
+        compared = materialize(
+            _arrivals(halves)
+            .unionByName(scores.toDF("node", "former"), allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.sum("followed").alias("followed"), F.sum("former").alias("former"))
+            .agg(F.sum("score").alias("score"), F.zeroifnull(F.sum("former")).alias("former"))
         )
-        score = F.col("followed") + (1 - totals.agg(F.sum("followed")).first()[0]) / nodes.rows
-        scores = totals.select("node", score.alias("score"))
-        if totals.agg(F.sum(F.abs(score - F.col("former")))).first()[0] <= tolerance:
+        scores = compared.drop("former")
+        change, total = compared.selectExpr("sum(abs(score - former))", "sum(nvl2(node.id, score, 0))").first()
+        if (change or 0) <= tolerance:
             break
-    return scores
+    real = scores.where("node.id IS NOT NULL")
+    return real.select(F.col("node.id").alias("node"), (F.col("score") / total).alias("score"))
+
 
+def _arrivals(moving: DataFrame) -> DataFrame:
+    return moving.selectExpr("next AS node", "score * chance AS score")
 
-def shortest_paths(edges: DataFrame, small_edges: int = SMALL_EDGES) -> DataFrame:
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each connected pair of different nodes, the least total `weight` and, at that, the fewest `legs`.
 
-    Weights are positive whole numbers. A small graph goes to every task, and the sources are spread.
+    Weights are positive whole numbers. Every step doubles the number of legs within reach: a best path of up
+    to 2n legs is a best path of exactly n followed by one of at most n.
     """
-    graph = measure(edges.where("src != dst"))
-    if graph.rows > small_edges:
-        return _shortest_paths_by_joins(graph.frame)
-
-    small = EdgeArrays.collect(graph.frame)
-    ids, tails, heads, size = small.ids, small.tails, small.heads, len(small.ids)
-    # A path has fewer legs than the graph has nodes, so one number orders paths by weight, then by legs.
-    costs = small.weights * size + 1
-
-    def paths_from(batches):
-        for batch in batches:
-            for source in batch["id"].to_pylist():
-                best = cheapest_costs(source, size, tails, heads, costs)
-                reached = np.flatnonzero(best > 0)
-                weight, legs = np.divmod(best[reached], size)
-                columns = [np.full(len(reached), ids[source]), ids[reached], weight, legs.astype(np.int32)]
-                yield pa.record_batch(columns, ["src", "dst", "weight", "legs"])
-
-    sources = edges.sparkSession.range(size, numPartitions=1 + size * graph.rows // EDGE_VISITS_PER_TASK)
-    return sources.mapInArrow(paths_from, "src bigint, dst bigint, weight bigint, legs int")
-
-
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend, by one leg at a time, only the paths that the previous step improved."""
-    onward = measure(edges.toDF("dst", "next", "step"))
-    candidates = edges.selectExpr("src", "dst", "weight", "1 AS legs", "true AS is_new")
-    while True:
-        best = F.min(F.struct("weight", "legs", "is_new")).alias("best")
-        paths = materialize(candidates.groupBy("src", "dst").agg(best).select("src", "dst", "best.*"))
-        improved = paths.where("is_new")
-        if improved.isEmpty():
-            return paths.drop("is_new")
-        extended = join_lookup(improved, onward, ["dst"]).where("next != src")
-        candidates = paths.withColumn("is_new", F.lit(False)).unionByName(
-            extended.selectExpr("src", "next AS dst", "weight + step AS weight", "legs + 1 AS legs", "is_new")
-        )
+    legs = materialize(edges.where("src != dst"))
+    # Two best paths have fewer legs than this, so one number orders paths by weight, then by legs.
+    scale = 2 * nodes_of(legs).count() + 1
+    paths, reach = measure(legs.selectExpr("src", "dst", f"bigint(weight) * {scale} + 1 AS cost")), 1
+    while not (longest := paths.frame.where(f"cost % {scale} = {reach}")).isEmpty():
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, paths.rows * scale // PATHS_PER_TASK)
+        heads = longest.toDF("src", "via", "first").repartition(tasks, "src")
+        doubled = join_lookup(heads, paths.renamed("via", "dst", "second"), ["via"]).where("src != dst")
+        candidates = paths.frame.unionByName(doubled.selectExpr("src", "dst", "first + second AS cost"))
+        paths, reach = measure(candidates.groupBy("src", "dst").agg(F.min("cost").alias("cost"))), 2 * reach
+    return paths.frame.selectExpr("src", "dst", f"cost DIV {scale} AS weight", f"int(cost % {scale}) AS legs")

@@ -112,16 +112,3 @@ def _sign_patterns(terms: np.ndarray, dimensions: int) -> np.ndarray:
     state ^= state >> np.uint64(31)
     bits = np.unpackbits(state.astype("<u8").view(np.uint8), axis=1, count=dimensions)
     return bits.astype(np.int8) * 2 - 1
-
-
-def cheapest_costs(source: int, nodes: int, tails: np.ndarray, heads: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The least total cost from one node to every node, by Bellman-Ford; -1 where there is no path."""
-    unreached = np.iinfo(np.int64).max // 2
-    best = np.full(nodes, unreached)
-    best[source] = 0
-    improved = best == 0
-    while improved.any():
-        active, before = improved[tails], best.copy()
-        np.minimum.at(best, heads[active], before[tails[active]] + costs[active])
-        improved = best < before
-    return np.where(best < unreached, best, -1)
