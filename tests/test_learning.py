@@ -8,10 +8,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import at, place, records, run_sql, trip, tuples, write_datasets
-from zonelytics.learning.text_models import classify_venue_category, route_questions
+from zonelytics.learning.text_models import TextClassifier, classify_venue_category, route_questions
 from zonelytics.learning.trip_models import predict_fare, predict_tipping
 from zonelytics.learning.zone_models import cluster_zones, forecast_zone_demand
 from zonelytics.models.sql import STAGE_TRIPS_SQL, STAGE_VENUES_SQL, ZONE_VENUE_COUNTS_SQL
+from zonelytics.sources.datasets import literal_rows
 
 SCORED_FROM = at("2026-07-01")
 
@@ -41,9 +42,11 @@ def test_fare_quotes_recover_a_tariff_despite_outliers_and_ignore_scored_amounts
     later = [
         trip("2026-07-01 00:00", trip_distance=4.0, fare_amount=999.0, pulocationid=None),
         trip("2026-07-02 00:00", trip_distance=16.0, fare_amount=0.0, ratecodeid=2),
+        trip("2026-07-03 00:00", trip_distance=300.0),
     ]
     quotes = tuples(predict_fare(spark, write_datasets(tmp_path, yellow_trips=earlier + later)))
-    assert [row[-1] for row in quotes] == pytest.approx([13.0, 64.0], abs=0.01)
+    assert [row[-1] for row in quotes[:2]] == pytest.approx([13.0, 64.0], abs=0.01)
+    assert quotes[2][-1] == pytest.approx(753, rel=0.001)
 
 
 def test_tip_probabilities_rank_and_are_calibrated(spark, data_dir, trips):
@@ -166,3 +169,18 @@ def test_router_ignores_case_and_padding_and_skips_wordless_questions(spark, tmp
     ]
     routed = tuples(route_questions(spark, write_datasets(tmp_path, zone_questions=rows)))
     assert routed == [(2, "Metrics", "metrics"), (3, "search", "metrics"), (4, None, "search")]
+
+
+def test_every_one_of_many_classes_is_predicted_even_from_a_word_seen_once(spark):
+    crowd = [(" ".join(f"common{n}" for n in range(140_000)), "large")] * 2
+    rare = [(f"The rare{n}", f"class {n}") for n in range(100)]
+    rows = literal_rows(spark, rare + crowd, "name string, label string")
+    predicted = TextClassifier.fit(rows, "name", "label").predict(rows.where("label != 'large'"), "guess")
+    assert [label == guess for _, label, guess in tuples(predicted)] == [True] * 100
+
+
+def test_a_busy_new_zone_is_not_clipped(spark, tmp_path):
+    steady = [trip(f"2026-07-{day:02} 10:00") for day in range(1, 32)] * 10
+    new = [trip(f"2026-08-0{day} 10:00", pulocationid=7) for day in (1, 2, 3)] * 300
+    forecast = forecast_zone_demand(spark, write_datasets(tmp_path, yellow_trips=steady + new))
+    assert forecast.where("zone_id = 7").agg(F.avg("forecast_trips")).first()[0] > 30

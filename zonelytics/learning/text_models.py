@@ -5,21 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelytics.functions.clock import midnight
 from zonelytics.functions.text import has_ascii_word, words
 from zonelytics.models.staging import city_venues
+from zonelytics.operators.joins import Measured, join_lookup, measure
 from zonelytics.sources.datasets import read_dataset
 from zonelytics.sources.scratch import materialize
 
-# The model has one number per class and word, so these two bound its size.
-MAX_CLASSES = 64
-MAX_WORDS = 1 << 17
 # Added to every word count, so that a word seen once or twice says little.
 WORD_SMOOTHING = 3.0
 
@@ -28,49 +23,65 @@ ROUTER_TRAINED_BEFORE = date(2026, 9, 1)
 CATEGORY_TRAINING_FILES = 80
 
 
-def _tokens(text: str) -> Column:
-    """The distinct words of a text, plus one token that all texts share so that none is without any."""
-    return F.array_union(F.coalesce(words(text), F.array()), F.lit([""]))
+def _distinct_words(text: str) -> Column:
+    return F.array_distinct(F.coalesce(words(text), F.array()))
 
 
 @dataclass(frozen=True)
 class TextClassifier:
     """Complement naive Bayes (Rennie et al., 2003) over the words of column `text`.
 
-    Training only counts, so it needs no iterations, and unlike plain naive Bayes it doesn't favour large classes.
+    Training only counts, and unlike plain naive Bayes it doesn't favour large classes. The model is a table with
+    one row per word, which lists the classes that the word was seen in, so any number of words and classes fit.
     """
 
     text: str
-    classes: list[str | None]
-    model: PipelineModel | None
+    evidence: Measured
+    commonest: str | None
 
     @classmethod
     def fit(cls, rows: DataFrame, text: str, label: str, default: str | None = None) -> TextClassifier:
-        """Learn the commonest values of `label`. Without any labelled row, always predict `default`."""
-        labelled = materialize(rows.where(F.col(label).isNotNull()).select(label, _tokens(text).alias("_tokens")))
-        commonest = labelled.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_CLASSES)
-        classes = [row[label] for row in commonest.collect()]
-        if len(classes) < 2:
-            return cls(text, classes or [default], None)
-        numbered = labelled.withColumn("_class", F.array_position(F.lit(classes), F.col(label)) - 1.0)
-        stages = [
-            CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=MAX_WORDS),
-            NaiveBayes(
-                modelType="complement",
-                smoothing=WORD_SMOOTHING,
-                featuresCol="_counts",
-                labelCol="_class",
-                predictionCol="_predicted",
-            ),
-        ]
-        return cls(text, classes, Pipeline(stages=stages).fit(numbered.where("_class >= 0")))
+        """Learn every value of `label`. Without any labelled row, always predict `default`."""
+        # Every text also has the empty word, whose count is then the size of its class.
+        each_word = F.explode(F.array_append(_distinct_words(text), "")).alias("word")
+        labelled = rows.select(F.col(label).cast("string").alias("label"), each_word).where("label IS NOT NULL")
+        counts = materialize(labelled.groupBy("word", "label").count())
+        classes = measure(counts.groupBy("label").agg(F.expr("sum(count) AS uses"), F.expr("max(count) AS texts")))
+        (vocabulary,) = counts.agg(F.count_distinct("word")).first()
+        uses, texts, commonest = classes.frame.selectExpr(
+            "zeroifnull(sum(uses))", "zeroifnull(sum(texts))", "min(struct(-texts, label)).label"
+        ).first()
+
+        def surprise(everywhere: Column | int, in_class: str) -> Column:
+            """How much rarer a word is outside the class than overall."""
+            return F.log((everywhere + WORD_SMOOTHING) / (everywhere - F.col(in_class) + WORD_SMOOTHING))
+
+        described = join_lookup(counts.where("word != ''"), classes, ["label"]).select(
+            "word",
+            "label",
+            surprise(F.sum("count").over(Window.partitionBy("word")), "count").alias("surprise"),
+            surprise(texts, "texts").alias("prior"),
+            F.log(uses - F.col("uses") + WORD_SMOOTHING * vocabulary).alias("per_word"),
+        )
+        by_word = described.groupBy("word").agg(F.collect_list(F.struct(*described.columns[1:])).alias("classes"))
+        return cls(text, measure(by_word), default if commonest is None else commonest)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add each row's most likely class as column `output`."""
-        if self.model is None:
-            return rows.withColumn(output, F.lit(self.classes[0]).cast("string"))
-        scored = self.model.transform(rows.withColumn("_tokens", _tokens(self.text)))
-        return scored.select(*rows.columns, F.lit(self.classes)[F.col("_predicted").cast("int")].alias(output))
+        """Add as `output` the likeliest of the classes that share a word with the text, or else the commonest."""
+        keyed = rows.withColumn("_digest", F.md5(F.coalesce(self.text, F.lit(""))))
+        texts = keyed.select("_digest", self.text).distinct()
+        each_word = texts.select("_digest", F.explode(_distinct_words(self.text)).alias("word"))
+        support = (
+            join_lookup(each_word, self.evidence, ["word"])
+            .select("_digest", F.posexplode("classes").alias("position", "class"))
+            .groupBy("_digest", "class.label", "class.prior", "class.per_word")
+            .agg(F.sum("class.surprise").alias("surprise"), F.count_if(F.col("position") == 0).alias("firsts"))
+        )
+        known_words = F.sum("firsts").over(Window.partitionBy("_digest")) + 1
+        scored = support.withColumn("score", F.round(F.expr("surprise + prior") + known_words * F.col("per_word"), 9))
+        best = scored.groupBy("_digest").agg(F.expr("min(struct(-score, label)).label AS _best"))
+        predicted = F.coalesce("_best", F.lit(self.commonest)).alias(output)
+        return join_lookup(keyed, best, ["_digest"], "left").select(*rows.columns, predicted)
 
 
 def fit_router(questions: DataFrame) -> TextClassifier:

@@ -23,15 +23,12 @@ from zonelytics.sources.scratch import materialize
 SCORED_MONTHS = 2
 
 FLAT_RATE_CODE = 2
-# A longer distance, or none at all, is a fault of the meter.
-MAX_PLAUSIBLE_MILES = 200
-# Trips whose fare per mile is off the usual one by more than this factor aren't learnt from.
-FARE_TRIM_FACTOR = 3
+# The scale of the Cauchy loss in each pass of the fit, as a share of the median fare.
+FARE_ERROR_SCALES = (0.5, 0.2, 0.05)
 
 CARD_PAYMENT = 1
-# Zone ids are folded into this many features, which bounds the model whatever ids turn up.
-ZONE_SLOTS = 1021
-BAND_MILES, LAST_BAND = 3, 10
+# Distance bands widen with distance: there are this many for each doubling of one plus the miles.
+BANDS_PER_DOUBLING = 2
 # The ridge penalty, in trips: it pulls the effect of a rarely seen zone towards none.
 TIP_PRIOR_WEIGHT = 5.0
 
@@ -50,32 +47,32 @@ def _split(trips: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
 def fit_fare_quote(trips: DataFrame) -> Column:
     """Learn the tariff from staged trips with a `ratecodeid`, and return the expression that quotes a fare.
 
-    A metered fare is a base plus a rate per mile that varies with the time of day, and a flat fare is a
-    constant. A first pass finds medians with which to set absurd fares aside, a second solves least
-    squares on the rest.
+    A metered fare is a base plus a rate per mile that varies with the time of day. A flat fare is a constant,
+    and so is that of a trip whose meter gave no distance. The fit starts from medians and minimises a Cauchy
+    loss by reweighted least squares, so every trip counts, but an absurd fare or distance hardly at all.
     """
     distance, fare = F.col("trip_distance"), F.col("fare_amount")
-    measured = F.when((distance > 0) & (distance <= MAX_PLAUSIBLE_MILES), distance)
-    usual = _medians(trips, {"miles": measured, "fare": fare, "rate": fare / (measured + 1)})
-    if not usual.get("rate"):
+    is_flat = F.col("ratecodeid").eqNullSafe(FLAT_RATE_CODE)
+    usual = _medians(trips, {"fare": fare, "rate": F.when(distance > 0, fare / (distance + 1))})
+    if not usual.get("rate") or not usual["fare"]:
         return F.lit(usual.get("fare", 0.0))
 
-    miles = F.coalesce(measured, F.lit(usual["miles"]))
-    is_flat = F.col("ratecodeid").eqNullSafe(FLAT_RATE_CODE)
-    metered_miles = F.when(is_flat, 0.0).otherwise(miles)
+    metered_miles = F.when(is_flat, 0.0).otherwise(distance)
     features = {
         "is_flat": is_flat.cast("double"),
+        "is_unmeasured": (~is_flat & (distance == 0)).cast("double"),
         "metered_miles": metered_miles,
         **{name: metered_miles * wave for name, wave in _time_of_day(F.hour("pickup_at")).items()},
     }
-    is_credible = (fare / (miles + 1)).between(usual["rate"] / FARE_TRIM_FACTOR, usual["rate"] * FARE_TRIM_FACTOR)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = assembler.transform(trips.where(is_credible).withColumns(features))
-    model = LinearRegression(labelCol="fare_amount", solver="normal", regParam=1e-6).fit(training)
-
-    # Rounding removes the last-digit noise that the order of partial sums leaves in the coefficients.
-    terms = (round(float(slope), 6) * feature for slope, feature in zip(model.coefficients, features.values()))
-    return F.greatest(sum(terms, F.lit(round(model.intercept, 6))), F.lit(0.0))
+    training = VectorAssembler(inputCols=list(features), outputCol="features").transform(trips.withColumns(features))
+    solver = LinearRegression(labelCol="fare_amount", weightCol="weight", solver="normal", regParam=1e-6)
+    quote = usual["rate"] * (distance + 1)
+    for scale in FARE_ERROR_SCALES:
+        model = solver.fit(training.withColumn("weight", 1 / (1 + ((fare - quote) / (scale * usual["fare"])) ** 2)))
+        # Rounding removes the last-digit noise that the order of partial sums leaves in the coefficients.
+        terms = (round(float(slope), 6) * feature for slope, feature in zip(model.coefficients, features.values()))
+        quote = sum(terms, F.lit(round(model.intercept, 6)))
+    return F.greatest(quote, F.lit(0.0))
 
 
 def _medians(trips: DataFrame, values: dict[str, Column]) -> dict[str, float]:
@@ -92,13 +89,12 @@ def fit_tip_probability(trips: DataFrame) -> Column:
     Trips with equal features are counted first, so the logistic regression iterates over a table that is
     bounded by zones, distance bands and hours rather than over the trips.
     """
-    categories = {
-        "zone": F.zeroifnull(F.pmod("pickup_zone_id", F.lit(ZONE_SLOTS)) + 1),
-        "band": F.least(F.floor(F.col("trip_distance") / BAND_MILES), F.lit(LAST_BAND)),
-    }
-    hour = F.hour("pickup_at")
-    labelled = trips.withColumns({**categories, "hour": hour, "label": F.col("tipped").cast("double")})
-    cells = materialize(labelled.groupBy(*categories, "hour", "label").count())
+    band, hour = F.floor(BANDS_PER_DOUBLING * F.log2(F.col("trip_distance") + 1)), F.hour("pickup_at")
+    labelled = trips.withColumns({"band": band, "hour": hour, "label": F.col("tipped").cast("double")})
+    cells = materialize(labelled.groupBy("pickup_zone_id", "band", "hour", "label").count())
+    zone_ids = cells.select("pickup_zone_id").dropna().distinct().toArrow()["pickup_zone_id"].to_numpy()
+    zone = F.zeroifnull(F.array_position(F.lit(np.sort(zone_ids)), F.col("pickup_zone_id")))
+    categories = {"zone": zone, "band": band}
     total, tipped = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     if not total or tipped in (0, total):
         return F.lit(tipped / total if total else 0.5)
@@ -109,7 +105,7 @@ def fit_tip_probability(trips: DataFrame) -> Column:
         VectorAssembler(inputCols=[*indicators, *waves], outputCol="features"),
         LogisticRegression(weightCol="count", regParam=TIP_PRIOR_WEIGHT / total, standardization=False, maxIter=30),
     ]
-    encoder, _, model = Pipeline(stages=stages).fit(cells.withColumns(waves)).stages
+    encoder, _, model = Pipeline(stages=stages).fit(cells.withColumns({**waves, "zone": zone})).stages
 
     # As a plain expression, scoring stays in generated code and no model object is sent to the executors.
     *effects, slopes = np.split(model.coefficients.toArray(), np.cumsum(encoder.categorySizes))

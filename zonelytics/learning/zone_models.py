@@ -89,10 +89,10 @@ def forecast_pickups(pickups: DataFrame, horizon: Period) -> DataFrame:
 
 
 def _without_spikes(pickups: DataFrame) -> DataFrame:
-    """Winsorise: no day of a zone counts for much more than twice its busiest ordinary day."""
+    """Winsorise: no day of a zone counts for much more than twice its busiest ordinary day, if it has one."""
     busiest_first = Window.partitionBy("zone_id").orderBy(F.desc("trips"))
     all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary = F.coalesce(F.nth_value("trips", SPIKE_DAYS + 1).over(all_days), F.lit(0))
+    ordinary = F.nth_value("trips", SPIKE_DAYS + 1).over(all_days)
     return pickups.withColumn("trips", F.least("trips", 2 * ordinary + 2))
 
 

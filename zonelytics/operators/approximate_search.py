@@ -11,19 +11,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelytics.operators.joins import Measured, measure
 from zonelytics.operators.kernels import as_lists, as_matrix, nearest_rows, with_hits
 from zonelytics.operators.vector_search import BLOCK_BYTES, hits_schema, search_lists
+from zonelytics.sources.scratch import materialize
 
-# These bound everything that is collected or broadcast, whatever the size of the inputs.
-MAX_LISTS = 8192
 TRAINING_ROWS_PER_LIST = 32
-SAMPLED_QUERIES = 4096
 CALIBRATION_QUERIES = 512
-
 LLOYD_ITERATIONS = 8
 
 
@@ -35,53 +34,57 @@ def approximate_nearest(
     k: int,
     recall: float = 0.95,
     block_bytes: int = BLOCK_BYTES,
+    training_rows_per_list: int = TRAINING_ROWS_PER_LIST,
+    calibration_queries: int = CALIBRATION_QUERIES,
 ) -> DataFrame:
     """Up to `k` near documents for each query with an embedding, finding about `recall` of the true ones.
 
     Returns `key`, `hit_rank`, `id_column` and the true squared Euclidean `distance`.
+
+    There are as many lists as the square root of the number of documents, and every document is filed. Only the
+    centroids are fitted on a sample, of about `training_rows_per_list` each, and the lists to probe are counted on
+    at most `calibration_queries` queries.
     """
     # Of identical vectors only the k smallest ids can ever be a hit, so a pile of copies costs k rows.
     copy_number = F.row_number().over(Window.partitionBy("embedding").orderBy(id_column))
     documents = measure(corpus.select(id_column, "embedding", copy_number.alias("_n")).where(f"_n <= {k}").drop("_n"))
     asking = measure(queries.where("embedding IS NOT NULL").select(key, F.lit(k).alias("_k"), "embedding"))
 
+    centroids, probes = np.empty((0, 0)), 1
     if asking.rows and documents.rows:
-        lists = min(MAX_LISTS, math.isqrt(documents.rows))
-        training = as_matrix(_sample(documents, id_column, lists * TRAINING_ROWS_PER_LIST)["embedding"])
-        centroids, document_shares = _train_centroids(training, lists)
-        sampled = _sample(asking, key, SAMPLED_QUERIES)
-        probes = _probes_needed(sampled.slice(0, CALIBRATION_QUERIES), documents, id_column, centroids, k, recall)
-        probed = nearest_rows(as_matrix(sampled["embedding"]), centroids, probes)
-        query_shares = np.bincount(probed.ravel(), minlength=len(centroids)) / len(probed)
-        blocks = np.column_stack([query_shares * asking.size_bytes, document_shares * documents.size_bytes])
-    else:
-        centroids, probes, blocks = np.empty((0, 0)), 1, np.empty((0, 2))
-
-    best = search_lists(
-        asking.frame.withColumn("_list", F.explode(_nearest_lists(centroids, probes))),
-        key,
-        documents.frame.withColumn("_list", F.explode(_nearest_lists(centroids, 1))),
-        id_column,
-        (blocks / block_bytes).tolist(),
-    )
+        centroids = _train_centroids(documents, id_column, training_rows_per_list)
+        sampled = _sample(asking, key, 2 * calibration_queries).orderBy(F.xxhash64(key), key).limit(calibration_queries)
+        probes = _probes_needed(sampled.toArrow(), documents, id_column, centroids, k, recall)
+
+    def filed(rows: Measured, copies: int) -> tuple[DataFrame, list[float]]:
+        """The rows under their nearest lists, and how many blocks they fill in each list."""
+        listed = materialize(rows.frame.withColumn("_lists", _nearest_lists(centroids, copies)))
+        each = listed.withColumn("_list", F.explode("_lists")).drop("_lists")
+        counts = dict(each.groupBy("_list").count().collect())
+        row_blocks = rows.size_bytes / max(rows.rows, 1) / block_bytes
+        return each, [counts.get(number, 0) * row_blocks for number in range(len(centroids))]
+
+    (probing, query_blocks), (members, document_blocks) = filed(asking, probes), filed(documents, 1)
+    best = search_lists(probing, key, members, id_column, list(zip(query_blocks, document_blocks)))
     return best.where(F.col("hit_rank") <= k).select(key, "hit_rank", "hit.*")
 
 
-def _sample(rows: Measured, row_id: str, size: int) -> pa.Table:
-    """At most `size` rows, picked and ordered by a hash of their id so that every run picks the same."""
-    ticket = F.abs(F.xxhash64(row_id) / 2.0**63)
-    return rows.frame.where(ticket <= 2 * size / rows.rows).orderBy(ticket, row_id).limit(size).toArrow()
+def _sample(rows: Measured, row_id: str, size: int) -> DataFrame:
+    """About `size` rows, picked by a hash of their id so that every run picks the same."""
+    return rows.frame.where(F.abs(F.xxhash64(row_id) / 2.0**63) <= size / rows.rows)
 
 
-def _train_centroids(vectors: np.ndarray, lists: int) -> tuple[np.ndarray, np.ndarray]:
-    """k-means centroids and the share of the vectors nearest to each. No centroid is left without any."""
-    centroids = vectors[:lists]
-    for _ in range(LLOYD_ITERATIONS):
-        nearest = nearest_rows(vectors, centroids, 1).ravel()
-        _, members, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
-        centroids = np.column_stack([np.bincount(members, axis) for axis in vectors.T]) / sizes[:, None]
-    used, sizes = np.unique(nearest_rows(vectors, centroids, 1), return_counts=True)
-    return centroids[used], sizes / len(vectors)
+def _train_centroids(documents: Measured, id_column: str, rows_per_list: int) -> np.ndarray:
+    """k-means centroids, less any that no sampled document is nearest to."""
+    lists = max(2, math.isqrt(documents.rows))
+    sample = _sample(documents, id_column, lists * rows_per_list)
+    # The seeding of k-means depends on the layout of the rows, so they are given a fixed one.
+    tasks = sample.sparkSession.sparkContext.defaultParallelism
+    training = materialize(sample.repartition(tasks, id_column).sortWithinPartitions(id_column))
+    kmeans = KMeans(k=lists, maxIter=LLOYD_ITERATIONS, initMode="random", seed=0, solver="row")
+    centroids = np.array(kmeans.fit(training.select(array_to_vector("embedding").alias("features"))).clusterCenters())
+    used = training.select(F.explode(_nearest_lists(centroids, 1))).distinct().collect()
+    return centroids[sorted(number for (number,) in used)]
 
 
 def _probes_needed(
