@@ -63,9 +63,7 @@ def test_uncommitted_partitions_are_invisible(spark, tmp_path):
 
 def test_many_partitions_are_written_in_one_pass(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "table"), "part", "id bigint, part string")
-    table.create(spark.sql("VALUES (1L, 'a'), (2L, 'b'), (3L, 'c') AS t(id, part)"))
-    with pytest.raises(Exception, match="already exists"):
-        table.create(table.read())
+    table.replace_many(["a", "b", "c"], spark.sql("VALUES (1L, 'a'), (2L, 'b'), (3L, 'c') AS t(id, part)"))
     with pytest.raises(Exception, match="broken on purpose"):
         table.replace_many(["a"], failing_rows(spark).withColumn("part", F.lit("a")))
     assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
@@ -84,7 +82,6 @@ def test_files_of_others_are_never_overwritten(spark, tmp_path):
     partitioned = PartitionedTable(spark, str(tmp_path), "part", "id bigint, part string")
     writes = [
         lambda: Table(spark, str(tmp_path)).replace(rows),
-        lambda: partitioned.create(rows),
         lambda: partitioned.replace("a", rows),
         lambda: partitioned.replace_many(["a"], rows),
     ]
@@ -117,6 +114,13 @@ def test_materialized_rows_live_in_the_shared_folder_and_not_on_executors(spark)
     assert tuples(rows) == tuples(rows.select("*"))
 
 
+def test_size_estimates_stay_short_in_a_loop_of_joins(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(7):
+        rows = materialize(rows.join(rows.select("id"), "id"))
+    assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 20
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

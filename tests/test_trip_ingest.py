@@ -11,6 +11,7 @@ from zonelytics.ingest.reissues import reissue
 from zonelytics.ingest.trip_files import published_files
 from zonelytics.ingest.trip_loads import catch_up, load_trips
 from zonelytics.periods import REPORT_DATE, Period
+from zonelytics.sources import files
 from zonelytics.sources.schemas import MissingColumnsError
 
 
@@ -64,7 +65,8 @@ def test_resumed_load_is_not_fooled_by_strays_or_a_stopped_write(spark, inbox, t
     april = [trip("2026-03-31 10:00")] * 1000
     deliver(inbox, "2026-03", march)
     deliver(inbox, "2026-04", april)
-    stopped = frames(spark, {"2026-03": march, "2026-04": april})
+    table.store(frames(spark, {"2026-04": april}))
+    stopped = frames(spark, {"2026-05": march})
     with pytest.raises(Exception, match="stopped on purpose"):
         table.store({**stopped, "2026-03": failing_half_way(spark.read.parquet(str(inbox / "trips_2026-03.parquet")))})
     assert table.stored_months() == ["2026-04"]
@@ -163,3 +165,39 @@ def test_reissue_replaces_one_file_and_counts_copies(spark, table):
     with pytest.raises(Exception, match="stopped on purpose"):
         reissue(table, {"2026-03": failing_half_way(as_frame(spark, "yellow_trips", [copied, withdrawn]))})
     assert tuples(table.read()) == once
+
+
+def test_a_month_survives_a_failure_at_any_point_of_its_replacement(spark, inbox, table, monkeypatch):
+    table.store(frames(spark, {"2026-03": [trip()] * 100}))
+    before, touch = pickups(table), files.touch
+    deliver(inbox, "2026-03", [trip("2026-03-01 10:00"), trip("2026-03-25 10:00")])
+    corrected = spark.read.parquet(str(inbox))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.store({"2026-03": failing_half_way(corrected)})
+    assert pickups(table) == before
+
+    def stop_before_committing(session, path):
+        if "COMMITTED" in path:
+            raise RuntimeError("stopped on purpose")
+        touch(session, path)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "touch", stop_before_committing)
+        table.store({"2026-03": corrected})
+    table.store(frames(spark, {"2026-04": []}))
+    assert pickups(table) == before
+    assert tuples(reissue(table, {"2026-03": corrected})) == [("2026-03", "replaced", 100, 2, 100, 2)]
+    assert table.expire(date(2026, 4, 1)) == Expired(rows=2, days=2)
+
+
+def test_strays_share_the_file_of_their_day(tmp_path, inbox, table):
+    for month in ("2026-03", "2026-04", "2026-05"):
+        deliver(inbox, month, [trip("2026-03-10 10:00"), trip(f"{month}-10 11:00")])
+    load_trips(str(inbox), table, REPORT_DATE)
+    assert len(list((tmp_path / "raw").rglob("*.parquet"))) == 3
+
+
+def test_retention_refuses_a_table_of_another_layout(tmp_path, table):
+    write_file(tmp_path / "raw" / "pickup_day=2020-01-01" / "old.parquet", "yellow_trips", [trip("2020-01-01 10:00")])
+    with pytest.raises(files.ForeignFolderError, match="not a raw trip table"):
+        table.expire(date(2026, 3, 1))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.functions.clock import midnight, month_start
+from zonelytics.ingest.trip_files import source_months
 from zonelytics.periods import Period
 from zonelytics.session import run_concurrently
 from zonelytics.sources import files
@@ -18,7 +21,8 @@ from zonelytics.sources.tables import PartitionedTable, partition_values
 
 RAW_COLUMNS: Layout = {**FILED_TRIP_COLUMNS, "pickup_day": "date"}
 
-_PICKUP_PARTITIONS = ("pickup_month", "pickup_day")
+# The names of the empty files by which a load says which months it replaces, and that it is complete.
+_REPLACES, _COMMITTED = "_REPLACES_", "_COMMITTED_"
 
 
 def is_retained(cutoff: date) -> Column:
@@ -27,13 +31,6 @@ def is_retained(cutoff: date) -> Column:
     return pickup.isNull() | (pickup >= midnight(cutoff))
 
 
-def _by_day(trips: DataFrame, *outer_partitions: str) -> DataFrame:
-    """Ready trips for writing. Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
-    pickup = "tpep_pickup_datetime"
-    dated = trips.withColumns({"pickup_month": month_start(pickup), "pickup_day": F.to_date(pickup)})
-    return dated.hint("rebalance", *outer_partitions, "pickup_day")
-
-
 @dataclass(frozen=True)
 class Expired:
     """What one application of retention took out of the table."""
@@ -44,48 +41,55 @@ class Expired:
 
 @dataclass(frozen=True)
 class RawTripTable:
-    """Trips in Parquet, partitioned as `source_month=/pickup_month=/pickup_day=`.
+    """Trips in Parquet, partitioned as `load=/pickup_month=/pickup_day=`.
 
-    Each level is the unit of one operation. A delivered file is stored or replaced as one
-    `source_month`, which counts only once its write has committed; its stray rows can therefore never
-    displace another file's. Retention works on `pickup_month` and readers prune on `pickup_day`.
+    Every write, of any number of monthly files or of one batch of a stream, is one job into a new `load`
+    folder, which counts only once it is marked as committed. A write that stops therefore changes nothing. A load
+    that holds a month's whole file hides that `source_month` in all earlier loads, until retention removes
+    them. Retention works on `pickup_month` and readers prune on `pickup_day`. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
 
     @property
-    def _files(self) -> PartitionedTable:
-        schema = ddl({**RAW_COLUMNS, "pickup_month": "date"})
-        return PartitionedTable(self.spark, self.path, "source_month", schema)
+    def _loads(self) -> PartitionedTable:
+        schema = ddl({**RAW_COLUMNS, "pickup_month": "date", "load": "int"})
+        return PartitionedTable(self.spark, self.path, "load", schema)
+
+    def exists(self) -> bool:
+        return bool(self._markers(_COMMITTED))
 
     def stored_months(self) -> list[str]:
-        """The months whose file is completely stored; none if the table doesn't exist."""
-        return self._files.values()
+        """The months whose whole file is stored; none if the table doesn't exist."""
+        return sorted(self._latest_loads())
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all completely stored files, or of those among `months`."""
-        return self._files.read(months).select(*RAW_COLUMNS)
+        """All rows, or those from the files of `months`."""
+        rows = self._read([f"load={load}" for load, _ in self._markers(_COMMITTED)])
+        return rows if months is None else rows.where(F.col("source_month").isin(list(months)))
 
     def read_days(self, period: Period) -> DataFrame:
         """The rows picked up in a period. Other months aren't listed and other days aren't opened."""
         months = self._pickup_month_folders(Period(period.start.replace(day=1), period.end))
-        rows = self._files.read_folders(months)
-        return rows.where(period.holds_day(F.col("pickup_day"))).select(*RAW_COLUMNS)
-
-    def create(self, history: DataFrame) -> None:
-        """Start the table from the rows of many files, which are told apart by `source_month`."""
-        self._files.create(_by_day(conform(history, FILED_TRIP_COLUMNS), "source_month"), _PICKUP_PARTITIONS)
+        return self._read(months).where(period.holds_day(F.col("pickup_day")))
 
     def store(self, deliveries: Mapping[str, DataFrame]) -> None:
-        """Store the file of each month, in place of whatever that same file stored before."""
-
-        def store_file(month: str) -> None:
-            self._files.replace(month, _by_day(conform(deliveries[month], TRIP_COLUMNS)), _PICKUP_PARTITIONS)
-
-        # Claimed here once, or the concurrent writes would race to do it.
-        files.claim(self.spark, self.path)
-        run_concurrently(self.spark, store_file, deliveries)
+        """Store the file of each month in place of whatever that file stored before: all of them, or none."""
+        stacked = [
+            conform(rows, TRIP_COLUMNS).withColumn("source_month", F.lit(month)) for month, rows in deliveries.items()
+        ]
+        if stacked:
+            self._add_load(reduce(DataFrame.unionByName, stacked), deliveries)
+
+    def store_stacked(self, trips: DataFrame) -> None:
+        """Like `store`, for the rows of whole files that are told apart by `source_month`."""
+        self._add_load(trips, source_months(trips))
+
+    def append(self, trips: DataFrame, batch: str) -> None:
+        """Add rows that have a `source_month`, unless a batch of this name is stored already."""
+        if batch not in (name for _, name in self._markers(_COMMITTED)):
+            self._add_load(trips, [], batch)
 
     def expire(self, cutoff: date) -> Expired:
         """Delete the rows picked up before `cutoff`, which must be the first day of a month.
@@ -95,25 +99,55 @@ class RawTripTable:
         """
         if cutoff.day != 1:
             raise ValueError(f"retention works on whole months, but the cutoff is {cutoff}")
+        self._require_own_layout()
         months = self._pickup_month_folders(Period(date.min, cutoff))
         filled = [folder for folder in months if files.entries(self.spark, f"{self.path}/{folder}")]
         if not filled:
             return Expired(rows=0, days=0)
-        rows, days = self._files.read_folders(filled).agg(F.count("*"), F.count_distinct("pickup_day")).first()
-        no_rows = self._files.read_folders([])
-
-        def truncate(folder: str) -> None:
-            self._files.replace_folder(folder, no_rows, ["pickup_day"])
-
-        run_concurrently(self.spark, truncate, filled)
+        rows, days = self._read(filled).agg(F.count("*"), F.count_distinct("pickup_day")).first()
+        no_rows = self._loads.read_folders([])
+        run_concurrently(self.spark, lambda folder: self._loads.replace_folder(folder, no_rows, ["pickup_day"]), filled)
         return Expired(rows, days)
 
+    def _add_load(self, trips: DataFrame, replaced_months: Iterable[str], name: str = "") -> None:
+        """The next number may have been used by a write that stopped, whose remains are then overwritten."""
+        self._require_own_layout()
+        load = 1 + max((load for load, _ in self._markers(_COMMITTED)), default=0)
+        pickup = "tpep_pickup_datetime"
+        partitions = {"pickup_month": month_start(pickup), "pickup_day": F.to_date(pickup)}
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        by_day = conform(trips, FILED_TRIP_COLUMNS).withColumns(partitions).hint("rebalance", "pickup_day")
+        self._loads.replace(load, by_day, list(partitions))
+        for marker in [*(_REPLACES + month for month in replaced_months), _COMMITTED + name]:
+            files.touch(self.spark, f"{self.path}/load={load}/{marker}")
+
+    def _require_own_layout(self) -> None:
+        if strangers := [name for name in files.find(self.spark, self.path, "[!_.]*") if not name.startswith("load=")]:
+            raise files.ForeignFolderError(f"{self.path} is not a raw trip table: it holds {strangers[0]}")
+
+    def _markers(self, kind: str) -> list[tuple[int, str]]:
+        found = files.find(self.spark, self.path, f"load=*/{kind}*")
+        return sorted((int(partition_values(marker)["load"]), marker.partition(kind)[2]) for marker in found)
+
+    def _latest_loads(self) -> dict[str, int]:
+        """For each month whose whole file is stored, the load that holds it."""
+        committed = dict(self._markers(_COMMITTED))
+        return {month: load for load, month in self._markers(_REPLACES) if load in committed}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        hidden = [
+            (F.col("source_month") == month) & (F.col("load") < load)
+            for month, load in self._latest_loads().items()
+            if load > 1
+        ]
+        return self._loads.read_folders(folders).where(~reduce(operator.or_, hidden, F.lit(False))).select(*RAW_COLUMNS)
+
     def _pickup_month_folders(self, months: Period) -> list[str]:
-        stored = set(self.stored_months())
+        committed = dict(self._markers(_COMMITTED))
 
         def is_wanted(folder: str) -> bool:
             values = partition_values(folder)
             in_period = months.start.isoformat() <= values["pickup_month"] < months.end.isoformat()
-            return in_period and values["source_month"] in stored
+            return in_period and int(values["load"]) in committed
 
-        return list(filter(is_wanted, files.find(self.spark, self.path, "source_month=*/pickup_month=[0-9]*")))
+        return list(filter(is_wanted, files.find(self.spark, self.path, "load=*/pickup_month=[0-9]*")))

@@ -36,8 +36,7 @@ def union_drifted_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reissue(table: RawTripTable, deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """Swap each month's delivery in for what that file stored before, and report per file what changed.
 
-    The comparison runs first and reads every delivered row, so a damaged file fails before it has
-    displaced anything. Files that aren't reissued are only counted.
+    The swap takes effect only once every delivery is written. Files that aren't reissued are only counted.
     """
     changes = materialize(_compare_files(table.read(deliveries), deliveries))
     table.store(deliveries)

@@ -92,7 +92,7 @@ def _pickups_per_month(table: RawTripTable, run_date: date) -> dict[str, int]:
 
 
 def _count_by_month(raw: DataFrame) -> dict[str | None, int]:
-    """Rows per pickup month. Only partition values and Parquet footers are read."""
+    """Rows per pickup month. No column of the trips themselves is read."""
     return dict(raw.groupBy("pickup_day").count().groupBy(month_label("pickup_day")).sum("count").collect())
 
 
@@ -124,7 +124,7 @@ def retain(table: RawTripTable, run_dates: Sequence[date]) -> DataFrame:
 def store_history(spark: SparkSession, data_dir: str) -> RawTripTable:
     """A new raw table that holds every trip of a data folder."""
     table = RawTripTable(spark, new_workspace(spark, "raw_trips"))
-    table.create(read_dataset(spark, data_dir, "yellow_trips"))
+    table.store_stacked(read_dataset(spark, data_dir, "yellow_trips"))
     return table
 
 

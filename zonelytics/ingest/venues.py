@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zonelytics.functions.geometry import Box
 from zonelytics.operators.merge import latest_per_key
 from zonelytics.sources import files
-from zonelytics.sources.datasets import literal_rows, read_dataset
+from zonelytics.sources.datasets import literal_rows, read_conformed, read_dataset
 from zonelytics.sources.schemas import VENUE_COLUMNS, conform, ddl
 from zonelytics.sources.tables import Table, read_location, scratch_table
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 # The bounding box of the city.
 CITY = Box(west=-74.27, east=-73.68, south=40.49, north=40.92)
 
-FILES_PER_JOB = 50
+FILES_PER_CORE = 16
 UPDATE_ORDER = ("changed_at", "update_id")
 
 
@@ -35,14 +35,16 @@ def is_open_in_city() -> Column:
 
 
 def extract_venues(
-    spark: SparkSession, release_dir: str, output_dir: str, files_per_job: int = FILES_PER_JOB
+    spark: SparkSession, release_dir: str, output_dir: str, files_per_job: int | None = None
 ) -> DataFrame:
     """Cut the city's open places out of a release, and return the extract at `output_dir/extract`.
 
-    Each release file becomes a slice in `output_dir/slices`. A job takes many files at once and then
-    records them in `output_dir/finished`. A restart skips those and overwrites whatever slices the
-    others left behind. Give each release its own `output_dir`.
+    Each release file becomes a slice in `output_dir/slices`. A job takes enough files to keep the
+    cluster busy and then records them in `output_dir/finished`. A restart skips those and overwrites
+    whatever slices the others left behind. A file that lacks a kept column is an error. Give each
+    release its own `output_dir`.
     """
+    files_per_job = files_per_job or FILES_PER_CORE * spark.sparkContext.defaultParallelism
     slices, ledger = f"{output_dir}/slices", f"{output_dir}/finished"
     release = files.entries(spark, release_dir)
     if not release:
@@ -69,8 +71,8 @@ def _finished_files(spark: SparkSession, ledger: str) -> set[str]:
 
 def _write_slices(spark: SparkSession, release_dir: str, names: list[str], slices: str) -> None:
     depth = len(re.split("/+", files.qualified(spark, release_dir)))
-    entry_name = F.split("_metadata.file_path", "/+")[depth]
-    places = spark.read.schema(ddl(VENUE_COLUMNS)).parquet(*(f"{release_dir}/{name}" for name in names))
+    entry_name = F.split("file_path", "/+")[depth]
+    places = read_conformed(spark, [f"{release_dir}/{name}" for name in names], VENUE_COLUMNS)
     (
         places.where(is_open_in_city())
         .select(*VENUE_COLUMNS, entry_name.alias("slice"))
@@ -106,16 +108,20 @@ def updated_venues(updates: DataFrame) -> DataFrame:
     return latest.where(~F.col("is_deleted") & is_open_in_city()).select(*VENUE_COLUMNS)
 
 
-def merge_updates(table: Table, updates: DataFrame) -> DataFrame:
-    """Merge updates into the stored venue table, and return it with the `origin` of each row.
+def with_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Raw venues after the updates, with the `origin` of each row.
 
     `updates` is the whole log since the release, in any order and with any repeats.
     """
-    stored = table.read()
     origin = F.col("origin") if "origin" in stored.columns else F.lit("release").alias("origin")
     untouched = stored.join(updates.select("fsq_place_id").distinct(), "fsq_place_id", "left_anti")
     updated = updated_venues(updates).withColumn("origin", F.lit("update"))
-    return table.replace(untouched.select(*VENUE_COLUMNS, origin).unionByName(updated))
+    return untouched.select(*VENUE_COLUMNS, origin).unionByName(updated)
+
+
+def merge_updates(table: Table, updates: DataFrame) -> DataFrame:
+    """Merge the log of updates into the stored venue table, and return it."""
+    return table.replace(with_updates(table.read(), updates))
 
 
 def release_venues(spark: SparkSession, data_dir: str) -> DataFrame:

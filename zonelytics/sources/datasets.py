@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from zonelytics.sources.schemas import DATASETS, Layout, ddl
+from zonelytics.session import run_concurrently
+from zonelytics.sources import files
+from zonelytics.sources.schemas import DATASETS, Layout, conform, ddl
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -22,15 +27,40 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
 
 
+def read_conformed(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
+    """Read Parquet files or folders into a declared layout, with each row's `file_path`.
+
+    Forcing the layout on the reader would fail on a drifted type and, worse, turn a missing column into nulls.
+    So files are grouped by their own layout, and each group is cast or raises `MissingColumnsError`.
+    """
+    found = sorted(map(unquote, spark.read.schema(ddl(layout)).parquet(*paths).inputFiles()))
+    groups: dict[str, list[str]] = {}
+    for path, own_layout in zip(found, run_concurrently(spark, lambda path: files.parquet_layout(spark, path), found)):
+        groups.setdefault(own_layout, []).append(path)
+    located = {**layout, "file_path": "string"}
+    scans = (spark.read.parquet(*group).select("*", "_metadata.file_path") for group in groups.values())
+    frames = [conform(scan, located) for scan in scans]
+    return reduce(DataFrame.unionByName, frames) if frames else literal_rows(spark, [], ddl(located))
+
+
 def stream_files(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that land in a folder, or one file, as a stream."""
-    reader = spark.readStream.schema(ddl(layout))
+    return _watch(spark.readStream.format("parquet").schema(ddl(layout)), path, files_per_batch)
+
+
+def stream_paths(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The `path` of each file that lands in a folder, as a stream. No file is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _watch(spark.readStream.format("binaryFile").schema(schema), path, files_per_batch).select("path")
+
+
+def _watch(reader: DataStreamReader, path: str, files_per_batch: int | None) -> DataFrame:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source rejects the plain path of a file but accepts a pattern that matches it.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+    return reader.load(re.sub(r"([^/]+)/*$", r"{\1}", path))
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -45,6 +45,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns and types of one Parquet file as text, from its footer and without a Spark job."""
+    no_row_groups = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1], no_row_groups)
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

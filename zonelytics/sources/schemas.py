@@ -80,6 +80,18 @@ DATASETS: Mapping[str, Layout] = {
         "order_by": "string",
         "row_limit": "int",
     },
+    "reviewed_questions": {
+        "question_id": "bigint",
+        "asked_at": "timestamp_ntz",
+        "question": "string",
+        "n_results": "int",
+        "embedding": "array<float>",
+        "needs_search": "boolean",
+        "metrics": "string",
+        "group_by": "string",
+        "order_by": "string",
+        "row_limit": "int",
+    },
 }
 
 

@@ -96,16 +96,6 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def create(self, rows: DataFrame, subpartitions: Sequence[str] = ()) -> None:
-        """Fill a table that has no partitions yet with many of them, in a single pass over `rows`."""
-        files.claim(self.spark, self.path)
-        if files.entries(self.spark, self.path):
-            raise FileExistsError(f"the table {self.path} already exists")
-        writer = rows.write.mode("append").options(**PARTITIONED_WRITE_OPTIONS)
-        writer.partitionBy(self.key, *subpartitions).parquet(self.path)
-        for folder in files.entries(self.spark, self.path):
-            files.touch(self.spark, f"{self.path}/{folder}/_SUCCESS")
-
     def replace(self, value: object, rows: DataFrame, subpartitions: Sequence[str] = ()) -> None:
         """Make `rows` the content of the partition for `value`."""
         self.replace_folder(f"{self.key}={value}", rows, subpartitions)
