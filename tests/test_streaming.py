@@ -1,15 +1,19 @@
 """Batch boundaries, arrival order, restarts and replayed batches must not change a stream's final table."""
 
 import random
+from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import as_frame, assert_matches_sql, at, trip, tuples, write_file
+from tests.support import as_frame, as_table, assert_matches_sql, at, place, trip, tuples, update, write_file, zone
 from zonelytics.functions.amounts import exact_sum
+from zonelytics.ingest.raw_trips import Expired, RawTripTable
 from zonelytics.periods import REPORT_DATE
+from zonelytics.session import setting
 from zonelytics.sources.datasets import read_dataset, stream_files
 from zonelytics.sources.schemas import DATASETS
 from zonelytics.sources.tables import PartitionedTable, Table
@@ -27,7 +31,6 @@ JOBS = {
     start_daily_metrics: ("yellow_trips", [], DATED, sql.STREAM_DAILY_METRICS_SQL),
     start_borough_demand: ("yellow_trips", ["taxi_zones"], DATED, sql.STREAM_BOROUGH_DEMAND_WINDOWS_SQL),
     start_quality_alerts: ("yellow_trips", [], {}, sql.STREAM_QUALITY_ALERTS_SQL),
-    start_trip_dedup: ("yellow_trips", [], DATED, sql.STREAM_TRIP_DEDUP_SQL),
     start_activity_spells: ("yellow_trips", [], DATED, sql.STREAM_ZONE_ACTIVITY_SPELLS_SQL),
     start_zone_venue_counts: ("place_updates", ["places", "taxi_zones"], {}, sql.STREAM_ZONE_VENUE_COUNTS_SQL),
     start_question_hits: ("zone_questions", ["zone_documents"], {}, sql.STREAM_QUESTION_HITS_SQL),
@@ -50,7 +53,7 @@ def arriving(spark, inbox, dataset):
 @pytest.mark.parametrize("start", JOBS, ids=lambda start: start.__name__)
 def test_stream_survives_a_stop_between_writing_and_committing(spark, odd_dir, tmp_path, monkeypatch, start):
     dataset, static, options, expected = JOBS[start]
-    inbox, sink = tmp_path / "inbox", PartitionedTable if start is start_trip_dedup else Table
+    inbox, sink = tmp_path / "inbox", PartitionedTable if start is start_activity_spells else Table
     write = sink.replace
 
     def run():
@@ -71,11 +74,32 @@ def test_stream_survives_a_stop_between_writing_and_committing(spark, odd_dir, t
     assert_matches_sql(run(), odd_dir, expected)
 
 
-def test_ingest_carries_on_after_a_failed_batch(spark, odd_dir, tmp_path):
+def test_dedup_carries_on_after_a_failed_batch(spark, odd_dir, tmp_path):
     inbox = tmp_path / "inbox"
 
     def run():
-        return start_trip_ingest(arriving(spark, inbox, "yellow_trips"), str(tmp_path / "out"), REPORT_DATE).finish()
+        return start_trip_dedup(arriving(spark, inbox, "yellow_trips"), str(tmp_path / "out"), REPORT_DATE).finish()
+
+    assert run().count() == 0
+    land(odd_dir, "yellow_trips", inbox, 0)
+    run()
+    # This file is corrupted on purpose, and repaired below.
+    (inbox / "1.parquet").write_text("not a Parquet file at all")
+    with pytest.raises(StreamingQueryException):
+        run()
+    land(odd_dir, "yellow_trips", inbox, 1, 2)
+    assert_matches_sql(run(), odd_dir, sql.STREAM_TRIP_DEDUP_SQL)
+
+
+def test_ingest_carries_on_after_a_failed_and_a_replayed_batch(spark, odd_dir, tmp_path, monkeypatch):
+    inbox, table, append = tmp_path / "inbox", RawTripTable(spark, str(tmp_path / "raw")), RawTripTable.append
+
+    def run():
+        return start_trip_ingest(table, str(inbox), str(tmp_path / "out"), REPORT_DATE, files_per_batch=1).finish()
+
+    def append_then_stop(*args):
+        append(*args)
+        raise RuntimeError("stopped on purpose")
 
     land(odd_dir, "yellow_trips", inbox, 0)
     stored = run().count()
@@ -83,11 +107,57 @@ def test_ingest_carries_on_after_a_failed_batch(spark, odd_dir, tmp_path):
     (inbox / "1.parquet").write_text("not a Parquet file at all")
     with pytest.raises(StreamingQueryException):
         run()
-    assert spark.read.parquet(str(tmp_path / "out" / "table")).count() == stored
+    assert table.read().count() == stored
     land(odd_dir, "yellow_trips", inbox, 1, 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(RawTripTable, "append", append_then_stop)
+        run()
     totals = F.count("*").alias("raw_rows"), exact_sum("total_amount").alias("total_amount")
     assert_matches_sql(run().groupBy("source_month", "pickup_day").agg(*totals), odd_dir, sql.STREAM_TRIP_INGEST_SQL)
-    assert (tmp_path / "out" / "table" / "pickup_day=2026-03-10").is_dir()
+    assert list((tmp_path / "raw").glob("*/*/pickup_day=2026-03-10"))
+
+
+def test_drifted_files_stream_into_the_loaded_table_and_expire_with_it(spark, tmp_path):
+    inbox, table = tmp_path / "in box", RawTripTable(spark, str(tmp_path / "raw"))
+    table.store({"2026-02": as_frame(spark, "yellow_trips", [trip("2026-02-01 10:00")])})
+    write_file(inbox / "0.parquet", "yellow_trips", [trip()])
+    drifted = as_table("yellow_trips", [trip(), trip("2026-04-01 10:00")]).drop_columns(["passenger_count"])
+    pq.write_table(drifted.append_column("Passenger_Count", pa.array([2.0, 3.0])), inbox / "1.parquet")
+    assert start_trip_ingest(table, str(inbox), str(tmp_path / "out"), REPORT_DATE).finish().count() == 4
+    assert table.expire(date(2026, 4, 1)) == Expired(rows=3, days=2)
+    assert tuples(table.read().select("source_month", "passenger_count")) == [("2026-04", 3)]
+
+
+def test_a_batch_reads_none_of_the_history_of_twenty_batches(spark, tmp_path):
+    out = tmp_path / "out"
+    static = as_frame(spark, "places", map(place, map(str, range(500)))), as_frame(spark, "taxi_zones", [zone(1)])
+
+    def run(days):
+        for day in days:
+            write_file(tmp_path / "trips" / f"{day}.parquet", "yellow_trips", [trip(f"2026-03-{day:02} 10:00")] * 2)
+            write_file(tmp_path / "news" / f"{day}.parquet", "place_updates", [update(day, "2026-08-09", f"new{day}")])
+        trips = arriving(spark, tmp_path / "trips", "yellow_trips")
+        updates = arriving(spark, tmp_path / "news", "place_updates")
+        with setting(spark, "spark.sql.shuffle.partitions", 1):
+            jobs = [
+                start_trip_dedup(trips, str(out / "dedup"), REPORT_DATE),
+                start_activity_spells(trips, str(out / "spells"), REPORT_DATE),
+                start_zone_venue_counts(updates, *static, str(out / "counts")),
+            ]
+        for job in jobs:
+            job.query.awaitTermination()
+        return jobs
+
+    run(range(1, 21))
+    # All that is stored, but for the one row of counts, is corrupted on purpose: reading it would fail.
+    history = {path: path.read_bytes() for path in out.rglob("*.parquet") if "counts/table" not in str(path)}
+    for path in history:
+        path.write_text("not a Parquet file at all")
+    dedup, spells, counts = run([21])
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert (dedup.read().count(), spells.read().count(), tuples(counts.read())) == (21, 21, [(1, 521, 0, "low")])
+    assert [job.query.lastProgress.stateOperators[0].numRowsUpdated for job in (dedup, counts)] == [1, 1]
 
 
 def test_a_late_pickup_bridges_two_spells_while_the_job_runs(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Streams that pass trips on row by row: into the raw layer, or once each."""
+"""Streams that pass trips on row by row: into the raw table, or once each."""
 
 from __future__ import annotations
 
@@ -9,73 +9,62 @@ from pyspark.sql import functions as F
 
 from zonelytics.functions.amounts import exact_sum
 from zonelytics.functions.clock import month_start
-from zonelytics.ingest.raw_trips import RAW_COLUMNS, is_retained
+from zonelytics.ingest.raw_trips import RawTripTable, is_retained
 from zonelytics.models.staging import is_clean_trip
-from zonelytics.operators.joins import join_lookup, measure
 from zonelytics.periods import REPORT_DATE, reporting_window, retention_cutoff
-from zonelytics.sources.datasets import stream_dataset
+from zonelytics.sources.datasets import dataset_path, read_conformed, stream_dataset, stream_paths
 from zonelytics.sources.schemas import FILED_TRIP_COLUMNS, TRIP_COLUMNS, ddl
 from zonelytics.sources.scratch import new_workspace
-from zonelytics.sources.tables import PARTITIONED_WRITE_OPTIONS, PartitionedTable
 from zonelytics.streaming.sinks import StreamJob, start
 
 
-def start_trip_ingest(raw: DataFrame, output_dir: str, run_date: date, interval: str | None = None) -> StreamJob:
-    """Append arriving trips that are within retention to a table partitioned by pickup day.
+def start_trip_ingest(
+    table: RawTripTable,
+    input_dir: str,
+    output_dir: str,
+    run_date: date,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamJob:
+    """Append the trips of arriving files, if they are within retention, to the raw table.
 
-    The file sink logs the files of each batch, and readers go by that log, so no row shows twice.
+    The stream carries the files' paths, so that each file can be brought into the declared layout as in a batch
+    load, whatever has drifted in its own. The table knows each batch by name, so a replayed one isn't stored twice.
     """
-    path = f"{output_dir}/table"
-    writer = (
-        raw.where(is_retained(retention_cutoff(run_date)))
-        .select(*FILED_TRIP_COLUMNS, F.to_date("tpep_pickup_datetime").alias("pickup_day"))
-        .hint("rebalance", "pickup_day")
-        .writeStream.format("parquet")
-        .partitionBy("pickup_day")
-        .options(path=path, **PARTITIONED_WRITE_OPTIONS)
-    )
-    reader = raw.sparkSession.read.schema(ddl(RAW_COLUMNS))
-    return StreamJob(start(writer, output_dir, interval), lambda: reader.parquet(path))
+
+    def append(arrived: DataFrame, batch_id: int) -> None:
+        trips = read_conformed(table.spark, [row.path for row in arrived.collect()], FILED_TRIP_COLUMNS)
+        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.append(trips.where(is_retained(retention_cutoff(run_date))), f"{stream_id}-{batch_id}")
+
+    writer = stream_paths(table.spark, input_dir, files_per_batch).writeStream.foreachBatch(append)
+    return StreamJob(start(writer, output_dir, interval), table.read)
 
 
 def start_trip_dedup(raw: DataFrame, output_dir: str, run_date: date, interval: str | None = None) -> StreamJob:
     """Append each clean trip the first time that it arrives, however much later its copies follow.
 
-    The output table is the memory of what was seen, where `dropDuplicates` would keep a second copy of
-    every trip in the state store.
+    The trips of the reporting window are remembered in the state store, so a batch looks up only its own rows.
     """
-    schema = ddl({**TRIP_COLUMNS, "batch_id": "bigint", "pickup_month": "date"})
-    table = PartitionedTable(raw.sparkSession, f"{output_dir}/table", "batch_id", schema)
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        seen = _possible_copies(table.read(range(batch_id)), batch) if batch_id else batch.limit(0)
-        both = batch.withColumn("is_seen", F.lit(False)).unionByName(seen.withColumn("is_seen", F.lit(True)))
-        # One aggregation drops copies within the batch and across batches, and shrinks piles of them map-side.
-        distinct = both.groupBy(*batch.columns).agg(F.bool_or("is_seen").alias("is_seen"))
-        table.replace(batch_id, distinct.where("NOT is_seen").drop("is_seen"), ["pickup_month"])
-
-    trips = raw.where(is_clean_trip(reporting_window(run_date))).select(
-        *TRIP_COLUMNS, month_start("tpep_pickup_datetime").alias("pickup_month")
+    path = f"{output_dir}/table"
+    writer = (
+        raw.where(is_clean_trip(reporting_window(run_date)))
+        .select(*TRIP_COLUMNS)
+        .dropDuplicates()
+        .withColumn("pickup_month", month_start("tpep_pickup_datetime"))
+        .writeStream.format("parquet")
+        .partitionBy("pickup_month")
+        .option("path", path)
     )
-    query = start(trips.writeStream.foreachBatch(append_unseen), output_dir, interval)
-    return StreamJob(query, lambda: table.read().select(*TRIP_COLUMNS))
-
-
-def _possible_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored trips that a batch may repeat: those of its pickup months and, if it is small, with its hashes."""
-    digest = F.xxhash64(*TRIP_COLUMNS).alias("digest")
-    digests = measure(batch.select("pickup_month", digest))
-    months = [month for (month,) in digests.frame.select("pickup_month").distinct().collect()]
-    candidates = stored.where(F.col("pickup_month").isin(months))
-    if digests.fits_broadcast:
-        candidates = join_lookup(candidates.select("*", digest), digests, ["pickup_month", "digest"], "left_semi")
-    return candidates.select(*batch.columns)
+    reader = raw.sparkSession.read.schema(ddl(TRIP_COLUMNS))
+    return StreamJob(start(writer, output_dir, interval), lambda: reader.parquet(path).select(*TRIP_COLUMNS))
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Stream the trips into a raw table, and report its rows and revenue per file and pickup day."""
-    raw = stream_dataset(spark, data_dir, "yellow_trips")
-    stored = start_trip_ingest(raw, new_workspace(spark, "trip_ingest"), run_date).finish()
+    output_dir = new_workspace(spark, "trip_ingest")
+    table = RawTripTable(spark, f"{output_dir}/table")
+    stored = start_trip_ingest(table, dataset_path(data_dir, "yellow_trips"), output_dir, run_date).finish()
     return stored.groupBy("source_month", "pickup_day").agg(
         F.count("*").alias("raw_rows"), exact_sum("total_amount").alias("total_amount")
     )

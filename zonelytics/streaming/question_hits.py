@@ -19,7 +19,7 @@ def start_question_hits(
     """Search the zone documents for each arriving question, and add its hits to the day's counts."""
     index = ExactIndex(documents.select("zone_id", "embedding"), "zone_id")
 
-    def add_hits(counts: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
+    def add_hits(counts: DataFrame, batch: DataFrame) -> DataFrame:
         hits = ranked_hits(index.search(batch, "question_id", HITS_PER_QUESTION))
         added = hits.selectExpr("asked_day", "zone_id", "1L AS hits", "if(hit_rank = 1, 1L, 0L) AS first_hits")
         totals = (F.sum(name).alias(name) for name in ("hits", "first_hits"))

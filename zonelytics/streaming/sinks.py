@@ -16,13 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zonelytics.operators.merge import upsert
-from zonelytics.session import setting
 from zonelytics.sources.datasets import literal_rows
 from zonelytics.sources.tables import Table
 
-# Each state partition writes files in every batch. A cluster's thousands would be wasted on a few days' keys.
-MAX_STATE_PARTITIONS = 32
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -66,20 +62,17 @@ def keep_upserted(aggregate: DataFrame, keys: Sequence[str], output_dir: str, in
         return table.read() if table.exists() else literal_rows(spark, [], aggregate.schema.toDDL())
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
-    partitions = "spark.sql.shuffle.partitions"
-    # A query copies the session's settings as it starts.
-    with setting(spark, partitions, min(int(spark.conf.get(partitions)), MAX_STATE_PARTITIONS)):
-        return StreamJob(start(writer, output_dir, interval), read)
+    return StreamJob(start(writer, output_dir, interval), read)
 
 
 def keep_folded(
     stream: DataFrame,
     initial: DataFrame,
-    fold: Callable[[DataFrame, DataFrame, int], DataFrame],
+    fold: Callable[[DataFrame, DataFrame], DataFrame],
     output_dir: str,
     interval: str | None,
 ) -> StreamJob:
-    """Maintain a table as `fold(table, batch, batch_id)`, starting from `initial`.
+    """Maintain a table as `fold(table, batch)`, starting from `initial`.
 
     The table's version is the id of the last batch in it, so a batch that is replayed after a stop is
     recognised and not folded in twice.
@@ -91,6 +84,9 @@ def keep_folded(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.version():
-            table.replace(fold(read(), batch, batch_id), version=batch_id)
+            table.replace(fold(read(), batch), version=batch_id)
+        else:
+            # Stateful steps of the stream only commit if the batch is run to its end.
+            batch.write.format("noop").mode("overwrite").save()
 
     return StreamJob(start(stream.writeStream.foreachBatch(write), output_dir, interval), read)

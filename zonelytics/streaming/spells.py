@@ -2,8 +2,11 @@
 
 `session_window` would send all trips of the busiest zone through one task, and can't revise a spell once
 a watermark has closed it. Here trips are first reduced to one fragment per zone and half hour, within
-which no gap can be long enough to end a spell. Fragments and stored spells are then merged as intervals,
-of which a zone has at most a few per hour.
+which no gap can be long enough to end a spell. Fragments are then merged as intervals, of which a zone
+has at most a few per hour.
+
+Merging intervals gives the same in any order. So a batch appends the spells of its own trips and reads
+nothing that is stored, and spells of different batches are joined up when the table is read.
 """
 
 from __future__ import annotations
@@ -17,17 +20,18 @@ from zonelytics.functions.amounts import exact_sum
 from zonelytics.functions.clock import minute_of_day
 from zonelytics.models.staging import clean_trips
 from zonelytics.periods import REPORT_DATE, reporting_window
-from zonelytics.sources.datasets import literal_rows, stream_dataset
+from zonelytics.sources.datasets import stream_dataset
 from zonelytics.sources.scratch import new_workspace
-from zonelytics.streaming.sinks import StreamJob, keep_folded
+from zonelytics.sources.tables import PartitionedTable
+from zonelytics.streaming.sinks import StreamJob, start
 
 MAX_GAP_MINUTES = 30
 
 _SCHEMA = "zone_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint, total_fares double"
 
 
-def extend_spells(spells: DataFrame, trips: DataFrame) -> DataFrame:
-    """The spells after adding staged trips, which may lengthen spells, bridge them or start new ones."""
+def spells_of(trips: DataFrame) -> DataFrame:
+    """The spells that some staged trips make on their own."""
     slot = F.floor(minute_of_day("pickup_at") / MAX_GAP_MINUTES)
     fragments = (
         trips.where("pickup_zone_id IS NOT NULL")
@@ -38,14 +42,17 @@ def extend_spells(spells: DataFrame, trips: DataFrame) -> DataFrame:
             F.count("*").alias("trips"),
             exact_sum("fare_amount").alias("total_fares"),
         )
-        .select(*spells.columns)
     )
+    return merge_spells(fragments)
+
+
+def merge_spells(spells: DataFrame) -> DataFrame:
+    """Join up the spells of a zone that overlap or follow each other without a long gap."""
     in_order = Window.partitionBy("zone_id").orderBy("first_pickup")
     active_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = F.col("first_pickup") > active_until + F.expr(f"INTERVAL {MAX_GAP_MINUTES} MINUTES")
     return (
-        spells.unionByName(fragments)
-        .withColumn("after_gap", after_gap)
+        spells.withColumn("after_gap", after_gap)
         .withColumn("spell", F.count_if("after_gap").over(in_order))
         .groupBy("zone_id", "spell")
         .agg(
@@ -58,11 +65,21 @@ def extend_spells(spells: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _batches(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{output_dir}/table", "batch_id", f"{_SCHEMA}, batch_id bigint")
+
+
+def read_spells(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every zone's spells, as of the last batch that a stream has stored in its output folder."""
+    return merge_spells(_batches(spark, output_dir).read())
+
+
 def start_activity_spells(raw: DataFrame, output_dir: str, run_date: date, interval: str | None = None) -> StreamJob:
     """Keep each zone's spells current as trips arrive in any order."""
     trips = clean_trips(raw, reporting_window(run_date)).select("pickup_zone_id", "pickup_at", "fare_amount")
-    no_spells = literal_rows(raw.sparkSession, [], _SCHEMA)
-    return keep_folded(trips, no_spells, lambda spells, batch, _: extend_spells(spells, batch), output_dir, interval)
+    stored = _batches(raw.sparkSession, output_dir)
+    writer = trips.writeStream.foreachBatch(lambda batch, batch_id: stored.replace(batch_id, spells_of(batch)))
+    return StreamJob(start(writer, output_dir, interval), lambda: read_spells(raw.sparkSession, output_dir))
 
 
 def stream_zone_activity_spells(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:

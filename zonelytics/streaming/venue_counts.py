@@ -1,78 +1,70 @@
 """Venue and bar counts per zone, kept current from a stream of place updates.
 
 Only places whose state a batch really changes are matched to zones: the former state is counted out and
-the new one in. The changes are logged per batch, and that log is each place's memory across restarts.
+the new one in. Each place's latest state is in the state store, so a batch reads only what it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.functions.categories import is_kind, nightlife_tier
-from zonelytics.ingest.venues import UPDATE_ORDER, is_open_in_city
+from zonelytics.ingest.venues import is_open_in_city
 from zonelytics.ingest.zones import parse_zones
 from zonelytics.models.venue_marts import index_zones
 from zonelytics.operators.containment import ShapeIndex
-from zonelytics.operators.merge import latest_per_key
-from zonelytics.sources.datasets import read_dataset, stream_dataset
-from zonelytics.sources.scratch import new_workspace
+from zonelytics.sources.datasets import literal_rows, read_dataset, stream_dataset
+from zonelytics.sources.scratch import materialize, new_workspace
 from zonelytics.sources.tables import PartitionedTable
+from zonelytics.streaming.latest import signed_changes
 from zonelytics.streaming.sinks import StreamJob, keep_folded
 
-_VERSION = "struct<changed_at:timestamp_ntz,update_id:bigint>"
-_VENUE = "struct<longitude:double,latitude:double,is_bar:boolean>"
-_CHANGE_SCHEMA = f"fsq_place_id string, version {_VERSION}, venue {_VENUE}, former_venue {_VENUE}, batch_id bigint"
+PLACES_PER_SHARD = 256
 
-# The release is logged as a batch before the first, so it is read only once, however often the job restarts.
-_RELEASE_BATCH = -1
+_STATE_SCHEMA = "fsq_place_id string, moment bigint, update_id bigint, longitude double, latitude double, bars int"
+_BEFORE_ANY_UPDATE = -(2**63)
 
 
 def start_zone_venue_counts(
     updates: DataFrame, places: DataFrame, zones: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Start from the counts of the release in `places`, and follow `updates` in whatever order they come."""
-    zone_index = index_zones(parse_zones(zones))
-    changes = PartitionedTable(places.sparkSession, f"{output_dir}/changes", "batch_id", _CHANGE_SCHEMA)
-
+    spark, zone_index = places.sparkSession, index_zones(parse_zones(zones))
     is_venue = is_open_in_city() & F.col("name").isNotNull()
-    venue = F.struct("longitude", "latitude", is_kind("bar", "fsq_category_labels").alias("is_bar"))
-    if str(_RELEASE_BATCH) not in changes.values():
-        # Null fields sort first, so the release is older than any update.
-        oldest = F.struct(F.lit(None), F.lit(None)).cast(_VERSION).alias("version")
-        changes.replace(_RELEASE_BATCH, places.where(is_venue).select("fsq_place_id", oldest, venue.alias("venue")))
-    states = updates.select(
-        "fsq_place_id",
-        F.struct(*UPDATE_ORDER).alias("version"),
-        F.when(is_venue & ~F.col("is_deleted"), venue).alias("venue"),
-    )
 
-    def fold(counts: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        history = changes.read(range(_RELEASE_BATCH, batch_id)).select(*batch.columns)
-        changes.replace(batch_id, _newer_states(batch, history))
-        return _totals(counts.drop("nightlife_tier").unionByName(_moves(changes.read([batch_id]), zone_index)))
+    # The release is stored once and enters the stream like a file of updates, however often the job restarts.
+    release = PartitionedTable(spark, f"{output_dir}/places", "release", f"{_STATE_SCHEMA}, release int")
+    if not release.values():
+        release.replace(1, _states(places.where(is_venue), F.lit(_BEFORE_ANY_UPDATE), F.lit(0), is_venue))
+    released = spark.readStream.schema(_STATE_SCHEMA).parquet(f"{release.path}/release=1")
+    moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01', changed_at)")
+    states = released.unionByName(_states(updates, moment, F.col("update_id"), is_venue & ~F.col("is_deleted")))
+    shards = 16 + release.read().count() // PLACES_PER_SHARD
 
-    initial = _totals(_moves(changes.read([_RELEASE_BATCH]), zone_index))
-    return keep_folded(states, initial, fold, output_dir, interval)
+    def fold(counts: DataFrame, changes: DataFrame) -> DataFrame:
+        return _totals(counts.drop("nightlife_tier").unionByName(_moves(materialize(changes), zone_index)))
 
+    changes = signed_changes(states, "fsq_place_id", ["moment", "update_id"], shards)
+    no_counts = _totals(literal_rows(spark, [], "zone_id bigint, total_venues bigint, bar_venues bigint"))
+    return keep_folded(changes, no_counts, fold, output_dir, interval)
 
-def _newer_states(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """Each place's latest state in the batch, with the one before, unless a later one is known already."""
-    key = "fsq_place_id"
-    arrived = latest_per_key(batch, key, ["version"])
-    known = latest_per_key(history.join(arrived, key, "left_semi"), key, ["version"])
-    return (
-        arrived.join(known.toDF(key, "former_version", "former_venue"), key, "left")
-        .where("former_version IS NULL OR version > former_version")
-        .drop("former_version")
+
+def _states(places: DataFrame, moment: Column, update_id: Column, is_venue: Column) -> DataFrame:
+    """What the counts need of each place. One that isn't a venue has no position."""
+    return places.select(
+        "fsq_place_id",
+        moment.alias("moment"),
+        update_id.cast("bigint").alias("update_id"),
+        *(F.when(is_venue, F.col(axis)).alias(axis) for axis in ("longitude", "latitude")),
+        F.when(is_kind("bar", "fsq_category_labels"), 1).otherwise(0).alias("bars"),
     )
 
 
 def _moves(changes: DataFrame, zone_index: ShapeIndex) -> DataFrame:
     """What changes do to the counts: +1 in the zones of each new state and -1 in those of the former."""
-    signed = changes.selectExpr("stack(2, venue, 1, former_venue, -1) AS (venue, sign)")
-    matches = zone_index.join(signed.where("venue IS NOT NULL").select("venue.*", "sign"))
-    return matches.selectExpr("zone_id", "sign AS total_venues", "if(is_bar, sign, 0) AS bar_venues")
+    matches = zone_index.join(changes.where("longitude IS NOT NULL"))
+    return matches.selectExpr("zone_id", "sign AS total_venues", "sign * bars AS bar_venues")
 
 
 def _totals(moves: DataFrame) -> DataFrame:
