@@ -3,13 +3,14 @@ import io
 
 import pytest
 
-from tests.support import as_frame, records, trip, tuples
+from tests.support import as_frame, plan_of, records, trip, tuples
 from zonelytics.metrics.batch import answer_requests
 from zonelytics.metrics.definitions import DIMENSIONS
 from zonelytics.metrics.export import PREVIEW_CHARS, export_request
 from zonelytics.metrics.layer import MetricLayer, MetricQueryError
 from zonelytics.models.staging import clean_trips
 from zonelytics.periods import REPORT_DATE, reporting_window
+from zonelytics.session import setting
 from zonelytics.sources.datasets import literal_rows
 
 REQUEST_SCHEMA = "request_id int, metrics string, group_by string, order_by string, row_limit int"
@@ -102,17 +103,19 @@ def test_a_batch_answers_like_single_requests_and_reports_rejections(spark, eith
 
 def test_filters_narrow_a_request_down(spark):
     filters = [
-        {"pickup_zone__borough": "North", "metric_time__month": "2026-03-01"},
+        {"pickup_zone__borough": ["North"], "metric_time__month": ["2026-03-01"]},
         {},
-        {"trip__pickup_hour": "3"},
-        {"weather": "rain"},
+        {"trip__pickup_hour": ["3"]},
+        {"weather": ["rain"]},
+        {"trip__pickup_hour": ["9", "12", "12"], "metric_time__month": ["2026-03-01", "2026-04-01"]},
+        {"trip__payment_type": []},
     ]
     requests = [(n, "total_fares", "pickup_zone__zone_name", "-total_fares", 1, only) for n, only in enumerate(filters)]
     answers = answer_requests(
-        layer_of(spark), literal_rows(spark, requests, f"{REQUEST_SCHEMA}, filters map<string,string>")
+        layer_of(spark), literal_rows(spark, requests, f"{REQUEST_SCHEMA}, filters map<string,array<string>>")
     )
     found = answers.results.select("request_id", "pickup_zone__zone_name", "pickup_zone__borough", "total_fares")
-    assert tuples(found) == [(0, "Alder", None, 10.0), (1, "Alder", None, 40.0)]
+    assert tuples(found) == [(0, "Alder", None, 10.0), (1, "Alder", None, 40.0), (4, "Alder", None, 40.0)]
     assert tuples(answers.rejected.drop("error")) == [(3, "unknown_dimension")]
 
 
@@ -137,3 +140,28 @@ def test_failed_export_leaves_no_stale_rows(spark, tmp_path):
     with pytest.raises(MetricQueryError):
         export_request(layer_of(spark), str(tmp_path), "nope")
     assert exported_text(tmp_path) == ""
+
+
+def test_an_export_of_several_parts_reads_back_whole_as_csv(spark, tmp_path):
+    layer = layer_of(spark, [trip(f"2026-03-10 {hour:02}:00") for hour in range(24)])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        export_request(layer, str(tmp_path), "total_trips", "trip__pickup_hour")
+    assert len(list(tmp_path.glob("metric_result/part-*.csv"))) > 1
+    read_back = spark.read.csv(str(tmp_path / "metric_result"), header=True, inferSchema=True)
+    assert tuples(read_back) == [(hour, 1) for hour in range(24)]
+
+
+def test_a_limit_is_applied_before_the_shuffle(spark):
+    requests = literal_rows(spark, [(1, "total_trips", "metric_time__day", "-total_trips", 10)], REQUEST_SCHEMA)
+    assert "row_number(), 10, Partial" in plan_of(answer_requests(layer_of(spark), requests).results)
+
+
+def test_an_unlimited_request_is_numbered_alike_in_several_tasks(spark):
+    layer = layer_of(spark, [trip(f"2026-03-{1 + n % 28:02} {n % 23:02}:00", pulocationid=n % 3) for n in range(300)])
+    request = ("total_trips", ",".join(DIMENSIONS), "-metric_time__day", 0)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        results = answer_requests(layer, literal_rows(spark, [(1, *request)], REQUEST_SCHEMA)).results
+        rows = sorted(records(results.selectExpr("*", "spark_partition_id() AS task")), key=lambda row: row["row_no"])
+    assert len({row["task"] for row in rows}) > 4 and [row["row_no"] for row in rows] == list(range(1, 301))
+    single = layer.query(*request)
+    assert [{name: row[name] for name in single.columns} for row in rows] == records(single)

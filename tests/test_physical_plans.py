@@ -54,7 +54,6 @@ def test_the_large_side_is_never_shuffled(spark, odd_dir, query):
 @pytest.mark.parametrize(
     "query",
     [
-        batch.answer_metric_requests,
         reports.metrics_cube,
         reports.metrics_by_month,
         estimates.approx_distinct_routes,
@@ -85,6 +84,13 @@ def test_nothing_is_paired_with_everything_even_without_broadcasts(spark, odd_di
     )
 
 
+def test_a_batch_of_requests_scans_the_trips_once(spark, odd_dir, monkeypatch):
+    plans, checkpoint = [], batch.materialize
+    monkeypatch.setattr(batch, "materialize", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(batch.answer_metric_requests(spark, odd_dir)))
+    assert len(re.findall(r"ReadSchema: .*tpep_pickup_datetime", "".join(plans))) == 1
+
+
 def test_costly_expressions_are_evaluated_once(spark, odd_dir):
     assert plan_of(venue_marts.match_venues_to_zones(spark, odd_dir)).count("filter(_candidates") == 1
     assert operators(search.embed_and_search_text(spark, odd_dir)).count("ArrowEvalPython") == 1

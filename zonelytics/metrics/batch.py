@@ -10,13 +10,14 @@ import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelytics.metrics.definitions import DIMENSIONS, MEASURES, METRICS, metric_columns, rolled_up_measures
 from zonelytics.metrics.layer import MetricLayer, sort_key
 from zonelytics.metrics.requests import check_requests
 from zonelytics.operators.joins import join_lookup, measure
+from zonelytics.operators.ranking import number_rows
 from zonelytics.periods import REPORT_DATE
 from zonelytics.sources.datasets import read_dataset
 from zonelytics.sources.scratch import materialize
@@ -24,6 +25,14 @@ from zonelytics.sources.scratch import materialize
 # A set of dimensions is a bit mask, with this bit for each.
 _BITS = {name: 1 << position for position, name in enumerate(DIMENSIONS)}
 
+# Grains that agree on these dimensions, which have most values, are rolled up from a common parent.
+_LARGE_DIMENSIONS = _BITS["metric_time__day"] | _BITS["pickup_zone__zone_name"]
+
+# Up to this limit Spark cuts each task's rows of a request before it shuffles them.
+_EARLY_LIMIT = 1000
+
+_REQUEST_COLUMNS = ("request_id", "metric_names", "order_name", "descending", "row_limit", "is_short")
+
 
 @dataclass(frozen=True)
 class BatchAnswers:
@@ -36,11 +45,11 @@ class BatchAnswers:
 def answer_requests(layer: MetricLayer, requests: DataFrame) -> BatchAnswers:
     """Answer requests given as `request_id`, `metrics`, `group_by`, `order_by` and `row_limit`.
 
-    An optional `filters` column maps dimension names to the one value, as text, that trips must have.
+    An optional `filters` column maps dimension names to the values, as text, of which trips must have one.
     Every result row has a column for each dimension and metric, null where it wasn't asked for, and
     its `row_no` within the request.
     """
-    checked = materialize(check_requests(requests))
+    checked = check_requests(requests)
     return BatchAnswers(
         results=_results(layer, checked.where("status = 'ok'")),
         rejected=checked.where("status != 'ok'").select("request_id", "status", "error"),
@@ -58,71 +67,115 @@ def _if_in(mask: str, dimension: str) -> str:
 
 
 def _results(layer: MetricLayer, accepted: DataFrame) -> DataFrame:
-    wanted_values = ", ".join(f"filters['{name}']" for name in DIMENSIONS)
-    requests = measure(
-        accepted.selectExpr(
-            "request_id",
-            "metric_names",
-            "dimension_names",
-            "order_name",
-            "descending",
-            "row_limit",
-            f"{_mask_of('dimension_names || filter_names')} AS grain",
-            f"{_mask_of('filter_names')} AS filtered",
-            f"array({wanted_values}) AS filter_values",
-        )
-    )
+    requests = measure(_per_filter_combination(accepted))
     # However many requests there are, they come in at most 3 ** len(DIMENSIONS) forms.
-    forms = dict(requests.frame.groupBy("grain").agg(F.collect_set("filtered")).collect()) or {0: [0]}
-    filters_by_grain = f"from_json('{json.dumps(forms)}', 'map<string,array<int>>')"
+    by_grain = requests.frame.groupBy("grain").agg(
+        F.collect_set("filtered").alias("filtered"),
+        F.max(F.when(F.col("is_short"), F.col("row_limit")).otherwise(0)).alias("longest_short"),
+        F.bool_and("is_short").alias("all_short"),
+    )
+    forms = by_grain.collect()
+    filters = {form.grain: form.filtered for form in forms} or {0: [0]}
     group_values = ", ".join(f"string({_if_in('filtered', name)})" for name in DIMENSIONS)
     groups = (
-        _totals_by_grain(layer, sorted(forms))
-        .select("grain", *DIMENSIONS, *metric_columns())
-        .selectExpr("*", f"explode({filters_by_grain}[string(grain)]) AS filtered")
+        _totals_by_grain(layer, sorted(filters))
+        .selectExpr("*", f"explode({_lookup(filters, 'grain')}) AS filtered")
         .selectExpr("*", f"array({group_values}) AS filter_values")
     )
-    return (
-        join_lookup(groups, requests, ["grain", "filtered", "filter_values"])
-        .selectExpr("*", f"bigint(row_number() OVER (PARTITION BY request_id ORDER BY {_row_order()})) AS row_no")
-        .where("coalesce(row_limit, 0) = 0 OR row_no <= row_limit")
-        .selectExpr(
-            "request_id",
-            "row_no",
-            *(f"if(array_contains(dimension_names, '{name}'), {name}, NULL) AS {name}" for name in DIMENSIONS),
-            *(f"if(array_contains(metric_names, '{name}'), {name}, NULL) AS {name}" for name in METRICS),
-        )
+    matched = join_lookup(groups, requests, ["grain", "filtered", "filter_values"]).selectExpr(
+        *_REQUEST_COLUMNS, *(f"{_if_in('grouped', name)} AS {name}" for name in DIMENSIONS), *MEASURES
+    )
+    if any(map(any, filters.values())):
+        matched = matched.groupBy(*_REQUEST_COLUMNS, *DIMENSIONS).agg(*rolled_up_measures())
+    rows = matched.select(*_REQUEST_COLUMNS, *DIMENSIONS, *metric_columns())
+    longest_short = max((form.longest_short for form in forms), default=0)
+    numbered = _numbered(rows, longest_short, all(form.all_short for form in forms))
+    return numbered.where("row_limit = 0 OR row_no <= row_limit").selectExpr(
+        "request_id",
+        "row_no",
+        *DIMENSIONS,
+        *(f"if(array_contains(metric_names, '{name}'), {name}, NULL) AS {name}" for name in METRICS),
+    )
+
+
+def _per_filter_combination(accepted: DataFrame) -> DataFrame:
+    """Each request once for every combination of values that its filters allow, so that groups join by equality."""
+    combinations = accepted.selectExpr("*", "zeroifnull(row_limit) AS _limit")
+    for name in DIMENSIONS:
+        combinations = combinations.selectExpr("*", f"explode_outer(array_distinct(filters['{name}'])) AS {name}")
+    return combinations.where("NOT exists(map_values(filters), allowed -> size(allowed) = 0) IS TRUE").selectExpr(
+        "request_id",
+        "metric_names",
+        "order_name",
+        "descending",
+        "_limit AS row_limit",
+        f"_limit BETWEEN 1 AND {_EARLY_LIMIT} AS is_short",
+        f"{_mask_of('dimension_names')} AS grouped",
+        f"{_mask_of('dimension_names || filter_names')} AS grain",
+        f"{_mask_of('filter_names')} AS filtered",
+        f"array({', '.join(DIMENSIONS)}) AS filter_values",
     )
 
 
+def _lookup(masks: dict[int, list[int]], key: str) -> str:
+    """SQL for the list of masks that belongs to a mask."""
+    return f"from_json('{json.dumps(masks)}', 'map<string,array<int>>')[string({key})]"
+
+
 def _totals_by_grain(layer: MetricLayer, grains: list[int]) -> DataFrame:
     """Measures at each grain, with nulls for the dimensions outside it.
 
     This is GROUPING SETS written with `explode`. The real thing generates code for every set, which with
-    dozens of them runs slower.
+    dozens of them runs slower, and it would roll every grain up from the finest.
     """
+    parents = {grain & _LARGE_DIMENSIONS: 0 for grain in grains}
+    for grain in grains:
+        parents[grain & _LARGE_DIMENSIONS] |= grain
+    children = {
+        parent: [grain for grain in grains if grain & _LARGE_DIMENSIONS == large] for large, parent in parents.items()
+    }
     used = [name for name, bit in _BITS.items() if any(grain & bit for grain in grains)]
-    values = (
+    values = [
         f"{_if_in('grain', name)} AS {name}" if name in used else f"CAST(NULL AS {dimension.data_type}) AS {name}"
         for name, dimension in DIMENSIONS.items()
-    )
+    ]
+
+    def coarsened(totals: DataFrame, targets: Column) -> DataFrame:
+        return totals.withColumn("grain", F.explode(targets)).selectExpr("grain", *values, *MEASURES)
+
+    def summed(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("grain", *DIMENSIONS).agg(*rolled_up_measures())
+
+    by_parent = summed(coarsened(layer.subtotals(used), F.lit(list(children))))
     # It adds nothing, but gives the grand total its row even if there are no trips.
     nothing = layer.trips.sparkSession.sql("SELECT 0 AS grain")
-    return (
-        layer.subtotals(used)
-        .withColumn("grain", F.explode(F.lit(grains)))
-        .selectExpr("grain", *values, *MEASURES)
-        .unionByName(nothing, allowMissingColumns=True)
-        .groupBy("grain", *DIMENSIONS)
-        .agg(*rolled_up_measures())
-    )
+    by_grain = coarsened(by_parent, F.expr(_lookup(children, "grain")))
+    return summed(by_grain.unionByName(nothing, allowMissingColumns=True))
+
+
+def _numbered(rows: DataFrame, longest_short: int, all_short: bool) -> DataFrame:
+    """Add `row_no` without sorting all rows of a request in one task. Rows beyond a short limit may be left out."""
+    rows = rows if all_short else materialize(rows)
+    row_no = F.row_number().over(Window.partitionBy("request_id").orderBy(*_row_order()))
+    short = rows.where("is_short").withColumn("row_no", row_no).where(F.col("row_no") <= longest_short)
+    short = short.withColumn("row_no", F.col("row_no").cast("bigint"))
+    if all_short:
+        return short
+    return short.unionByName(number_rows(rows.where("NOT is_short"), "request_id", _row_order(), "row_no"))
 
 
-def _row_order() -> str:
+def _row_order() -> list[Column]:
     """Sort keys for every possible `order_by`, then the tie-breakers. Keys not asked for are null throughout."""
-    metric = " ".join(f"WHEN '{name}' THEN {sort_key(name)}" for name in METRICS)
-    keys = [f"CASE order_name {metric} END", *(f"if(order_name = '{name}', {name}, NULL)" for name in DIMENSIONS)]
-    return ", ".join([*(f"if(descending, NULL, {key}), if(descending, {key}, NULL) DESC" for key in keys), *DIMENSIONS])
+    as_number = {"date": "unix_date({})", "int": "{}"}
+    keys: dict[str, list[str]] = {"double": [f"WHEN '{name}' THEN {sort_key(name)}" for name in METRICS]}
+    for name, dimension in DIMENSIONS.items():
+        value = as_number.get(dimension.data_type, "{}").format(name)
+        kind = "bigint" if dimension.data_type in as_number else dimension.data_type
+        keys.setdefault(kind, []).append(f"WHEN '{name}' THEN {value}")
+    order = []
+    for key in (f"CASE order_name {' '.join(branches)} END" for branches in keys.values()):
+        order += [F.expr(f"if(descending, NULL, {key})").asc(), F.expr(f"if(descending, {key}, NULL)").desc()]
+    return [*order, *map(F.asc, DIMENSIONS)]
 
 
 def answer_metric_requests(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:

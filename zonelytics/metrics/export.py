@@ -19,49 +19,46 @@ PREVIEW_CHARS = 6000
 
 
 def write_csv(result: DataFrame, ordering: Sequence[Column], output_dir: str) -> DataFrame:
-    """Write the result as UTF-8 CSV to `output_dir/metric_result`, whose part files in name order are one text.
+    """Write the result in order as UTF-8 CSV files to `output_dir/metric_result`. Each part has the header.
 
-    Returns one row: `result_rows`, `total_chars`, and the first `PREVIEW_CHARS` characters as `csv_text`.
+    Returns one row about the result as a single CSV text: `result_rows`, `total_chars`, and the first
+    `PREVIEW_CHARS` characters as `csv_text`.
     """
-    line = F.concat(F.concat_ws(",", *(csv_field(F.col(name)) for name in result.columns)), F.lit("\n"))
-    header = literal_rows(result.sparkSession, [(0, ",".join(result.columns) + "\n")], "_part int, _line string")
-    body = result.withColumns({"_part": F.lit(1), "_line": line})
-    lines = materialize(body.unionByName(header, allowMissingColumns=True))
-    in_order = lines.orderBy("_part", *ordering)
-
-    unterminated = F.left("_line", F.length("_line") - 1)
-    _replace_result(in_order.select(unterminated), output_dir)
+    rows = materialize(result)
+    in_order = rows.orderBy(*ordering) if ordering else rows
+    _replace_result(in_order, output_dir, header=True)
 
+    header = ",".join(result.columns) + "\n"
+    line = F.concat(F.concat_ws(",", *(csv_field(F.col(name)) for name in result.columns)), F.lit("\n"))
     # Every line has at least one character, so this many lines are enough for the preview.
-    first_lines = in_order.limit(PREVIEW_CHARS).select(F.substring("_line", 1, PREVIEW_CHARS)).collect()
-    return lines.agg(
-        (F.count("*") - 1).alias("result_rows"),
-        F.sum(F.length("_line")).alias("total_chars"),
-        F.lit("".join(text for (text,) in first_lines)[:PREVIEW_CHARS]).alias("csv_text"),
+    first_lines = in_order.limit(PREVIEW_CHARS).select(F.substring(line, 1, PREVIEW_CHARS)).collect()
+    return rows.agg(
+        F.count("*").alias("result_rows"),
+        (F.zeroifnull(F.sum(F.length(line))) + len(header)).alias("total_chars"),
+        F.lit("".join([header, *(text for (text,) in first_lines)])[:PREVIEW_CHARS]).alias("csv_text"),
     )
 
 
-def _replace_result(lines: DataFrame, output_dir: str) -> None:
-    files.claim(lines.sparkSession, output_dir)
-    lines.write.mode("overwrite").text(f"{output_dir}/metric_result", lineSep="\n")
+def _replace_result(rows: DataFrame, output_dir: str, header: bool) -> None:
+    files.claim(rows.sparkSession, output_dir)
+    writer = rows.write.mode("overwrite").options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(f"{output_dir}/metric_result", header=header, escape='"', lineSep="\n")
 
 
 def export_request(
     layer: MetricLayer, output_dir: str, metrics: str, group_by: str = "", order_by: str = "", limit: int = 0
 ) -> DataFrame:
-    """Answer a typed request as CSV, and return the summary of `write_csv`.
+    """Answer a typed request as CSV, and return the summary of `write_csv`. Tied rows go in column order.
 
     The earlier result is replaced by an empty one first, so a failed request can't leave stale rows.
     """
     spark = layer.trips.sparkSession
-    _replace_result(literal_rows(spark, [], "line string"), output_dir)
+    _replace_result(literal_rows(spark, [], "line string"), output_dir, header=False)
     request = Request.parse(spark, metrics, group_by, order_by, limit)
-    return write_csv(layer.answer(request), request.ordering(), output_dir)
+    return write_csv(layer.answer(request), request.ordering(request.dimensions), output_dir)
 
 
 def export_metric_csv(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Export trips by zone name and month, busiest first, and return the start of the CSV text."""
-    dimensions = ["pickup_zone__zone_name", "metric_time__month"]
-    result = MetricLayer.over(spark, data_dir, run_date).answer(Request(["total_trips"], dimensions))
-    ordering = [F.desc("total_trips"), *map(F.asc, dimensions)]
-    return write_csv(result, ordering, new_workspace(spark, "metric_csv"))
+    layer, output_dir = MetricLayer.over(spark, data_dir, run_date), new_workspace(spark, "metric_csv")
+    return export_request(layer, output_dir, "total_trips", "pickup_zone__zone_name,metric_time__month", "-total_trips")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -50,9 +50,9 @@ class Request:
             raise MetricQueryError(row.error)
         return cls(row.metric_names, row.dimension_names, row.order_name, row.descending, limit or 0)
 
-    def ordering(self) -> list[Column]:
-        """A total order of the result: as asked, then by the dimensions. Null is smallest."""
-        tie_breakers = [F.col(name) for name in DIMENSIONS if name in self.dimensions]
+    def ordering(self, precedence: Iterable[str] = DIMENSIONS) -> list[Column]:
+        """A total order of the result: as asked, then by the dimensions in `precedence`. Null is smallest."""
+        tie_breakers = [F.col(name) for name in precedence if name in self.dimensions]
         if self.order_name is None:
             return tie_breakers
         key = F.expr(sort_key(self.order_name))

@@ -28,7 +28,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         return f"get(array_except({names}, split('{','.join(known)}', ',')), 0)"
 
     if "filters" not in requests.columns:
-        requests = requests.selectExpr("*", "CAST(NULL AS map<string,string>) AS filters")
+        requests = requests.selectExpr("*", "CAST(NULL AS map<string,array<string>>) AS filters")
     status = """
         CASE WHEN size(metric_names) = 0 THEN 'no_metric'
              WHEN unknown_metric IS NOT NULL THEN 'unknown_metric'
