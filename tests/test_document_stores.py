@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, records, run_sql, tuples
 from zonelytics.operators.merge import DuplicateKeyError
 from zonelytics.retrieval.encoder import TextEncoder
-from zonelytics.retrieval.search import TextIndex, embed_and_search_text, search_zone_profiles
+from zonelytics.retrieval.search import (
+    embed_and_search_text,
+    prompt_from_refreshed_store,
+    search_store,
+    search_zone_profiles,
+)
 from zonelytics.retrieval.sql import FIRST_ZONE_PROFILES_SQL, REFRESHED_VENUE_TEXTS_SQL, REFRESHED_ZONE_TEXTS_SQL
 from zonelytics.retrieval.stores import DocumentStore, refresh_venue_documents, refresh_zone_profiles
 from zonelytics.sources.datasets import literal_rows
@@ -42,10 +47,10 @@ def test_store_is_created_then_upserted_then_pruned(spark, tmp_path):
 
     assert refresh((1, "a"), (2, "b")) == [(1, "inserted", "a"), (2, "inserted", "b")]
     assert refresh((2, "c"), (3, "a")) == [(1, "kept", "a"), (2, "updated", "c"), (3, "inserted", "a")]
-    stored = tuples(store.table.read())
+    stored = tuples(store.searchable())
     assert stored[0][2] == stored[2][2] != stored[1][2]
     assert refresh((3, "a"), prune=True) == [(1, "deleted", None), (2, "deleted", None), (3, "updated", "a")]
-    assert tuples(store.table.read()) == stored[2:]
+    assert tuples(store.searchable()) == stored[2:]
 
 
 def test_failed_refresh_leaves_the_store_as_it_was(spark, tmp_path):
@@ -83,11 +88,11 @@ def test_venue_refresh_embeds_every_venue_and_prunes_the_rest(spark, request, fo
 
 def test_stored_index_encodes_later_questions_alike(spark, tmp_path, either_join):
     corpus = documents(spark, (1, "A zone of quiet gardens"), (2, "A zone of loud bars"), (3, "A zone of loud bars"))
-    TextIndex(Table(spark, str(tmp_path)), "id").build(corpus)
+    DocumentStore(Table(spark, str(tmp_path)), "id").refresh(corpus)
     # These questions are made up for the test.
     texts = ["a zone of LOUD bars ", "gardens?", "unheard", "¿?", None]
     questions = literal_rows(spark, enumerate(texts), "question_id int, question string")
-    hits = tuples(TextIndex(Table(spark, str(tmp_path)), "id").search(questions, k=2))
+    hits = tuples(search_store(DocumentStore(Table(spark, str(tmp_path)), "id"), questions, k=2))
     assert hits[:2] == [(0, 1, 2, 0.0), (0, 2, 3, 0.0)]
     assert hits[2][:3] == (1, 1, 1)
     assert [hit[0] for hit in hits] == [0, 0, 1, 1, 2, 2]
@@ -118,3 +123,42 @@ def test_questions_that_name_a_zone_find_it(spark, data_dir, search, corpus):
             found.append(named[0] in [zone_id for _, zone_id in own])
     assert len(found) >= 20
     assert np.mean(found) >= 0.8
+
+
+def test_a_refresh_embeds_only_new_texts_and_learns_their_words(spark, tmp_path):
+    store = DocumentStore(Table(spark, str(tmp_path / "own")), "id")
+    store.refresh(documents(spark, (1, "quiet gardens"), (2, "loud bars")))
+    store.refresh(documents(spark, (2, "loud bars"), (3, "loud harbour")))
+    questions = store.searchable().selectExpr("id AS question_id", "document AS question")
+    assert tuples(search_store(store, questions, k=1)) == [(n, 1, n, 0.0) for n in (1, 2, 3)]
+
+    for number, text in enumerate("ab"):
+        stamp = F.lit([number]).cast("array<float>")
+        stamped = DocumentStore(Table(spark, str(tmp_path / "other")), "id", lambda _, stamp=stamp: stamp)
+        stamped.refresh(documents(spark, (1, "same"), (2, text)))
+    stored = stamped.table.read().select("embedding", "last_refresh")
+    assert tuples(stored) == [([0.0], "unchanged"), ([1.0], "changed")]
+
+
+def test_named_zones_are_found_among_the_short_vectors_of_the_store(spark, data_dir, tmp_path):
+    profiles = run_sql(data_dir, FIRST_ZONE_PROFILES_SQL)
+    store = DocumentStore(Table(spark, str(tmp_path)), "zone_id")
+    store.refresh(spark.createDataFrame(profiles))
+    asked = store.searchable().selectExpr("zone_id AS question_id", "'What is ' || zone_name || ' like?' AS question")
+    assert search_store(store, asked).where("zone_id = question_id").count() >= 0.9 * profiles.num_rows
+
+
+def test_prompts_from_typed_questions_hold_the_refreshed_documents_of_named_zones(spark, data_dir):
+    stored = {int(row["id"]): row for row in run_sql(data_dir, REFRESHED_ZONE_TEXTS_SQL).to_pylist()}
+    real = r"FROM zone_questions WHERE lower(trim(question, E' \t\r\n')) NOT IN ('', 'quit', 'exit')"
+    rows, found = records(prompt_from_refreshed_store(spark, data_dir)), []
+    assert sorted(row["question_id"] for row in rows) == sorted(run_sql(data_dir, real)["question_id"].to_pylist())
+    for row in rows:
+        hits = list(zip(row["distances"], row["zone_ids"]))
+        assert len(hits) == 6 and hits == sorted(set(hits))
+        assert row["context"] == "\n\n".join(stored[zone_id]["document"] for zone_id in row["zone_ids"])
+        assert row["prompt"].endswith(f"\n\nContext:\n{row['context']}\n\nQuestion: {row['question']}")
+        text = row["question"].lower()
+        named = [key for key, zone in stored.items() if zone["zone_name"] and zone["zone_name"].lower() in text]
+        found += [named[0] in row["zone_ids"]] if len(named) == 1 else []
+    assert len(found) >= 20 and np.mean(found) >= 0.95

@@ -21,12 +21,19 @@ from zonelytics.operators.kernels import project_terms
 Encode = Callable[[Column], Column]
 
 # Words are hashed into this many terms, which fixes the size of the weights whatever the corpus.
-TERMS = 1 << 18
+TERMS = 1 << 19
+
+# With this many dimensions the projection's noise hardly ever changes which documents are nearest.
+SEARCH_DIMENSIONS = 512
 
 
 def _terms(text: Column) -> Column:
-    hashed = F.transform(words(F.coalesce(text, F.lit(""))), lambda word: F.pmod(F.xxhash64(word), F.lit(TERMS)))
-    return F.array_distinct(hashed)
+    """The distinct terms of a text. Numbers get the odd terms and all other words the even ones."""
+
+    def term(word: Column) -> Column:
+        return 2 * F.pmod(F.xxhash64(word), F.lit(TERMS // 2)) + word.rlike("^[0-9]+$").cast("int")
+
+    return F.array_distinct(F.transform(words(F.coalesce(text, F.lit(""))), term))
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,10 @@ class TextEncoder:
 
     @classmethod
     def fit(cls, documents: DataFrame, column: str, dimensions: int) -> TextEncoder:
-        """Weigh each word by how rare it is among the documents. Words that are in none count for nothing."""
+        """Weigh each word by how rare it is among the documents. Words that are in none count for nothing.
+
+        Numbers are rare without saying what a text is about, so they get the least weight.
+        """
         # Every document also gets the term TERMS, whose count is then the number of documents.
         terms = documents.select(F.explode(F.array_append(_terms(F.col(column)), TERMS)).alias("term"))
         counted = terms.groupBy("term").count().toArrow()
@@ -46,8 +56,15 @@ class TextEncoder:
         counts[counted["term"].to_numpy()] = counted["count"].to_numpy()
         rarity = np.log1p((counts[TERMS] - counts + 0.5) / (counts + 0.5))
         weights = np.where(counts > 0, np.ceil(255 * rarity / rarity.max()), 0)
+        weights[1::2] = np.minimum(weights[1::2], 1)
         return cls(dimensions, weights[:TERMS].astype(np.uint8).tobytes())
 
+    def extended(self, documents: DataFrame, column: str) -> TextEncoder:
+        """Also weigh the documents' new words. Known words keep their weight, so earlier vectors stay valid."""
+        known = np.frombuffer(self.weights, np.uint8)
+        fitted = np.frombuffer(self.fit(documents, column, self.dimensions).weights, np.uint8)
+        return TextEncoder(self.dimensions, np.where(known > 0, known, fitted).tobytes())
+
     def __call__(self, text: Column) -> Column:
         """The embedding of a text; all zeros if it has no word that counts."""
         dimensions = self.dimensions

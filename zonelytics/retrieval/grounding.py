@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.functions.text import fill, strip_blanks, wording, words
@@ -30,7 +30,6 @@ PROMPT = (
 )
 
 NO_EVIDENCE = "The retrieved zone profiles do not answer this question."
-QUOTED_DOCUMENTS = 3
 
 # Words that say nothing about what a question is after.
 FILLER_WORDS = (
@@ -46,23 +45,23 @@ def real_questions(questions: DataFrame) -> DataFrame:
     return stripped.where((F.col("question") != "") & ~is_closing)
 
 
-def _retrieve(questions: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
-    asking = questions.select("question_id", "question", "embedding")
-    return ExactIndex(corpus, "zone_id").search(asking, "question_id", k)
+def _retrieve(questions: DataFrame, corpus: DataFrame, k: Column | int) -> DataFrame:
+    asking = questions.select("question_id", "question", "embedding", F.lit(k).alias("wanted"))
+    return ExactIndex(corpus, "zone_id").search(asking, "question_id", F.col("wanted")).drop("wanted")
 
 
-def grounded_prompts(questions: DataFrame, documents: DataFrame, k: int = CONTEXT_DOCUMENTS) -> DataFrame:
-    """Per question with an embedding: its nearest documents as `context`, their `zone_ids`, and the `prompt`."""
+def grounded_prompts(questions: DataFrame, documents: DataFrame, k: Column | int = CONTEXT_DOCUMENTS) -> DataFrame:
+    """Per question with an embedding: the `prompt`, its `context`, and the `zone_ids` and `distances` of that."""
     return (
         _retrieve(questions, documents.select("zone_id", "document", "embedding"), k)
         .withColumn("context", F.array_join("hits.document", "\n\n"))
         .withColumn("prompt", fill(PROMPT, {name: F.col(name) for name in ("context", "question")}))
-        .selectExpr("* EXCEPT (hits)", "hits.zone_id AS zone_ids")
+        .selectExpr("* EXCEPT (hits)", "hits.zone_id AS zone_ids", "hits.distance AS distances")
     )
 
 
 def grounded_answers(
-    questions: DataFrame, documents: DataFrame, k: int = CONTEXT_DOCUMENTS, model: ModelFactory | None = None
+    questions: DataFrame, documents: DataFrame, k: Column | int = CONTEXT_DOCUMENTS, model: ModelFactory | None = None
 ) -> DataFrame:
     """Per question with an embedding: its `answer`, the `zone_ids` behind it, and an `error` if the model failed.
 
@@ -138,7 +137,7 @@ def _quote_evidence(retrieved: DataFrame) -> DataFrame:
         .withColumn("keywords", F.transform(keywords, lambda word: F.concat(F.lit(" "), word, F.lit(" "))))
         .selectExpr("*", f"transform(hits, hit -> {support}) AS supports")
         .selectExpr("*", "array_max(supports) AS best")
-        .selectExpr("*", f"slice({best_hits}, 1, {QUOTED_DOCUMENTS}) AS cited")
+        .selectExpr("*", f"{best_hits} AS cited")
         .withColumn("answer", F.when(F.size("cited") > 0, F.array_join(F.expr(quotes), "\n")).otherwise(NO_EVIDENCE))
         .selectExpr("*", "cited.zone_id AS zone_ids", "string(NULL) AS error")
     )
@@ -147,7 +146,7 @@ def _quote_evidence(retrieved: DataFrame) -> DataFrame:
 def build_chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grounded prompt for every question, with its six nearest zone documents as the context."""
     questions = real_questions(read_dataset(spark, data_dir, "zone_questions"))
-    return grounded_prompts(questions, read_dataset(spark, data_dir, "zone_documents")).drop("zone_ids")
+    return grounded_prompts(questions, read_dataset(spark, data_dir, "zone_documents")).drop("zone_ids", "distances")
 
 
 def generate_grounded_answers(spark: SparkSession, data_dir: str, model: ModelFactory | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +10,17 @@ from pyspark.sql import functions as F
 from zonelytics.functions.text import has_ascii_word
 from zonelytics.models.profiles import zone_profile_text
 from zonelytics.operators.approximate_search import approximate_nearest
-from zonelytics.operators.joins import join_lookup, measure
 from zonelytics.operators.vector_search import ExactIndex, ranked_hits
 from zonelytics.periods import REPORT_DATE
-from zonelytics.retrieval.encoder import TextEncoder
-from zonelytics.retrieval.stores import one_profile_per_zone
-from zonelytics.sources.datasets import literal_rows, read_dataset
+from zonelytics.retrieval.encoder import SEARCH_DIMENSIONS
+from zonelytics.retrieval.grounding import grounded_prompts, real_questions
+from zonelytics.retrieval.stores import DocumentStore, one_profile_per_zone, store_from
+from zonelytics.sources.datasets import read_dataset
 from zonelytics.sources.tables import Table, scratch_table
 
 DEFAULT_RESULTS = 8
 VENUE_RESULTS = 10
 PREVIEW_CHARS = 160
-TEXT_DIMENSIONS = 512
 
 
 def search_zones(questions: DataFrame, documents: DataFrame) -> DataFrame:
@@ -35,32 +33,19 @@ def search_zones(questions: DataFrame, documents: DataFrame) -> DataFrame:
     return hits.select("question_id", "hit_rank", "zone_id", "zone_name", "borough", distance, "preview")
 
 
-@dataclass(frozen=True)
-class TextIndex:
-    """Document vectors, stored with the encoder that was fitted to those documents.
+def search_store(store: DocumentStore, questions: DataFrame, k: int = DEFAULT_RESULTS, *columns: str) -> DataFrame:
+    """The `k` nearest stored documents, with their `columns`, of each `question` with an ASCII letter or digit."""
+    index = ExactIndex(store.searchable().select(store.key, *columns, "embedding"), store.key)
+    encoded = store.embed(questions.where(has_ascii_word("question"))).select("question_id", "embedding")
+    return ranked_hits(index.search(encoded, "question_id", k))
 
-    The encoder is one more row of the same table, so the two are replaced together or not at all.
-    """
 
-    table: Table
-    key: str
-
-    def build(self, documents: DataFrame, dimensions: int = TEXT_DIMENSIONS) -> None:
-        """Fit an encoder to the `document` column and replace the index."""
-        encoder = TextEncoder.fit(documents, "document", dimensions)
-        vectors = documents.select(self.key, encoder(F.col("document")).alias("embedding"))
-        settings = literal_rows(self.table.spark, [(dimensions, encoder.weights)], "dimensions int, weights binary")
-        self.table.replace(vectors.unionByName(settings, allowMissingColumns=True))
-
-    def search(self, questions: DataFrame, k: int = DEFAULT_RESULTS) -> DataFrame:
-        """The `k` nearest documents of each `question` that holds an ASCII letter or digit."""
-        stored = self.table.read()
-        settings = stored.where("dimensions IS NOT NULL").select("dimensions", "weights").collect()[0]
-        encode = TextEncoder(settings.dimensions, bytes(settings.weights))
-        index = ExactIndex(stored.where("dimensions IS NULL").select(self.key, "embedding"), self.key)
-        worded = questions.where(has_ascii_word("question"))
-        encoded = worded.select("question_id", encode(F.col("question")).alias("embedding"))
-        return ranked_hits(index.search(encoded, "question_id", k))
+def prompts_from_store(store_path: str, questions: DataFrame) -> DataFrame:
+    """A grounded prompt for each typed `question`, from the nearest documents of the zone store at a location."""
+    store = DocumentStore(Table(questions.sparkSession, store_path), "zone_id")
+    asked = real_questions(questions.select("question_id", "question"))
+    prompts = grounded_prompts(store.embed(asked), store.searchable())
+    return prompts.select("question_id", "question", "zone_ids", "distances", "context", "prompt")
 
 
 def search_zone_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +54,29 @@ def search_zone_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_zones(questions, read_dataset(spark, data_dir, "zone_documents"))
 
 
+def _new_zone_store(documents: DataFrame) -> DocumentStore:
+    store = DocumentStore(scratch_table(documents.sparkSession, "zone_store"), "zone_id", dimensions=SEARCH_DIMENSIONS)
+    store.refresh(documents)
+    return store
+
+
 def embed_and_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the zone documents from their text alone, and return each question's eight nearest."""
-    index = TextIndex(scratch_table(spark, "zone_text_index"), "zone_id")
-    index.build(read_dataset(spark, data_dir, "zone_documents"))
-    return index.search(read_dataset(spark, data_dir, "zone_questions"))
+    """Store the zone documents by their text alone, and return each question's eight nearest."""
+    store = _new_zone_store(read_dataset(spark, data_dir, "zone_documents").select("zone_id", "document"))
+    return search_store(store, read_dataset(spark, data_dir, "zone_questions"))
 
 
 def search_zone_profiles(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
-    """From marts to hits: write fresh zone profiles, index them, and return each question's eight nearest."""
-    profiles = measure(one_profile_per_zone(zone_profile_text(spark, data_dir, run_date)))
-    index = TextIndex(scratch_table(spark, "zone_text_index"), "zone_id")
-    index.build(profiles.frame)
-    hits = join_lookup(index.search(read_dataset(spark, data_dir, "zone_questions")), profiles, ["zone_id"])
-    return hits.select("question_id", "hit_rank", "zone_id", "zone_name", "borough", "distance")
+    """From marts to hits: store fresh zone profiles, and return each question's eight nearest."""
+    store = _new_zone_store(one_profile_per_zone(zone_profile_text(spark, data_dir, run_date)))
+    return search_store(store, read_dataset(spark, data_dir, "zone_questions"), DEFAULT_RESULTS, "zone_name", "borough")
+
+
+def prompt_from_refreshed_store(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Refresh the zone store from the marts, then ground every question in that store by its text alone."""
+    store = store_from(spark, data_dir, "zone_documents", "zone_id", SEARCH_DIMENSIONS)
+    store.refresh(one_profile_per_zone(zone_profile_text(spark, data_dir, run_date)), adopt=True)
+    return prompts_from_store(store.table.path, read_dataset(spark, data_dir, "zone_questions"))
 
 
 def approx_venue_search(spark: SparkSession, data_dir: str) -> DataFrame:

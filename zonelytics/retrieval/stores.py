@@ -11,54 +11,102 @@ from pyspark.sql import functions as F
 
 from zonelytics.models.profiles import zone_profile_text
 from zonelytics.models.staging import stage_venues
-from zonelytics.operators.merge import require_unique, upsert
+from zonelytics.operators.merge import require_unique
 from zonelytics.periods import REPORT_DATE
 from zonelytics.retrieval.encoder import Encode, TextEncoder
-from zonelytics.sources.datasets import read_dataset
+from zonelytics.sources import files
+from zonelytics.sources.datasets import literal_rows, read_dataset
 from zonelytics.sources.scratch import materialize
 from zonelytics.sources.tables import Table, scratch_table
 
 log = logging.getLogger(__name__)
 
-# It isn't fitted to a corpus, so vectors written by different refreshes stay comparable.
-STORE_ENCODER = TextEncoder(dimensions=32)
+STORE_DIMENSIONS = 32
 
 
 @dataclass(frozen=True)
 class DocumentStore:
-    """A table with a unique `key`, a `document`, any metadata columns, and the document's `embedding`."""
+    """A table with a unique `key`, a `document`, any metadata columns, and the document's `embedding`.
+
+    Unless `encode` is given, the store fits an encoder of `dimensions` to its documents and keeps it in its folder,
+    so that questions can be encoded alike later. Each row also says what the `last_refresh` did to it, and
+    whether it `is_searchable`, which a row is not while it has a vector that was made elsewhere.
+    """
 
     table: Table
     key: str
-    encode: Encode = STORE_ENCODER
+    encode: Encode | None = None
+    dimensions: int = STORE_DIMENSIONS
 
-    def refresh(self, documents: DataFrame, prune: bool = False) -> DataFrame:
-        """Embed and upsert documents, creating the store if need be. `prune` deletes all others.
+    def refresh(self, documents: DataFrame, prune: bool = False, adopt: bool = False) -> DataFrame:
+        """Upsert documents, creating the store if need be. Only texts that are new to the encoder are embedded.
 
+        `prune` deletes all other rows. `adopt` embeds anew those of them whose vector was made elsewhere.
         Returns one row per key stored before or after, with what is stored now and its `outcome`:
         `inserted`, `updated`, and `kept` or `deleted`.
         """
         documents = materialize(documents)
         written = require_unique(documents, self.key)
-        embedded = documents.withColumn("embedding", self.encode(F.col("document")))
-        before = self.table.read() if self.table.exists() else embedded.limit(0)
-        after = self.table.replace(embedded if prune else upsert(before, embedded, [self.key]))
+        before = self.table.read() if self.table.exists() else documents.limit(0)
+        defaults = {"embedding": F.lit(None).cast("array<float>"), "is_searchable": F.lit(False)}
+        before = before.withColumns({name: value for name, value in defaults.items() if name not in before.columns})
+        adopted = before.where(F.lit(adopt) & ~F.col("is_searchable")).join(documents, self.key, "left_anti")
+        encode = self.encode or self._fit_encoder(documents.select("document").union(adopted.select("document")))
+
+        content = documents.drop(self.key).columns
+        new = documents.select(self.key, F.struct(*content).alias("new"))
+        old = before.select(self.key, F.struct(*content).alias("old"), "embedding", "is_searchable")
+        change = """CASE WHEN new IS NULL THEN 'stale' WHEN old IS NULL THEN 'inserted'
+                         WHEN new.document <=> old.document THEN 'unchanged' ELSE 'changed' END"""
+        merged = new.join(old, self.key, "left" if prune else "full").withColumns(
+            {"row": F.coalesce("new", "old"), "last_refresh": F.expr(change)}
+        )
+        keeps_vector = F.expr(
+            f"last_refresh IN ('stale', 'unchanged') AND is_searchable OR last_refresh = 'stale' AND NOT {adopt}"
+        )
+        fresh = encode(F.when(keeps_vector, "").otherwise(F.col("row.document")))
+        after = self.table.replace(
+            merged.select(
+                self.key,
+                "row.*",
+                F.when(keeps_vector, F.col("embedding")).otherwise(fresh).alias("embedding"),
+                (~keeps_vector | F.col("is_searchable")).alias("is_searchable"),
+                "last_refresh",
+            )
+        )
         log.info("wrote %d documents to %s", written, self.table.path)
 
-        def marked(rows: DataFrame, flag: str) -> DataFrame:
-            return rows.select(self.key, F.lit(True).alias(flag))
+        outcome = "decode(last_refresh, 'stale', 'kept', 'inserted', 'inserted', 'updated') AS outcome"
+        report = after.selectExpr(self.key, outcome, *content, "embedding")
+        deleted = before.join(documents, self.key, "left_anti").selectExpr(self.key, "'deleted' AS outcome")
+        return report.unionByName(deleted, allowMissingColumns=True) if prune else report
+
+    def searchable(self) -> DataFrame:
+        """The stored documents whose vectors can be compared with those of `embed`."""
+        return self.table.read().where("is_searchable").drop("is_searchable", "last_refresh")
 
-        if prune:
-            report = after.withColumn("is_written", F.lit(True))
+    def embed(self, questions: DataFrame) -> DataFrame:
+        """Give each `question` the `embedding` that this store's encoder makes of its text."""
+        return questions.withColumn("embedding", (self.encode or self._stored_encoder())(F.col("question")))
+
+    @property
+    def _encoder_table(self) -> Table:
+        return Table(self.table.spark, f"{self.table.path}/encoder")
+
+    def _stored_encoder(self) -> TextEncoder:
+        dimensions, weights = self._encoder_table.read().first()
+        return TextEncoder(dimensions, bytes(weights))
+
+    def _fit_encoder(self, texts: DataFrame) -> TextEncoder:
+        """Extend and save the encoder. That changes no stored vector, so it is safe if the refresh then stops."""
+        if self._encoder_table.exists():
+            encoder = self._stored_encoder().extended(texts, "document")
         else:
-            report = after.join(marked(documents, "is_written"), self.key, "left")
-        outcome = (
-            F.when(F.isnull("was_stored"), "inserted")
-            .when(F.col("is_written"), "updated")
-            .otherwise("deleted" if prune else "kept")
-        )
-        report = report.join(marked(before, "was_stored"), self.key, "full")
-        return report.select(self.key, outcome.alias("outcome"), *after.drop(self.key).columns)
+            encoder = TextEncoder.fit(texts, "document", self.dimensions)
+        files.claim(self.table.spark, self.table.path)
+        row = literal_rows(self.table.spark, [(encoder.dimensions, encoder.weights)], "dimensions int, weights binary")
+        self._encoder_table.replace(row)
+        return encoder
 
 
 def one_profile_per_zone(profiles: DataFrame) -> DataFrame:
@@ -73,15 +121,18 @@ def describe_venues(venues: DataFrame) -> DataFrame:
     return venues.select(F.col("venue_id").alias("fsq_place_id"), document.alias("document"))
 
 
-def _store_from(spark: SparkSession, data_dir: str, dataset: str, key: str) -> DocumentStore:
+def store_from(
+    spark: SparkSession, data_dir: str, dataset: str, key: str, dimensions: int = STORE_DIMENSIONS
+) -> DocumentStore:
+    """A new store that starts as a copy of a dataset of documents."""
     table = scratch_table(spark, dataset)
     table.replace(read_dataset(spark, data_dir, dataset))
-    return DocumentStore(table, key)
+    return DocumentStore(table, key, dimensions=dimensions)
 
 
 def refresh_zone_profiles(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Upsert fresh profiles into the zone store, and return the store. Zones without a profile stay."""
-    store = _store_from(spark, data_dir, "zone_documents", "zone_id")
+    store = store_from(spark, data_dir, "zone_documents", "zone_id")
     return store.refresh(one_profile_per_zone(zone_profile_text(spark, data_dir, run_date))).select(
         F.col("zone_id").cast("string").alias("id"), "document", "zone_name", "borough", "embedding", "outcome"
     )
@@ -89,5 +140,5 @@ def refresh_zone_profiles(spark: SparkSession, data_dir: str, run_date: date = R
 
 def refresh_venue_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a document for every venue into the venue store, and prune places that are venues no more."""
-    store = _store_from(spark, data_dir, "venue_documents", "fsq_place_id")
+    store = store_from(spark, data_dir, "venue_documents", "fsq_place_id")
     return store.refresh(describe_venues(stage_venues(spark, data_dir)), prune=True)
