@@ -1,12 +1,12 @@
 """All questions, documents and model replies here are made up for the tests."""
 
-import json
 import re
 
 import pytest
 
-from tests.support import as_frame, at, place, records, run_sql, trip, write_datasets, zone
-from zonelytics.retrieval.assistant import NO_EMBEDDING, answer_questions_with_tools
+from tests.support import BAR, as_frame, at, place, records, run_sql, trip, tuples, write_datasets, zone
+from zonelytics.retrieval.assistant import NO_RESULTS_WANTED, answer_questions_with_tools
+from zonelytics.retrieval.evaluation import evaluate_assistant
 from zonelytics.retrieval.grounding import NO_EVIDENCE, ask_model, generate_grounded_answers, grounded_answers
 from zonelytics.retrieval.sql import BUILD_CHAT_PROMPTS_SQL
 from zonelytics.sources.datasets import literal_rows
@@ -16,72 +16,150 @@ DOCUMENTS = [
     {**zone(2, "Alder Quay", "South"), "document": "Calm streets. Two bars and a garden.", "embedding": [0.0, 1.0]},
 ]
 
-# Each question with the tool that it is labelled for and the answer that it should get.
-CONVERSATION = [
-    ("How many trips began in Alder Quay in March?", "metrics", "Total trips from Alder Quay in 2026-03: 1."),
-    ("How many trips began in Alder in June?", "metrics", "Total trips from Alder in 2026-06: no trips."),
-    ("What is the average fare from ALDER?", "metrics", "Average fare from Alder: $15.00."),
-    ("Top two zones by fares", "metrics", "Total fares by zone (highest 2): Alder Quay = $1,000.00; Alder = $30.00."),
-    ("Which hour has the lowest tip share?", "metrics", "Avg tip % by hour (lowest 1): 12 = 0.6%."),
-    (
-        "Total tips for North by month",
-        "metrics",
-        "Total tips from North by month: 2026-03-01 = $2.00; 2026-04-01 = $2.00.",
+CITY = {
+    "zone_documents": DOCUMENTS,
+    "taxi_zones": [
+        zone(1, "Alder", "North"),
+        zone(2, "Alder Quay", "South", (-73.9, 40.7, -73.8, 40.8)),
+        zone(3, "St. Mary's", "South", None),
+    ],
+    "places": [place("a", labels=[BAR]), place("b", lon=-73.85)],
+    "yellow_trips": [
+        trip(),
+        trip("2026-04-04 09:00", fare_amount=20.0, payment_type=2),
+        trip(pulocationid=2, fare_amount=1000.0),
+        trip("2026-01-05 23:00", pulocationid=3),
+    ],
+}
+
+# Each question with the answer that it should get. 2026-04-04 is a Saturday.
+ANSWERS = {
+    "How many trips began in Alder Quay in March?": "Total trips from Alder Quay in 2026-03: 1.",
+    "How many trips began in Alder in June?": "Total trips from Alder in 2026-06: no trips.",
+    "What is the average fare from ALDER? Thanks!": "Average fare from Alder: $15.00.",
+    "Top two zones by fares": "Total fares by zone (highest 2): Alder Quay = $1,000.00; Alder = $30.00.",
+    "Top 1 zones by fares in April 2026": "Total fares in 2026-04 by zone (highest 1): Alder = $20.00.",
+    "The busiest zones": "Total trips by zone: Alder = 2; unknown = 1; Alder Quay = 1.",
+    "Which hour has the lowest tip share?": "Avg tip % by hour (lowest 1): 12 = 0.4%.",
+    "Total tips for North by month": "Total tips from North by month: 2026-03-01 = $2.00; 2026-04-01 = $2.00.",
+    "Compare revenue in Alder and South on weekends": (
+        "Total revenue from Alder on Sat, Sun: $13.00.\nTotal revenue from South on Sat, Sun: no trips."
     ),
-    (
-        "Compare revenue in Alder and South on weekends",
-        "metrics",
-        "Total revenue from South: $13.00.\nTotal revenue from Alder: $26.00.\n"
-        "The governed metrics cannot be narrowed down by 'weekends', so that part of the question was left out.",
+    "How many cash trips by borough?": "Total trips with payment type 2 by borough: North = 1.",
+    "Trips and revenue by borough and month": (
+        "Total trips and Total revenue by month and borough: 2026-01-01, unknown = 1 and $13.00; "
+        "2026-03-01, North = 1 and $13.00; 2026-03-01, South = 1 and $13.00; 2026-04-01, North = 1 and $13.00."
     ),
-    ("Tell me about Alder", "search", "Loud at night. Full of bars. [Alder]"),
-    ("Tell me about bars around South", "search", "Two bars and a garden. [Alder Quay]"),
-    ("Tell me about somewhere with bars", "search", "Full of bars. [Alder]\nTwo bars and a garden. [Alder Quay]"),
-    ("Tell me about beaches around North", "search", NO_EVIDENCE),
-]
-
-
-def question(number, text, label=None, embedding=(1.0, 0.0)):
-    return {
-        "question_id": number,
-        "asked_at": at("2026-08-01"),
-        "question": text,
-        "tool_label": label,
-        "embedding": embedding,
-    }
-
-
-def test_assistant_takes_numbers_from_metrics_and_descriptions_from_documents(spark, tmp_path):
-    questions = [question(number, text, label) for number, (text, label, _) in enumerate(CONVERSATION)]
-    questions += [question(50, "How many is the total?", "metrics"), question(51, "Tell me about it", embedding=None)]
-    folder = write_datasets(
-        tmp_path,
-        zone_questions=[*questions, question(60, " Quit "), question(61, None)],
-        zone_documents=DOCUMENTS,
-        taxi_zones=[zone(1, "Alder", "North"), zone(2, "Alder Quay", "South")],
-        places=[place("a")],
-        yellow_trips=[
-            trip(),
-            trip("2026-04-01 09:00", fare_amount=20.0),
-            trip(pulocationid=2, fare_amount=1000.0),
-            trip(pulocationid=9),
-        ],
-    )
-    *answered, vague, unembedded = records(answer_questions_with_tools(spark, folder).orderBy("question_id"))
-    assert [(row["question"], row["tool"], row["answer"]) for row in answered] == CONVERSATION
-    assert json.loads(answered[2]["tool_calls"][0]) == {
-        "metrics": "avg_fare",
-        "filters": {"pickup_zone__zone_name": "Alder"},
-    }
-    assert (vague["answer"], "at least one metric" in vague["error"]) == (None, True)
-    assert (unembedded["answer"], unembedded["error"]) == (None, NO_EMBEDDING)
+    "Mean fare since March": "Average fare in 2026-03, 2026-04, 2026-05, 2026-06, 2026-07, 2026-08: $343.33.",
+    "Rides between January and March": "Total trips in 2026-01, 2026-02, 2026-03: 3.",
+    "What about takings in winter?": "Total revenue in 2025-12, 2026-01, 2026-02: $13.00.",
+    "How many rides at noon?": "Total trips at hour 12: 2.",
+    "Fares after dark": "Total fares at hour 20, 21, 22, 23, 0, 1, 2, 3, 4, 5: $10.00.",
+    "Describe Alder and give its tips": "Loud at night. Full of bars. [Alder]\nTotal tips from Alder: $4.00.",
+    "Fares near garden": "Two bars and a garden. [Alder Quay]\nTotal fares from Alder Quay: $1,000.00.",
+    "Tell me about Alder": "Loud at night. Full of bars. [Alder]",
+    "Tell me about bars around South": "Two bars and a garden. [Alder Quay]",
+    "Tell me about somewhere with bars": "Full of bars. [Alder]\nTwo bars and a garden. [Alder Quay]",
+    "Tell me about beaches around North": NO_EVIDENCE,
+}
+
+# Questions that must get no figure, with a part of the error that they get instead.
+REFUSALS = {
+    "How many trips began in St. Mary's?": "no figures for St. Mary's",
+    "How many trips began in Atlantis?": "cannot express 'atlantis'",
+    "How many trips in March 2024?": "no figures for March 2024",
+    "What was the average tip?": "cannot express 'average'",
+    "What is the median fare from Alder?": "cannot express 'median'",
+    "How many trips to Alder?": "cannot express 'to'",
+    "Fares by hour. Only in the rain.": "cannot express 'only rain'",
+    "How many is the total?": "at least one metric",
+}
+
+
+def question(number, text, embedding=(1.0, 0.0), **columns):
+    return {"question_id": number, "asked_at": at("2026-08-01"), "question": text, "embedding": embedding, **columns}
+
+
+@pytest.fixture(scope="module")
+def replies(spark, tmp_path_factory):
+    questions = [question(number, text) for number, text in enumerate([*ANSWERS, *REFUSALS, " Quit ", None])]
+    questions += [
+        question(100, "Any bars?", n_results=1),
+        question(101, "Bars, please", n_results=0),
+        question(102, "A calm garden", embedding=None, n_results=1),
+    ]
+    folder = write_datasets(tmp_path_factory.mktemp("city"), zone_questions=questions, **CITY)
+    return {row["question"]: row for row in records(answer_questions_with_tools(spark, folder))}
+
+
+@pytest.mark.parametrize("text", ANSWERS)
+def test_assistant_takes_numbers_from_metrics_and_descriptions_from_documents(replies, text):
+    assert (replies[text]["answer"], replies[text]["error"]) == (ANSWERS[text], None)
+
+
+@pytest.mark.parametrize("text", REFUSALS)
+def test_assistant_says_what_it_cannot_answer(replies, text):
+    assert replies[text]["answer"] is None and REFUSALS[text] in replies[text]["error"]
+
+
+def test_search_follows_n_results_and_needs_no_embedding(replies):
+    assert len(replies) == len(ANSWERS) + len(REFUSALS) + 3
+    assert (replies["Any bars?"]["zone_ids"], replies["A calm garden"]["zone_ids"]) == ([1], [2])
+    assert (replies["Bars, please"]["answer"], replies["Bars, please"]["error"]) == (None, NO_RESULTS_WANTED)
+
+
+def test_a_call_groups_by_what_is_narrowed_down_and_then_has_no_limit(replies):
+    reply = replies["Top 1 zones by fares in April 2026"]
+    call = [reply[name] for name in ("metrics", "group_by", "order_by", "row_limit")]
+    assert call == ["total_fares", "pickup_zone__zone_name,metric_time__month", "-total_fares", None]
+
+
+def test_evaluation_counts_true_and_matched_values_by_hand(spark, tmp_path):
+    hour = "trip__pickup_hour"
+    reviews = [
+        ("Fares and trips by hour", False, {"metrics": " total_trips,total_fares", "group_by": hour}),
+        ("Fares by hour", False, {"metrics": "total_fares,avg_fare", "group_by": hour}),
+        ("Which hour has the most trips?", False, {"metrics": "total_trips", "group_by": hour}),
+        ("Trips", False, {"metrics": "total_trips", "group_by": "pickup_zone__borough"}),
+        ("Describe Alder and give its fares", True, {"metrics": "total_fares", "group_by": "pickup_zone__zone_name"}),
+        ("Describe Alder", True, {}),
+        ("Trips", False, {"metrics": "Total_Trips"}),
+        ("How does rain affect fares?", False, {}),
+        ("exit", False, {}),
+    ]
+    rows = [question(n, text, needs_search=searches, **call) for n, (text, searches, call) in enumerate(reviews)]
+    scored = evaluate_assistant(spark, write_datasets(tmp_path, reviewed_questions=rows, **CITY))
+    assert tuples(scored.select("question_id", "kind", "true_values", "matched_values", "passed", "kind_accuracy")) == [
+        (0, "metrics", 6, 6, True, 0.25),
+        (1, "metrics", 6, 3, False, 0.25),
+        (2, "metrics", 3, 1, False, 0.25),
+        (3, "metrics", 3, 0, False, 0.25),
+        (4, "hybrid", 3, 3, True, 1.0),
+        (5, "search", 0, 0, True, 1.0),
+        (6, "neither", 0, 0, False, 0.5),
+        (7, "neither", 0, 0, True, 0.5),
+    ]
+
+
+def test_assistant_agrees_with_most_reviews(spark, data_dir):
+    passed = [row["passed"] for row in records(evaluate_assistant(spark, data_dir))]
+    assert len(passed) >= 300 and sum(passed) >= 0.9 * len(passed)
+
+
+def test_all_equally_good_documents_are_cited(spark):
+    documents = [{**zone(n, f"Z{n}"), "document": "Many bars.", "embedding": [1.0, 0.0]} for n in range(6)]
+    asked = as_frame(spark, "zone_questions", [question(1, "Any bars?")])
+    assert grounded_answers(asked, as_frame(spark, "zone_documents", documents)).first().zone_ids == list(range(6))
 
 
 def test_every_real_question_gets_an_answer_or_an_error(spark, data_dir):
     real = r"FROM zone_questions WHERE lower(trim(question, E' \t\r\n')) NOT IN ('', 'quit', 'exit')"
     rows = records(answer_questions_with_tools(spark, data_dir).orderBy("question_id"))
     assert [row["question_id"] for row in rows] == sorted(run_sql(data_dir, real)["question_id"].to_pylist())
-    assert all((row["answer"] is None) != (row["error"] is None) for row in rows)
+    for row in rows:
+        used_both_tools = row["searched"] and row["metrics"]
+        assert row["answer"] or row["error"]
+        assert used_both_tools or not (row["answer"] and row["error"])
     assert sum(row["error"] is not None for row in rows) < 0.05 * len(rows)
 
 

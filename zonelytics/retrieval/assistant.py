@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.learning.text_models import fit_router
 from zonelytics.metrics.layer import MetricLayer
+from zonelytics.operators.joins import join_lookup
 from zonelytics.periods import REPORT_DATE, Period, reporting_window
+from zonelytics.retrieval.encoder import SEARCH_DIMENSIONS, TextEncoder
 from zonelytics.retrieval.grounding import ModelFactory, grounded_answers, real_questions
-from zonelytics.retrieval.metric_calls import answer_with_metrics
+from zonelytics.retrieval.metric_calls import CALL_COLUMNS, answer_with_metrics, plan_tools
 from zonelytics.retrieval.search import DEFAULT_RESULTS
 from zonelytics.sources.datasets import read_dataset
 from zonelytics.sources.scratch import materialize
 
-NO_EMBEDDING = "The question has no embedding, so the zone documents could not be searched."
+NO_RESULTS_WANTED = "The question asks for no documents, so there is nothing to describe from."
 
 
 def answer_questions(
@@ -28,30 +28,57 @@ def answer_questions(
     window: Period,
     model: ModelFactory | None = None,
 ) -> DataFrame:
-    """Route each question to the `metrics` or the `search` tool, and answer it with that tool.
+    """Answer each question with the zone search, the metric tool or both.
 
-    The router learns from the questions that have a `tool_label`. Each row shows the `tool_calls` that
-    were made, and either an `answer` or the `error` of the tool; one failure never stops the rest.
+    Each row shows the call of the metric tool, whether the documents were `searched`, the `answer` with the
+    `zone_ids` that it cites, and an `error` for whatever part couldn't be answered. One failure never stops the rest.
     """
-    asked = real_questions(questions)
-    routed = materialize(fit_router(asked).predict(asked.select("question_id", "question", "embedding"), "tool"))
-    numeric = answer_with_metrics(routed.where("tool = 'metrics'"), layer, zones, window)
-
-    searching = routed.where("tool = 'search'")
-    described = grounded_answers(searching, documents, DEFAULT_RESULTS, model).drop("question")
-    unsearchable = searching.where("embedding IS NULL").select("question_id", F.lit(NO_EMBEDDING).alias("error"))
-    descriptive = described.unionByName(unsearchable, allowMissingColumns=True).withColumn(
-        "tool_calls", F.lit([json.dumps({"n_results": DEFAULT_RESULTS})])
-    )
-    return routed.join(descriptive.unionByName(numeric, allowMissingColumns=True), "question_id").select(
-        "question_id", "question", "tool", "tool_calls", "answer", "zone_ids", "error"
+    asked = real_questions(questions).select("question_id", "question", "n_results", "embedding")
+    planned = materialize(plan_tools(asked, zones, window))
+    described = materialize(_describe(planned.where("searched"), documents, model))
+
+    cited = described.select("question_id", F.explode("zone_ids").alias("zone_id"))
+    names = join_lookup(cited, documents.select("zone_id", "zone_name"), ["zone_id"])
+    found = names.groupBy("question_id").agg(F.collect_set("zone_name").alias("found_zones"))
+    numeric = planned.where("metrics IS NOT NULL OR intent.problem IS NOT NULL").join(found, "question_id", "left")
+    zone_rows = materialize(layer.load_zones())
+    figures = answer_with_metrics(numeric, MetricLayer(layer.trips, lambda: zone_rows), zones)
+
+    def joined(*parts: Column | str) -> Column:
+        return F.nullif(F.concat_ws("\n", *parts), F.lit(""))
+
+    wants_nothing = F.when(F.col("searched") & (F.col("n_results") < 1), NO_RESULTS_WANTED)
+    return (
+        planned.join(described, "question_id", "left")
+        .join(figures.toDF("question_id", "figures", "metric_error"), "question_id", "left")
+        .select(
+            "question_id",
+            "question",
+            *CALL_COLUMNS,
+            "searched",
+            joined("answer", "figures").alias("answer"),
+            "zone_ids",
+            joined("error", wants_nothing, "metric_error").alias("error"),
+        )
     )
 
 
+def _describe(questions: DataFrame, documents: DataFrame, model: ModelFactory | None) -> DataFrame:
+    """Answer from each question's `n_results` nearest documents: by its embedding, or by its words if it has none."""
+    wanted = F.coalesce("n_results", F.lit(DEFAULT_RESULTS))
+    answers = grounded_answers(questions, documents, wanted, model)
+    if not (typed := questions.where("embedding IS NULL")).isEmpty():
+        encode = TextEncoder.fit(documents, "document", SEARCH_DIMENSIONS)
+        sides = (typed, "question"), (documents, "document")
+        encoded = (rows.withColumn("embedding", encode(F.col(text))) for rows, text in sides)
+        answers = answers.unionByName(grounded_answers(*encoded, wanted, model))
+    return answers.drop("question")
+
+
 def answer_questions_with_tools(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE, model: ModelFactory | None = None
 ) -> DataFrame:
-    """Answer every question of a data folder with the metric layer or the zone search."""
+    """Answer every question of a data folder with the metric layer and the zone search."""
     return answer_questions(
         read_dataset(spark, data_dir, "zone_questions"),
         read_dataset(spark, data_dir, "zone_documents"),

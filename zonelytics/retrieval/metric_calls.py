@@ -1,11 +1,12 @@
-"""Turning questions about numbers into calls of the metric layer, and the results into sentences."""
+"""Choosing the tools for questions, and putting the metric tool's figures into sentences."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from zonelytics.functions.text import wording, words
 from zonelytics.metrics.batch import answer_requests
@@ -13,161 +14,160 @@ from zonelytics.metrics.definitions import DIMENSIONS, METRICS
 from zonelytics.metrics.layer import MetricLayer
 from zonelytics.operators.joins import join_lookup
 from zonelytics.periods import Period
+from zonelytics.retrieval.phrases import BOROUGH, DAY, HOUR, MONTH, PAYMENT, ZONE, read_intent
 from zonelytics.sources.scratch import materialize
 
-MONTH, ZONE, BOROUGH = "metric_time__month", "pickup_zone__zone_name", "pickup_zone__borough"
-
-# The words that ask for each metric and each breakdown. The first entry that matches wins.
-METRIC_CUES = {
-    "avg_tip_pct": "tip (share|rate|percent|percentage)|tipping|tip best|generous",
-    "total_tip_amount": "tips?",
-    "avg_fare": "(average|mean|typical) fares?|expensive|cheapest",
-    "total_fares": "fares?",
-    "total_revenue": "revenue|earnings|income",
-    "total_trips": "trips?|rides?|pickups?|busiest|quietest",
-}
-BREAKDOWN_CUES = {
-    "trip__payment_type": "payment|cash|card",
-    "trip__pickup_hour": "hours?|hourly|morning|noon|afternoon|evening|night|dark",
-    ZONE: "zones|(which|what|per|by|each|busiest) zone",
-    BOROUGH: "boroughs|(which|what|per|by|each|busiest) borough",
-    "pickup_zone__nightlife_tier": "nightlife|tiers?",
-    MONTH: "months?|monthly|since|trend|winter|spring|summer|autumn",
-    "metric_time__day": "days?|daily",
-}
-HIGHEST_CUE = "top|highest|most|best|busiest|largest"
-LOWEST_CUE = "bottom|lowest|least|fewest|worst|quietest|cheapest"
-# Conditions that no governed dimension can express.
-UNSUPPORTED_CUE = "near|weekends?|weekdays?|holidays?"
-
-COUNT_WORDS = "one two three four five six seven eight nine ten".split()
-MONTH_WORDS = "january february march april may june july august september october november december".split()
-DEFAULT_RANKING = 5
-
-CAVEAT = "The governed metrics cannot be narrowed down by '%s', so that part of the question was left out."
-
-_CALL = ("metrics", "group_by", "order_by", "row_limit", "filters")
-
-
-def _first_said(cues: Mapping[str, str]) -> Column:
-    """The first name whose cue occurs in the `wording`."""
-    branches = " ".join(f"WHEN wording RLIKE ' ({cue}) ' THEN '{name}'" for name, cue in cues.items())
-    return F.expr(f"CASE {branches} END")
-
-
-def _places_named(wordings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per wording, the zones and boroughs that it names, less any whose name is just part of another's."""
-    names = (
-        zones.selectExpr(f"stack(2, '{ZONE}', zone_name, '{BOROUGH}', borough) AS (dimension, name)")
-        .distinct()
-        .withColumns({"word": F.get(words("name"), 0), "phrase": wording("name")})
-    )
-    each_word = wordings.withColumn("word", F.explode(F.array_distinct(F.split(F.trim("wording"), " "))))
+CALL_COLUMNS = ("metrics", "group_by", "order_by", "row_limit")
 
-    def is_whole_name(place: Column) -> Column:
-        longer = F.array_remove("places.phrase", place["phrase"])
-        return ~F.exists(longer, lambda phrase: phrase.contains(place["phrase"]))
+ROWS_PER_ANSWER = 10_000
+TOO_MANY_ROWS = "The result has more than %d rows, which is too many for an answer. Export it as CSV."
+NO_ZONES_FOUND = "The search found no zones of that kind, so there is nothing to give figures for."
+PLACE_AND_KIND = "Ask either about a named place or about a kind of zone."
+UNGOVERNED_PLACE = "The governed metrics have no figures for %s: the zone dimension doesn't hold it under that name."
 
-    return (
-        join_lookup(each_word, names, ["word"])
-        .where(F.col("wording").contains(F.col("phrase")))
-        .groupBy("wording")
-        .agg(F.collect_list(F.struct("dimension", "name", "phrase")).alias("places"))
-        .select("wording", F.inline(F.filter("places", is_whole_name)))
-    )
+_INTENT_SCHEMA = (
+    "searches boolean, metrics array<string>, breakdown array<string>, filters map<string,array<string>>, "
+    "places array<int>, is_about_found_zones boolean, order_by string, row_limit int, problem string"
+)
 
 
-def plan_calls(wordings: DataFrame, zones: DataFrame, window: Period) -> DataFrame:
-    """One call per distinct `wording` and place that it names, or one for the whole city if it names none."""
-    months = {day.isoformat(): f"in {MONTH_WORDS[day.month - 1]}" for day in window.dates() if day.day == 1}
-    place_filters = (F.when(F.col("dimension") == dimension, F.col("name")) for dimension in (ZONE, BOROUGH))
-    filters = F.map_from_arrays(F.lit([ZONE, BOROUGH, MONTH]), F.array(*place_filters, _first_said(months)))
+def plan_tools(questions: DataFrame, zones: DataFrame, window: Period) -> DataFrame:
+    """Add to each `question` whether it is `searched` for, its call of the metric tool if any, and its `intent`.
 
-    count_word = F.regexp_extract("wording", r" (?:top|bottom) (\S+) ", 1)
-    spelt = F.nullifzero(F.array_position(F.lit(COUNT_WORDS), count_word))
-    ranked = F.coalesce(count_word.try_cast("int"), spelt, F.when(count_word != "", DEFAULT_RANKING), F.lit(1))
-    direction = F.when(F.col("group_by").isNotNull(), _first_said({"": LOWEST_CUE, "-": HIGHEST_CUE}))
-    return (
-        wordings.join(_places_named(wordings, zones), "wording", "left")
-        .withColumns({"metrics": _first_said(METRIC_CUES), "group_by": _first_said(BREAKDOWN_CUES)})
-        .withColumns(
-            {
-                "order_by": F.concat(direction, "metrics"),
-                "row_limit": F.when(direction.isNotNull(), ranked.cast("int")),
-                "filters": F.map_filter(filters, lambda _, value: value.isNotNull()),
-            }
+    The call groups by what the question breaks down by and also by what it narrows down, so that its result holds
+    the rows that the answer is read from. Equal questions are planned once.
+    """
+    days, schema = window.dates(), StructType.fromDDL(_INTENT_SCHEMA)
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def intent_of(texts: pa.Array, names: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), names.to_pylist())
+        return pa.array([vars(read_intent(text, places or [], days)) for text, places in pairs], arrow_type)
+
+    distinct = questions.select("question").distinct()
+    located = distinct.join(_places_named(distinct, zones), "question", "left")
+    read = located.withColumn("intent", intent_of("question", "places.name"))
+    by_found_zone = f"if(intent.is_about_found_zones, array('{ZONE}'), array())"
+    narrowed = f"places.dimension || map_keys(intent.filters) || {by_found_zone}"
+    plans = (
+        read.selectExpr("question", "intent", "transform(intent.places, at -> places[at]) AS places")
+        .selectExpr("*", f"{narrowed} AS narrowed")
+        .selectExpr(
+            "* EXCEPT (narrowed)",
+            "intent.searches AS searched",
+            "nullif(array_join(intent.metrics, ','), '') AS metrics",
+            "nullif(array_join(array_union(intent.breakdown, narrowed), ','), '') AS group_by",
+            "intent.order_by",
+            "if(size(narrowed) = 0, intent.row_limit, NULL) AS row_limit",
         )
-        .select("wording", F.to_json(F.struct(*_CALL)).alias("request_id"), *_CALL)
     )
+    return join_lookup(questions, plans, ["question"])
 
 
-def _figures(results: DataFrame) -> DataFrame:
-    """Each call's rows as one array. A call has one dimension at most, so a few hundred rows at most."""
-    dollars = F.coalesce("total_revenue", "total_fares", "total_tip_amount", "avg_fare")
-    amount = F.coalesce(
-        F.format_number("total_trips", 0),
-        F.concat(F.format_number(F.col("avg_tip_pct") * 100, 1), F.lit("%")),
-        F.concat(F.lit("$"), F.format_number(dollars, 2)),
-        F.lit("unknown"),
-    )
-    group = F.coalesce(*(F.col(name).cast("string") for name in DIMENSIONS), F.lit("unknown"))
-    rows = F.sort_array(F.collect_list(F.struct("row_no", group.alias("group"), amount.alias("amount"))))
-    return results.groupBy("request_id").agg(rows.alias("figures"))
-
+def _place_names(zones: DataFrame) -> DataFrame:
+    names = zones.selectExpr("zone_id", f"stack(2, '{ZONE}', zone_name, '{BOROUGH}', borough) AS (dimension, name)")
+    return names.where("name IS NOT NULL")
 
-def _sentence() -> Column:
-    """A call and its `figures` in words, such as `Total trips from Alder by hour: 8 = 12; 9 = 30.`"""
 
-    def label_of(column: str, definitions: Mapping) -> Column:
-        branches = " ".join(f"WHEN '{name}' THEN '{item.label}'" for name, item in definitions.items())
-        return F.expr(f"CASE {column} {branches} END")
+def _places_named(questions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per question, the zones and boroughs whose name occurs in it."""
+    names = _place_names(zones).drop("zone_id").distinct()
+    names = names.withColumns({"word": F.get(words("name"), 0), "phrase": wording("name")})
+    each_word = questions.withColumn("word", F.explode(F.array_distinct(words("question"))))
+    named = join_lookup(each_word, names, ["word"]).where(wording("question").contains(F.col("phrase")))
+    return named.groupBy("question").agg(F.sort_array(F.collect_list(F.struct("dimension", "name"))).alias("places"))
 
-    def part(words_before: str, value: Column) -> Column:
-        return F.concat(F.lit(words_before), value)
 
-    filters, is_grouped = F.col("filters"), F.col("group_by").isNotNull()
-    ranking = F.when(F.col("order_by").startswith("-"), "(highest ").otherwise("(lowest ")
-    subject = F.concat_ws(
-        " ",
-        label_of("metrics", METRICS),
-        part("from ", F.coalesce(filters[ZONE], filters[BOROUGH])),
-        part("in ", F.substring_index(filters[MONTH], "-", 2)),
-        part("by ", label_of("group_by", DIMENSIONS)),
-        F.concat(ranking, "row_limit", F.lit(")")),
-    )
-    figures = F.transform("figures", lambda row: F.concat_ws(" = ", F.when(is_grouped, row["group"]), row["amount"]))
-    return F.format_string("%s: %s.", subject, F.coalesce(F.array_join(figures, "; "), F.lit("no trips")))
+def _ungoverned_places(zones: DataFrame, layer: MetricLayer) -> DataFrame:
+    """The names of zones that the zone dimension lacks or names otherwise, and of boroughs that it lacks wholly."""
+    governed = _place_names(layer.load_zones()).withColumn("is_governed", F.lit(True))
+    coverage = _place_names(zones).join(governed, ["zone_id", "dimension", "name"], "left").groupBy("dimension", "name")
+    counted = coverage.agg(F.count("is_governed").alias("governed"), F.count("*").alias("rows"))
+    missing = counted.where(f"governed = 0 OR (dimension = '{ZONE}' AND governed < rows)")
+    return missing.select("dimension", "name", F.format_string(UNGOVERNED_PLACE, "name").alias("place_problem"))
 
 
-def answer_with_metrics(questions: DataFrame, layer: MetricLayer, zones: DataFrame, window: Period) -> DataFrame:
-    """Per question: the `tool_calls` made for it, as JSON, and its `answer` or the metric layer's `error`.
+def answer_with_metrics(
+    planned: DataFrame, layer: MetricLayer, zones: DataFrame, rows_per_answer: int = ROWS_PER_ANSWER
+) -> DataFrame:
+    """Per `question_id` of planned questions: its figures as an `answer`, or the `error` that prevents one.
 
-    Equal wordings are planned once and equal calls are run once, all from a single scan of the trips.
+    `found_zones` names the zones that the search found for a question such as `fares near bars`. Equal
+    readings are made once, and all from a single scan of the trips.
     """
-    worded = questions.select("question_id", wording("question").alias("wording"))
-    calls = materialize(plan_calls(worded.select("wording").distinct(), zones, window))
-    distinct_calls = calls.drop("wording").dropDuplicates(["request_id"])
-    answers = answer_requests(layer, distinct_calls)
-    outcomes = (
-        distinct_calls.join(_figures(answers.results), "request_id", "left")
-        .join(answers.rejected, "request_id", "left")
-        .select("request_id", _sentence().alias("sentence"), "error")
+    found = f"transform(found_zones, name -> struct('{ZONE}' AS dimension, name))"
+    places = f"inline_outer(if(intent.is_about_found_zones, {found}, places))"
+    each_place = planned.selectExpr("question_id", "intent.*", places, "size(places) AS named")
+    problem = F.coalesce(
+        "problem",
+        F.when(F.col("is_about_found_zones") & (F.col("named") > 0), PLACE_AND_KIND),
+        F.when(F.col("is_about_found_zones") & F.isnull("name"), NO_ZONES_FOUND),
+        "place_problem",
+    )
+    readings = join_lookup(each_place, _ungoverned_places(zones, layer), ["dimension", "name"], "left").select(
+        "question_id",
+        problem.alias("problem"),
+        F.array_join("metrics", ",").alias("metrics"),
+        F.array_join("breakdown", ",").alias("group_by"),
+        "order_by",
+        "row_limit",
+        F.expr("if(name IS NULL, filters, map_concat(filters, map(dimension, array(name)))) AS filters"),
     )
+    readings = materialize(readings.withColumn("request_id", F.md5(F.to_json(F.struct(*CALL_COLUMNS, "filters")))))
+    requests = readings.where("problem IS NULL").drop("question_id", "problem").dropDuplicates(["request_id"])
+    rows = answer_requests(layer, requests).results.where(F.col("row_no") <= rows_per_answer + 1)
+    figures = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(*rows.columns[1:]))).alias("figures"))
+    outcomes = requests.join(figures, "request_id", "left").select(
+        "request_id",
+        _sentence().alias("sentence"),
+        F.when(F.size("figures") > rows_per_answer, TOO_MANY_ROWS % rows_per_answer).alias("overflow"),
+    )
+    error = F.coalesce("problem", "overflow")
 
-    unsupported = F.regexp_extract("wording", f" ({UNSUPPORTED_CUE}) ", 1)
-    caveat = F.when(unsupported != "", F.format_string(CAVEAT, unsupported))
-    replies = (
-        join_lookup(calls, outcomes, ["request_id"])
-        .groupBy("wording")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("request_id", "sentence"))).alias("calls"),
-            F.min("error").alias("error"),
-        )
-        .select(
-            "wording",
-            F.col("calls.request_id").alias("tool_calls"),
-            F.when(F.isnull("error"), F.concat_ws("\n", "calls.sentence", caveat)).alias("answer"),
-            "error",
+    def lines(values: Column) -> Column:
+        return F.nullif(F.array_join(F.sort_array(F.collect_set(values)), "\n"), F.lit(""))
+
+    return (
+        join_lookup(readings, outcomes, ["request_id"], "left")
+        .groupBy("question_id")
+        .agg(lines(F.when(error.isNull(), F.col("sentence"))).alias("answer"), lines(error).alias("error"))
+    )
+
+
+def _sentence() -> Column:
+    """A reading and its `figures` in words, such as `Total trips from Alder by hour: 8 = 12; 9 = 30.`"""
+
+    def listed(column: str, texts: dict[str, Column], separator: str) -> Column:
+        asked = (F.when(F.find_in_set(F.lit(name), column) > 0, text) for name, text in texts.items())
+        return F.concat_ws(separator, *asked)
+
+    def part(words_before: str, value: Column) -> Column:
+        return F.concat(F.lit(words_before), F.nullif(value, F.lit("")))
+
+    def printed(row: Column) -> Column:
+        amounts = {name: F.concat(F.lit("$"), F.format_number(row[name], 2)) for name in METRICS}
+        amounts["total_trips"] = F.format_number(row["total_trips"], 0)
+        amounts["avg_tip_pct"] = F.concat(F.format_number(row["avg_tip_pct"] * 100, 1), F.lit("%"))
+        values = {name: row[name].cast("string") for name in DIMENSIONS}
+        group, amount = (
+            listed(column, {name: F.coalesce(text, F.lit("unknown")) for name, text in texts.items()}, separator)
+            for column, texts, separator in (("group_by", values, ", "), ("metrics", amounts, " and "))
         )
+        return F.concat_ws(" = ", F.nullif(group, F.lit("")), amount)
+
+    filters = F.col("filters")
+    weekdays = F.array_distinct(F.transform(filters[DAY], lambda day: F.dayname(day.cast("date"))))
+    subject = F.concat_ws(
+        " ",
+        listed("metrics", {name: F.lit(metric.label) for name, metric in METRICS.items()}, " and "),
+        part("from ", F.coalesce(filters[ZONE], filters[BOROUGH])[0]),
+        part("in ", F.array_join(F.transform(filters[MONTH], lambda month: F.substring(month, 1, 7)), ", ")),
+        part("on ", F.array_join(weekdays, ", ")),
+        part("at hour ", F.array_join(filters[HOUR], ", ")),
+        part("with payment type ", F.array_join(filters[PAYMENT], ", ")),
+        part("by ", listed("group_by", {name: F.lit(by.label) for name, by in DIMENSIONS.items()}, " and ")),
+        F.concat(F.when(F.col("order_by").startswith("-"), "(highest ").otherwise("(lowest "), "row_limit", F.lit(")")),
     )
-    return join_lookup(worded, replies, ["wording"]).drop("wording")
+    figures = F.array_join(F.transform("figures", printed), "; ")
+    return F.format_string("%s: %s.", subject, F.coalesce(figures, F.lit("no trips")))
