@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import BAR, as_frame, place, trip, tuples, write_file, zone
+from tests.support import BAR, as_frame, place, records, trip, tuples, update, write_datasets, write_file, zone
 from zonelytics.ingest.raw_trips import RawTripTable
 from zonelytics.models.incremental import revise_daily_mart
 from zonelytics.models.profiles import compose_profiles, gather_facts
@@ -13,7 +13,10 @@ from zonelytics.models.trip_marts import summarize_days, summarize_pickup_zones
 from zonelytics.models.venue_marts import VENUE_COUNTS
 from zonelytics.periods import REPORT_DATE, reporting_window
 from zonelytics.plans.build import BuildError, RawSources, build_all, build_gated
+from zonelytics.plans.catalogue import model_catalogue
 from zonelytics.plans.refresh import refresh
+from zonelytics.plans.venue_refresh import refresh_venues
+from zonelytics.retrieval.stores import DocumentStore
 from zonelytics.sources.datasets import literal_rows
 from zonelytics.sources.tables import Table
 
@@ -156,3 +159,45 @@ def test_refresh_records_how_each_run_ended(spark, tmp_path, sources):
         ("failed", "test"),
     ]
     assert runs[-1].problems == ["raw.pickup_not_null", "raw.dropoff_not_null"]
+
+
+def test_catalogue_describes_every_column_with_its_tests_and_nulls(spark, tmp_path):
+    trips = [trip(), trip(tip_amount=None)]
+    folder = write_datasets(tmp_path, yellow_trips=trips, places=[place("a")], taxi_zones=[zone(1)])
+    entries = {(row["model"], row["column_name"]): row for row in records(model_catalogue(spark, folder))}
+    assert len(entries) == 11 + 9 + 4 + 5 + 6 + 10 + 1
+    assert all(row["model_description"] and row["column_description"] for row in entries.values())
+    assert {key: row["tests"] for key, row in entries.items() if row["tests"]} == {
+        ("stage_trips", "pickup_at"): ["not_null"],
+        ("stage_trips", "fare_amount"): ["accepted_range"],
+        ("stage_trips", "trip_distance"): ["accepted_range"],
+        ("daily_trip_metrics", "trip_date"): ["not_null", "unique"],
+    }
+    tips, bars = entries["stage_trips", "tip_amount"], entries["zone_venue_counts", "bar_venues"]
+    assert (tips["materialized"], tips["upstream_models"], tips["row_count"], tips["null_rows"]) == ("view", [], 2, 1)
+    assert (bars["materialized"], bars["upstream_models"]) == ("table", ["stage_venues", "stage_zones"])
+    assert all(row.comment for row in spark.sql("DESCRIBE zone_venue_counts").collect())
+
+
+def test_monthly_run_can_stop_resume_and_repeat(spark, tmp_path):
+    write_file(tmp_path / "release" / "0.parquet", "places", [place("a"), place("b", lon=-73.85)])
+    zones = as_frame(spark, "taxi_zones", [zone(1), zone(2, "Birch", box=(-73.9, 40.7, -73.8, 40.8))])
+    stats = summarize_pickup_zones(clean_trips(as_frame(spark, "yellow_trips", [trip()]), WINDOW))
+    store, venues = DocumentStore(Table(spark, f"{tmp_path}/store"), "zone_id"), Table(spark, f"{tmp_path}/venues")
+    changes = [update(1, "2026-08-09", "b", is_deleted=True), update(2, "2026-08-09", "c", labels=[BAR])]
+    changes = as_frame(spark, "place_updates", changes)
+
+    def run(store, updates=None):
+        release, extract, models = (f"{tmp_path}/{name}" for name in ("release", "city", "models"))
+        done = refresh_venues(release, extract, venues, zones, stats, models, store, updates)
+        return done.profiles, tuples(done.zones.drop("document"))
+
+    assert run(store) == (2, [(1, "inserted", 1, 0), (2, "inserted", 1, 0)])
+    first = tuples(store.searchable())
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run(replace(store, encode=lambda _: F.raise_error("stopped on purpose").cast("array<float>")), changes)
+    assert tuples(store.searchable()) == first
+    assert run(store, changes) == (1, [(1, "changed", 2, 1), (2, "stale", 0, 0)])
+    assert run(store, changes) == (1, [(1, "unchanged", 2, 1), (2, "stale", 0, 0)])
+    assert tuples(store.searchable())[1] == first[1]
+    assert Table(spark, f"{tmp_path}/models/zone_venue_counts").read().schema["bar_venues"].metadata["comment"]

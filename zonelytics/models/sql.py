@@ -122,7 +122,9 @@ VENUE_MATCHES_SQL = matches_of(STAGE_VENUES_SQL)
 
 MATCH_VENUES_TO_ZONES_SQL = f"SELECT venue_id, zone_id, zone_name, borough FROM ({VENUE_MATCHES_SQL})"
 
-ZONE_VENUE_COUNTS_SQL = f"""
+
+def venue_counts_of(matches: str) -> str:
+    return f"""
 SELECT zone_id, zone_name, borough, count(*) AS total_venues,
        count(*) FILTER ({has_label("Dining and Drinking")}) AS dining_venues,
        count(*) FILTER ({IS_BAR}) AS bar_venues,
@@ -130,9 +132,12 @@ SELECT zone_id, zone_name, borough, count(*) AS total_venues,
        count(*) FILTER ({has_label("Retail")}) AS retail_venues,
        count(*) FILTER ({IS_LODGING}) AS lodging_venues,
        count(*) FILTER ({has_label("Arts and Entertainment")}) AS entertainment_venues
-FROM ({VENUE_MATCHES_SQL}) GROUP BY ALL
+FROM ({matches}) GROUP BY ALL
 """
 
+
+ZONE_VENUE_COUNTS_SQL = venue_counts_of(VENUE_MATCHES_SQL)
+
 ZONE_LABELS_SQL = "SELECT zone_id, min(zone_name) AS zone_name, min(borough) AS borough FROM taxi_zones GROUP BY 1"
 
 
@@ -158,7 +163,9 @@ FROM ({ZONE_DIMENSION_SQL}) AS a FULL JOIN ({UPDATED_ZONE_DIMENSION_SQL}) AS b U
 LEFT JOIN ({ZONE_TRIP_STATS_SQL}) USING (zone_id)
 """
 
-ZONE_PROFILE_FACTS_SQL = f"""
+
+def facts_of(venue_counts: str) -> str:
+    return f"""
 SELECT *, concat_ws(', ',
     if(bar_venues >= 150, 'one of the city''s busiest nightlife and bar districts', NULL),
     if(bar_venues BETWEEN 50 AND 149, 'an active nightlife scene', NULL),
@@ -167,10 +174,12 @@ SELECT *, concat_ws(', ',
     if(entertainment_venues >= 150, 'rich in arts and entertainment', NULL),
     if(dining_venues >= 800, 'a dining destination', NULL)
 ) AS tags
-FROM ({ZONE_VENUE_COUNTS_SQL}) LEFT JOIN ({ZONE_TRIP_STATS_SQL}) USING (zone_id)
+FROM ({venue_counts}) LEFT JOIN ({ZONE_TRIP_STATS_SQL}) USING (zone_id)
 """
 
-ZONE_PROFILE_TEXT_SQL = f"""
+
+def profiles_of(facts: str) -> str:
+    return f"""
 SELECT zone_id, zone_name, borough,
     printf('%s is a taxi zone in %s. ', coalesce(zone_name, 'unknown'), coalesce(borough, 'unknown'))
     || printf('It has %d venues: %d bars, %d dining spots, %d offices, %d retail stores, %d hotels or lodging, '
@@ -182,5 +191,10 @@ SELECT zone_id, zone_name, borough,
                || 'average tip of %s%%, and average trip distance of %s miles.', total_trips, late_night_trips,
                avg_fare::VARCHAR, coalesce((avg_tip_pct + 0)::VARCHAR, 'unknown'), avg_distance::VARCHAR),
         'It saw no meaningful taxi pickup activity in the last year.') AS document
-FROM ({ZONE_PROFILE_FACTS_SQL})
+FROM ({facts})
 """
+
+
+ZONE_PROFILE_FACTS_SQL = facts_of(ZONE_VENUE_COUNTS_SQL)
+
+ZONE_PROFILE_TEXT_SQL = profiles_of(ZONE_PROFILE_FACTS_SQL)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from zonelytics.ingest.venues import release_venues
 from zonelytics.ingest.zones import parse_zones
+from zonelytics.models import descriptions
 from zonelytics.models.profiles import compose_profiles
 from zonelytics.models.staging import clean_trips, clean_venues
 from zonelytics.models.trip_marts import date_spine, summarize_days, summarize_pickup_zones
@@ -56,34 +58,46 @@ class Model:
     materialized: Literal["view", "table"]
     reads: Sequence[str]
     define: Callable[..., DataFrame]
+    description: descriptions.Description
+
+    def rows(self, relations: Mapping[str, DataFrame]) -> DataFrame:
+        return self.description.attach(self.define(*(relations[name] for name in self.reads)))
+
+
+VENUE_STAGING = [
+    Model("stage_venues", "view", ["raw_venues"], clean_venues, descriptions.STAGE_VENUES),
+    Model("stage_zones", "view", ["raw_zones"], parse_zones, descriptions.STAGE_ZONES),
+]
+VENUE_MART = Model(
+    "zone_venue_counts",
+    "table",
+    ["stage_venues", "stage_zones"],
+    lambda venues, zones: count_zone_venues(venues, index_zones(zones)),
+    descriptions.ZONE_VENUE_COUNTS,
+)
+PROFILE_LAYER = [
+    Model(
+        "zone_profiles", "table", ["zone_venue_counts", "zone_trip_stats"], compose_profiles, descriptions.ZONE_PROFILES
+    )
+]
 
 
 def staging_layer(run_date: date) -> list[Model]:
     """The views over the raw tables."""
-    return [
-        Model("stage_trips", "view", ["raw_trips"], lambda raw: clean_trips(raw, reporting_window(run_date))),
-        Model("stage_venues", "view", ["raw_venues"], clean_venues),
-        Model("stage_zones", "view", ["raw_zones"], parse_zones),
-    ]
+    trips = partial(clean_trips, window=reporting_window(run_date))
+    return [Model("stage_trips", "view", ["raw_trips"], trips, descriptions.STAGE_TRIPS), *VENUE_STAGING]
 
 
 def mart_layer(spark: SparkSession) -> list[Model]:
     """The tables over the staging views."""
-
-    def count_venues(venues: DataFrame, zones: DataFrame) -> DataFrame:
-        return count_zone_venues(venues, index_zones(zones))
-
     return [
-        Model("daily_trip_metrics", "table", ["stage_trips"], summarize_days),
-        Model("zone_trip_stats", "table", ["stage_trips"], summarize_pickup_zones),
-        Model("zone_venue_counts", "table", ["stage_venues", "stage_zones"], count_venues),
-        Model("date_spine", "table", [], lambda: date_spine(spark)),
+        Model("daily_trip_metrics", "table", ["stage_trips"], summarize_days, descriptions.DAILY_TRIP_METRICS),
+        Model("zone_trip_stats", "table", ["stage_trips"], summarize_pickup_zones, descriptions.ZONE_TRIP_STATS),
+        VENUE_MART,
+        Model("date_spine", "table", [], lambda: date_spine(spark), descriptions.DATE_SPINE),
     ]
 
 
-PROFILE_LAYER = [Model("zone_profiles", "table", ["zone_venue_counts", "zone_trip_stats"], compose_profiles)]
-
-
 @dataclass
 class Build:
     """One run over the models, and what came of each.
@@ -138,7 +152,7 @@ class Build:
 
     def _build(self, model: Model) -> None:
         try:
-            rows = model.define(*(self.relations[name] for name in model.reads))
+            rows = model.rows(self.relations)
             if model.materialized == "table":
                 rows = Table(self.spark, f"{self.output_dir}/{model.name}").replace(rows)
             rows.createOrReplaceTempView(model.name)
@@ -175,7 +189,7 @@ def attach_models(sources: RawSources, output_dir: str, run_date: date) -> None:
     """Make the staging views, and the tables that an earlier build wrote, queryable by name in this session."""
     spark = sources.raw_trips.sparkSession
     for model in staging_layer(run_date):
-        model.define(*(getattr(sources, name) for name in model.reads)).createOrReplaceTempView(model.name)
+        model.rows(vars(sources)).createOrReplaceTempView(model.name)
     for model in [*mart_layer(spark), *PROFILE_LAYER]:
         if (table := Table(spark, f"{output_dir}/{model.name}")).exists():
             table.read().createOrReplaceTempView(model.name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,11 +21,13 @@ class DataTestError(RuntimeError):
 
 @dataclass(frozen=True)
 class Forbid:
-    """Every row for which the SQL `condition` is true is a failure."""
+    """Every row for which the SQL `condition` is true is a failure. `column` and `kind` are for the catalogue."""
 
     name: str
     condition: str
     severity: Severity = "error"
+    column: str | None = None
+    kind: str = "custom"
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,14 @@ class Unique:
     name: str
     column: str
     severity: Severity = "error"
+    kind: ClassVar[str] = "unique"
 
 
 Check = Forbid | Unique
 
 
 def not_null(name: str, column: str, severity: Severity = "error") -> Forbid:
-    return Forbid(name, f"{column} IS NULL", severity)
+    return Forbid(name, f"{column} IS NULL", severity, column, "not_null")
 
 
 def in_range(
@@ -51,7 +54,7 @@ def in_range(
     outside = [f"{column} {sign} {bound}" for sign, bound in (("<", low), (">", high)) if bound is not None]
     if not outside:
         raise ValueError(f"{name} needs a lower or an upper bound")
-    return Forbid(name, " OR ".join(outside), severity)
+    return Forbid(name, " OR ".join(outside), severity, column, "accepted_range")
 
 
 def run_checks(rows: DataFrame, layer: str, checks: Sequence[Check]) -> DataFrame:
