@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql
-from zonelytics.analytics import demand, estimates, flows, proximity, venue_mix
+from zonelytics.analytics import demand, estimates, flows, listings, proximity, venue_mix
 from zonelytics.analytics import sql as analytics_sql
-from zonelytics.ingest import reissues, trip_loads, venues, zones
+from zonelytics.ingest import history, reissues, trip_loads, venues, zones
 from zonelytics.ingest import sql as ingest_sql
 from zonelytics.metrics import batch, export, reports, requests
 from zonelytics.metrics import sql as metrics_sql
@@ -27,6 +27,8 @@ STATED_QUERIES = {
     reissues.replace_reissued_months: ingest_sql.REPLACE_REISSUED_MONTHS_SQL,
     trip_loads.apply_trip_retention: ingest_sql.APPLY_TRIP_RETENTION_SQL,
     venues.merge_place_updates: ingest_sql.MERGE_PLACE_UPDATES_SQL,
+    history.venue_history: ingest_sql.VENUE_HISTORY_SQL,
+    listings.resolve_venue_listings: analytics_sql.RESOLVE_VENUE_LISTINGS_SQL,
     zones.load_zone_polygons: ingest_sql.LOAD_ZONE_POLYGONS_SQL,
     incremental.merge_daily_metrics: models_sql.MERGE_DAILY_METRICS_SQL,
     incremental.zone_tier_changes: models_sql.ZONE_TIER_CHANGES_SQL,

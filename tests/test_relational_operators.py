@@ -7,9 +7,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, tuples
+from tests.support import plan_of, trip, tuples, write_file
+from zonelytics.analytics.estimates import sample_trips_by_zone
+from zonelytics.ingest.venues import CITY
 from zonelytics.operators.intervals import daily_peaks
 from zonelytics.operators.joins import BROADCAST_SETTING, join_lookup, measure
+from zonelytics.operators.linkage import linked_groups
 from zonelytics.operators.merge import DuplicateKeyError, latest_per_key, require_unique, upsert
 from zonelytics.operators.quantiles import exact_quantiles
 from zonelytics.operators.sampling import stratified_sample
@@ -104,3 +107,35 @@ def test_sample_fails_rather_than_miss_its_size(spark):
     rows = spark.range(30_000).selectExpr("1 AS stratum", "7 AS id")
     with pytest.raises(Exception, match="really unique"):
         stratified_sample(rows, "stratum", "id", lambda size: size / 10, seed=0).collect()
+
+
+def test_the_trip_sample_is_the_same_after_the_input_is_renamed_split_and_reordered(spark, tmp_path):
+    trips = [trip(fare_amount=float(number % 70)) for number in range(200)]
+    write_file(tmp_path / "whole" / "yellow_trips.parquet", "yellow_trips", trips)
+    for name, part in (("x", trips[:50:-1]), ("y", trips[:51])):
+        write_file(tmp_path / "split" / "yellow_trips.parquet" / f"{name}.parquet", "yellow_trips", part)
+    whole, split = (tuples(sample_trips_by_zone(spark, str(tmp_path / name))) for name in ("whole", "split"))
+    assert whole == split and len(whole) == 30
+
+
+@pytest.mark.parametrize("pairs_per_cell_pair", [1024, 4])
+def test_linked_groups_equal_those_of_comparing_all_pairs(spark, pairs_per_cell_pair):
+    rng = random.Random(3)
+    clumps = [(rng.choice("ab"), -73.95 + rng.random() / 250, 40.75 + rng.random() / 300) for _ in range(40)]
+    points = [(kind, lon + rng.random() / 5000, lat + rng.random() / 6000) for kind, lon, lat in clumps * 8]
+
+    def is_linked(a, b):
+        lon_a, lat_a, lon_b, lat_b = map(math.radians, (*a[1:], *b[1:]))
+        across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+        share = math.sin((lat_a - lat_b) / 2) ** 2 + across
+        return a[0] == b[0] and round(2 * 6371000 * math.asin(math.sqrt(share)), 2) <= 50
+
+    expected = []
+    for point in points:
+        touched = [group for group in expected if any(is_linked(point, other) for other in group)]
+        expected = [*(group for group in expected if group not in touched), {point}.union(*touched)]
+    rows = literal_rows(spark, points + points[:5], "kind string, lon double, lat double")
+    found = {}
+    for *point, group in tuples(linked_groups(rows, 50, CITY, pairs_per_cell_pair)):
+        found.setdefault(group, set()).add(tuple(point))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

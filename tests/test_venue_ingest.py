@@ -1,8 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import as_frame, place, ring, tuples, update, write_file
+from tests.support import as_frame, as_table, at, place, ring, tuples, update, write_file
+from zonelytics.ingest.history import venue_versions
 from zonelytics.ingest.venues import extract_venues, load_venues, merge_updates
 from zonelytics.ingest.zones import load_zones, read_zone_file
+from zonelytics.sources.schemas import MissingColumnsError
 from zonelytics.sources.tables import Table
 
 
@@ -100,3 +103,30 @@ def test_zones_load_from_csv(spark, tmp_path):
         (8, 1, 1, 0, 0, 0, None, None, None, None),
     ]
     assert tuples(table.read().drop("zone_geom")) == [(7, 'The "Yard", East', "North"), (8, "Unmapped", None)]
+
+
+def test_a_release_file_that_lacks_a_kept_column_is_an_error(spark, tmp_path):
+    write_file(tmp_path / "release" / "0.parquet", "places", [place("a")])
+    pq.write_table(as_table("places", [place("b")]).drop_columns(["date_closed"]), tmp_path / "release" / "1.parquet")
+    with pytest.raises(MissingColumnsError, match="date_closed"):
+        extract_venues(spark, str(tmp_path / "release"), str(tmp_path / "out"))
+
+
+def test_history_has_a_version_for_each_stretch_and_says_why_it_ended(spark):
+    log = [
+        update(1, "2026-08-05", "a", address="New Street 1"),
+        update(3, "2026-08-06", "a", name="Renamed"),
+        update(2, "2026-08-06", "a", is_deleted=True),
+        update(4, "2026-08-07", "a", date_closed=""),
+        update(5, "2026-08-08", "a", is_deleted=True),
+        update(6, "2026-08-09", "a", name="Renamed"),
+        update(7, "2026-08-10", "a", lon=None),
+        update(8, "2026-08-11", "new"),
+    ]
+    versions = venue_versions(as_frame(spark, "places", [place("a")]), as_frame(spark, "place_updates", log[::-1] * 2))
+    assert tuples(versions.drop("latitude", "longitude", "fsq_category_labels")) == [
+        ("a", 1, "Place a", None, at("2026-08-06"), "changed"),
+        ("a", 2, "Renamed", at("2026-08-06"), at("2026-08-07"), "closed"),
+        ("a", 3, "Renamed", at("2026-08-09"), at("2026-08-10"), "left_city"),
+        ("new", 1, "Place new", at("2026-08-11"), None, None),
+    ]

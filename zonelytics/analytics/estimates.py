@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from zonelytics.analytics.flows import ROUTE, routed_trips
 from zonelytics.functions.clock import month_start
-from zonelytics.models.staging import clean_trips, stage_trips
-from zonelytics.operators.sampling import stratified_sample
+from zonelytics.models.staging import stage_trips
+from zonelytics.operators.sampling import stratified_sample, with_content_ids
 from zonelytics.periods import REPORT_DATE, reporting_window
-from zonelytics.sources.datasets import read_dataset
 from zonelytics.sources.scratch import materialize
 
 FARE_QUANTILES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
@@ -69,8 +68,5 @@ def sample_trips_by_zone(spark: SparkSession, data_dir: str, run_date: date = RE
     def sample_size(trips: Column) -> Column:
         return F.greatest(F.lit(SAMPLE_AT_LEAST), F.ceil(trips / SAMPLE_ONE_IN))
 
-    # A trip has no id, but its place in its file tells it apart even from its copies.
-    position = "xxhash64(source_month, _metadata.file_name, _metadata.row_index) AS position"
-    trips = clean_trips(read_dataset(spark, data_dir, "yellow_trips"), reporting_window(run_date), position)
-    columns = trips.select("pickup_zone_id", "pickup_at", "fare_amount", "tip_amount", "position")
-    return stratified_sample(columns, "pickup_zone_id", "position", sample_size, seed).drop("position")
+    trips = stage_trips(spark, data_dir, run_date).select("pickup_zone_id", "pickup_at", "fare_amount", "tip_amount")
+    return stratified_sample(with_content_ids(trips, "_id"), "pickup_zone_id", "_id", sample_size, seed).drop("_id")

@@ -178,3 +178,21 @@ SELECT cell_x, cell_y, bars, district[1] AS district_x, district[2] AS district_
        (sum(bars) OVER (PARTITION BY district))::BIGINT AS district_bars
 FROM dense JOIN (SELECT x, y, min(origin) AS district FROM reached GROUP BY 1, 2) ON x = cell_x AND y = cell_y
 """
+
+RESOLVE_VENUE_LISTINGS_SQL = f"""
+WITH RECURSIVE venues AS (
+    SELECT venue_id, date_refreshed, radians(venue_point.lat) AS lat, radians(venue_point.lon) AS lon,
+           translate(trim(venue_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain_name
+    FROM ({STAGE_VENUES_SQL}) JOIN places ON venue_id = fsq_place_id
+), links AS (
+    SELECT a.venue_id AS one, b.venue_id AS other FROM venues AS a JOIN venues AS b USING (plain_name)
+    WHERE plain_name <> '' AND round(2 * 6371000 * asin(sqrt(
+        sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2)), 2) <= 50
+), reached(venue_id, member) AS (
+    SELECT venue_id, venue_id FROM venues
+    UNION
+    SELECT venue_id, other FROM reached JOIN links ON one = member
+)
+SELECT reached.venue_id, first(member ORDER BY date_refreshed DESC NULLS LAST, member) AS main_id, count(*) AS listings
+FROM reached JOIN venues ON venues.venue_id = member GROUP BY 1
+"""

@@ -90,3 +90,30 @@ SELECT zone_id, count(*) AS source_rows, count(*) FILTER (rings IS NULL) AS rows
        min(list_min(lats)) AS min_lat, max(list_max(lats)) AS max_lat
 FROM shapes GROUP BY zone_id
 """
+
+VENUE_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT *, (NOT is_deleted AND {OPEN_IN_CITY}) IS TRUE AS is_live,
+           if(is_live, to_json(row(name, latitude, longitude, fsq_category_labels))::VARCHAR, NULL) AS tracked
+    FROM (
+        SELECT {KEPT_VENUE_COLUMNS}, NULL::TIMESTAMP AS changed_at, false AS is_deleted FROM places
+        UNION ALL
+        SELECT {KEPT_VENUE_COLUMNS}, changed_at, is_deleted FROM place_updates
+        QUALIFY row_number() OVER (PARTITION BY fsq_place_id, changed_at ORDER BY update_id DESC) = 1
+    )
+), starts AS (
+    FROM states
+    QUALIFY is_live AND tracked IS DISTINCT FROM
+        lag(tracked) OVER (PARTITION BY fsq_place_id ORDER BY changed_at NULLS FIRST)
+), versions AS (
+    SELECT a.*, b.changed_at AS valid_to,
+           CASE WHEN b.is_deleted THEN 'deleted' WHEN b.date_closed IS NOT NULL THEN 'closed'
+                WHEN b.is_live THEN 'changed' WHEN NOT b.is_live THEN 'left_city' END AS ended_by
+    FROM starts AS a LEFT JOIN states AS b ON a.fsq_place_id = b.fsq_place_id
+        AND b.changed_at > coalesce(a.changed_at, '-infinity') AND b.tracked IS DISTINCT FROM a.tracked
+    QUALIFY row_number() OVER (PARTITION BY a.fsq_place_id, a.changed_at ORDER BY b.changed_at) = 1
+)
+SELECT fsq_place_id, (row_number() OVER (PARTITION BY fsq_place_id ORDER BY changed_at NULLS FIRST))::INT AS version_no,
+       name, latitude, longitude, fsq_category_labels, changed_at AS valid_from, valid_to, ended_by
+FROM versions
+"""

@@ -13,6 +13,17 @@ from zonelytics.sources.scratch import materialize
 # The waiting list reaches this many standard deviations to either side of the expected last winner.
 WAITING_LIST_SIGMAS = 10
 
+_COPIES_PER_STEP = 1 << 16
+
+
+def with_content_ids(rows: DataFrame, output: str) -> DataFrame:
+    """Add an id made of a row's values and its number among its copies, which no order or file layout changes."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    steps = counted.selectExpr("*", f"explode(sequence(0L, _copies - 1, {_COPIES_PER_STEP})) AS _first")
+    last = f"least(_first + {_COPIES_PER_STEP}, _copies) - 1"
+    copies = steps.selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
+    return copies.select(*rows.columns, F.struct(*rows.columns, "_copy").alias(output))
+
 
 def stratified_sample(
     rows: DataFrame, stratum: str, row_id: str, size_of: Callable[[Column], Column], seed: int
