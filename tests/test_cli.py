@@ -43,6 +43,12 @@ def test_from_delivered_files_to_answers(spark, run, tmp_path):
 
     assert "inserted" in run("profiles --models @models --store @store")
     assert "Birch is a taxi zone" in run("search 'what is birch like?' --store @store --results 1")
+    assert "Question: is alder quiet?" in run("prompts 'is alder quiet?' --store @store")
+    answered = run(f"ask 'Describe Birch and give its revenue' --store @store --zones @zones {common}")
+    assert "Birch is a taxi zone" in answered and "Total revenue from Birch: $13.00." in answered
+    monthly = "--input @release --output @city --venues @venues --zones @zones --models @models --store @store"
+    assert "2 venues, 2 profiles" in run(f"refresh-venues {monthly} --updates @updates.parquet")
+    assert "2 versions" in run("venue-history @updates.parquet --input @release --output @history")
 
     write_file(tmp_path / "late" / "trips_2026-03.parquet", "yellow_trips", [trip(total_amount=None)])
     assert "replaced" in run("reissue --input @late --trips @raw")
@@ -54,6 +60,7 @@ def test_raw_table_upkeep(run, tmp_path):
     write_file(tmp_path / "inbox" / "trips_2026-03.parquet", "yellow_trips", [trip()])
     assert "table_rows=1" in run("load-trips --input @inbox --trips @raw --run-date 2026-09-12")
     assert "loaded" in run("catch-up --input @inbox --trips @raw --run-date 2026-09-12")
+    run("stream-ingest --input @inbox --trips @raw --output @progress --run-date 2026-09-12")
     run("retain --trips @raw --run-date 2027-04-01")
     assert not list((tmp_path / "raw").rglob("*.parquet"))
 

@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from zonelytics.ingest import reissues, trip_files, trip_loads, venues, zones
+from zonelytics.ingest import history, reissues, trip_files, trip_loads, venues, zones
 from zonelytics.ingest.raw_trips import RawTripTable
 from zonelytics.metrics.export import export_request
 from zonelytics.metrics.layer import MetricLayer, MetricQueryError
@@ -22,10 +22,15 @@ from zonelytics.models.staging import clean_trips
 from zonelytics.models.venue_marts import describe_zones
 from zonelytics.periods import reporting_window
 from zonelytics.plans.build import BuildError, RawSources, attach_models, build_all, build_gated
+from zonelytics.plans.catalogue import catalogue_of
 from zonelytics.plans.refresh import refresh
+from zonelytics.plans.venue_refresh import refresh_venues
 from zonelytics.quality.checks import RESULT_SCHEMA, DataTestError, raise_on_failure
 from zonelytics.quality.suites import run_suites
-from zonelytics.retrieval.search import DEFAULT_RESULTS, TextIndex
+from zonelytics.retrieval.assistant import answer_questions
+from zonelytics.retrieval.encoder import SEARCH_DIMENSIONS
+from zonelytics.retrieval.evaluation import evaluate
+from zonelytics.retrieval.search import DEFAULT_RESULTS, prompts_from_store, search_store
 from zonelytics.retrieval.stores import DocumentStore, one_profile_per_zone
 from zonelytics.session import open_session
 from zonelytics.sources.datasets import literal_rows, stream_files
@@ -51,7 +56,6 @@ LOCATIONS = {
 }
 
 TRIP_STREAMS = {
-    "ingest": landing.start_trip_ingest,
     "dedup": landing.start_trip_dedup,
     "daily-metrics": trip_reports.start_daily_metrics,
     "spells": spells.start_activity_spells,
@@ -64,12 +68,15 @@ ARGUMENTS = {
     },
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd; today if left out"},
     "--gated": {"action": "store_true", "help": "test each layer first, and build the zone profiles too"},
+    "--catalogue": {"action": "store_true", "help": "describe every built column, with its tests and counts"},
+    "--updates": {"help": "a Parquet log of the place updates since the release"},
+    "updates": {"help": "a Parquet log of the place updates since the release"},
     "--prune": {"action": "store_true", "help": "delete stored zones that have no profile any more"},
     "metrics": {"help": "metric names, separated by commas"},
     "--group-by": {"default": "", "help": "dimension names, separated by commas"},
     "--order-by": {"default": "", "help": "a requested name; write --order-by=-name for descending"},
     "--limit": {"type": int, "default": 0, "help": "how many rows to keep; 0 keeps all"},
-    "questions": {"nargs": "+", "help": "what to search for"},
+    "questions": {"nargs": "+", "help": "the questions, each in quotes"},
     "--results": {"type": int, "default": DEFAULT_RESULTS, "help": "how many zones to return per question"},
     "job": {"choices": list(TRIP_STREAMS)},
     "--interval": {"help": "keep running, with a batch this often (such as '5 minutes')"},
@@ -111,7 +118,7 @@ def _conclude_tests(spark: SparkSession, results: list[Row]) -> None:
 
 def _read_trips(spark: SparkSession, path: str) -> DataFrame:
     table = RawTripTable(spark, path)
-    return table.read() if table.stored_months() else read_location(spark, path)
+    return table.read() if table.exists() else read_location(spark, path)
 
 
 def _read_sources(spark: SparkSession, args: Namespace) -> RawSources:
@@ -123,6 +130,25 @@ def _read_model(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return Table(spark, f"{args.models}/{name}").read()
 
 
+def _read_updates(spark: SparkSession, path: str) -> DataFrame:
+    return conform(spark.read.parquet(path), DATASETS["place_updates"])
+
+
+def _metric_layer(spark: SparkSession, args: Namespace) -> MetricLayer:
+    return MetricLayer(
+        clean_trips(_read_trips(spark, args.trips), reporting_window(args.run_date)),
+        lambda: describe_zones(_read_model(spark, args, "zone_venue_counts"), read_location(spark, args.zones)),
+    )
+
+
+def _zone_store(spark: SparkSession, args: Namespace) -> DocumentStore:
+    return DocumentStore(Table(spark, args.store), "zone_id", dimensions=SEARCH_DIMENSIONS)
+
+
+def _typed_questions(spark: SparkSession, args: Namespace) -> DataFrame:
+    return literal_rows(spark, enumerate(args.questions, 1), "question_id bigint, question string")
+
+
 def _arriving(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame:
     return stream_files(spark, args.input, DATASETS[dataset], args.files_per_batch)
 
@@ -168,21 +194,28 @@ def _load_venues(spark: SparkSession, args: Namespace) -> None:
 @command("merge-places", "--input", "--venues")
 def _merge_places(spark: SparkSession, args: Namespace) -> None:
     """Merge the log of place updates into the raw venue table."""
-    updates = conform(spark.read.parquet(args.input), DATASETS["place_updates"])
+    updates = _read_updates(spark, args.input)
     print(f"{venues.merge_updates(Table(spark, args.venues), updates).count()} venues in {args.venues}")
 
 
+@command("venue-history", "updates", "--input", "--output")
+def _venue_history(spark: SparkSession, args: Namespace) -> None:
+    """Write every version of the city's places, from a release and its updates."""
+    versions = history.venue_versions(read_location(spark, args.input), _read_updates(spark, args.updates))
+    print(f"{Table(spark, args.output).replace(versions).count()} versions in {args.output}")
+
+
 @command("load-zones", "--input", "--zones")
 def _load_zones(spark: SparkSession, args: Namespace) -> None:
     """Replace the zone table with the WKT shapes of a Parquet or CSV file."""
     _show(zones.load_zones(zones.read_zone_file(spark, args.input), Table(spark, args.zones)).orderBy("zone_id"))
 
 
-@command("build", "--trips", "--venues", "--zones", "--models", "--run-date", "--gated")
+@command("build", "--trips", "--venues", "--zones", "--models", "--run-date", "--gated", "--catalogue")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the staging views, the marts and the date spine."""
     build = (build_gated if args.gated else build_all)(_read_sources(spark, args), args.models, args.run_date)
-    _show(build.report())
+    _show(catalogue_of(build) if args.catalogue else build.report())
     if args.gated:
         _conclude_tests(spark, build.test_results)
     build.raise_on_error()
@@ -208,6 +241,22 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _conclude_tests(spark, run.test_results)
 
 
+@command("refresh-venues", "--input", "--output", "--venues", "--zones", "--models", "--store", "--updates")
+def _refresh_venues(spark: SparkSession, args: Namespace) -> None:
+    """The monthly run: extract a release, replace the venue table, rebuild its mart, refresh the profiles."""
+    run = refresh_venues(
+        args.input,
+        args.output,
+        Table(spark, args.venues),
+        read_location(spark, args.zones),
+        _read_model(spark, args, "zone_trip_stats"),
+        args.models,
+        _zone_store(spark, args),
+        _read_updates(spark, args.updates) if args.updates else None,
+    )
+    print(f"{run.venue_rows} venues, {run.profiles} profiles")
+
+
 @command("sql", "statement", "--trips", "--venues", "--zones", "--models", "--run-date", "--save-to")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the staging views and the built tables."""
@@ -218,35 +267,61 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 @command("metrics", *_REQUEST, "--trips", "--zones", "--models", "--output", "--run-date")
 def _metrics(spark: SparkSession, args: Namespace) -> None:
     """Answer a metric request: write it as CSV, and print its beginning."""
-    layer = MetricLayer(
-        clean_trips(_read_trips(spark, args.trips), reporting_window(args.run_date)),
-        lambda: describe_zones(_read_model(spark, args, "zone_venue_counts"), read_location(spark, args.zones)),
-    )
+    layer = _metric_layer(spark, args)
     summary = export_request(layer, args.output, args.metrics, args.group_by, args.order_by, args.limit)
     print(summary.first().csv_text)
 
 
 @command("profiles", "--models", "--store", "--prune")
 def _profiles(spark: SparkSession, args: Namespace) -> None:
-    """Write zone profiles from the stored marts, upsert them into the store, and index it for search."""
+    """Write zone profiles from the stored marts, and upsert them into the store."""
     marts = (_read_model(spark, args, name) for name in ("zone_venue_counts", "zone_trip_stats"))
-    store = DocumentStore(Table(spark, f"{args.store}/documents"), "zone_id")
-    _show(store.refresh(one_profile_per_zone(compose_profiles(*marts)), args.prune).groupBy("outcome").count())
-    TextIndex(Table(spark, f"{args.store}/index"), "zone_id").build(store.table.read())
+    profiles = one_profile_per_zone(compose_profiles(*marts))
+    _show(_zone_store(spark, args).refresh(profiles, args.prune, adopt=True).groupBy("outcome").count())
 
 
 @command("search", "questions", "--store", "--results")
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Find the zone profiles nearest to each question."""
-    questions = literal_rows(spark, enumerate(args.questions, 1), "question_id bigint, question string")
-    hits = TextIndex(Table(spark, f"{args.store}/index"), "zone_id").search(questions, args.results)
-    found = hits.join(Table(spark, f"{args.store}/documents").read(), "zone_id")
-    _show(found.select("question_id", "hit_rank", "distance", "document").orderBy("question_id", "hit_rank"))
+    hits = search_store(_zone_store(spark, args), _typed_questions(spark, args), args.results, "document")
+    _show(hits.select("question_id", "hit_rank", "distance", "document").orderBy("question_id", "hit_rank"))
+
+
+@command("prompts", "questions", "--store", "--save-to")
+def _prompts(spark: SparkSession, args: Namespace) -> None:
+    """Write a prompt for each question that grounds a language model in the nearest zone profiles."""
+    _save_or_show(prompts_from_store(args.store, _typed_questions(spark, args)).select("question_id", "prompt"), args)
+
+
+@command("ask", "questions", "--store", "--trips", "--zones", "--models", "--results", "--run-date")
+def _ask(spark: SparkSession, args: Namespace) -> None:
+    """Answer questions with figures from the governed metrics and quotes from the zone profiles."""
+    store, raw_zones = _zone_store(spark, args), read_location(spark, args.zones)
+    questions = store.embed(_typed_questions(spark, args)).selectExpr("*", f"{args.results} AS n_results")
+    window = reporting_window(args.run_date)
+    answers = answer_questions(questions, store.searchable(), _metric_layer(spark, args), raw_zones, window)
+    _show(answers.orderBy("question_id").select("question", "answer", "error"))
+
+
+@command("evaluate", "--input", "--output", "--trips", "--zones", "--models", "--run-date")
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Score the assistant on reviewed questions, and show its accuracy for each kind."""
+    reviewed, raw_zones = spark.read.parquet(args.input), read_location(spark, args.zones)
+    evaluate(reviewed, _metric_layer(spark, args), raw_zones, reporting_window(args.run_date), args.output)
+    _show(read_location(spark, f"{args.output}/accuracy"))
+
+
+@command("stream-ingest", *_STREAM, "--trips", "--run-date")
+def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append trip files to the raw trip table as they arrive."""
+    table = RawTripTable(spark, args.trips)
+    job = landing.start_trip_ingest(table, args.input, args.output, args.run_date, args.interval, args.files_per_batch)
+    job.finish()
 
 
 @command("stream-trips", "job", *_STREAM, "--run-date")
 def _stream_trips(spark: SparkSession, args: Namespace) -> None:
-    """Land, deduplicate or summarise trip files as they arrive."""
+    """Deduplicate or summarise trip files as they arrive."""
     TRIP_STREAMS[args.job](_arriving(spark, args, "yellow_trips"), args.output, args.run_date, args.interval).finish()
 
 
