@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from zonelytics.llm.arrays import SPREAD, compress, hash_grams, pack, run_starts, runs, unpack, window_minima
 from zonelytics.llm.splitters import SAMPLES_PER_BUCKET, choose_splitters
 from zonelytics.llm.suffix_sort import multikey_quicksort, shared_with_previous, words_at
-from zonelytics.llm.texts import chunked, column, rows_of, utf8, with_fields, with_findings
+from zonelytics.llm.texts import chunked, column, rows_of, unused_name, utf8, with_fields
 from zonelytics.sources.scratch import materialize_and_release
 
 REPEAT_BYTES = 100
@@ -82,7 +82,10 @@ def remove_repeats(
     copy = F.rank().over(Window.partitionBy("window").orderBy("doc", "start"))
     across = findings.where("window IS NOT NULL").withColumn("copy", copy).where("copy > 1").drop("copy")
     spans = findings.where("window IS NULL").unionByName(across)
-    marked, found = with_findings(docs, doc, spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end"))))
+    key, found = (unused_name(docs) + name for name in ("doc", "spans"))
+    per_document = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end"))).toDF(key, found)
+    # The spans grow with the corpus, so they are never broadcast.
+    marked = docs.withColumn(key, doc).join(per_document.hint("merge"), key, "left").drop(key)
     cut = F.arrow_udf(_cut_spans, from_arrow_type(_RESULT))
     return with_fields(marked, cut(utf8(text_col), found), _RESULT.names).drop(found)
 
