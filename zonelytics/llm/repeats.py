@@ -32,11 +32,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from zonelytics.llm.arrays import SPREAD, compress, hash_grams, pack, run_starts, runs, unpack, window_minima
 from zonelytics.llm.splitters import SAMPLES_PER_BUCKET, choose_splitters
 from zonelytics.llm.suffix_sort import multikey_quicksort, shared_with_previous, words_at
-from zonelytics.llm.texts import chunked, column, rows_of, unused_name, utf8, with_fields
+from zonelytics.llm.texts import CHUNK_BYTES, chunked, column, rows_of, unused_name, utf8, with_fields
 from zonelytics.sources.scratch import materialize_and_release
 
 REPEAT_BYTES = 100
-BUCKET_SUFFIXES = 250_000
+BUCKET_SUFFIXES = 100_000
 
 _WINDOWS_PER_STEP = 1 << 16
 _NUMBERS = {"doc": np.int64, "start": np.int32, "before": np.int32, "size": np.int32}
@@ -86,8 +86,8 @@ def remove_repeats(
     per_document = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end"))).toDF(key, found)
     # The spans grow with the corpus, so they are never broadcast.
     marked = docs.withColumn(key, doc).join(per_document.hint("merge"), key, "left").drop(key)
-    cut = F.arrow_udf(_cut_spans, from_arrow_type(_RESULT))
-    return with_fields(marked, cut(utf8(text_col), found), _RESULT.names).drop(found)
+    cut = F.arrow_udf(_cut_batches, from_arrow_type(_RESULT))
+    return with_fields(marked, cut(utf8(text_col), f"{found}.start", f"{found}.end"), _RESULT.names).drop(found)
 
 
 def _leading(length: int) -> int:
@@ -207,17 +207,20 @@ def _find_repeats(length: int, suffixes: _Suffixes) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([doc[found], span_start[found], span_end[found], [None] * len(found)], _FINDINGS)
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    results = []
-    for text, found in zip(texts.to_pylist(), spans):
-        merged: list[list[int]] = []
-        if found.is_valid:
-            for start, end in sorted(zip(*(side.to_pylist() for side in found.values.flatten()))):
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], min(end, len(text)))
-                elif start < len(text):
-                    merged.append([start, min(end, len(text))])
-        edges = [0, *(edge for span in merged for edge in span), len(text)]
-        kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        results.append((kept, list(map(tuple, merged))))
-    return pa.array(results, _RESULT)
+def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        rows = rows_of([pa.record_batch(list(columns), ["text", "starts", "ends"])])
+        for chunk in chunked(rows, lambda row: len(row[0]), CHUNK_BYTES):
+            yield pa.array([_cut(text, starts or [], ends or []) for text, starts, ends in chunk], _RESULT)
+
+
+def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[bytes, list[tuple[int, int]]]:
+    """A text without some ranges, and those ranges merged."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(zip(starts, ends)):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], min(end, len(text)))
+        elif start < len(text):
+            merged.append((start, min(end, len(text))))
+    edges = [0, *(edge for span in merged for edge in span), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), merged
