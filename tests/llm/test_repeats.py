@@ -36,8 +36,8 @@ def test_suffixes_are_sorted_and_compared_as_bytes(data):
     assert shared_with_previous(words_at(data), order, 24).tolist()[1:] == shared
 
 
-@pytest.mark.parametrize(("length", "bucket_suffixes"), [(100, 250_000), (100, 1500), (13, 6000)])
-def test_matches_brute_force(spark, length, bucket_suffixes):
+@pytest.mark.parametrize(("length", "bucket_size", "fan_out"), [(100, 100_000, 768), (100, 1500, 3), (13, 6000, 768)])
+def test_matches_brute_force(spark, length, bucket_size, fan_out):
     draw, source = random.Random(length), prose(0, 300, "fr")
 
     def excerpt():
@@ -51,7 +51,7 @@ def test_matches_brute_force(spark, length, bucket_suffixes):
         *("".join(draw.choices("ab", [30, 1], k=400)) for _ in range(10)),
         prose(1, 14_000) + source,
     ]
-    cleaned = remove_repeats(documents(spark, texts), length=length, bucket_suffixes=bucket_suffixes)
+    cleaned = remove_repeats(documents(spark, texts), length=length, bucket_suffixes=bucket_size, fan_out=fan_out)
     assert by_id(cleaned, "kept_bytes", "removed_spans") == brute_force(texts, length)
 
 

@@ -16,7 +16,9 @@ smaller id, or further up in the same one. Windows are judged on the input and n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,9 +39,11 @@ from zonelytics.sources.scratch import materialize_and_release
 
 REPEAT_BYTES = 100
 BUCKET_SUFFIXES = 100_000
+FAN_OUT = 768
 
 _WINDOWS_PER_STEP = 1 << 16
 _NUMBERS = {"doc": np.int64, "start": np.int32, "before": np.int32, "size": np.int32}
+_PARCELS = ", ".join(["bucket int", "count int", "data binary", *(f"{name} binary" for name in _NUMBERS)])
 _FINDINGS = pa.schema({"doc": pa.int64(), "start": pa.int32(), "end": pa.int32(), "window": pa.binary()})
 _RESULT = pa.struct(
     {
@@ -55,6 +59,7 @@ def remove_repeats(
     text_col: str = "text",
     length: int = REPEAT_BYTES,
     bucket_suffixes: int = BUCKET_SUFFIXES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add `kept_bytes`, the UTF-8 text without its repeats, and the maximal half-open byte ranges `removed_spans`.
 
@@ -62,22 +67,16 @@ def remove_repeats(
     A row without one has no place in the order: it is left whole and causes no removal. Rows with the same
     id are one document and lose the same ranges, so a repeated row doesn't erase itself.
 
-    `bucket_suffixes` sets how many suffixes a task holds at once. It doesn't affect the result.
+    `bucket_suffixes` sets how many suffixes a task holds at once. A task deals them to at most `fan_out` others,
+    so that parcels stay large enough to compress; more buckets take a further shuffle. Neither affects the result.
     """
-    if length < 8:
-        raise ValueError("a repeat must be at least 8 bytes long")
+    if length < 8 or fan_out < 2:
+        raise ValueError("a repeat must be at least 8 bytes long, and the fan-out at least 2")
     doc = column(id_col).cast("bigint")
     texts = docs.select(doc.alias("doc"), utf8(text_col).alias("text")).where("doc IS NOT NULL")
-    keys = choose_splitters(texts.mapInArrow(partial(_sample_keys, length, bucket_suffixes), "key binary"))
-    splitters = docs.sparkSession.sparkContext.broadcast(np.array(keys, np.bytes_))
-    parcels = texts.mapInArrow(
-        partial(_deal_suffixes, length, bucket_suffixes, splitters),
-        ", ".join(["bucket int", "data binary", *(f"{name} binary" for name in _NUMBERS)]),
-    )
+    buckets = _range_partitioned(texts, length, bucket_suffixes, fan_out)
     findings = materialize_and_release(
-        parcels.repartitionById(len(keys) + 1, "bucket").mapInArrow(
-            partial(_search_bucket, length), "doc bigint, start int, end int, window binary"
-        )
+        buckets.mapInArrow(partial(_search_bucket, length), "doc bigint, start int, end int, window binary")
     )
     copy = F.rank().over(Window.partitionBy("window").orderBy("doc", "start"))
     across = findings.where("window IS NOT NULL").withColumn("copy", copy).where("copy > 1").drop("copy")
@@ -90,6 +89,20 @@ def remove_repeats(
     return with_fields(marked, cut(utf8(text_col), f"{found}.start", f"{found}.end"), _RESULT.names).drop(found)
 
 
+def _range_partitioned(texts: DataFrame, length: int, bucket_suffixes: int, fan_out: int) -> DataFrame:
+    """The picked suffixes of all texts in parcels, with one partition for each bucket."""
+    keys = choose_splitters(texts.mapInArrow(partial(_sample_keys, length, bucket_suffixes), "key binary"))
+    splitters = texts.sparkSession.sparkContext.broadcast(np.array(keys, np.bytes_))
+    widths = [1]
+    while widths[0] * fan_out <= len(keys):
+        widths.insert(0, widths[0] * fan_out)
+    rows, read = texts, partial(_pick_suffixes, length, bucket_suffixes)
+    for width in widths:
+        dealt = rows.mapInArrow(partial(_deal_suffixes, read, length, splitters, width), _PARCELS)
+        rows, read = dealt.repartitionById(len(keys) + 1, "bucket"), partial(_open_parcels, bucket_suffixes)
+    return rows
+
+
 def _leading(length: int) -> int:
     """How many bytes of its suffix a window always covers."""
     return max(8, length // 3)
@@ -144,28 +157,37 @@ def _sample_keys(length: int, bucket_suffixes: int, batches: Iterator[pa.RecordB
 
 
 def _deal_suffixes(
-    length: int, bucket_suffixes: int, splitters: Broadcast, batches: Iterator[pa.RecordBatch]
+    read: Callable[..., Iterator[_Suffixes]],
+    length: int,
+    splitters: Broadcast,
+    width: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Compressed parcels of suffixes, each for one bucket."""
-    for suffixes in _pick_suffixes(length, bucket_suffixes, batches):
+    """Compressed parcels of suffixes, each for `width` neighbouring buckets and addressed to any one of them."""
+    for suffixes in read(batches):
         keys = suffixes.range_keys(length)
-        buckets = np.searchsorted(splitters.value, keys.view(f"S{keys.shape[1]}").ravel())
+        buckets = np.searchsorted(splitters.value, keys.view(f"S{keys.shape[1]}").ravel()) // width * width
         order, ends = np.argsort(buckets, kind="stable"), np.cumsum(suffixes.size)
         parcels = []
-        for bucket, run in runs(buckets[order]):
+        for lowest, run in runs(buckets[order]):
             chosen = order[run]
             stretches = zip((ends[chosen] - suffixes.size[chosen]).tolist(), ends[chosen].tolist())
             data = compress(b"".join([suffixes.data[first:end] for first, end in stretches]))
             numbers = (pack(getattr(suffixes, name)[chosen].astype(kind)) for name, kind in _NUMBERS.items())
-            parcels.append((np.int32(bucket), data, *numbers))
-        yield pa.record_batch(list(map(pa.array, zip(*parcels))), ["bucket", "data", *_NUMBERS])
+            bucket = lowest + zlib.crc32(data) % min(width, len(splitters.value) + 1 - lowest)
+            parcels.append((np.int32(bucket), np.int32(len(chosen)), data, *numbers))
+        yield pa.record_batch(list(map(pa.array, zip(*parcels))), ["bucket", "count", "data", *_NUMBERS])
+
+
+def _open_parcels(limit: float, batches: Iterator[pa.RecordBatch]) -> Iterator[_Suffixes]:
+    """The suffixes in some parcels, about `limit` at a time."""
+    for parcels in chunked(rows_of(batches), lambda parcel: parcel[1], limit):
+        _, _, data, *numbers = zip(*parcels)
+        yield _Suffixes(b"".join(map(zstandard.decompress, data)), *map(unpack, numbers, _NUMBERS.values()))
 
 
 def _search_bucket(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = list(rows_of(batches))
-    if parcels:
-        _, data, *numbers = zip(*parcels)
-        suffixes = _Suffixes(b"".join(map(zstandard.decompress, data)), *map(unpack, numbers, _NUMBERS.values()))
+    for suffixes in _open_parcels(math.inf, batches):
         yield from _find_repeats(length, suffixes)
 
 
