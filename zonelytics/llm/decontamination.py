@@ -4,8 +4,8 @@ Both sides keep only the least k-gram hash of every sliding window. A shared run
 the same least k-gram on both sides, so joining the fingerprints finds a seed in every such run. Each seed
 is extended to the whole windows around it, and these are compared word for word with the benchmark's.
 
-Both joins are against distinct keys, so a phrase that many items and many documents share never pairs
-them all. The benchmark is broadcast only if it is measured to be small.
+Seeds are found among distinct fingerprints, so a document meets an item only if it really holds one of its
+windows. The benchmark is broadcast only if it is measured to be small.
 """
 
 from __future__ import annotations
@@ -60,8 +60,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows, unchanged, that `find_contamination` finds clean."""
-    key = unused_name(docs)
-    hit = _occurring_windows(docs, benchmark, id_col, text_col, window, GRAM_WORDS).select(F.col("owner").alias(key))
+    key, as_one_item = unused_name(docs), benchmark.withColumn("item_id", F.lit(0))
+    hit = _occurring_windows(docs, as_one_item, id_col, text_col, window, GRAM_WORDS).select(F.col("owner").alias(key))
     keyed = docs.withColumn(key, row_key(id_col, text_col))
     return join_lookup(keyed, hit.distinct(), [key], "left_anti", salts=1).drop(key)
 
@@ -69,14 +69,14 @@ def drop_contaminated(
 def _occurring_windows(
     docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, window: int, gram: int
 ) -> DataFrame:
-    """Each occurrence of a benchmark window: the key of its `owner`, its `start` and `length`, and its `item_ids`."""
+    """Each occurrence of a benchmark window: the key of its `owner`, its `start` and `length`, and its `item_id`."""
     if window < 1 or gram < 1:
         raise ValueError("windows and k-grams need at least one word")
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     item_windows = benchmark.select("item_id", utf8("text").alias("text")).mapInArrow(
         partial(_item_windows, window), f"owner {item_type}, start int, length int, words binary"
     )
-    windows = measure(item_windows.groupBy("length", "words").agg(F.collect_set("owner").alias("item_ids")))
+    windows = measure(item_windows.selectExpr("length", "words", "owner AS item_id").distinct())
     lengths = sorted(row.length for row in windows.frame.select("length").distinct().collect())
 
     texts = docs.select(row_key(id_col, text_col).alias("row"), utf8(text_col).alias("text"))
@@ -157,7 +157,7 @@ def _extend_seeds(lengths: Sequence[int], gram: int, batches: Iterator[pa.Record
 def _per_document(hits: DataFrame) -> DataFrame:
     """Each document's key, and a struct of what the windows that occur in it amount to."""
     gathered = (
-        hits.selectExpr("owner", "struct(start, length) AS window", "explode_outer(item_ids) AS item_id")
+        hits.selectExpr("owner", "struct(start, length) AS window", "item_id")
         .groupBy("owner")
         .agg(F.collect_set("window").alias("windows"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )

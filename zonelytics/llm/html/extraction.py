@@ -27,12 +27,16 @@ TRAINING_NODES_PER_PAGE = 150
 
 
 def fit_extractor(
-    pages: DataFrame, html_col: str = "html", training_pages: int = TRAINING_PAGES, layouts: int = TRAINING_LAYOUTS
+    pages: DataFrame,
+    html_col: str = "html",
+    training_pages: int = TRAINING_PAGES,
+    layouts: int = TRAINING_LAYOUTS,
+    nodes_per_page: int = TRAINING_NODES_PER_PAGE,
 ) -> BoostedTrees:
     """Train the trees on at most `training_pages` of the pages, and on `layouts` generated ones.
 
     A drawn page is used if it labels itself through a single article element. Each page gives at most
-    `TRAINING_NODES_PER_PAGE` nodes, evenly spread. With no pages, the generated ones train the trees alone.
+    `nodes_per_page` nodes, evenly spread. With no pages, the generated ones train the trees alone.
     """
     if layouts < 1:
         raise ValueError("training needs at least one generated layout")
@@ -41,7 +45,9 @@ def fit_extractor(
     ticketed = pages.select(F.xxhash64(column(html_col)).alias("ticket"), utf8(html_col).alias("html"))
     drawn = ticketed.where(F.col("ticket") % stride == 0).distinct().orderBy("ticket").limit(training_pages)
     generated = spark.range(layouts).select(F.col("id").alias("ticket"), F.lit(None).cast("binary").alias("html"))
-    examples = drawn.unionByName(generated).mapInArrow(_examples, "ticket bigint, features binary, labels binary")
+    examples = drawn.unionByName(generated).mapInArrow(
+        partial(_examples, nodes_per_page), "ticket bigint, features binary, labels binary"
+    )
     _, features, labels = zip(*sorted(rows_of(examples.toArrow().to_batches())))
     labels = np.frombuffer(b"".join(labels), bool)
     return BoostedTrees.fit(np.frombuffer(b"".join(features), np.float32).reshape(len(labels), -1), labels)
@@ -79,7 +85,7 @@ def _main_texts(model: BoostedTrees, pages: list[bytes]) -> list[list[str]]:
     return [["\n".join(filter(None, blocks[root : forest.ends[root]])) for root in forest.roots]]
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(nodes_per_page: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The labelled nodes of each page; a row without html stands for the generated layout of its ticket."""
     for ticket, page in rows_of(batches):
         if page is None:
@@ -90,6 +96,6 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             forest = Forest([page.decode(errors="replace")])
             is_main = marked_as_article(forest)
         if is_main.any():
-            chosen = np.linspace(0, len(is_main) - 1, min(len(is_main), TRAINING_NODES_PER_PAGE)).round().astype(int)
+            chosen = np.linspace(0, len(is_main) - 1, min(len(is_main), nodes_per_page)).round().astype(int)
             features, labels = node_features(forest)[chosen], holds_any(forest, is_main)[chosen]
             yield pa.record_batch({"ticket": [ticket], "features": [features.tobytes()], "labels": [labels.tobytes()]})
