@@ -8,12 +8,15 @@ Given such rows on their own, the later stages treat null as empty, as their ope
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelytics.llm.decontamination import drop_contaminated
 from zonelytics.llm.exact_dedup import drop_exact_duplicates
 from zonelytics.llm.queries import language_identifier, read_table, tokenized
 from zonelytics.llm.simhash import drop_near_duplicates
+from zonelytics.session import open_session
 from zonelytics.sources.scratch import new_workspace
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table for each stage")
+    args = parser.parse_args()
+    print(f"{run(open_session(), args.data, args.output).count()} documents in {args.output}/{STAGES[-1][0]}")
