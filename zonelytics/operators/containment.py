@@ -1,8 +1,9 @@
 """The point-in-polygon join.
 
 Shapes are cut along a grid into an index with one row per cell. A point finds its cell with an
-equi-join and is tested against the handful of edges filed there. Points are never paired with whole
-shapes and, as long as the index can be broadcast, never shuffled, however they crowd together.
+equi-join and is tested against the handful of edges filed there, or not at all if the cell lies wholly
+inside the shape. Points are never paired with whole shapes and, as long as the index can be broadcast,
+never shuffled, however they crowd together.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ class Grid:
     def cell(self, column: str, row: str) -> str:
         return f"{row} * {self.columns} + {column}"
 
+    def centre(self, column: str, row: str) -> tuple[str, str]:
+        """The longitude and latitude of the middle of a cell."""
+        box = self.box
+        width, height = (box.east - box.west) / self.columns, (box.north - box.south) / self.rows
+        return f"({box.west}D + ({column} + 0.5D) * {width}D)", f"({box.south}D + ({row} + 0.5D) * {height}D)"
+
 
 def _slot(value: str, low: float, high: float, slots: int) -> str:
     return f"int(least(greatest(({value} - ({low}D)) * {slots / (high - low)}D, 0), {slots - 1}))"
@@ -59,7 +66,7 @@ class ShapeIndex:
     def locate(self, points: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
         """Add `matches`: the attributes of every shape that strictly contains the point, possibly none."""
         cell = self.grid.cell(self.grid.column_of(lon), self.grid.row_of(lat))
-        containing = f"filter(_candidates, shape -> {strictly_inside(lon, lat, 'shape.edges')})"
+        containing = f"filter(_candidates, shape -> shape.edges IS NULL OR {strictly_inside(lon, lat, 'shape.edges')})"
         in_cell = join_lookup(points.selectExpr("*", f"{cell} AS _cell"), self.cells, ["_cell"], "left")
         matches = f"coalesce({containing}.attributes, array()) AS matches"
         return in_cell.selectExpr("* EXCEPT (_cell, _candidates)", matches)
@@ -83,13 +90,18 @@ def index_shapes(shapes: DataFrame, shape: str, grid: Grid) -> ShapeIndex:
     columns = grid.each_column(f"array_min({lons})", f"array_max({lons})")
     crossing_row = edges_where(f"{grid.row_of('e.y1')} <= grid_row AND {grid.row_of('e.y2')} >= grid_row")
     reaching_column = edges_where(f"{grid.column_of('greatest(e.x1, e.x2)')} >= grid_column")
+    on_boundary = f"exists(flatten(edges), e -> {grid.column_of('least(e.x1, e.x2)')} <= grid_column)"
+    holds_centre = strictly_inside(*grid.centre("grid_column", "grid_row"), "edges")
+    candidate = f"""CASE WHEN {on_boundary} THEN struct(attributes, edges)
+                         WHEN {holds_centre} THEN struct(attributes, NULL AS edges) END"""
     cells = (
         shapes.repartition(INDEXING_TASKS)
         .selectExpr(f"struct({attributes}) AS attributes", f"{edges_by_polygon(shape)} AS edges")
         .selectExpr("*", f"{rows} AS grid_row")
         .selectExpr("attributes", "grid_row", crossing_row)
         .selectExpr("*", f"{columns} AS grid_column")
+        .selectExpr("* EXCEPT (edges)", reaching_column)
         .groupBy(F.expr(grid.cell("grid_column", "grid_row")).alias("_cell"))
-        .agg(F.expr(f"collect_list(struct(attributes, {reaching_column})) AS _candidates"))
+        .agg(F.expr(f"collect_list({candidate}) AS _candidates"))
     )
     return ShapeIndex(grid, measure(cells))
