@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -31,6 +31,10 @@ def is_retained(cutoff: date) -> Column:
     return pickup.isNull() | (pickup >= midnight(cutoff))
 
 
+def _load_of(folder: str) -> int:
+    return int(partition_values(folder)["load"])
+
+
 @dataclass(frozen=True)
 class Expired:
     """What one application of retention took out of the table."""
@@ -62,11 +66,11 @@ class RawTripTable:
 
     def stored_months(self) -> list[str]:
         """The months whose whole file is stored; none if the table doesn't exist."""
-        return sorted(self._latest_loads())
+        return sorted(self._latest_loads(dict(self._markers(_COMMITTED))))
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those from the files of `months`."""
-        rows = self._read([f"load={load}" for load, _ in self._markers(_COMMITTED)])
+        rows = self._read(files.find(self.spark, self.path, "load=*"))
         return rows if months is None else rows.where(F.col("source_month").isin(list(months)))
 
     def read_days(self, period: Period) -> DataFrame:
@@ -110,9 +114,8 @@ class RawTripTable:
         return Expired(rows, days)
 
     def _add_load(self, trips: DataFrame, replaced_months: Iterable[str], name: str = "") -> None:
-        """The next number may have been used by a write that stopped, whose remains are then overwritten."""
         self._require_own_layout()
-        load = 1 + max((load for load, _ in self._markers(_COMMITTED)), default=0)
+        load = 1 + max(map(_load_of, files.find(self.spark, self.path, "load=*")), default=0)
         pickup = "tpep_pickup_datetime"
         partitions = {"pickup_month": month_start(pickup), "pickup_day": F.to_date(pickup)}
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
@@ -127,27 +130,25 @@ class RawTripTable:
 
     def _markers(self, kind: str) -> list[tuple[int, str]]:
         found = files.find(self.spark, self.path, f"load=*/{kind}*")
-        return sorted((int(partition_values(marker)["load"]), marker.partition(kind)[2]) for marker in found)
+        return sorted((_load_of(marker), marker.partition(kind)[2]) for marker in found)
 
-    def _latest_loads(self) -> dict[str, int]:
+    def _latest_loads(self, committed: Container[int]) -> dict[str, int]:
         """For each month whose whole file is stored, the load that holds it."""
-        committed = dict(self._markers(_COMMITTED))
         return {month: load for load, month in self._markers(_REPLACES) if load in committed}
 
     def _read(self, folders: list[str]) -> DataFrame:
+        """The rows in those of the folders that are committed, less the ones that a later load has replaced."""
+        committed = dict(self._markers(_COMMITTED))
+        rows = self._loads.read_folders([folder for folder in folders if _load_of(folder) in committed])
         hidden = [
             (F.col("source_month") == month) & (F.col("load") < load)
-            for month, load in self._latest_loads().items()
-            if load > 1
+            for month, load in self._latest_loads(committed).items()
+            if load > min(committed)
         ]
-        return self._loads.read_folders(folders).where(~reduce(operator.or_, hidden, F.lit(False))).select(*RAW_COLUMNS)
+        return rows.where(~reduce(operator.or_, hidden, F.lit(False))).select(*RAW_COLUMNS)
 
     def _pickup_month_folders(self, months: Period) -> list[str]:
-        committed = dict(self._markers(_COMMITTED))
-
         def is_wanted(folder: str) -> bool:
-            values = partition_values(folder)
-            in_period = months.start.isoformat() <= values["pickup_month"] < months.end.isoformat()
-            return in_period and int(values["load"]) in committed
+            return months.start.isoformat() <= partition_values(folder)["pickup_month"] < months.end.isoformat()
 
         return list(filter(is_wanted, files.find(self.spark, self.path, "load=*/pickup_month=[0-9]*")))

@@ -1,4 +1,4 @@
-"""Scoring the assistant's use of its tools against the calls that reviewers would have made."""
+"""Scoring the assistant's use of its tools against the calls recorded with reviewed questions."""
 
 from __future__ import annotations
 
@@ -25,8 +25,8 @@ RELATIVE_TOLERANCE = 1e-6
 def evaluate(reviewed: DataFrame, layer: MetricLayer, zones: DataFrame, window: Period, output_dir: str) -> DataFrame:
     """Put reviewed questions to the assistant, and return per question its choices and whether it `passed`.
 
-    The truth is the result of the reviewer's call, if that is valid. A question passes if the assistant's result
-    holds every true figure, and it used exactly the tools that the reviewer did. The assistant sees only the
+    The truth is the result of the recorded call, if that is valid. A question passes if the assistant's result
+    holds every true figure, and it used exactly the recorded tools. The assistant sees only the
     questions' text. `output_dir` gets the tables `tool_log`, `ground_truth`, `verdicts` and `accuracy`.
     """
 
