@@ -9,6 +9,8 @@ from tests.llm.corpora import ODD_TEXTS, assert_keeps_other_columns, by_id, docu
 from tests.support import plan_of, tuples
 from zonelytics.llm import exact_dedup
 from zonelytics.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
+from zonelytics.llm.splitters import SAMPLES_PER_BUCKET, choose_splitters
+from zonelytics.session import setting
 from zonelytics.sources.scratch import materialize
 
 
@@ -40,6 +42,16 @@ def test_one_text_in_most_rows_is_spread_and_no_python_runs(spark, monkeypatch):
     assert not re.search("Python|Arrow|Pandas", plan_of(sorts[0]))
 
 
+def test_splitters_are_evenly_spaced_even_if_each_partition_has_few_samples(spark):
+    size = SAMPLES_PER_BUCKET * spark.sparkContext.defaultParallelism
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", size // 20),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        splitters = choose_splitters(spark.range(1, size + 1).repartition(3))
+    assert splitters == list(range(SAMPLES_PER_BUCKET, size + 1, SAMPLES_PER_BUCKET))
+
+
 def test_exactly_one_of_repeated_and_nameless_rows_stays(spark):
     docs = with_clashing_columns(documents(spark, [(2, "a b"), (2, "a b"), (None, "a b"), (None, "c"), (2, "d")]))
     assert tuples(duplicate_groups(docs).drop("text_sha256")) == [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelytics.operators.ranking import number_rows
 from zonelytics.sources.scratch import materialize
 
 SAMPLES_PER_BUCKET = 64
@@ -21,5 +22,5 @@ def choose_splitters(sample: DataFrame) -> list:
     keys = materialize(sample.toDF("key"))
     size, cores = keys.count(), sample.sparkSession.sparkContext.defaultParallelism
     step = max(2, min(SAMPLES_PER_BUCKET, size // cores), -(-size // MAX_BUCKETS))
-    ordered = keys.orderBy("key").withColumn("place", F.monotonically_increasing_id())
-    return sorted(set(ordered.where(F.col("place") % step == step - 1).toArrow()["key"].to_pylist()))
+    ordered = number_rows(keys.withColumn("sample", F.lit(0)), "sample", [F.col("key")], "place")
+    return sorted(set(ordered.where(F.col("place") % step == 0).toArrow()["key"].to_pylist()))
