@@ -21,6 +21,7 @@ from zonelytics.streaming.latest import signed_changes
 from zonelytics.streaming.sinks import StreamJob, keep_folded
 
 PLACES_PER_SHARD = 256
+MIN_SHARDS = 16
 
 _STATE_SCHEMA = "fsq_place_id string, moment bigint, update_id bigint, longitude double, latitude double, bars int"
 _BEFORE_ANY_UPDATE = -(2**63)
@@ -33,14 +34,15 @@ def start_zone_venue_counts(
     spark, zone_index = places.sparkSession, index_zones(parse_zones(zones))
     is_venue = is_open_in_city() & F.col("name").isNotNull()
 
-    # The release is stored once and enters the stream like a file of updates, however often the job restarts.
-    release = PartitionedTable(spark, f"{output_dir}/places", "release", f"{_STATE_SCHEMA}, release int")
+    # The release is stored once and enters the stream like a file of updates. Its folder names the number of shards.
+    release = PartitionedTable(spark, f"{output_dir}/release", "shards", f"{_STATE_SCHEMA}, shards int")
     if not release.values():
-        release.replace(1, _states(places.where(is_venue), F.lit(_BEFORE_ANY_UPDATE), F.lit(0), is_venue))
-    released = spark.readStream.schema(_STATE_SCHEMA).parquet(f"{release.path}/release=1")
+        venues = _states(places.where(is_venue), F.lit(_BEFORE_ANY_UPDATE), F.lit(0), is_venue)
+        release.replace(MIN_SHARDS + venues.count() // PLACES_PER_SHARD, venues)
+    [shards] = map(int, release.values())
+    released = spark.readStream.schema(_STATE_SCHEMA).parquet(f"{release.path}/shards={shards}")
     moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01', changed_at)")
     states = released.unionByName(_states(updates, moment, F.col("update_id"), is_venue & ~F.col("is_deleted")))
-    shards = 16 + release.read().count() // PLACES_PER_SHARD
 
     def fold(counts: DataFrame, changes: DataFrame) -> DataFrame:
         return _totals(counts.drop("nightlife_tier").unionByName(_moves(materialize(changes), zone_index)))
