@@ -86,9 +86,9 @@ class RawTripTable:
         if stacked:
             self._add_load(reduce(DataFrame.unionByName, stacked), deliveries)
 
-    def store_stacked(self, trips: DataFrame) -> None:
-        """Like `store`, for the rows of whole files that are told apart by `source_month`."""
-        self._add_load(trips, source_months(trips))
+    def store_stacked(self, trips: DataFrame, months: Iterable[str] | None = None) -> None:
+        """Like `store`, for the whole files of `months`, by default all that occur, told apart by `source_month`."""
+        self._add_load(trips, source_months(trips) if months is None else months)
 
     def append(self, trips: DataFrame, batch: str) -> None:
         """Add rows that have a `source_month`, unless a batch of this name is stored already."""

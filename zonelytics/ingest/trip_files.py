@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelytics.sources import files
+from zonelytics.sources.datasets import entry_name, read_conformed
 from zonelytics.sources.schemas import TRIP_COLUMNS, Layout, conform
 
 _MONTH_IN_NAME = re.compile(r"(\d{4}-\d{2})(?:\.parquet)?$")
@@ -33,6 +35,12 @@ def read_trip_file(spark: SparkSession, path: str, layout: Layout = TRIP_COLUMNS
     return conform(spark.read.parquet(path), layout)
 
 
+def read_deliveries(spark: SparkSession, input_dir: str, paths: Mapping[str, str]) -> DataFrame:
+    """The deliveries at some of a folder's `published_files`, stacked with their `source_month`."""
+    month = F.regexp_extract(entry_name(spark, input_dir), _MONTH_IN_NAME.pattern, 1).alias("source_month")
+    return read_conformed(spark, list(paths.values()), TRIP_COLUMNS).select(month, *TRIP_COLUMNS)
+
+
 def source_months(trips: DataFrame) -> list[str]:
     """The months of the files that stacked trips came from, one value per file."""
     return sorted(month for (month,) in trips.select("source_month").distinct().collect())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zonelytics.functions.clock import month_label
 from zonelytics.ingest.raw_trips import RawTripTable, is_retained
-from zonelytics.ingest.trip_files import published_files, read_trip_file
+from zonelytics.ingest.trip_files import published_files, read_deliveries
 from zonelytics.periods import REPORT_DATE, Period, candidate_months, retention_cutoff, shift_month
 from zonelytics.sources.datasets import literal_rows, read_dataset
 from zonelytics.sources.scratch import new_workspace
@@ -44,7 +44,7 @@ def load_trips(input_dir: str, table: RawTripTable, run_date: date) -> LoadRepor
     candidates = candidate_months(run_date)
     missing = [month for month in candidates if month not in stored]
     paths = {month: published[month] for month in missing if month in published}
-    _store_and_expire(paths, table, run_date)
+    _store_and_expire(input_dir, paths, table, run_date)
     report = LoadReport(
         loaded=list(paths),
         skipped=[month for month in candidates if month in stored],
@@ -73,7 +73,7 @@ def catch_up(
 
     actions = {month: action_for(month) for month in before}
     paths = {month: published[month] for month, action in actions.items() if action == "loaded"}
-    _store_and_expire(paths, table, run_date)
+    _store_and_expire(input_dir, paths, table, run_date)
     if overlooked := sorted((actions.keys() & published.keys()) - set(table.stored_months())):
         log.warning("only strays make %s look loaded; their own files are still not stored", ", ".join(overlooked))
 
@@ -96,11 +96,11 @@ def _count_by_month(raw: DataFrame) -> dict[str | None, int]:
     return dict(raw.groupBy("pickup_day").count().groupBy(month_label("pickup_day")).sum("count").collect())
 
 
-def _store_and_expire(paths: Mapping[str, str], table: RawTripTable, run_date: date) -> None:
+def _store_and_expire(input_dir: str, paths: Mapping[str, str], table: RawTripTable, run_date: date) -> None:
     """Rows that retention would delete straight away aren't written in the first place."""
     cutoff = retention_cutoff(run_date)
-    retained = is_retained(cutoff)
-    table.store({month: read_trip_file(table.spark, path).where(retained) for month, path in paths.items()})
+    if paths:
+        table.store_stacked(read_deliveries(table.spark, input_dir, paths).where(is_retained(cutoff)), paths)
     table.expire(cutoff)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from zonelytics.functions.geometry import Box
 from zonelytics.operators.merge import latest_per_key
 from zonelytics.sources import files
-from zonelytics.sources.datasets import literal_rows, read_conformed, read_dataset
+from zonelytics.sources.datasets import entry_name, literal_rows, read_conformed, read_dataset
 from zonelytics.sources.schemas import VENUE_COLUMNS, conform, ddl
 from zonelytics.sources.tables import Table, read_location, scratch_table
 
@@ -70,12 +69,10 @@ def _finished_files(spark: SparkSession, ledger: str) -> set[str]:
 
 
 def _write_slices(spark: SparkSession, release_dir: str, names: list[str], slices: str) -> None:
-    depth = len(re.split("/+", files.qualified(spark, release_dir)))
-    entry_name = F.split("file_path", "/+")[depth]
     places = read_conformed(spark, [f"{release_dir}/{name}" for name in names], VENUE_COLUMNS)
     (
         places.where(is_open_in_city())
-        .select(*VENUE_COLUMNS, entry_name.alias("slice"))
+        .select(*VENUE_COLUMNS, entry_name(spark, release_dir).alias("slice"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("slice")

@@ -8,12 +8,12 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from zonelytics.session import run_concurrently
 from zonelytics.sources import files
 from zonelytics.sources.schemas import DATASETS, Layout, conform, ddl
 
@@ -35,7 +35,7 @@ def read_conformed(spark: SparkSession, paths: Sequence[str], layout: Layout) ->
     """
     found = sorted(map(unquote, spark.read.schema(ddl(layout)).parquet(*paths).inputFiles()))
     groups: dict[str, list[str]] = {}
-    for path, own_layout in zip(found, run_concurrently(spark, lambda path: files.parquet_layout(spark, path), found)):
+    for path, own_layout in zip(found, files.parquet_layouts(spark, found)):
         groups.setdefault(own_layout, []).append(path)
     located = {**layout, "file_path": "string"}
     scans = (spark.read.parquet(*group).select("*", "_metadata.file_path") for group in groups.values())
@@ -43,6 +43,11 @@ def read_conformed(spark: SparkSession, paths: Sequence[str], layout: Layout) ->
     return reduce(DataFrame.unionByName, frames) if frames else literal_rows(spark, [], ddl(located))
 
 
+def entry_name(spark: SparkSession, folder: str) -> Column:
+    """The name of the file or subfolder, directly in `folder`, that a row's `file_path` lies in."""
+    return F.split("file_path", "/+")[len(re.split("/+", files.qualified(spark, folder)))]
+
+
 def stream_files(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:

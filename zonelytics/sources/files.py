@@ -6,10 +6,15 @@ Nothing here deletes or moves a path: stored rows only ever change through Spark
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 _CLAIM = "_ZONELYTICS"
+_FOOTERS_AT_ONCE = 8
 
 
 class ForeignFolderError(FileExistsError):
@@ -45,12 +50,20 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def parquet_layout(spark: SparkSession, path: str) -> str:
-    """The columns and types of one Parquet file as text, from its footer and without a Spark job."""
-    no_row_groups = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1], no_row_groups)
-    return footer.getFileMetaData().getSchema().toString()
+def parquet_layouts(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The columns and types of each Parquet file as text, from its footer and without a Spark job."""
+    java_class, settings = partial(getattr, spark._jvm), spark._jsc.hadoopConfiguration()
+    location_of = java_class("org.apache.hadoop.fs.Path")
+    input_file = java_class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    open_reader = java_class("org.apache.parquet.hadoop.ParquetFileReader").open
+    options = java_class("org.apache.parquet.HadoopReadOptions").builder(settings).build()
+
+    def layout_of(path: str) -> str:
+        with closing(open_reader(input_file(location_of(path), settings), options)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(layout_of, paths))
 
 
 def touch(spark: SparkSession, path: str) -> None:
