@@ -52,6 +52,9 @@ ANSWERS = {
     ),
     "Mean fare since March": "Average fare in 2026-03, 2026-04, 2026-05, 2026-06, 2026-07, 2026-08: $343.33.",
     "Rides between January and March": "Total trips in 2026-01, 2026-02, 2026-03: 3.",
+    "Rides after January and before April": "Total trips in 2026-02, 2026-03: 2.",
+    "How many trips were made? In cash, please.": "Total trips with payment type 2: 1.",
+    "How many bars are in Alder?": "Loud at night. Full of bars. [Alder]",
     "What about takings in winter?": "Total revenue in 2025-12, 2026-01, 2026-02: $13.00.",
     "How many rides at noon?": "Total trips at hour 12: 2.",
     "Fares after dark": "Total fares at hour 20, 21, 22, 23, 0, 1, 2, 3, 4, 5: $10.00.",
@@ -68,8 +71,10 @@ REFUSALS = {
     "How many trips began in St. Mary's?": "no figures for St. Mary's",
     "How many trips began in Atlantis?": "cannot express 'atlantis'",
     "How many trips in March 2024?": "no figures for March 2024",
-    "What was the average tip?": "cannot express 'average'",
-    "What is the median fare from Alder?": "cannot express 'median'",
+    "What was the average tip?": "cannot express 'average tip'",
+    "The highest fare by borough": "cannot express 'fare'",
+    "Trips in summer in 2025": "no figures for that time",
+    "What is the median fare from Alder?": "cannot express 'median fare'",
     "How many trips to Alder?": "cannot express 'to'",
     "Fares by hour. Only in the rain.": "cannot express 'only rain'",
     "How many is the total?": "at least one metric",
