@@ -27,6 +27,9 @@ PAGES = {
         <form><label>Get our weekly letter.</label><input></form><div id=footer>&copy; 2026 The Daily</div>""",
     "unnamed": f"""<div class=q1>{MENU}</div><div class=q2><h1>{TITLE}</h1>{BODY}</div>
         <div class=q3><h3>Read on</h3>{MENU}</div><div class=q4>&copy; 2026 The Daily. All rights reserved.</div>""",
+    "misleading": f"""<form id=page><div class=menu>{MENU}</div><div class="post has-comments author-jo">
+        <h1>{TITLE}</h1>{BODY}<span class=sponsored>{NOISE}</span></div>
+        <div class=footer-content><p>{NOISE}</p></div></form>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{"<br><br>".join(LINES)}
         <tr><td>&copy; The Daily <a href=/>Contact</a></table>""",
 }
@@ -96,7 +99,8 @@ def test_accuracy_on_unseen_layouts(spark, model):
 
 def test_odd_pages(spark, model):
     long_page = f"<nav>{MENU}</nav><article><h1>{TITLE}</h1>{BODY * 1500}</article>"
-    rows = [None, "", "<script>x</script>", long_page, "<div>" * 5000, *[(None, PAGES["semantic"])] * 2]
+    rows = [None, "", f"<nav>{MENU}</nav><script>x</script>", long_page, "<div>" * 5000]
+    rows += [(None, PAGES["semantic"])] * 2
     extracted = extract_main_text(with_clashing_columns(pages_of(spark, rows)).selectExpr("*", "1 AS text"), model)
     texts = [text for _, text in tuples(extracted.select("doc_id", "text"))]
     assert texts == [*["\n".join([TITLE, *LINES])] * 2, "", "", "", "\n".join([TITLE, *LINES * 1500]), ""]

@@ -25,7 +25,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.25
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 100, depth: int = 5, rate: float = 0.25
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss on histograms. Each tree sees rows drawn by the size of their error."""
         random, width = np.random.default_rng(0), 1 << depth

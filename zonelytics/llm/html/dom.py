@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 # The words, in tag names and in class, id and role attributes, by which pages name their parts.
 CUES = {
@@ -14,13 +15,23 @@ CUES = {
     "footer": "footer foot copyright legal colophon contentinfo bottom ftr",
     "sidebar": "aside sidebar side widget related recommended popular trending teaser rail complementary more",
     "notice": "notice cookie cookies consent gdpr alert modal popup dialog overlay paywall disclaimer banner",
-    "advert": "ad ads advert adverts advertisement advertising adslot sponsor sponsored promo",
+    "advert": "ad ads advert adverts advertisement advertising adslot adsbygoogle sponsor sponsored promo",
     "form": "form fieldset newsletter subscribe signup login search",
     "comments": "comment comments reply replies respond responses discussion thread feedback",
     "extras": "share sharing social tags byline meta author",
 }
 CUE_BITS = {family: 1 << number for number, family in enumerate(CUES)}
 
+# The words by which the visible text of a part gives it away.
+LABELS = {
+    "sidebar": "related popular recommended trending",
+    "notice": "cookie cookies consent javascript",
+    "advert": "advertisement sponsored",
+    "form": "subscribe newsletter password",
+    "comments": "comment comments reply replies responses",
+    "footer": "copyright privacy",
+}
+
 # The block-level tags, in groups that play the same part. Blocks of text are the kind `text`.
 KINDS = {
     "text": "",
@@ -40,6 +51,7 @@ KINDS = {
 }
 KIND_NUMBERS = {kind: number for number, kind in enumerate(KINDS)}
 
+_ALL_CUES = sum(CUE_BITS.values())
 _CUE_OF = {word: CUE_BITS[family] for family, words in CUES.items() for word in words.split()}
 _KIND_OF = {tag: KIND_NUMBERS[kind] for kind, tags in KINDS.items() for tag in tags.split()}
 
@@ -131,6 +143,15 @@ def _read_attributes(attributes: str) -> tuple[int, str, bool]:
     return cues, values.get("class", ""), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
+class _Open(NamedTuple):
+    """An open element, the block that it is or lies in, and the cues of the inline elements around its content."""
+
+    tag: str
+    block: int
+    is_hidden: bool
+    inline_cues: int
+
+
 class _PageReader:
     """Adds one page to a forest. Inline elements make no nodes, and what a browser wouldn't show is left out."""
 
@@ -139,20 +160,17 @@ class _PageReader:
         root = forest.add(len(forest.parents), KIND_NUMBERS["box"])
         forest.roots.append(root)
         forest.titles.append("")
-        # Each open element, with the block that it lies in and whether its content is hidden.
-        self.open: list[tuple[str, int, bool]] = [("", root, False)]
+        self.open = [_Open("", root, False, 0)]
         self.depths: dict[str, list[int]] = {"": [0]}
         self.pieces: list[str] = []
-        self.link_chars = 0
+        self.link_chars, self.shared_cues = 0, _ALL_CUES
 
     def read(self, page: str) -> None:
         for event, tag, content in _tokens(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")):
             if tag in _CONTROLS and event != "end":
-                self.forest.controls[self.open[-1][1]] += 1
+                self.forest.controls[self.open[-1].block] += 1
             if event == "text":
-                if not self.open[-1][2]:
-                    self.pieces.append(_decoded(content))
-                    self.link_chars += len(self.pieces[-1]) if self.depths.get("a") else 0
+                self._add_text(_decoded(content))
             elif event == "raw":
                 if tag == "title" and not self.forest.titles[-1]:
                     self.forest.titles[-1] = " ".join(_decoded(content).split())
@@ -166,6 +184,15 @@ class _PageReader:
         self._end_text()
         self.forest.ends[self.open[0][1]] = len(self.forest.parents)
 
+    def _add_text(self, text: str) -> None:
+        """A block of text takes on the cues that all of its words lie under."""
+        if self.open[-1].is_hidden:
+            return
+        self.pieces.append(text)
+        self.link_chars += len(text) if self.depths.get("a") else 0
+        if text and not text.isspace():
+            self.shared_cues &= self.open[-1].inline_cues
+
     def _depth_of(self, tag: str) -> int:
         """The depth of the innermost open element of this name; 0 if there is none."""
         depths = self.depths.get(tag)
@@ -181,18 +208,18 @@ class _PageReader:
             if ended > shielding:
                 self._close(ended)
         cues, style, is_hidden = _read_attributes(attributes) if attributes else (0, "", False)
-        _, block, in_hidden = self.open[-1]
+        _, block, in_hidden, inline_cues = self.open[-1]
         is_hidden = is_hidden or in_hidden or tag in _UNSHOWN
         if tag in _KIND_OF and not is_hidden:
             self._end_text()
             block = self.forest.add(block, _KIND_OF[tag], cues | _CUE_OF.get(tag, 0), f"{tag}.{style}")
         self.depths.setdefault(tag, []).append(len(self.open))
-        self.open.append((tag, block, is_hidden))
+        self.open.append(_Open(tag, block, is_hidden, 0 if tag in _KIND_OF else inline_cues | cues))
 
     def _close(self, depth: int) -> None:
         """End the open element at a depth above 0, and all inside it."""
         while 0 < depth < len(self.open):
-            tag, block, is_hidden = self.open[-1]
+            tag, block, is_hidden, _ = self.open[-1]
             if tag in _KIND_OF and not is_hidden:
                 self._end_text()
                 self.forest.ends[block] = len(self.forest.parents)
@@ -200,9 +227,9 @@ class _PageReader:
             self.depths[tag].pop()
 
     def _end_text(self) -> None:
-        if not self.pieces or self.open[-1][2]:
+        if not self.pieces or self.open[-1].is_hidden:
             return
         if text := " ".join("".join(self.pieces).split()):
             linked = min(self.link_chars, len(text))
-            self.forest.add(self.open[-1][1], KIND_NUMBERS["text"], text=text, link_chars=linked)
-        self.pieces, self.link_chars = [], 0
+            self.forest.add(self.open[-1].block, KIND_NUMBERS["text"], self.shared_cues, text=text, link_chars=linked)
+        self.pieces, self.link_chars, self.shared_cues = [], 0, _ALL_CUES

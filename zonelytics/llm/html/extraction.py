@@ -22,7 +22,7 @@ from zonelytics.llm.html.layouts import Layout
 from zonelytics.llm.texts import annotate, column, rows_of, utf8
 
 TRAINING_PAGES = 200
-TRAINING_LAYOUTS = 900
+TRAINING_LAYOUTS = 1200
 TRAINING_NODES_PER_PAGE = 150
 
 
@@ -95,7 +95,7 @@ def _examples(nodes_per_page: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         else:
             forest = Forest([page.decode(errors="replace")])
             is_main = marked_as_article(forest)
-        if is_main.any():
+        if page is None or is_main.any():
             chosen = np.linspace(0, len(is_main) - 1, min(len(is_main), nodes_per_page)).round().astype(int)
             features, labels = node_features(forest)[chosen], holds_any(forest, is_main)[chosen]
             yield pa.record_batch({"ticket": [ticket], "features": [features.tobytes()], "labels": [labels.tobytes()]})

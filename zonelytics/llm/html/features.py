@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
+from numpy.typing import ArrayLike
 
-from zonelytics.llm.html.dom import CUE_BITS, KIND_NUMBERS, Forest
+from zonelytics.llm.html.dom import CUE_BITS, KIND_NUMBERS, LABELS, Forest
 
 _SENTENCE_ENDS = (".", "!", "?", "\N{IDEOGRAPHIC FULL STOP}")
 _BOILERPLATE = sum(CUE_BITS.values()) - CUE_BITS["content"]
+_AROUND_HEADLINES = CUE_BITS["header"] | CUE_BITS["menu"] | CUE_BITS["notice"]
 _SHORT_TEXT = 200
+_LABEL = re.compile(rf"\b(?:{'|'.join(' '.join(LABELS.values()).split())})\b")
+_LABEL_CHARS = 48
+_DIGIT = re.compile(r"\d")
 
 
 class _Nodes:
@@ -22,7 +30,25 @@ class _Nodes:
         self.is_root = self.parents == self.numbers
         self.pages = np.cumsum(self.is_root) - 1
         self.roots = np.array(forest.roots)[self.pages]
+        self.blocks = self.below(self.of_kind("text"))
+        self.has_headline = self.below(self.of_kind("headline")) > 0
+
+        # Parts that are named as boilerplate are set aside, unless they are wrappers of the article.
+        is_wrapper = self.has_headline | (self.below(self.of_kind("main")) > 0)
+        is_wrapper &= (self.cues & _AROUND_HEADLINES == 0) | (self.below(self.of_kind("paragraph")) > 1)
+        self.set_aside = self.above((self.cues & _BOILERPLATE > 0) & ~is_wrapper) > 0
+
+        # Plain text is outside links, and free text isn't set aside either. Prose is a node's own or its paragraphs'.
         self.chars = np.array([len(text) for text in forest.texts])
+        self.plain_chars = self.chars - forest.link_chars
+        self.free_chars = self.plain_chars * ~self.set_aside
+        own, holds_only_text = self.of_children(self.free_chars), self.blocks == self.of_children(self.of_kind("text"))
+        self.prose_chars = own * ~self.of_kind("paragraph") + self.of_children(own * holds_only_text)
+
+        # Twins are siblings with the same tag and class.
+        alike = Counter(zip(forest.parents, forest.styles))
+        self.twins = np.array([alike[key] for key in zip(forest.parents, forest.styles)])
+        self.has_class = np.array([bool(style.partition(".")[2]) for style in forest.styles])
 
     def of_kind(self, *kinds: str) -> np.ndarray:
         return np.isin(self.kinds, [KIND_NUMBERS[kind] for kind in kinds])
@@ -32,7 +58,7 @@ class _Nodes:
         running = np.cumsum(values) - values
         return running - running[self.roots]
 
-    def below(self, values: np.ndarray) -> np.ndarray:
+    def below(self, values: ArrayLike) -> np.ndarray:
         """The sum over each node and its descendants."""
         running = np.append(0, np.cumsum(values))
         return running[self.ends] - running[:-1]
@@ -47,103 +73,118 @@ class _Nodes:
     def page_maximum(self, values: np.ndarray) -> np.ndarray:
         return np.maximum.reduceat(values, np.flatnonzero(self.is_root))[self.pages]
 
-    def set_aside(self) -> np.ndarray:
-        """Whether a node lies in a part that is named as boilerplate. Wrappers of the headline or article aren't."""
-        is_wrapper = self.below(self.of_kind("main") | self.of_kind("headline")) > 0
-        is_wrapper &= self.below(self.of_kind("paragraph")) > 1
-        return self.above((self.cues & _BOILERPLATE > 0) & ~is_wrapper) > 0
+    def declared_text(self) -> np.ndarray:
+        """Whether a node is text in its page's only article element, and in no boilerplate."""
+        articles = self.of_kind("article") & ~self.set_aside
+        is_shown = ~self.set_aside | (self.above(self.of_kind("headline")) > 0)
+        return self.of_kind("text") & is_shown & (self.above(articles) > 0) & (self.below(articles)[self.roots] == 1)
 
 
 def node_features(forest: Forest) -> np.ndarray:
-    """One row per node. It depends on the node's own page alone."""
+    """One row per node: its own content, its parent's and grandparent's, its surroundings and its siblings.
+
+    A row depends on the node's own page alone.
+    """
     nodes = _Nodes(forest)
-    parents, is_text = nodes.parents, nodes.of_kind("text")
-    plain = nodes.chars - np.array(forest.link_chars)
-    set_aside = nodes.set_aside()
-    free = plain * ~set_aside
-    chars, blocks = nodes.below(nodes.chars), nodes.below(is_text)
-    short = [text if len(text) <= _SHORT_TEXT else "" for text in forest.texts]
-    in_title = np.array([bool(text) and text in forest.titles[page] for text, page in zip(short, nodes.pages.tolist())])
-    in_title = in_title & (nodes.chars * in_title == nodes.page_maximum(nodes.chars * in_title))
-
-    # The text that a node holds itself or in paragraphs of its own marks the body of an article.
-    own_text = nodes.of_children(free)
-    holds_only_text = blocks == nodes.of_children(is_text)
-    prose = own_text * ~nodes.of_kind("paragraph") + nodes.of_children(own_text * holds_only_text)
-    is_body = (prose > 0) & (prose == nodes.page_maximum(prose))
-    styles: dict[tuple[int, str], int] = {}
-    alike = np.array([styles.setdefault(key, len(styles)) for key in zip(forest.parents, forest.styles)])
-    twins = np.bincount(alike)[alike]
-    has_class = np.array([not style.endswith(".") and style != "" for style in forest.styles])
-    has_headline = nodes.below(nodes.of_kind("headline")) > 0
-
-    subtree = np.column_stack(
+    in_title = _quoted_by_title(forest, nodes)
+    content, parents = _content(forest, nodes, in_title), nodes.parents
+    columns = [content, content[parents], content[parents[parents]], *_cues(nodes), *_place(nodes, in_title)]
+    return np.column_stack([*columns, *_siblings(nodes)]).astype(np.float32)
+
+
+def _quoted_by_title(forest: Forest, nodes: _Nodes) -> np.ndarray:
+    """Whether a node is the longest block of text that occurs in its page's title."""
+    titles = (forest.titles[page][: 2 * _SHORT_TEXT] for page in nodes.pages.tolist())
+    lengths = nodes.chars * [text in title for text, title in zip(forest.texts, titles)]
+    return (lengths > 0) & (lengths == nodes.page_maximum(lengths))
+
+
+def _content(forest: Forest, nodes: _Nodes, in_title: np.ndarray) -> np.ndarray:
+    """What each subtree holds: how much text, how densely, how much of it links, and of what sort."""
+    chars, blocks, free = nodes.below(nodes.chars), nodes.blocks, nodes.below(nodes.free_chars)
+    sorts = (
+        lambda text: text.endswith(_SENTENCE_ENDS),
+        lambda text: _DIGIT.search(text[-_LABEL_CHARS:]),
+        lambda text: _LABEL.search(text[:_LABEL_CHARS].lower()),
+        lambda text: "\N{COPYRIGHT SIGN}" in text[:_SHORT_TEXT],
+    )
+    return np.column_stack(
         [
             nodes.kinds,
             chars,
             blocks,
             _share(chars, blocks),
             _share(chars, nodes.ends - nodes.numbers),
-            _share(nodes.below(plain), chars),
-            _share(nodes.below(np.array([text.endswith(_SENTENCE_ENDS) for text in forest.texts])), blocks),
-            _share(nodes.below(np.array([any(map(str.isdigit, text[-40:])) for text in short])), blocks),
-            _share(nodes.below(free), nodes.below(free)[nodes.roots]),
-            _share(prose, nodes.page_maximum(prose)),
-            nodes.below(np.array(forest.controls)),
-            nodes.below(np.array(["\N{COPYRIGHT SIGN}" in text for text in short])),
+            _share(nodes.below(nodes.plain_chars), chars),
+            _share(free, free[nodes.roots]),
+            _share(nodes.prose_chars, nodes.page_maximum(nodes.prose_chars)),
+            *(_share(nodes.below([bool(text and test(text)) for text in forest.texts]), blocks) for test in sorts),
+            nodes.below(forest.controls),
             nodes.below(in_title),
-            has_headline,
-            has_class,
-            twins,
+            nodes.has_headline,
+            nodes.has_class,
+            nodes.twins,
         ]
     )
-    around = [
-        set_aside,
+
+
+def _cues(nodes: _Nodes) -> list[np.ndarray]:
+    """What tags and attributes say about a node, its ancestors and its descendants."""
+    inside = [nodes.cues & CUE_BITS["content"], nodes.of_kind("article") & ~nodes.set_aside, nodes.declared_text()]
+    return [
+        nodes.set_aside,
         nodes.cues & _BOILERPLATE > 0,
         nodes.cues & CUE_BITS["content"],
-        nodes.below(nodes.cues & CUE_BITS["content"]),
-        nodes.below(nodes.cues & CUE_BITS["content"])[nodes.roots],
-        nodes.below(nodes.of_kind("article") & ~set_aside),
-        nodes.below(nodes.of_kind("article") & ~set_aside)[nodes.roots],
+        *(nodes.below(marks) > 0 for marks in inside),
+        *(np.minimum(nodes.below(marks)[nodes.roots], 2) for marks in inside),
+        *(nodes.above(nodes.cues & bit > 0) for bit in CUE_BITS.values()),
+        *(nodes.above(nodes.of_kind(kind)) for kind in ("article", "main", "landmark", "headline", "list")),
+    ]
+
+
+def _place(nodes: _Nodes, in_title: np.ndarray) -> list[np.ndarray]:
+    """Where a node lies: how deep, how far down the page, and how near to the headline and the bulk of the prose."""
+    is_body = (nodes.prose_chars > 0) & (nodes.prose_chars == nodes.page_maximum(nodes.prose_chars))
+    headlines, free = nodes.of_kind("headline"), nodes.below(nodes.free_chars)
+    is_title = headlines & (nodes.below(nodes.plain_chars) > 0) & (~nodes.set_aside | (nodes.below(in_title) > 0))
+    # The smallest element that holds a title and more text is most likely the article.
+    holds_more = (nodes.below(is_title) > 0) & (free > nodes.below(free * is_title))
+    is_titled_part = holds_more & (nodes.below(holds_more) == 1)
+    return [
+        nodes.above(np.ones(len(free))),
+        _share(nodes.earlier(nodes.chars), nodes.below(nodes.chars)[nodes.roots]),
         nodes.below(is_body),
         nodes.above(is_body),
-        nodes.above((twins > 1) & (blocks > 1) & has_class),
-        nodes.above(~has_headline),
+        nodes.above(is_titled_part),
+        nodes.below(is_titled_part)[nodes.roots],
+        nodes.above(~nodes.has_headline),
         nodes.above(nodes.below(in_title) == 0),
-        nodes.above(np.ones(len(parents))),
-        nodes.earlier(nodes.of_kind("headline")),
+        nodes.earlier(headlines),
         nodes.earlier(in_title),
-        _share(nodes.earlier(nodes.chars), chars[nodes.roots]),
-        *(nodes.above(nodes.cues & bit > 0) for bit in CUE_BITS.values()),
-        *(nodes.above(nodes.of_kind(kind)) for kind in ("article", "main", "landmark", "headline", "list")),
-        *_sibling_statistics(nodes, chars, _share(nodes.below(plain), chars), has_headline),
     ]
-    return np.column_stack([subtree, subtree[parents], subtree[parents[parents]], *around]).astype(np.float32)
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def _sibling_statistics(nodes: _Nodes, *measures: np.ndarray) -> list[np.ndarray]:
-    """The number of siblings, and each measure for the one before and the one after; -1 where there is none."""
+def _siblings(nodes: _Nodes) -> list[np.ndarray]:
+    """The number of siblings, whether a node is in one of a row of like boxes, and what its two neighbours hold."""
     has_next = nodes.ends < nodes.ends[nodes.parents]
     following, preceding = np.where(has_next, nodes.ends, -1), np.full(len(has_next), -1)
     preceding[nodes.ends[has_next]] = nodes.numbers[has_next]
-    siblings = nodes.of_children(np.ones(len(has_next)))[nodes.parents]
-    return [siblings, *(np.append(measure, -1)[side] for measure in measures for side in (preceding, following))]
+    chars = nodes.below(nodes.chars)
+    measures = chars, _share(nodes.below(nodes.plain_chars), chars), nodes.has_headline
+    return [
+        nodes.of_children(np.ones(len(chars)))[nodes.parents],
+        nodes.above((nodes.twins > 1) & (nodes.blocks > 1) & nodes.has_class),
+        *(np.append(measure, -1)[side] for measure in measures for side in (preceding, following)),
+    ]
 
 
 def marked_as_article(forest: Forest) -> np.ndarray:
-    """The blocks of text that pages declare as theirs: in their only article element, and in no boilerplate.
-
-    A page that has no such element, or several, has none.
-    """
-    nodes = _Nodes(forest)
-    set_aside = nodes.set_aside()
-    articles = nodes.of_kind("article") & ~set_aside
-    is_shown = ~set_aside | (nodes.above(nodes.of_kind("headline")) > 0)
-    return nodes.of_kind("text") & is_shown & (nodes.above(articles) > 0) & (nodes.below(articles)[nodes.roots] == 1)
+    """The blocks of text that pages declare as their article. A page with no such element, or several, has none."""
+    return _Nodes(forest).declared_text()
 
 
 def holds_any(forest: Forest, chosen: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 A crawl has no labels, and the pages that mark their article are the easy ones. These layouts add the
 others: parts named only by class or not at all, boilerplate inside the article, comments longer than it.
-Their words are random, since the trees see the form of a text and never its words.
+Their words are random but for a few labels, since the trees see little else than the form of a text.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 
-from zonelytics.llm.html.dom import CUES
+from zonelytics.llm.html.dom import CUES, LABELS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
@@ -21,7 +21,8 @@ class Layout:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
         self.semantic, self.named = self.random.choice([(1, 1), (0.9, 0.3), (0.5, 0.7), (0, 1), (0, 0.6), (0, 0)])
-        self.paragraph_words = self.random.choice([8, 20, 40, 80])
+        self.labelled, self.styled = self.random.choice([0, 0.8]), self.random.choice([0, 0.8, 1])
+        self.paragraph_words = self.random.choice([2, 8, 20, 40, 80])
         self.main_text: list[str] = []
         self.html = self._page()
 
@@ -48,23 +49,31 @@ class Layout:
         if len(words) > 3 and self._chance(0.2):
             linked = self.random.randint(1, min(6, len(words) - 1))
             return f"<a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
-        return text
+        return f"<a href='/'>{text}</a>" if self._chance(0.03) else text
 
     def _part(self, family: str, content: str) -> str:
         if family in _SEMANTIC_TAGS and self._chance(self.semantic):
             return f"<{_SEMANTIC_TAGS[family]}>{content}</{_SEMANTIC_TAGS[family]}>"
-        name = self.random.choice(CUES[family].split()) if self._chance(self.named) else self._opaque_name()
-        tag = self.random.choice(["div", "div", "section"] + ["p"] * ("<" not in content and bool(name)))
-        return f"<{tag} class='{name}'>{content}</{tag}>"
+        is_named = self._chance(self.named)
+        name = self._cue(family) if is_named else self._opaque_name()
+        tag = self.random.choice(["div", "div", "section"] + ["p", "span"] * (is_named and "<" not in content))
+        element = f"<{tag} class='{name}'>{content}</{tag}>"
+        return f"<br>{element}<br>" if tag == "span" else element
+
+    def _cue(self, family: str | None = None) -> str:
+        return self.random.choice(CUES[family or self.random.choice(list(CUES))].split())
+
+    def _label(self, family: str) -> str:
+        return f"{self.random.choice(LABELS[family].split())} " if self._chance(self.labelled) else ""
 
     def _opaque_name(self) -> str:
-        return f"x{self.random.getrandbits(20)}" if self._chance(0.85) else ""
+        return f"x{self.random.getrandbits(20)}" if self._chance(self.styled) else ""
 
     def _block(self, text: str) -> str:
         return self.random.choice(["{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(text)
 
-    def _heading(self) -> str:
-        return f"<h3>{self._words(1, 4)}</h3>"
+    def _heading(self, family: str, chance: float) -> str:
+        return f"<h3>{self._label(family)}{self._words(1, 3)}</h3>" if self._chance(chance) else ""
 
     def _link(self, most_words: int = 2) -> str:
         return f" <a href='/'>{self._words(1, most_words)}</a> "
@@ -82,17 +91,20 @@ class Layout:
         return self._part("header", name + self._maybe(0.5, lambda: f"<p>{self._sentences(6)}</p>", self._menu))
 
     def _footer(self) -> str:
-        legal = self._block(self.random.choice(["&copy; ", "&copy; 2020 ", ""]) + self._sentences(10))
+        opening = self.random.choice(["&copy; ", "&copy; 2020 ", self._label("footer")])
+        legal = self._block(opening + self._sentences(self.random.choice([8, 30])))
         return self._part("footer", self._maybe(0.4, self._links, lambda: f"<p>{self._sentences(25)}</p>") + legal)
 
     def _notice(self) -> str:
-        return self._part("notice", self._block(self._sentences(22)) + self._maybe(0.5, self._link, lambda: "<input>"))
+        text = self._block(self._label("notice") + self._sentences(25))
+        return self._part("notice", text + self._maybe(0.5, self._link, lambda: "<input>"))
 
     def _advert(self) -> str:
-        return self._part("advert", self._block(self._sentences(12) + self._maybe(0.5, self._link)))
+        text = self._label("advert") + self._sentences(20) + self._maybe(0.4, self._link)
+        return self._part("advert", self._block(text))
 
     def _form(self) -> str:
-        return self._part("form", self._maybe(0.4, self._heading) + self._block(self._sentences(8)) + "<input><input>")
+        return self._part("form", self._heading("form", 0.4) + self._block(self._sentences(12)) + "<input><input>")
 
     def _extras(self) -> str:
         return self._part("extras", self._maybe(0.4, lambda: self._words(1, 2)) + self._links())
@@ -108,7 +120,7 @@ class Layout:
             lambda: self._several(1, 4, teaser),
             lambda: f"<p>{self._sentences(35)}</p>",
         ]
-        return self._part("sidebar", self._maybe(0.7, self._heading) + self.random.choice(fillings)())
+        return self._part("sidebar", self._heading("sidebar", 0.7) + self.random.choice(fillings)())
 
     def _comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article" if self._chance(self.semantic) else "div"])
@@ -121,7 +133,7 @@ class Layout:
             return f"<{tag} class='{name}'>{author.format(self._words(1, 2))}{body}{reply}</{tag}>"
 
         thread = ("<ol>{}</ol>" if tag == "li" else "{}").format(self._several(1, 6, comment))
-        return self._part("comments", self._maybe(0.6, self._heading) + thread + self._maybe(0.3, self._form))
+        return self._part("comments", self._heading("comments", 0.6) + thread + self._maybe(0.3, self._form))
 
     def _article_body(self) -> str:
         paragraph = self.random.choice(
@@ -132,15 +144,17 @@ class Layout:
             return f"<{tag}>{self._main(self._words(1, most_words))}</{tag}>"
 
         def prose() -> str:
-            return self._main(self._sentences(self.paragraph_words))
+            stray_label = self._maybe(0.05, lambda: self._label(self.random.choice(list(LABELS))))
+            return self._main(stray_label + self._sentences(self.paragraph_words))
 
         parts = {
             lambda: paragraph.format(prose()): 30,
             lambda: short("h2", 7): 3,
             lambda: f"<ul>{self._several(2, 5, lambda: short('li', 14))}</ul>": 1.5,
-            lambda: self.random.choice(["<blockquote><p>{}</blockquote>", "<pre>{}</pre>"]).format(prose()): 1.5,
+            lambda: self.random.choice(["<blockquote><p>{}</blockquote>", "<div><p>{}</div>"]).format(prose()): 2,
             lambda: f"<table>{self._several(1, 3, lambda: '<tr>' + short('td', 3) + short('td', 6))}</table>": 0.6,
-            self._advert: 1.2,
+            lambda: f"<pre>{prose()}</pre>": 1,
+            self._advert: 0.2 + 2 * self.named,
             lambda: self.random.choice([self._sidebar, self._form, self._extras, self._notice, self._menu])(): 1.5,
         }
 
@@ -148,7 +162,10 @@ class Layout:
             drawn = self.random.choices(list(parts), list(parts.values()), k=self.random.choice([0, 1, 3, 5, 9]))
             return paragraph.format(prose()) + "".join(part() for part in drawn)
 
-        return self._several(2, 3, lambda: f"<section>{passage()}</section>") if self._chance(0.15) else passage()
+        def section() -> str:
+            return f"<section class='{self._opaque_name()}'>{passage()}</section>"
+
+        return self._several(2, 3, section) if self._chance(0.2) else passage()
 
     def _article(self, headline: str) -> str:
         opening = ""
@@ -156,23 +173,27 @@ class Layout:
             self.main_text.append(headline)
             opening = self.random.choice(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>"]).format(headline)
             opening += self._maybe(0.25 * self.named, lambda: f"<div class='byline'>{self._words(2, 5)} 2020</div>")
-            opening = self._part("header", opening) if self._chance(0.2) else opening
+            opening = self.random.choice([opening] * 5 + [self._part("header", opening), f"<div>{opening}</div>"])
         body = self._article_body()
         body = self._part("content", body) if self._chance(0.3) else body
         whole = opening + body + self._maybe(0.12, self._extras, self._footer, self._sidebar, self._comments)
+        if self._chance(0.1):
+            tag = "article" if self._chance(self.semantic) else "div"
+            return f"<{tag} class='post has-{self._cue()} no-{self._cue()}'>{whole}</{tag}>"
         return f"<article>{whole}</article>" if self._chance(0.85 * self.semantic) else self._part("content", whole)
 
     def _page(self) -> str:
         headline = self._words(2, 11) + self.random.choice(["", "", "."])
         top = self._maybe(0.3, self._notice) + self._maybe(0.7, self._header, self._menu)
         top += self._maybe(0.3, self._advert)
-        middle = self._maybe(0.2, self._menu) + self._article(headline)
+        middle = self._maybe(0.2, self._menu) + self._maybe(0.96, lambda: self._article(headline))
         middle += self._maybe(0.35, self._sidebar, self._comments)
         if self._chance(0.5):
             middle = f"<main>{middle}</main>" if self._chance(self.semantic) else self._part("content", middle)
         columns = [self._maybe(0.2, self._sidebar), middle, self._maybe(0.4, self._sidebar, self._advert)]
         [frame] = self.random.choices(["{}{}{}", "<div>{}{}{}</div>", "<table><td>{}<td>{}<td>{}</table>"], [4, 3, 1])
         bottom = self._maybe(0.2, self._form) + self._maybe(0.9, self._footer) + self._maybe(0.15, self._notice)
-        wrapper = self.random.choice(["{}"] * 9 + ["<div>{}</div>"] * 4 + ["<div class='has-sidebar'>{}</div>"])
+        wrappers = ["{}", "<div>{}</div>", f"<div class='has-{self._cue()}'>{{}}</div>", "<form>{}</form>"]
+        [wrapper] = self.random.choices(wrappers, [18, 8, 3, 1])
         title = self.random.choice([headline, f"{headline} | {self._words(1, 2)}", self._words(1, 6)])
         return f"<title>{title}</title>{wrapper.format(top + frame.format(*columns) + bottom)}"
