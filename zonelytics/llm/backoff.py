@@ -46,7 +46,8 @@ def backoff_scores(
     context left it scores (count + 1) / (all words + 1).
 
     A null or blank text has no words, a score of 0 and a null perplexity. Ids are only passed through, so they
-    may be null, and repeated rows are separate documents that predict each other.
+    may be null, and repeated rows are separate documents that predict each other. Long texts are scored whole.
+    An empty table gives an empty result, and other columns, whatever their names, play no part.
 
     `block_words` sets how many words a task holds at once and doesn't affect the result. Raising it with the
     square root of the corpus keeps the parcels large.

@@ -41,6 +41,7 @@ def encode_texts(
 
     With `round_trip`, the same task decodes the ids again into `decoded`. The strings of special tokens are
     ordinary text. Null and empty texts give no tokens. Repeated rows get equal results.
+    Long texts are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
     """
     ranks = read_ranks(ranks_path)
     encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)

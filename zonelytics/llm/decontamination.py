@@ -48,6 +48,7 @@ def find_contamination(
     Null and empty texts have no words: such documents are clean and such items match nothing. Every document
     is judged by its own text, also if its integer id is null or repeated. An item with a null id makes hits but
     isn't listed, and a repeated item is listed once.
+    Long texts are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
     """
     findings = _per_document(_occurring_windows(docs, benchmark, id_col, text_col, window, gram))
     counted = annotate(docs, text_col, lambda chunk: find_words(chunk, _FOLD)[-1:], "n_words bigint")

@@ -7,7 +7,8 @@ Such a run is put together again from the one row that leads it in each bucket.
 
 Texts are equal if they are identical without ASCII white space; null is empty. Of equal texts, the one
 with the most code points stays, then the smallest id, with a null id last. Repeated rows count as copies
-of each other, and exactly one row of every group stays.
+of each other, and exactly one row of every group stays. Texts of any length are compared whole. An empty table
+gives an empty result, and other columns, whatever their names, play no part.
 """
 
 from __future__ import annotations

@@ -59,6 +59,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "ht
     Character references are decoded, and white space within a block becomes one space; a line break element
     ends a block. Null, empty and textless pages give an empty text. Broken markup is mended much as a browser
     would. Rows don't affect each other, so repeated rows get equal results.
+    Long pages are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
     """
     return annotate(pages, html_col, partial(_main_texts, model), "text string")
 

@@ -78,6 +78,8 @@ class LanguageIdentifier:
         """Add the likeliest language `lang_pred`, the first by name among equals, and its probability `score`.
 
         A text that is null or has no letter gets `und` and 0, as do all if there was nothing to learn from.
+        Long texts are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
+        Repeated rows get equal results.
         """
         return annotate(docs, text_col, lambda texts: zip(*self.identify(texts)), "lang_pred string, score double")
 

@@ -53,6 +53,7 @@ class QualityClassifier:
 
         All that tie with the last neighbour vote. A null or blank text scores 0. A text that resembles no
         labelled one, as when there are none, scores 0.5. Repeated rows get equal scores.
+        Long texts are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
         """
         if neighbours < 1:
             raise ValueError("a vote needs at least one neighbour")

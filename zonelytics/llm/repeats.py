@@ -66,6 +66,7 @@ def remove_repeats(
     A cut can fall inside a character, hence bytes. Null, empty and short texts lose nothing. Ids are integers.
     A row without one has no place in the order: it is left whole and causes no removal. Rows with the same
     id are one document and lose the same ranges, so a repeated row doesn't erase itself.
+    Long texts are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
 
     `bucket_suffixes` sets how many suffixes a task holds at once. A task deals them to at most `fan_out` others,
     so that parcels stay large enough to compress; more buckets take a further shuffle. Neither affects the result.

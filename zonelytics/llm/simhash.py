@@ -9,8 +9,9 @@ for one task can be split by a further position without losing a pair, again and
 work in step with the corpus and breaks up large clusters. A task returns a spanning forest of its links,
 never the pairs.
 
-A text without words has fingerprint zero and links like any other. A row with a null id joins its
-component but can't name it. Repeated rows get equal results.
+A null or blank text has fingerprint zero and links like any other; a long one is hashed whole, and a tied
+bit is zero. A row with a null id joins its component but can't name it. Repeated rows get equal results.
+An empty table gives an empty result, and other columns, whatever their names, play no part.
 """
 
 from __future__ import annotations

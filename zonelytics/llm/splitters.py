@@ -23,4 +23,4 @@ def choose_splitters(sample: DataFrame) -> list:
     size, cores = keys.count(), sample.sparkSession.sparkContext.defaultParallelism
     step = max(2, min(SAMPLES_PER_BUCKET, size // cores), -(-size // MAX_BUCKETS))
     ordered = number_rows(keys.withColumn("sample", F.lit(0)), "sample", [F.col("key")], "place")
-    return sorted(set(ordered.where(F.col("place") % step == 0).toArrow()["key"].to_pylist()))
+    return sorted({key for (key,) in ordered.where(F.col("place") % step == 0).select("key").collect()})

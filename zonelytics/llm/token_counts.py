@@ -36,6 +36,7 @@ def count_tokens(
     As in SentencePiece, a space is put before the text, the mark U+2581 counts as a space, and among equal
     scores the longer last piece wins. A character that isn't a piece costs one token for each of its bytes.
     Null and empty texts have no tokens. Rows don't affect each other, so repeated rows get equal results.
+    Long texts are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
 
     A task starts a new trie once it has `trie_nodes` nodes, which bounds memory and doesn't affect the result.
     """
