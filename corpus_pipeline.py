@@ -4,6 +4,7 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 as Parquet and read again, so a lost executor costs at most part of one stage. All stages but the last return
 the columns that they were given. Null and empty texts go in the first stage, and repeated rows in the second.
 Given such rows on their own, the later stages treat null as empty, as their operators describe.
+A null id or language drops nothing, long texts are read whole, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
