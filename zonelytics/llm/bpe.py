@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.llm.texts import annotate, column
+from zonelytics.llm.texts import Deferred, annotate, column
 from zonelytics.llm.vocabularies import read_ranks
 
 # How the GPT-2 family of vocabularies splits text before merging: contractions, words, numbers, symbols, blanks.
@@ -44,7 +44,7 @@ def encode_texts(
     Long texts are read whole. An empty table stays empty. Other columns are kept, unless they have an added name.
     """
     ranks = read_ranks(ranks_path)
-    encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+    encoder, decoder = Deferred(Encoder, ranks, pattern), Deferred(Decoder, ranks)
 
     def describe(texts: list[bytes]) -> list[pa.Array]:
         ids = encoder.encode(texts)

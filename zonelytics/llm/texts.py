@@ -82,14 +82,14 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
     return join_lookup(docs.withColumn(on, key), findings.toDF(on, value), [on], "left", salts=1).drop(on), value
 
 
-class _ByValue:
-    """Lets a broadcast carry code: what is unpickled is the wrapped value, with its classes and functions."""
+class Deferred:
+    """Stands for the result of a call that is made on unpickling, so that only the workers build and hold it."""
 
-    def __init__(self, value: object) -> None:
-        self.value = value
+    def __init__(self, build: Callable, *arguments: object) -> None:
+        self._call = build, arguments
 
     def __reduce__(self) -> tuple:
-        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+        return self._call
 
 
 def annotate(docs: DataFrame, text_col: str, describe: Callable[[list[bytes]], Iterable], schema: str) -> DataFrame:
@@ -100,7 +100,7 @@ def annotate(docs: DataFrame, text_col: str, describe: Callable[[list[bytes]], I
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
-    shipped = docs.sparkSession.sparkContext.broadcast(_ByValue(describe))
+    shipped = docs.sparkSession.sparkContext.broadcast(Deferred(cloudpickle.loads, cloudpickle.dumps(describe)))
 
     @F.arrow_udf(struct)
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
