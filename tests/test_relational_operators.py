@@ -19,6 +19,7 @@ from zonelytics.operators.sampling import stratified_sample
 from zonelytics.periods import Period
 from zonelytics.session import setting
 from zonelytics.sources.datasets import literal_rows
+from zonelytics.sources.scratch import materialize_with_totals
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -39,6 +40,15 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
     assert "_salt" in plan
 
 
+@pytest.mark.parametrize(("kept", "expected"), [("id >= 0", [10, 1000]), ("id < 0", [0, None]), ("false", [0, None])])
+def test_totals_count_each_checkpointed_row_once(spark, kept, expected):
+    counts = spark.range(1000, numPartitions=6).where(kept).selectExpr("id % 10 AS digit").groupBy("digit").count()
+    # A global sort reads its input twice, first to sample it.
+    stored, totals = materialize_with_totals(counts.orderBy("digit"), "count(*)", "sum(count)")
+    assert totals == expected
+    assert tuples(stored) == tuples(counts)
+
+
 def test_upsert_replaces_null_keys_too(spark):
     stored = literal_rows(spark, [(1, "old"), (None, "old"), (2, "old")], "key int, value string")
     changes = literal_rows(spark, [(1, None), (None, "new"), (3, "new")], "key int, value string")

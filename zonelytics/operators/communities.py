@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonelytics.operators.graphs import nodes_of
 from zonelytics.operators.joins import Measured, join_lookup, measure, relabel
-from zonelytics.sources.scratch import materialize
+from zonelytics.sources.scratch import materialize, materialize_with_totals
 
 MOVING_SHARE = 0.7
 
@@ -47,10 +47,11 @@ def _move_nodes(links: DataFrame, total: int, level: int) -> Measured | None:
     """Each node's group after the sweeps of one level; None if no node gains from joining another."""
     nodes = measure(links.groupBy("src").agg(F.sum("weight").alias("degree")).selectExpr("*", "src AS group"))
     for sweep in count():
-        wishes = materialize(_best_moves(links, nodes, total))
+        wishes, (promised, grouped) = materialize_with_totals(
+            _best_moves(links, nodes, total), "sum(greatest(gain, 0))", "bool_or(group_degree > degree)"
+        )
         ticket = F.pmod(F.xxhash64("src", F.lit(level), F.lit(sweep)), F.lit(100))
         moves = (F.col("gain") > 0) & (ticket < 100 * MOVING_SHARE)
-        promised, grouped = wishes.selectExpr("sum(greatest(gain, 0))", "bool_or(group_degree > degree)").first()
         if promised == 0 and not grouped:
             return None
         if grouped and (promised < LEAST_GAIN or sweep >= SWEEPS_PER_LEVEL):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.operators.joins import join_lookup, measure
-from zonelytics.sources.scratch import materialize
+from zonelytics.sources.scratch import materialize, materialize_with_totals
 
 # How many steps of a random walk go into one job, between two checkpoints.
 STEPS_PER_JOB = 6
@@ -49,14 +49,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         halves = join_lookup(walked, steps, ["node"]).selectExpr(
             "explode(array(node, next)) AS next", "score / 2 AS score", "chance"
         )
-        compared = materialize(
+        compared, (change, total) = materialize_with_totals(
             _arrivals(halves)
             .unionByName(scores.toDF("node", "former"), allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.sum("score").alias("score"), F.zeroifnull(F.sum("former")).alias("former"))
+            .agg(F.sum("score").alias("score"), F.zeroifnull(F.sum("former")).alias("former")),
+            "sum(abs(score - former))",
+            "sum(if(node.id IS NULL, 0, score))",
         )
         scores = compared.drop("former")
-        change, total = compared.selectExpr("sum(abs(score - former))", "sum(nvl2(node.id, score, 0))").first()
         if (change or 0) <= tolerance:
             break
     real = scores.where("node.id IS NOT NULL")

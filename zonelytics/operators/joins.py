@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from zonelytics.sources.scratch import materialize
+from zonelytics.sources.scratch import materialize_with_totals
 
 BROADCAST_SETTING = "spark.zonelytics.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -53,8 +53,7 @@ def measure(rows: DataFrame) -> Measured:
     Catalyst's estimate isn't a safe bound here: it doesn't see how much `explode` multiplies rows.
     """
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-    frame = materialize(rows)
-    [(count, size)] = frame.selectExpr("count(*)", f"sum({row_size})").collect()
+    frame, (count, size) = materialize_with_totals(rows, "count(*)", f"sum({row_size})")
     return Measured(frame, count, size or 0)
 
 

@@ -7,6 +7,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +47,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return DataFrame(unestimated, spark)
 
 
+def materialize_with_totals(rows: DataFrame, *totals: str) -> tuple[DataFrame, list]:
+    """Checkpoint rows, and in the same pass compute SQL aggregates over them that give numbers or booleans.
+
+    They are observed in the job's last stage, where Spark counts a task once however often it is retried. Their
+    values are read from the finished query, not awaited from the listener bus, which drops events under load.
+    """
+    observed = rows.observe("totals", *map(F.expr, totals))
+    stored = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [values.get(position) for position in range(len(totals))]
+
+
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint rows, then have Spark free the shuffle files behind them without waiting for a garbage collection.
 
