@@ -7,11 +7,15 @@ hub are reduced before they are shuffled, so no task sees them all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.operators.graphs import nodes_of
 from zonelytics.operators.joins import Measured, measure, relabel
+from zonelytics.sources.scratch import materialize
 
 LINKS_PER_TASK = 2_000_000
 
@@ -21,17 +25,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A loop makes a lone node part of the graph.
     """
-    links = measure(_undirected(edges))
-    members = nodes_of(_fitted(links.frame, links)).selectExpr("node", "node AS group")
-    step = 0
-    while links.rows:
-        names = measure(_fitted(_first_neighbours(links.frame, step), links))
-        members = relabel(members, "group", names)
-        contracted = relabel(relabel(links.frame, "src", names), "dst", names)
+    *earlier, members = _contractions(measure(_undirected(edges)))
+    # From the last step backwards, each join is only as large as that step's graph, and keeps its number of rows.
+    for names in reversed(earlier):
+        members = replace(names, frame=relabel(names.frame, "group", members))
+    grouped = materialize(members.frame) if earlier else members.frame
+    return relabel(grouped, "group", measure(grouped.groupBy("group").agg(F.min("node").alias("smallest"))))
+
+
+def _contractions(links: Measured) -> Iterator[Measured]:
+    """For each step until no link is left, the `group` that every `node` of the remaining graph is merged into."""
+    for step in count():
+        names = measure(_fitted(_first_neighbours(_fitted(links.frame, links), step), links))
+        yield names
+        contracted = relabel(relabel(_fitted(links.frame, links), "src", names), "dst", names)
         links = measure(_fitted(_undirected(contracted.where("src != dst")), links))
-        step += 1
-    members = measure(members).frame
-    return relabel(members, "group", measure(members.groupBy("group").agg(F.min("node").alias("smallest"))))
+        if not links.rows:
+            return
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
