@@ -40,6 +40,13 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
     assert "_salt" in plan
 
 
+def test_many_narrow_rows_count_with_their_hash_table(spark):
+    narrow, wide = measure(spark.range(5000)), measure(spark.range(5).selectExpr("repeat('x', 7992) AS text"))
+    assert narrow.size_bytes == wide.size_bytes
+    with setting(spark, BROADCAST_SETTING, "100000"):
+        assert wide.fits_broadcast and not narrow.fits_broadcast
+
+
 @pytest.mark.parametrize(("kept", "expected"), [("id >= 0", [10, 1000]), ("id < 0", [0, None]), ("false", [0, None])])
 def test_totals_count_each_checkpointed_row_once(spark, kept, expected):
     counts = spark.range(1000, numPartitions=6).where(kept).selectExpr("id % 10 AS digit").groupBy("digit").count()

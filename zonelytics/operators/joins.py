@@ -15,6 +15,9 @@ BROADCAST_SETTING = "spark.zonelytics.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 16
 
+# What a hash table spends on a row beyond its values: header, pointer and slots. For narrow rows that is most of it.
+_HASH_ENTRY_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -27,7 +30,7 @@ class Measured:
     @property
     def fits_broadcast(self) -> bool:
         limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes + self.rows * _HASH_ENTRY_BYTES <= int(limit)
 
     def renamed(self, *columns: str) -> Measured:
         """The same rows under other column names."""
