@@ -1,4 +1,5 @@
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +8,7 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, assert_keeps_other_columns,
 from tests.support import plan_of, records, tuples
 from zonelytics.llm import bpe
 from zonelytics.llm.bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts
+from zonelytics.llm.pre_tokens import split_texts
 from zonelytics.llm.queries import BPE_RANKS
 from zonelytics.llm.vocabularies import read_ranks, tokenizer_file
 from zonelytics.sources.datasets import literal_rows
@@ -32,7 +34,7 @@ def expected_ids(ranks_path):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab -=\n'sé0", max_size=200))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab -=\n'sé0", max_size=200))
 def test_any_text_is_encoded_as_tiktoken_does(encoder, expected_ids, text):
     assert encoder.encode([text.encode()]).to_pylist() == [expected_ids(text)]
 
@@ -45,6 +47,20 @@ def test_any_order_of_merges_is_reproduced(tokens, text):
     assert Encoder(ranks).encode([text.encode()]).to_pylist() == [tiktoken_encoder(ranks)(text)]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_character_is_classed_as_tiktoken_does(pattern):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    (pieces,) = split_texts([characters.encode()], regex.compile(pattern))
+    assert set("".join(pieces)) ^ set(matcher.decode(matcher.encode_ordinary(characters))) == set()
+
+
+def test_a_recently_assigned_letter_does_not_start_a_word(encoder, expected_ids):
+    texts = ["plain", "a\ua7ce's 1\U00011de0'll \U000323b0!", "", "it's"]
+    assert encoder.encode([text.encode() for text in texts]).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_full_memo_changes_nothing(encoder, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 20)
     assert encoder.encode([prose(1, 400).encode()]).to_pylist() == [expected_ids(prose(1, 400))]

@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelytics.llm.pre_tokens import split_texts
 from zonelytics.llm.texts import Deferred, annotate, column
 from zonelytics.llm.vocabularies import read_ranks
 
@@ -113,8 +114,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The token ids of each UTF-8 text."""
-        pieces = (self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts)
-        encoded = [b"".join(map(self._pieces.__getitem__, found)) for found in pieces]
+        encoded = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split_texts(texts, self._pattern)]
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
 
