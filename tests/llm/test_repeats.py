@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, assert_keeps_other_columns, by_id, documents, prose, with_clashing_columns
 from tests.support import tuples
 from zonelytics.llm.repeats import remove_repeats
+from zonelytics.llm.routing import plan_passes, shuffle_widths
 from zonelytics.llm.suffix_sort import multikey_quicksort, shared_with_previous, words_at
 
 
@@ -55,6 +56,17 @@ def test_matches_brute_force(spark, length, bucket_size, fan_out):
     assert by_id(cleaned, "kept_bytes", "removed_spans") == brute_force(texts, length)
 
 
+@settings(deadline=None, database=None)
+@given(st.integers(1, 1 << 19), st.integers(2, 768))
+def test_passes_cover_all_buckets_with_the_disk_of_one_shuffle(buckets, fan_out):
+    shares = plan_passes(buckets, fan_out)
+    assert [share.start for share in shares] + [buckets] == [0] + [share.stop for share in shares]
+    largest = max(map(len, shares))
+    widths = shuffle_widths(largest, fan_out)
+    assert (largest - 1) * len(widths) < buckets
+    assert widths[-1] == 1 and all(wide <= narrow * fan_out for wide, narrow in zip([largest, *widths], widths))
+
+
 def test_a_repeat_needs_the_whole_length_within_one_document(spark, no_broadcast):
     text = prose(3)[:100]
     rows = [(5, text), (-2, text), (6, text[:99]), (7, text[:50]), (8, text[50:])]

@@ -12,6 +12,9 @@ smaller id, or further up in the same one. Windows are judged on the input and n
    bytes before them, have long enough common prefixes. No hash decides that.
 4. Leading bytes that a splitter may have cut apart are compared across the boundary: each bucket passes on
    its earliest copy of every such window.
+
+A large corpus needs several shuffles to bring a suffix to its bucket, and all of them are on disk at once. Its
+buckets are therefore searched in as many passes, which keeps the disk in the same proportion to the input.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from zonelytics.llm.arrays import SPREAD, compress, hash_grams, pack, run_starts, runs, unpack, window_minima
+from zonelytics.llm.routing import plan_passes, shuffle_widths
 from zonelytics.llm.splitters import SAMPLES_PER_BUCKET, choose_splitters
 from zonelytics.llm.suffix_sort import multikey_quicksort, shared_with_previous, words_at
 from zonelytics.llm.texts import CHUNK_BYTES, chunked, column, rows_of, unused_name, utf8, with_fields
@@ -75,10 +79,11 @@ def remove_repeats(
         raise ValueError("a repeat must be at least 8 bytes long, and the fan-out at least 2")
     doc = column(id_col).cast("bigint")
     texts = docs.select(doc.alias("doc"), utf8(text_col).alias("text")).where("doc IS NOT NULL")
-    buckets = _range_partitioned(texts, length, bucket_suffixes, fan_out)
-    findings = materialize_and_release(
+    passes = (
         buckets.mapInArrow(partial(_search_bucket, length), "doc bigint, start int, end int, window binary")
+        for buckets in _range_partitioned(texts, length, bucket_suffixes, fan_out)
     )
+    findings = reduce(DataFrame.unionByName, map(materialize_and_release, passes))
     copy = F.rank().over(Window.partitionBy("window").orderBy("doc", "start"))
     across = findings.where("window IS NOT NULL").withColumn("copy", copy).where("copy > 1").drop("copy")
     spans = findings.where("window IS NULL").unionByName(across)
@@ -90,18 +95,17 @@ def remove_repeats(
     return with_fields(marked, cut(utf8(text_col), f"{found}.start", f"{found}.end"), _RESULT.names).drop(found)
 
 
-def _range_partitioned(texts: DataFrame, length: int, bucket_suffixes: int, fan_out: int) -> DataFrame:
-    """The picked suffixes of all texts in parcels, with one partition for each bucket."""
+def _range_partitioned(texts: DataFrame, length: int, bucket_suffixes: int, fan_out: int) -> Iterator[DataFrame]:
+    """For each pass, the picked suffixes of its buckets in parcels, with one partition for each bucket."""
     keys = choose_splitters(texts.mapInArrow(partial(_sample_keys, length, bucket_suffixes), "key binary"))
     splitters = texts.sparkSession.sparkContext.broadcast(np.array(keys, np.bytes_))
-    widths = [1]
-    while widths[0] * fan_out <= len(keys):
-        widths.insert(0, widths[0] * fan_out)
-    rows, read = texts, partial(_pick_suffixes, length, bucket_suffixes)
-    for width in widths:
-        dealt = rows.mapInArrow(partial(_deal_suffixes, read, length, splitters, width), _PARCELS)
-        rows, read = dealt.repartitionById(len(keys) + 1, "bucket"), partial(_open_parcels, bucket_suffixes)
-    return rows
+    shares = plan_passes(len(keys) + 1, fan_out)
+    for share in shares:
+        rows, read = texts, partial(_pick_suffixes, length, bucket_suffixes * len(shares))
+        for width in shuffle_widths(len(share), fan_out):
+            dealt = rows.mapInArrow(partial(_deal_suffixes, read, length, splitters, share, width), _PARCELS)
+            rows, read = dealt.repartitionById(len(share), "bucket"), partial(_open_parcels, bucket_suffixes)
+        yield rows
 
 
 def _leading(length: int) -> int:
@@ -161,21 +165,28 @@ def _deal_suffixes(
     read: Callable[..., Iterator[_Suffixes]],
     length: int,
     splitters: Broadcast,
+    share: range,
     width: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Compressed parcels of suffixes, each for `width` neighbouring buckets and addressed to any one of them."""
+    """Compressed parcels of the suffixes that belong to a share of the buckets, which are numbered from its first.
+
+    Each parcel is for `width` neighbouring buckets and addressed to any one of them.
+    """
     for suffixes in read(batches):
         keys = suffixes.range_keys(length)
-        buckets = np.searchsorted(splitters.value, keys.view(f"S{keys.shape[1]}").ravel()) // width * width
-        order, ends = np.argsort(buckets, kind="stable"), np.cumsum(suffixes.size)
+        buckets = np.searchsorted(splitters.value, keys.view(f"S{keys.shape[1]}").ravel()) - share.start
+        wanted, buckets = np.flatnonzero((buckets >= 0) & (buckets < len(share))), buckets // width * width
+        if not len(wanted):
+            continue
+        order, ends = wanted[np.argsort(buckets[wanted], kind="stable")], np.cumsum(suffixes.size)
         parcels = []
         for lowest, run in runs(buckets[order]):
             chosen = order[run]
             stretches = zip((ends[chosen] - suffixes.size[chosen]).tolist(), ends[chosen].tolist())
             data = compress(b"".join([suffixes.data[first:end] for first, end in stretches]))
             numbers = (pack(getattr(suffixes, name)[chosen].astype(kind)) for name, kind in _NUMBERS.items())
-            bucket = lowest + zlib.crc32(data) % min(width, len(splitters.value) + 1 - lowest)
+            bucket = lowest + zlib.crc32(data) % min(width, len(share) - lowest)
             parcels.append((np.int32(bucket), np.int32(len(chosen)), data, *numbers))
         yield pa.record_batch(list(map(pa.array, zip(*parcels))), ["bucket", "count", "data", *_NUMBERS])
 
