@@ -39,6 +39,13 @@ def test_matches_brute_force_at_any_block_size(spark, order, block_words):
     assert by_id(scores, "log10_score") == pytest.approx(brute_force(texts, order))
 
 
+@pytest.mark.parametrize("fan_out", [2, 5])
+def test_relays_change_no_score(spark, fan_out):
+    texts = [*ODD_TEXTS, *(prose(seed % 70, 5 + seed) + " of the" * 20 for seed in range(90)), prose(1, 3000)]
+    scores = backoff_scores(documents(spark, texts), block_words=500, fan_out=fan_out)
+    assert by_id(scores, "log10_score") == pytest.approx(brute_force(texts, 3))
+
+
 def test_blank_repeated_and_nameless_rows(spark):
     docs = with_clashing_columns(documents(spark, [(None, None), (1, "a"), (1, "a")]))
     assert tuples(backoff_scores(docs)) == [(None, 0, 0.0, None, 0), (1, 1, 0.0, 1.0, 0), (1, 1, 0.0, 1.0, 0)]

@@ -7,12 +7,15 @@ are summed per document. However frequent an n-gram is, it makes one entry per b
 
 The relations are shuffled as compressed columns, one parcel per block and partition, because a Spark
 row per n-gram would take several times the size of the corpus. N-grams are identified by 64-bit hashes.
+Where partitions are so many that parcels would be tiny, relays sum the parcels of some blocks for a range of
+partitions and pass the sums on. So no task's load grows with the corpus, even for the most frequent word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -22,12 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.llm.arrays import hash_grams, hash_words, pack, ranges, runs, unpack
+from zonelytics.llm.routing import shuffle_widths
 from zonelytics.llm.texts import CHUNK_BYTES, chunked, column, rows_of, utf8
 from zonelytics.sources.scratch import materialize, materialize_and_release
 
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 1 << 20
+FAN_OUT = 4096
+
+_GRAMS = "sender bigint, partition int, grams binary, counts binary"
+_TOTALS = "sender bigint, partition int, counts binary"
 
 
 def backoff_scores(
@@ -37,6 +45,7 @@ def backoff_scores(
     order: int = ORDER,
     backoff: float = BACKOFF,
     block_words: int = BLOCK_WORDS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For every row: its integer id, `n_words`, `log10_score`, `perplexity` and `n_backed_off`.
 
@@ -49,11 +58,11 @@ def backoff_scores(
     may be null, and repeated rows are separate documents that predict each other. Long texts are scored whole.
     An empty table gives an empty result, and other columns, whatever their names, play no part.
 
-    `block_words` sets how many words a task holds at once and doesn't affect the result. Raising it with the
-    square root of the corpus keeps the parcels large.
+    `block_words` sets how many words a task holds at once. It cuts them into at most `fan_out` parcels; more
+    partitions are reached through relays. Neither affects the result.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("the order must be at least 1 and the backoff factor in (0, 1]")
+    if order < 1 or fan_out < 2 or not 0 < backoff <= 1:
+        raise ValueError("the order must be at least 1, the fan-out at least 2 and the backoff factor in (0, 1]")
     texts = docs.select(column(id_col).cast("bigint").alias("id"), utf8(text_col).alias("text"))
     blocks = materialize(
         texts.mapInArrow(
@@ -62,7 +71,8 @@ def backoff_scores(
     )
     corpus_words = blocks.selectExpr("sum(aggregate(lengths, 0L, (total, n) -> total + n))").first()[0] or 0
     partitions = max(corpus_words // (2 * block_words), docs.sparkSession.sparkContext.defaultParallelism)
-    totals = reduce(DataFrame.unionByName, (_corpus_counts(blocks, n, partitions) for n in range(1, order + 1)))
+    by_size = (_corpus_counts(blocks, n, partitions, fan_out) for n in range(1, order + 1))
+    totals = reduce(DataFrame.unionByName, by_size)
     scored = (
         blocks.withColumn("corpus_words", F.lit(corpus_words))
         .groupBy("block")
@@ -76,15 +86,23 @@ def backoff_scores(
     return scored.select(F.col("id").alias(id_col), "n_words", "log10_score", perplexity, "n_backed_off")
 
 
-def _corpus_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, n: int, partitions: int, fan_out: int) -> DataFrame:
     """For each block and partition, how often the corpus has each of the block's n-grams, in order of their hashes."""
-    grams = blocks.select("block", "lengths", "words").mapInArrow(
-        partial(_explode_grams, n, partitions), "block bigint, partition int, grams binary, counts binary"
-    )
-    joined = grams.repartitionById(partitions, "partition").mapInArrow(
-        _join_count_table, "block bigint, partition int, counts binary"
-    )
-    return materialize_and_release(joined).withColumn("n", F.lit(n))
+    width, *relay_widths = shuffle_widths(partitions, fan_out)
+    grams = blocks.select("block", "lengths", "words").mapInArrow(partial(_explode_grams, n, partitions, width), _GRAMS)
+    totals = materialize_and_release(_totals_of(grams, partitions, relay_widths))
+    return totals.withColumnRenamed("sender", "block").withColumn("n", F.lit(n))
+
+
+def _totals_of(grams: DataFrame, partitions: int, relay_widths: Sequence[int]) -> DataFrame:
+    """Answer each parcel of n-grams with their counts in the corpus, through one tier of relays for each width."""
+    if not relay_widths:
+        return grams.repartitionById(partitions, "partition").mapInArrow(_join_count_table, _TOTALS)
+    width, *further = relay_widths
+    relays = grams.groupBy("partition")
+    passed_on = relays.applyInArrow(lambda received: _pass_on(partitions, width, received), _GRAMS)
+    answers = _totals_of(passed_on, partitions, further).withColumn("sender", F.col("sender").cast("int"))
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, _TOTALS)
 
 
 def _gather_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,29 +129,61 @@ def _grams_of(words: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarra
     return firsts + n - 1, hash_grams(words, n)[firsts]
 
 
-def _explode_grams(n: int, partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explode_grams(n: int, partitions: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, lengths, words in rows_of(batches):
         _, grams = _grams_of(np.frombuffer(zstandard.decompress(words), np.uint64), np.array(lengths), n)
-        grams, counts = np.unique(grams, return_counts=True)
-        homes = ((grams >> np.uint64(32)) * np.uint64(partitions)) >> np.uint64(32)
-        parcels = [(block, np.int32(home), pack(grams[run]), pack(counts[run])) for home, run in runs(homes)]
-        if parcels:
-            yield pa.record_batch(list(map(pa.array, zip(*parcels))), ["block", "partition", "grams", "counts"])
+        if len(grams):
+            lane = zlib.crc32(block.to_bytes(8, "big"))
+            yield _parcels(block, lane, partitions, width, *np.unique(grams, return_counts=True))
+
+
+def _parcels(
+    sender: int, lane: int, partitions: int, width: int, grams: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """Cut sorted n-grams into one parcel for every `width` partitions. `lane` chooses which of them receives it."""
+    homes = ((grams >> np.uint64(32)) * np.uint64(partitions)) >> np.uint64(32)
+    parcels = [
+        (sender, np.int32(lowest + lane % min(width, partitions - lowest)), pack(grams[run]), pack(counts[run]))
+        for lowest, run in runs(homes // width * width)
+    ]
+    return pa.record_batch(list(map(pa.array, zip(*parcels))), ["sender", "partition", "grams", "counts"])
+
+
+class _CountTable:
+    """The sorted `grams` of the parcels that one partition received, with their summed `counts`."""
+
+    def __init__(self, parcels: Iterable[tuple]) -> None:
+        self._senders, self._partitions, grams, counts = zip(*parcels)
+        counts = [unpack([part], np.int64) for part in counts]
+        self._cuts = np.cumsum([len(part) for part in counts[:-1]], dtype=np.int64)
+        self.grams, self._row_of = np.unique(unpack(grams, np.uint64), return_inverse=True)
+        self.counts = np.zeros(len(self.grams), np.int64)
+        np.add.at(self.counts, self._row_of, np.concatenate(counts))
+
+    def answers(self, totals: np.ndarray) -> pa.RecordBatch:
+        """Join a total for each of `grams` to the n-grams of every parcel."""
+        packed = pa.array(map(pack, np.split(totals[self._row_of], self._cuts)))
+        columns = [pa.array(self._senders), pa.array(self._partitions, pa.int32()), packed]
+        return pa.record_batch(columns, ["sender", "partition", "counts"])
 
 
 def _join_count_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum one partition of the count table, and look up every n-gram that was sent to it."""
-    parcels = list(rows_of(batches))
-    if not parcels:
-        return
-    blocks, homes, grams, counts = zip(*parcels)
-    counts = [unpack([part], np.int64) for part in counts]
-    distinct, row_of = np.unique(unpack(grams, np.uint64), return_inverse=True)
-    table = np.zeros(len(distinct), np.int64)
-    np.add.at(table, row_of, np.concatenate(counts))
-    totals = np.split(table[row_of], np.cumsum([len(part) for part in counts[:-1]], dtype=np.int64))
-    columns = [pa.array(blocks), pa.array(homes, pa.int32()), pa.array(map(pack, totals))]
-    yield pa.record_batch(columns, ["block", "partition", "counts"])
+    if parcels := list(rows_of(batches)):
+        table = _CountTable(parcels)
+        yield table.answers(table.counts)
+
+
+def _pass_on(partitions: int, width: int, received: pa.Table) -> pa.Table:
+    """Sum the parcels of one relay, and send the sums to narrower ranges of partitions."""
+    table, relay = _CountTable(rows_of(received.to_batches())), received["partition"][0].as_py()
+    return pa.table(_parcels(relay, relay, partitions, width, table.grams, table.counts))
+
+
+def _pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer the parcels of one relay from the answers to those that it passed on."""
+    totals = unpack(answers.sort_by("partition")["counts"].to_pylist(), np.int64)
+    return pa.table(_CountTable(rows_of(received.to_batches())).answers(totals))
 
 
 def _score_block(order: int, backoff: float, block: pa.Table, totals: pa.Table) -> pa.Table:
