@@ -1,4 +1,5 @@
 import struct
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -74,6 +75,16 @@ def test_merge_ranks_become_scores_that_keep_common_words_whole():
     assert trie.measure(b"the middle of the world is interesting") == (7, 7)
 
 
+def test_memory_does_not_grow_with_the_length_of_a_word():
+    trie, word = PreTokenTrie({"a": -2, "aaa": -1}), "a" * 90_001
+    tracemalloc.start()
+    try:
+        assert trie[word] == 30_001
+        assert tracemalloc.get_traced_memory()[1] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_very_long_text_and_empty_table(spark):
     pieces = {" ": -1, "a": -1, "aa": -1}
     assert tuples(count_tokens(documents(spark, ["a" * 200_000 + " é"]), pieces).drop("text")) == [(0, 2, 100_004)]

@@ -56,6 +56,7 @@ class PreTokenTrie(dict):
         self._scores, self._limit = dict(piece_scores), trie_nodes
         self._unknown = min(piece_scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._openings = {piece[:end] for piece in piece_scores for end in range(len(piece))} | {""}
+        self._longest_path = _DEEPEST_NODE + max(map(len, piece_scores), default=1)
         self._steps: dict[str, tuple] = {}
         self.nodes: dict[int, tuple[int, float, int, str]] = {}
 
@@ -84,9 +85,12 @@ class PreTokenTrie(dict):
                     if (total := before[1] + score) > best:
                         best, count = total, before[2] + tokens
                 child = ((len(nodes) + 1) * _CODE_POINTS, best, count, tail)
-                # Very long prefixes are hardly ever shared: they are scored alike but not kept.
+                # Very long prefixes are hardly ever shared: they are scored alike, and held only while a piece
+                # can reach back to them.
                 if len(path) <= _DEEPEST_NODE:
                     nodes[edge] = child
+                elif len(path) > self._longest_path:
+                    del path[0]
             path.append(node := child)
         if len(pre_token) <= _DEEPEST_NODE:
             self[pre_token] = node[2]
