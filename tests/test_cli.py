@@ -81,6 +81,11 @@ def test_streams_leave_their_table(spark, run, tmp_path, odd_dir, line):
     assert read_location(spark, str(tmp_path / "out" / "table")).count() > 0
 
 
+def test_spells_are_compacted(run, odd_dir):
+    run(f"stream-trips spells --input {odd_dir}/yellow_trips.parquet --run-date 2026-09-12 --output @out")
+    assert "1 batches compacted" in run("compact-spells --output @out")
+
+
 def test_report_follows_the_run_date(spark, run, tmp_path):
     write_file(tmp_path / "yellow_trips.parquet", "yellow_trips", [trip("2030-05-01 10:00"), trip()])
     run("report metrics.reports.metrics_overall --data @ --run-date 2030-06-01 --save-to @result")

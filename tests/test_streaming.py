@@ -20,7 +20,7 @@ from zonelytics.sources.tables import PartitionedTable, Table
 from zonelytics.streaming import sql
 from zonelytics.streaming.landing import start_trip_dedup, start_trip_ingest
 from zonelytics.streaming.question_hits import start_question_hits
-from zonelytics.streaming.spells import start_activity_spells
+from zonelytics.streaming.spells import compact_spells, read_spells, start_activity_spells
 from zonelytics.streaming.trip_reports import start_borough_demand, start_daily_metrics, start_quality_alerts
 from zonelytics.streaming.venue_counts import start_zone_venue_counts
 
@@ -160,6 +160,26 @@ def test_a_batch_reads_none_of_the_history_of_twenty_batches(spark, tmp_path):
     assert [job.query.lastProgress.stateOperators[0].numRowsUpdated for job in (dedup, counts)] == [1, 1]
 
 
+def test_compacted_spells_are_still_bridged_and_their_batches_are_not_read_again(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+
+    def deliver(*pickups):
+        for pickup in pickups:
+            write_file(inbox / f"{at(pickup):%H%M}.parquet", "yellow_trips", [trip(pickup)])
+        return tuples(start_activity_spells(arriving(spark, inbox, "yellow_trips"), str(out), REPORT_DATE).finish())
+
+    assert compact_spells(spark, str(out)) == 0
+    apart = deliver("2026-03-10 23:30", "2026-03-11 00:30")
+    assert [compact_spells(spark, str(out)) for _ in range(2)] == [2, 0]
+    # The compacted batches are corrupted on purpose: reading them would fail.
+    for path in (out / "table").rglob("*.parquet"):
+        path.write_text("not a Parquet file at all")
+    assert len(apart) == 2 and tuples(read_spells(spark, str(out))) == apart
+    bridged = [(1, at("2026-03-10 23:30"), at("2026-03-11 00:30"), 3, 30.0)]
+    assert deliver("2026-03-11 00:00") == bridged
+    assert compact_spells(spark, str(out)) == 1 and tuples(read_spells(spark, str(out))) == bridged
+
+
 def test_a_late_pickup_bridges_two_spells_while_the_job_runs(spark, tmp_path):
     inbox = tmp_path / "inbox"
     job = start_activity_spells(arriving(spark, inbox, "yellow_trips"), str(tmp_path / "out"), REPORT_DATE, "1 second")

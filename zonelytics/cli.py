@@ -325,6 +325,12 @@ def _stream_trips(spark: SparkSession, args: Namespace) -> None:
     TRIP_STREAMS[args.job](_arriving(spark, args, "yellow_trips"), args.output, args.run_date, args.interval).finish()
 
 
+@command("compact-spells", "--output")
+def _compact_spells(spark: SparkSession, args: Namespace) -> None:
+    """Fold the batches of a spell stream into one snapshot, so that reading stays fast."""
+    print(f"{spells.compact_spells(spark, args.output)} batches compacted")
+
+
 @command("stream-demand", *_STREAM, "--zones", "--run-date")
 def _stream_demand(spark: SparkSession, args: Namespace) -> None:
     """Keep sliding windows of demand per borough as trip files arrive."""

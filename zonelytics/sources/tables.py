@@ -47,10 +47,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current content. It stays readable until the table is replaced for the second time."""
-        _, side = self._served()
-        if side is None:
+        _, rows = self.read_versioned()
+        if rows is None:
             raise MissingTableError(self.path)
-        return self.spark.read.parquet(f"{self.path}/{side}")
+        return rows
+
+    def read_versioned(self) -> tuple[int, DataFrame | None]:
+        """The current version with its content, which agree even if a write ends meanwhile; -1 and None at first."""
+        version, side = self._served()
+        return version, None if side is None else self.spark.read.parquet(f"{self.path}/{side}")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the whole content and return it as read back."""

@@ -6,7 +6,8 @@ which no gap can be long enough to end a spell. Fragments are then merged as int
 has at most a few per hour.
 
 Merging intervals gives the same in any order. So a batch appends the spells of its own trips and reads
-nothing that is stored, and spells of different batches are joined up when the table is read.
+nothing that is stored, and spells of different batches are joined up when the table is read. Compacting
+now and then spares readers the batches before it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from zonelytics.models.staging import clean_trips
 from zonelytics.periods import REPORT_DATE, reporting_window
 from zonelytics.sources.datasets import stream_dataset
 from zonelytics.sources.scratch import new_workspace
-from zonelytics.sources.tables import PartitionedTable
+from zonelytics.sources.tables import PartitionedTable, Table
 from zonelytics.streaming.sinks import StreamJob, start
 
 MAX_GAP_MINUTES = 30
@@ -69,9 +70,34 @@ def _batches(spark: SparkSession, output_dir: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output_dir}/table", "batch_id", f"{_SCHEMA}, batch_id bigint")
 
 
+def _snapshot(spark: SparkSession, output_dir: str) -> Table:
+    """The merged spells of all batches up to the one that its version names."""
+    return Table(spark, f"{output_dir}/compacted")
+
+
+def _merged(spark: SparkSession, output_dir: str) -> tuple[DataFrame, list[int]]:
+    """All stored spells joined up, and the batches among them that the snapshot doesn't hold yet."""
+    batches = _batches(spark, output_dir)
+    compacted_until, compacted = _snapshot(spark, output_dir).read_versioned()
+    newer = [batch for batch in map(int, batches.values()) if batch > compacted_until]
+    spells = batches.read(newer).drop("batch_id")
+    return merge_spells(spells if compacted is None else spells.unionByName(compacted)), newer
+
+
 def read_spells(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every zone's spells, as of the last batch that a stream has stored in its output folder."""
-    return merge_spells(_batches(spark, output_dir).read())
+    return _merged(spark, output_dir)[0]
+
+
+def compact_spells(spark: SparkSession, output_dir: str) -> int:
+    """Fold the batches since the last compaction into the snapshot, and return their number.
+
+    It changes no result and may run beside the stream. The folded batches stay in storage but aren't read again.
+    """
+    spells, newer = _merged(spark, output_dir)
+    if newer:
+        _snapshot(spark, output_dir).replace(spells, version=max(newer))
+    return len(newer)
 
 
 def start_activity_spells(raw: DataFrame, output_dir: str, run_date: date, interval: str | None = None) -> StreamJob:
