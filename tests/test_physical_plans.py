@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.support import as_frame, plan_of, trip
-from zonelytics.analytics import estimates, proximity, venue_mix
+from zonelytics.analytics import estimates, listings, proximity, venue_mix
 from zonelytics.ingest.raw_trips import RawTripTable
 from zonelytics.metrics import batch, reports
 from zonelytics.models import staging, venue_marts
+from zonelytics.operators import linkage
 from zonelytics.periods import REPORT_DATE, reporting_window
 from zonelytics.quality import trip_audits, zone_audits
 from zonelytics.retrieval import grounding, search
@@ -91,6 +92,14 @@ def test_a_batch_of_requests_scans_the_trips_once(spark, odd_dir, monkeypatch):
     assert len(re.findall(r"ReadSchema: .*tpep_pickup_datetime", "".join(plans))) == 1
 
 
+def test_cells_of_listings_are_never_broadcast_on_an_estimate(spark, odd_dir, monkeypatch):
+    used, checkpoint = set(), linkage.materialize
+    monkeypatch.setattr(linkage, "materialize", lambda rows: used.update(operators(rows)) or checkpoint(rows))
+    listings.resolve_venue_listings(spark, odd_dir)
+    assert "BroadcastExchange" not in used
+    assert "SortMergeJoin" in used
+
+
 def test_costly_expressions_are_evaluated_once(spark, odd_dir):
     assert plan_of(venue_marts.match_venues_to_zones(spark, odd_dir)).count("filter(_candidates") == 1
     assert operators(search.embed_and_search_text(spark, odd_dir)).count("ArrowEvalPython") == 1

@@ -156,3 +156,15 @@ def test_linked_groups_equal_those_of_comparing_all_pairs(spark, pairs_per_cell_
     for *point, group in tuples(linked_groups(rows, 50, CITY, pairs_per_cell_pair)):
         found.setdefault(group, set()).add(tuple(point))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_long_chains_are_linked_in_every_direction_only_by_hops_within_the_radius(spark):
+    points = []
+    for hop_m in (49, 51):
+        for bearing in range(0, 180, 10):
+            north, east = (math.degrees(hop_m * part(math.radians(bearing)) / 6371000) for part in (math.cos, math.sin))
+            east /= math.cos(math.radians(40.75))
+            points += [(f"{hop_m} {bearing}", hop_m, -73.95 + n * east, 40.75 + n * north) for n in range(25)]
+    rows = literal_rows(spark, points, "kind string, hop_m int, lon double, lat double")
+    groups = linked_groups(rows, 50, CITY).groupBy("hop_m").agg(F.count_distinct("group"))
+    assert tuples(groups) == [(49, 18), (51, 18 * 25)]

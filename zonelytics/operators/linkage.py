@@ -3,6 +3,9 @@
 Points are filed in cells so small that all in one cell are linked, which leaves only the question whether two
 neighbouring cells hold a close pair. Sparse cells are compared point by point. Crowded ones are settled by
 one point of each or by their bounding boxes, and are quartered only while neither decides.
+
+Both sides of every join on cells grow with the points, and Catalyst's estimates of them are far too low: they
+start from compressed files and ignore `explode`. So those joins are hinted to be shuffled, never broadcast.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ PAIRS_PER_CELL_PAIR = 1024
 _LEVELS = 10
 _CELL = ["kind", "x", "y"]
 
+# Neighbouring cells are looked for in blocks of 16 by 16 cells.
+_BLOCK_BITS = 4
+
 
 def linked_groups(
     points: DataFrame, radius_m: float, box: Box, pairs_per_cell_pair: int = PAIRS_PER_CELL_PAIR
@@ -39,10 +45,7 @@ def linked_groups(
     group = F.concat_ws(" ", *(F.shiftright(axis, _LEVELS) for axis in finest.values()), "kind")
     spots = materialize(points.select("kind", "lon", "lat").distinct().withColumns({**finest, "group": group}))
 
-    offsets = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-    onward = ", ".join(f"struct(x + {dx} AS x, y + {dy} AS y)" for dx, dy in offsets)
-    cells = _in_cells(spots, 0).select(*_CELL).distinct()
-    pairs = cells.selectExpr("kind", "struct(x, y) AS a", f"explode(array({onward})) AS b")
+    pairs = _neighbours(_in_cells(spots, 0).select(*_CELL).distinct())
     links = []
     for level in range(_LEVELS + 1):
         filed = _in_cells(spots, level)
@@ -55,7 +58,7 @@ def linked_groups(
         crowded = judged.where(~is_sparse & ~F.col("is_linked"))
         if crowded.isEmpty():
             break
-        pairs = crowded.join(links[-1], ["src", "dst"], "left_anti").select("kind", "a", "b")
+        pairs = crowded.join(links[-1].hint("merge"), ["src", "dst"], "left_anti").select("kind", "a", "b")
         for side in "ab":
             quarters = (f"struct(2 * {side}.x + {dx} AS x, 2 * {side}.y + {dy} AS y)" for dx in (0, 1) for dy in (0, 1))
             pairs = pairs.withColumn(side, F.expr(f"explode(array({', '.join(quarters)}))"))
@@ -67,6 +70,20 @@ def _in_cells(spots: DataFrame, level: int) -> DataFrame:
     return spots.withColumns({axis: F.shiftright(axis, _LEVELS - level) for axis in "xy"})
 
 
+def _neighbours(cells: DataFrame) -> DataFrame:
+    """Each pair `a`, `b` of occupied cells of one kind that are at most two apart on both axes, once.
+
+    Only cells near the edge of a block are copied, and a block holds a bounded number however common the kind.
+    """
+    filed = cells.select("kind", F.struct("x", "y").alias("b"), *(F.shiftright(n, _BLOCK_BITS).alias(n) for n in "xy"))
+    reaching = cells.withColumn("a", F.struct("x", "y"))
+    for axis, back in (("x", 0), ("y", 2)):
+        first, last = (F.shiftright(F.col(axis) + reach, _BLOCK_BITS) for reach in (-back, 2))
+        reaching = reaching.withColumn(axis, F.explode(F.sequence(first, last)))
+    met = reaching.join(filed.hint("merge"), _CELL)
+    return met.where("a < b AND b.x - a.x <= 2 AND abs(b.y - a.y) <= 2").select("kind", "a", "b")
+
+
 def _is_within(a: str, b: str, radius_m: float) -> str:
     return f"round({haversine_m(f'{a}.lon - {b}.lon', f'{a}.lat - {b}.lat', f'{a}.lat', f'{b}.lat')}, 2) <= {radius_m}"
 
@@ -75,7 +92,7 @@ def _with_both_cells(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Add the `value` of the cells `a` and `b` as `in_a` and `in_b`."""
     for side in "ba":
         of_side = contents.selectExpr("kind", f"struct(x, y) AS {side}", f"value AS in_{side}")
-        pairs = pairs.join(of_side, ["kind", side])
+        pairs = pairs.join(of_side.hint("merge"), ["kind", side])
     return pairs
 
 
