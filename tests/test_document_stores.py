@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, records, run_sql, tuples
+from zonelytics.operators import kernels
 from zonelytics.operators.merge import DuplicateKeyError
-from zonelytics.retrieval.encoder import TextEncoder
+from zonelytics.retrieval.encoder import SEARCH_DIMENSIONS, TextEncoder
 from zonelytics.retrieval.search import (
     embed_and_search_text,
     prompt_from_refreshed_store,
@@ -39,6 +40,20 @@ def test_encoder_reads_whole_texts_and_ignores_case_and_padding(spark):
     assert vectors[5:] == [[0.0] * 32] * 3
 
 
+def test_encoder_holds_few_vectors_at_a_time_however_large_the_batch(spark, monkeypatch):
+    texts = spark.range(5000, numPartitions=1).selectExpr("id % 7 AS id", "concat('late bar', id % 7) AS text")
+    encode, as_lists = TextEncoder(SEARCH_DIMENSIONS), kernels.as_lists
+
+    def as_small_lists(matrix):
+        if matrix.nbytes > 4 * 1024 * 1024:
+            raise MemoryError(f"{len(matrix)} vectors at once")
+        return as_lists(matrix)
+
+    monkeypatch.setattr(kernels, "as_lists", as_small_lists)
+    many, few = (rows.select("id", encode(F.col("text"))) for rows in (texts, texts.limit(7)))
+    assert tuples(many.distinct()) == tuples(few)
+
+
 def test_store_is_created_then_upserted_then_pruned(spark, tmp_path):
     store = DocumentStore(Table(spark, str(tmp_path / "store")), "id")
 

@@ -84,6 +84,16 @@ def with_hits(queries: Iterable[pa.RecordBatch], corpus: pa.Table) -> Iterator[p
             yield batch.drop_columns(["embedding"]).append_column("hits", pa.ListArray.from_arrays(offsets, hits))
 
 
+def project_batches(
+    batches: Iterable[pa.ListArray], weights: np.ndarray | None, dimensions: int
+) -> Iterator[pa.ListArray]:
+    """The vectors of `project_terms`, a few at a time, since they are far larger than the terms that they come from."""
+    step = _CELLS_PER_STEP // dimensions
+    for terms in batches:
+        for start in range(0, len(terms), step):
+            yield project_terms(terms.slice(start, step), weights, dimensions)
+
+
 def project_terms(terms: pa.ListArray, weights: np.ndarray | None, dimensions: int) -> pa.ListArray:
     """For each list of term numbers, the unit vector along the weighted sum of the terms' directions.
 

@@ -6,7 +6,7 @@ an `Encode` function that wraps a neural model instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.functions.text import words
-from zonelytics.operators.kernels import project_terms
+from zonelytics.operators.kernels import project_batches
 
 # Turns a text column into an `array<float>` column.
 Encode = Callable[[Column], Column]
@@ -71,8 +71,8 @@ class TextEncoder:
         weights = None if self.weights is None else np.frombuffer(self.weights, np.uint8)
 
         @F.arrow_udf("array<float>")
-        def embed(terms: pa.Array) -> pa.Array:
-            return project_terms(terms, weights, dimensions)
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return project_batches(batches, weights, dimensions)
 
         # Declared as never null, so that a filter on null embeddings folds away and does not encode twice.
         return F.coalesce(embed(_terms(text)), F.array())
