@@ -1,6 +1,7 @@
 """Comparing results, and building the small made-up inputs that the tests use."""
 
 import math
+import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -64,6 +65,24 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def stages_of(spark, action):
+    """Run an action, and return Spark's metrics for each stage of its jobs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark, action):
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def at(text):
     return datetime.fromisoformat(text) if text else None
 

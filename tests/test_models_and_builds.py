@@ -4,7 +4,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import BAR, as_frame, place, records, trip, tuples, update, write_datasets, write_file, zone
+from tests.support import (
+    BAR,
+    as_frame,
+    place,
+    records,
+    rows_read,
+    trip,
+    tuples,
+    update,
+    write_datasets,
+    write_file,
+    zone,
+)
 from zonelytics.ingest.raw_trips import RawTripTable
 from zonelytics.models.incremental import revise_daily_mart
 from zonelytics.models.profiles import compose_profiles, gather_facts
@@ -161,6 +173,25 @@ def test_refresh_records_how_each_run_ended(spark, tmp_path, sources):
     assert runs[-1].problems == ["raw.pickup_not_null", "raw.dropoff_not_null"]
 
 
+def test_refresh_counts_and_tests_the_raw_trips_in_one_pass(spark, tmp_path, sources):
+    inbox, raw, trips = tmp_path / "inbox", RawTripTable(spark, str(tmp_path / "raw")), 5000
+    write_file(inbox / "2026-03.parquet", "yellow_trips", [trip()] * trips)
+
+    def run():
+        done = refresh(str(inbox), raw, sources.raw_venues, sources.raw_zones, f"{tmp_path}/models", REPORT_DATE)
+        assert (done.load.table_rows, len(done.test_results)) == (trips, 9)
+
+    # The load, each of the two trip marts, and the tests.
+    assert rows_read(spark, run) // trips == 4
+
+
+def test_refresh_without_deliveries_counts_no_rows(spark, tmp_path, sources):
+    raw = RawTripTable(spark, str(tmp_path / "raw"))
+    done = refresh(str(tmp_path), raw, sources.raw_venues, sources.raw_zones, f"{tmp_path}/models", REPORT_DATE)
+    assert (done.load.table_rows, tuples(done.summary())) == (0, [])
+    assert [result.status for result in done.test_results] == ["pass"] * 9
+
+
 def test_catalogue_describes_every_column_with_its_tests_and_nulls(spark, tmp_path):
     trips = [trip(), trip(tip_amount=None)]
     folder = write_datasets(tmp_path, yellow_trips=trips, places=[place("a")], taxi_zones=[zone(1)])

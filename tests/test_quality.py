@@ -1,9 +1,11 @@
 import pytest
 
-from tests.support import as_frame, trip, tuples
+from tests.support import as_frame, plan_of, trip, tuples
+from zonelytics.models.staging import clean_trips
 from zonelytics.periods import REPORT_DATE, reporting_window
 from zonelytics.quality.checks import DataTestError, Forbid, Unique, in_range, not_null, raise_on_failure, run_checks
 from zonelytics.quality.publishing import publish_files, quarantine
+from zonelytics.quality.suites import SUITES, Suite, run_suites
 from zonelytics.sources.datasets import literal_rows, read_dataset
 from zonelytics.sources.tables import Table
 
@@ -33,6 +35,17 @@ def test_each_kind_of_check_counts_its_failures(spark):
     assert {row[3:] for row in tuples(run_checks(rows.limit(0), "demo", checks))} == {(0, 0, "pass")}
 
 
+def test_raw_and_staged_trips_get_the_same_results_in_one_pass_as_apart(spark, odd_dir):
+    odd = [trip(None), trip(fare_amount=None), trip(minutes=-1), *[trip(total_amount=None, pulocationid=None)] * 2]
+    stored = read_dataset(spark, odd_dir, "yellow_trips")
+    for raw in (stored.limit(0), as_frame(spark, "yellow_trips", odd), stored):
+        relations = {"raw_trips": raw, "stage_trips": clean_trips(raw, WINDOW)}
+        strict = [Unique("one_at_a_time", "pickup_at"), *(not_null(c, c) for c in relations["stage_trips"].columns)]
+        for suites in (SUITES, {**SUITES, "stage_trips": Suite("staging", strict)}):
+            assert run_suites(relations, suites, WINDOW).collect() == run_suites(relations, suites).collect()
+    assert plan_of(run_suites(relations, staged_for=WINDOW)).count("ReadSchema") == 1
+
+
 def test_quarantine_accounts_for_every_row_and_is_replaced_on_a_rerun(spark, tmp_path, odd_dir):
     clean, rejected = Table(spark, str(tmp_path / "clean")), Table(spark, str(tmp_path / "rejected"))
     raw = read_dataset(spark, odd_dir, "yellow_trips")

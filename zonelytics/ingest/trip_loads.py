@@ -27,18 +27,19 @@ RETENTION_RUN_DATES = (REPORT_DATE, date(2026, 12, 5), date(2027, 1, 2))
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did with each candidate month, and the table's row count afterwards."""
+    """What a load did with each candidate month, and the table's row count afterwards, if it was counted."""
 
     loaded: list[str]
     skipped: list[str]
     unpublished: list[str]
-    table_rows: int
+    table_rows: int | None
 
 
-def load_trips(input_dir: str, table: RawTripTable, run_date: date) -> LoadReport:
+def load_trips(input_dir: str, table: RawTripTable, run_date: date, count_rows: bool = True) -> LoadReport:
     """Store the file of every candidate month that isn't stored yet, then apply retention.
 
     A month is done when its own file is committed, so a repeated or resumed run gives the same table.
+    Counting its rows opens every file, so a caller that goes on to read them all can turn `count_rows` off.
     """
     published, stored = published_files(table.spark, input_dir), table.stored_months()
     candidates = candidate_months(run_date)
@@ -49,7 +50,7 @@ def load_trips(input_dir: str, table: RawTripTable, run_date: date) -> LoadRepor
         loaded=list(paths),
         skipped=[month for month in candidates if month in stored],
         unpublished=[month for month in missing if month not in published],
-        table_rows=table.read().count(),
+        table_rows=table.read().count() if count_rows else None,
     )
     log.info("%s: %s", table.path, report)
     return report

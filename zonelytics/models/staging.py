@@ -49,6 +49,12 @@ def clean_trips(raw: DataFrame, window: Period, *extra: str) -> DataFrame:
     return raw.where(is_clean_trip(window)).selectExpr(*renamed, *extra)
 
 
+def flag_clean_trips(raw: DataFrame, window: Period) -> DataFrame:
+    """All raw trips under both their raw and staged names, with `is_clean` true for those that `clean_trips` keeps."""
+    staged_columns = {staged: F.col(name) for name, staged in STAGED_TRIP_NAMES.items()}
+    return raw.withColumns({**staged_columns, "is_clean": is_clean_trip(window)})
+
+
 def clean_venues(raw: DataFrame, *extra: str) -> DataFrame:
     """The raw venues that have a name and a position, plus any `extra` raw columns."""
     return raw.where("name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL").select(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from zonelytics.ingest.raw_trips import RawTripTable
 from zonelytics.ingest.trip_loads import LoadReport, load_trips
+from zonelytics.periods import reporting_window
 from zonelytics.plans.build import Build, RawSources, build_all
 from zonelytics.quality.checks import failed_tests
-from zonelytics.quality.suites import run_suites
+from zonelytics.quality.suites import SUITES, run_suites
 from zonelytics.sources.datasets import literal_rows
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -45,17 +49,19 @@ def refresh(
     """
     stage = "load"
     try:
-        load = load_trips(input_dir, trips, run_date)
+        load = load_trips(input_dir, trips, run_date, count_rows=False)
         stage = "build"
         build = build_all(RawSources(trips.read(), venues, zones), output_dir, run_date)
         build.raise_on_error()
         stage = "test"
-        test_results = run_suites(build.relations).collect()
+        test_results = run_suites(build.relations, staged_for=reporting_window(run_date)).collect()
     except Exception as error:
         _record_run(trips.spark, output_dir, run_date, stage, [f"{type(error).__name__}: {error}"])
         raise
     _record_run(trips.spark, output_dir, run_date, stage, failed_tests(test_results))
-    return Refresh(load, build, test_results)
+    raw_rows = next(result.rows_checked for result in test_results if result.layer == SUITES["raw_trips"].layer)
+    log.info("%s holds %d rows", trips.path, raw_rows)
+    return Refresh(replace(load, table_rows=raw_rows), build, test_results)
 
 
 def _record_run(spark: SparkSession, output_dir: str, run_date: date, stage: str, problems: list[str]) -> None:

@@ -43,6 +43,15 @@ class Unique:
 Check = Forbid | Unique
 
 
+@dataclass(frozen=True)
+class Subset:
+    """The rows for which the SQL `condition` is true, with their own checks and the layer to report those under."""
+
+    layer: str
+    checks: Sequence[Check]
+    condition: str
+
+
 def not_null(name: str, column: str, severity: Severity = "error") -> Forbid:
     return Forbid(name, f"{column} IS NULL", severity, column, "not_null")
 
@@ -57,29 +66,35 @@ def in_range(
     return Forbid(name, " OR ".join(outside), severity, column, "accepted_range")
 
 
-def run_checks(rows: DataFrame, layer: str, checks: Sequence[Check]) -> DataFrame:
-    """One result row per check, with `status` `pass`, `warn` or `fail`."""
-    row_checks = {check: F.count_if(F.expr(check.condition)) for check in checks if isinstance(check, Forbid)}
-    results = [_tally(rows, F.count("*"), row_checks)] if row_checks else []
-    for check in checks:
-        if isinstance(check, Unique):
-            values = rows.groupBy(F.col(check.column).alias("value")).count()
+def run_checks(rows: DataFrame, layer: str, checks: Sequence[Check], *subsets: Subset) -> DataFrame:
+    """One result row per check, with `status` `pass`, `warn` or `fail`. Any `subsets` share the pass over the rows."""
+    row_checks, results = [], []
+    for subset in (Subset(layer, checks, "true"), *subsets):
+        included = F.expr(subset.condition)
+        for check in dict.fromkeys(check for check in subset.checks if isinstance(check, Forbid)):
+            failures = F.count_if(included & F.expr(check.condition))
+            row_checks.append(_result(subset.layer, check, F.count_if(included), failures))
+        for check in (check for check in subset.checks if isinstance(check, Unique)):
+            values = rows.where(included).groupBy(F.col(check.column).alias("value")).count()
             repeated = F.count_if(F.col("value").isNotNull() & (F.col("count") > 1))
-            results.append(_tally(values, F.zeroifnull(F.sum("count")), {check: repeated}))
+            results.append(_tally(values, [_result(subset.layer, check, F.zeroifnull(F.sum("count")), repeated)]))
+    if row_checks:
+        results.insert(0, _tally(rows, row_checks))
     status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
-    return reduce(DataFrame.unionByName, results).select(F.lit(layer).alias("layer"), "*", status.alias("status"))
-
-
-def _tally(rows: DataFrame, rows_checked: Column, failures: dict[Check, Column]) -> DataFrame:
-    results = (
-        F.struct(
-            F.lit(check.name).alias("test_name"),
-            F.lit(check.severity).alias("severity"),
-            rows_checked.alias("rows_checked"),
-            count.alias("failures"),
-        )
-        for check, count in failures.items()
+    return reduce(DataFrame.unionByName, results).withColumn("status", status)
+
+
+def _result(layer: str, check: Check, rows_checked: Column, failures: Column) -> Column:
+    return F.struct(
+        F.lit(layer).alias("layer"),
+        F.lit(check.name).alias("test_name"),
+        F.lit(check.severity).alias("severity"),
+        rows_checked.alias("rows_checked"),
+        failures.alias("failures"),
     )
+
+
+def _tally(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 

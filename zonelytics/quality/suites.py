@@ -9,11 +9,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonelytics.models.staging import stage_trips
+from zonelytics.models.staging import flag_clean_trips, stage_trips
 from zonelytics.models.trip_marts import summarize_days, summarize_pickup_zones
 from zonelytics.models.venue_marts import venue_mart_rows
-from zonelytics.periods import REPORT_DATE
-from zonelytics.quality.checks import Check, Forbid, Unique, in_range, not_null, run_checks
+from zonelytics.periods import REPORT_DATE, Period
+from zonelytics.quality.checks import Check, Forbid, Subset, Unique, in_range, not_null, run_checks
 from zonelytics.sources.datasets import read_dataset
 from zonelytics.sources.scratch import materialize
 
@@ -71,11 +71,19 @@ ZONE_MART_SUITES = {
 }
 
 
-def run_suites(relations: Mapping[str, DataFrame], suites: Mapping[str, Suite] = SUITES) -> DataFrame:
-    """The results of every suite whose source or model is among `relations`; there must be one."""
-    results = (
-        run_checks(relations[name], suite.layer, suite.checks) for name, suite in suites.items() if name in relations
-    )
+def run_suites(
+    relations: Mapping[str, DataFrame], suites: Mapping[str, Suite] = SUITES, staged_for: Period | None = None
+) -> DataFrame:
+    """The results of every suite whose source or model is among `relations`; there must be one.
+
+    If `stage_trips` is the staging view over `raw_trips`, give its window as `staged_for` to test both in one pass.
+    """
+    pending, results = {name: suite for name, suite in suites.items() if name in relations}, []
+    if staged_for and pending.keys() >= {"raw_trips", "stage_trips"}:
+        raw, staged = pending.pop("raw_trips"), pending.pop("stage_trips")
+        trips = flag_clean_trips(relations["raw_trips"], staged_for)
+        results.append(run_checks(trips, raw.layer, raw.checks, Subset(staged.layer, staged.checks, "is_clean")))
+    results += (run_checks(relations[name], suite.layer, suite.checks) for name, suite in pending.items())
     return reduce(DataFrame.unionByName, results)
 
 
