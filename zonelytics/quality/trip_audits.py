duplicate_trip_audit: shuffle all trips once, not twice

Symptom: duplicate_trip_audit shuffled over four times the bytes of its input.
Evidence: On 0.07 GB, 3.28 million full-width rows were shuffled to count copies per file (151 MB) and again to find each trip's first file (154 MB), though nearly all trips occur once.
Fix: Copies are counted per trip, rows filed outside their pickup month are counted in a second scan, and only those rows and repeated trips reach the window. Both counts still combine before the shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 485 -> 386 s, shuffle 3.20 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.36 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 2081 -> 1182 s, shuffle 19.20 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 8.14 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 490 -> 424 s, shuffle 3.19 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.35 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -63,22 +63,48 @@ def stray_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the rows that repeat a trip delivered before, and the revenue that they would add."""
-    copies = read_dataset(spark, data_dir, "yellow_trips").groupBy(*TRIP_COLUMNS, "source_month").count()
+    counts = _copies_per_file(read_dataset(spark, data_dir, "yellow_trips"))
     # Copies are already counted, so the window sees one row per file however often a trip repeats.
-    is_first_file = F.col("source_month") == F.min("source_month").over(Window.partitionBy(*TRIP_COLUMNS))
-    surplus = F.col("count") - F.col("is_first_file").cast("long")
+    is_first_file = F.col("source_month") == F.min("source_month").over(Window.partitionBy("trip"))
+    no_trip, copies = F.col("trip").isNull(), F.col("copies")
+    surplus = F.when(no_trip, 0).otherwise(copies - F.col("is_first_file").cast("long"))
     return (
-        copies.withColumn("is_first_file", is_first_file)
+        counts.withColumn("is_first_file", is_first_file)
         .groupBy("source_month")
         .agg(
-            F.sum("count").alias("raw_rows"),
+            F.sum("raw_rows").alias("raw_rows"),
             F.sum(surplus).alias("surplus_rows"),
-            F.sum(F.when(F.col("is_first_file"), 0).otherwise(F.col("count"))).alias("from_earlier_file"),
-            from_hundredths(F.zeroifnull(F.sum(surplus * hundredths("total_amount")))).alias("surplus_amount"),
+            F.sum(F.when(no_trip | F.col("is_first_file"), 0).otherwise(copies)).alias("from_earlier_file"),
+            from_hundredths(F.zeroifnull(F.sum(surplus * hundredths("trip.total_amount")))).alias("surplus_amount"),
         )
     )
 
 
+def _copies_per_file(trips: DataFrame) -> DataFrame:
+    """The `copies` in each file of every `trip` that is repeated or has a stray, with one shuffle of all trips.
+
+    A stray is a row outside the file of its pickup month. Strays are few and are counted per file; the rest of a
+    trip's rows must then be in that month's file. `raw_rows` adds up to a file's size: strays have theirs by trip,
+    and all other rows are counted together in a row without a `trip`.
+    """
+    trip, pickup_month = F.struct(*TRIP_COLUMNS), month_label("tpep_pickup_datetime")
+    stray_trip = F.when(F.col("source_month") == pickup_month, None).otherwise(trip)
+    filed = trips.groupBy("source_month", stray_trip.alias("trip")).agg(F.count("*").alias("raw_rows"))
+    repeated = (
+        trips.groupBy(*TRIP_COLUMNS)
+        .agg(F.count("*").alias("in_all_files"))
+        .where("in_all_files > 1")
+        .select(pickup_month.alias("source_month"), trip.alias("trip"), "in_all_files")
+    )
+    strays = F.zeroifnull(F.sum("raw_rows").over(Window.partitionBy("trip")))
+    return (
+        filed.unionByName(repeated, allowMissingColumns=True)
+        .withColumn("copies", F.coalesce("raw_rows", F.col("in_all_files") - strays))
+        .where("copies > 0")
+        .drop("in_all_files")
+    )
+
+
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, negatives, distinct values and range of each numeric column in each file, and its drift."""
     value, copies = F.col("value"), F.col("count")
