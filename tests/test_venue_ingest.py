@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import as_frame, as_table, at, place, ring, tuples, update, write_file
+from tests.support import as_frame, as_table, at, place, ring, rows_read, tuples, update, write_file
 from zonelytics.ingest.history import venue_versions
 from zonelytics.ingest.venues import extract_venues, load_venues, merge_updates
 from zonelytics.ingest.zones import load_zones, read_zone_file
@@ -49,6 +49,30 @@ def test_extract_resumes_without_rereading_or_doubling(spark, tmp_path):
         assert ids(extract_venues(spark, str(release), str(output), files_per_job=2)) == ["a", "b", "c"]
 
 
+def test_a_complete_extract_is_not_combined_again(spark, tmp_path):
+    release, output = tmp_path / "release", tmp_path / "out"
+    write_file(release / "0.parquet", "places", [place("a"), place("b", name=None), place(None)] * 100)
+    first = extract_venues(spark, str(release), str(output))
+    assert rows_read(spark, lambda: extract_venues(spark, str(release), str(output))) < 100
+    again = extract_venues(spark, str(release), str(output))
+    assert Table(spark, str(output / "extract")).version() == 0
+    assert again.schema == first.schema
+    assert ids(again) == [None] * 100 + ["a"] * 100 + ["b"] * 100
+
+
+def test_extract_catches_up_after_a_stop_between_slicing_and_combining(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    release, output = tmp_path / "release", tmp_path / "out"
+    for added, expected in (("a", ["a"]), ("b", ["a", "b"])):
+        write_file(release / f"{added}.parquet", "places", [place(added)])
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+            patch.setattr(Table, "replace", stop)
+            extract_venues(spark, str(release), str(output))
+        assert ids(extract_venues(spark, str(release), str(output))) == expected
+
+
 def test_release_without_city_places_gives_an_empty_extract_but_one_without_files_is_an_error(spark, tmp_path):
     release = tmp_path / "release"
     release.mkdir()

@@ -22,6 +22,9 @@ CITY = Box(west=-74.27, east=-73.68, south=40.49, north=40.92)
 FILES_PER_CORE = 16
 UPDATE_ORDER = ("changed_at", "update_id")
 
+# The name of the empty file by which the ledger says how many of its files the extract was combined from.
+_COMBINED = "_COMBINED_"
+
 
 def is_in_city() -> Column:
     """Whether a place lies in the city's box; null without coordinates."""
@@ -40,8 +43,8 @@ def extract_venues(
 
     Each release file becomes a slice in `output_dir/slices`. A job takes enough files to keep the
     cluster busy and then records them in `output_dir/finished`. A restart skips those and overwrites
-    whatever slices the others left behind. A file that lacks a kept column is an error. Give each
-    release its own `output_dir`.
+    whatever slices the others left behind. The slices are then combined, unless the extract holds them all
+    already. A file that lacks a kept column is an error. Give each release its own `output_dir`.
     """
     files_per_job = files_per_job or FILES_PER_CORE * spark.sparkContext.defaultParallelism
     slices, ledger = f"{output_dir}/slices", f"{output_dir}/finished"
@@ -49,15 +52,22 @@ def extract_venues(
     if not release:
         raise FileNotFoundError(f"{release_dir} holds no release files")
     files.claim(spark, slices)
-    pending = sorted(set(release) - _finished_files(spark, ledger))
+    finished = _finished_files(spark, ledger)
+    pending = sorted(set(release) - finished)
     for start in range(0, len(pending), files_per_job):
         batch = pending[start : start + files_per_job]
         _write_slices(spark, release_dir, batch, slices)
         names = literal_rows(spark, [(name,) for name in batch], "file string")
         names.coalesce(1).write.mode("append").parquet(ledger)
 
+    table, marker = Table(spark, f"{output_dir}/extract"), f"{_COMBINED}{len(finished) + len(pending)}"
+    if not pending and table.exists() and files.find(spark, ledger, marker):
+        log.info("the extract already holds all %d files", len(release))
+        return table.read()
+
     combined = spark.read.schema(ddl(VENUE_COLUMNS)).parquet(slices).select(*VENUE_COLUMNS)
-    extract = Table(spark, f"{output_dir}/extract").replace(combined.hint("rebalance"))
+    extract = table.replace(combined.hint("rebalance"))
+    files.touch(spark, f"{ledger}/{marker}")
     log.info("read %d of %d files; the extract holds %d venues", len(pending), len(release), extract.count())
     return extract
 
