@@ -232,3 +232,28 @@ def test_monthly_run_can_stop_resume_and_repeat(spark, tmp_path):
     assert run(store, changes) == (1, [(1, "unchanged", 2, 1), (2, "stale", 0, 0)])
     assert tuples(store.searchable())[1] == first[1]
     assert Table(spark, f"{tmp_path}/models/zone_venue_counts").read().schema["bar_venues"].metadata["comment"]
+
+
+@pytest.fixture
+def monthly_run(spark, tmp_path):
+    zones = as_frame(spark, "taxi_zones", [zone(1, box=(-73.951, 40.749, -73.949, 40.751))])
+    stats = summarize_pickup_zones(clean_trips(as_frame(spark, "yellow_trips", [trip()]), WINDOW))
+    store, venues = DocumentStore(Table(spark, f"{tmp_path}/store"), "zone_id"), Table(spark, f"{tmp_path}/venues")
+    release, extract, models = (f"{tmp_path}/{name}" for name in ("release", "city", "models"))
+    return lambda updates=None: refresh_venues(release, extract, venues, zones, stats, models, store, updates)
+
+
+def test_monthly_run_reads_the_venues_once_per_written_table_and_counts_them_once(spark, tmp_path, monthly_run):
+    places = [place("a"), place("b"), place("nameless", name=None), place(None)] * 250
+    write_file(tmp_path / "release" / "0.parquet", "places", places)
+    changes, runs = as_frame(spark, "place_updates", [update(1, "2026-08-09", "b", is_deleted=True)] * 2), []
+    # The first run writes the slices, the extract, the venue table and the mart; the second only the last two.
+    assert rows_read(spark, lambda: runs.append(monthly_run())) < 5.1 * len(places)
+    assert rows_read(spark, lambda: runs.append(monthly_run(changes))) < 3 * len(places)
+    assert [(run.venue_rows, run.profiles) for run in runs] == [(1000, 1), (750, 1)]
+
+
+def test_monthly_run_without_city_places_reports_no_venues_and_no_profiles(tmp_path, monthly_run):
+    write_file(tmp_path / "release" / "0.parquet", "places", [place("far", 0.0, 0.0)])
+    run = monthly_run()
+    assert (run.venue_rows, run.profiles, tuples(run.zones)) == (0, 0, [])

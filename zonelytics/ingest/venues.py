@@ -37,7 +37,7 @@ def is_open_in_city() -> Column:
 
 
 def extract_venues(
-    spark: SparkSession, release_dir: str, output_dir: str, files_per_job: int | None = None
+    spark: SparkSession, release_dir: str, output_dir: str, files_per_job: int | None = None, count_rows: bool = True
 ) -> DataFrame:
     """Cut the city's open places out of a release, and return the extract at `output_dir/extract`.
 
@@ -45,6 +45,7 @@ def extract_venues(
     cluster busy and then records them in `output_dir/finished`. A restart skips those and overwrites
     whatever slices the others left behind. The slices are then combined, unless the extract holds them all
     already. A file that lacks a kept column is an error. Give each release its own `output_dir`.
+    A caller that reports the number of venues itself can turn `count_rows` off.
     """
     files_per_job = files_per_job or FILES_PER_CORE * spark.sparkContext.defaultParallelism
     slices, ledger = f"{output_dir}/slices", f"{output_dir}/finished"
@@ -68,7 +69,9 @@ def extract_venues(
     combined = spark.read.schema(ddl(VENUE_COLUMNS)).parquet(slices).select(*VENUE_COLUMNS)
     extract = table.replace(combined.hint("rebalance"))
     files.touch(spark, f"{ledger}/{marker}")
-    log.info("read %d of %d files; the extract holds %d venues", len(pending), len(release), extract.count())
+    log.info("read %d of %d files", len(pending), len(release))
+    if count_rows:
+        log.info("the extract holds %d venues", extract.count())
     return extract
 
 

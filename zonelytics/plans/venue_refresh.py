@@ -13,7 +13,7 @@ from zonelytics.models.profiles import compose_profiles
 from zonelytics.models.venue_marts import counts_by_zone_id
 from zonelytics.plans.build import VENUE_MART, VENUE_STAGING, Build
 from zonelytics.retrieval.stores import DocumentStore, one_profile_per_zone
-from zonelytics.sources.scratch import materialize
+from zonelytics.sources.scratch import materialize_with_totals
 from zonelytics.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,8 @@ def refresh_venues(
     and each replaces its table in one step. So a stopped run leaves everything readable, and running it again
     finishes it. A zone's outcome is `inserted`, `changed`, `unchanged`, or `stale` if it has no profile any more.
     """
-    extract = extract_venues(venues.spark, release_dir, extract_dir)
+    # Without updates the extract and the venue table hold the same rows, so one count serves for both.
+    extract = extract_venues(venues.spark, release_dir, extract_dir, count_rows=updates is not None)
     raw_venues = venues.replace(extract if updates is None else with_updates(extract, updates))
 
     build = Build(venues.spark, models_dir, {"raw_venues": raw_venues, "raw_zones": zones})
@@ -55,14 +56,15 @@ def refresh_venues(
 
     store.refresh(one_profile_per_zone(compose_profiles(mart, trip_stats)))
     stored = store.table.read().join(counts_by_zone_id(mart), "zone_id", "left")
-    report = materialize(
+    report, (profiles,) = materialize_with_totals(
         stored.select(
             "zone_id",
             "document",
             F.col("last_refresh").alias("outcome"),
             *(F.zeroifnull(name).alias(name) for name in ("total_venues", "bar_venues")),
-        )
+        ),
+        "count_if(outcome != 'stale')",
     )
-    run = VenueRefresh(raw_venues.count(), report.where("outcome != 'stale'").count(), report)
+    run = VenueRefresh(raw_venues.count(), profiles, report)
     log.info("%d venues in %s; %d profiles written to %s", run.venue_rows, venues.path, run.profiles, store.table.path)
     return run
