@@ -66,7 +66,7 @@ def plan_of(frame):
 
 
 def stages_of(spark, action):
-    """Run an action, and return Spark's metrics for each stage of its jobs."""
+    """Run an action, and return Spark's metrics for each stage that it ran."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -76,7 +76,9 @@ def stages_of(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+    # Jobs also list the stages that they skipped, which a long session forgets first.
+    ran = [stage for stage in stages if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks]
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ran]
 
 
 def rows_read(spark, action):
